@@ -1,4 +1,4 @@
-"""Event counters per user, session and category. All of them also work on a stream."""
+"""Event counters per user, session and category."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, is_type
+from shoptrail.functions.numbers import or_zero
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.tables import Table
 
 _KEY_VALUE = {"counter_key": "string", "events": "bigint"}
 SERVING_COUNTERS = TableSpec("serving_counters", _KEY_VALUE, keys=("counter_key",))
@@ -14,7 +16,7 @@ POPULARITY_COUNTERS = TableSpec("popularity_counters", _KEY_VALUE, keys=("counte
 
 
 def cart_counts(events: DataFrame) -> DataFrame:
-    """Carts per user; carts without a user share one row."""
+    """Carts per user; carts without a user share one row. Also works on a stream."""
     return events.where(is_type(CART)).groupBy("user_id").agg(F.count("*").alias("cart_count"))
 
 
@@ -28,11 +30,27 @@ def serving_counters(events: DataFrame) -> DataFrame:
 
 
 def popularity_counters(events: DataFrame) -> DataFrame:
-    """Events per category code and day, under their key-value store keys."""
+    """Events per category code and day, under their store keys. Also works on a stream."""
     day = F.date_format("event_time", "yyyyMMdd")
     key = F.concat(F.lit("category:"), "category_code", F.lit(":popularity:"), day)
     return _count_keys(events.select(key.alias("counter_key")))
 
 
+def recount(table: Table, events: DataFrame) -> DataFrame:
+    """Rebuild a table of events per key, and return one row that says how stale it had become."""
+    key, count = table.spec.columns
+    before = table.read().toDF(key, "before")
+    table.replace(events.select(key).dropna().groupBy(key).agg(F.count("*").alias(count)))
+    old, new = F.col("before"), F.col(count)
+    return before.join(table.read(), key, "full").agg(
+        F.lit(table.spec.name).alias("table_name"),
+        F.count(new).alias("keys"),
+        F.count_if(old.isNull()).alias("added"),
+        F.count_if(old != new).alias("corrected"),
+        F.count_if(new.isNull()).alias("retired"),
+        F.avg(F.abs(new - or_zero(old))).alias("mean_abs_error"),
+    )
+
+
 def _count_keys(keys: DataFrame) -> DataFrame:
     return keys.dropna().groupBy("counter_key").agg(F.count("*").alias("events"))

@@ -14,42 +14,40 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, purchase_price
 from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import lookup
 from shoptrail.period import instant
 from shoptrail.schemas import TableSpec
+from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery, Table
 
 CUSTOMER = {"user_id": "bigint", "user_session": "string"}
 COUNTS = ("total_events", "view_count", "cart_count", "purchase_count")
 WEEKDAY_COUNTS = {day: f"weekday_{day}_events" for day in range(1, 8)}
-
-LIVE_CUSTOMER_FEATURES = TableSpec(
-    "live_customer_features",
-    {
-        **CUSTOMER,
-        **dict.fromkeys(COUNTS, "int"),
-        "avg_price": "double",
-        "total_spent": "double",
-        "active_days": "int",
-        "most_active_weekday": "int",
-    },
-    keys=tuple(CUSTOMER),
-)
+SUMMED_TALLIES = {
+    **dict.fromkeys([*COUNTS, *WEEKDAY_COUNTS.values(), "priced_events"], "bigint"),
+    "price_sum": "double",
+    "total_spent": "double",
+}
+FEATURES = {
+    **CUSTOMER,
+    **dict.fromkeys(COUNTS, "int"),
+    "avg_price": "double",
+    "total_spent": "double",
+    "active_days": "int",
+    "most_active_weekday": "int",
+}
+
+LIVE_CUSTOMER_FEATURES = TableSpec("live_customer_features", FEATURES, keys=tuple(CUSTOMER))
 CUSTOMER_FEATURES = TableSpec(
-    "customer_features",
-    {**LIVE_CUSTOMER_FEATURES.columns, "feature_timestamp": "timestamp"},
-    keys=tuple(CUSTOMER),
+    "customer_features", {**FEATURES, "feature_timestamp": "timestamp"}, keys=tuple(CUSTOMER)
 )
-CUSTOMER_TALLIES = TableSpec(
-    "customer_tallies",
+# The features together with the tallies behind them.
+REFRESHABLE_FEATURES = TableSpec(
+    "refreshable_customer_features",
     {
-        **CUSTOMER,
-        **dict.fromkeys([*COUNTS, *WEEKDAY_COUNTS.values(), "priced_events"], "bigint"),
-        "price_sum": "double",
-        "total_spent": "double",
+        **CUSTOMER_FEATURES.columns,
+        **SUMMED_TALLIES,
         "active_dates": "array<date>",
         "created_at": "timestamp",
-        "feature_timestamp": "timestamp",
     },
     keys=tuple(CUSTOMER),
 )
@@ -57,36 +55,34 @@ CUSTOMER_TALLIES = TableSpec(
 
 def customer_features(events: DataFrame) -> DataFrame:
     """One row of features per user and session; also works on a stream."""
-    return _tally(events).select(*_features())
+    return _with_derived(_tally(events)).select(*_declared())
 
 
-def rebuild_customer_tables(
-    events: DataFrame, features: Table, tallies: Table, as_of: datetime
-) -> None:
-    """Replace the feature table, and the tallies from which it can be refreshed."""
-    tallies.replace(_stamped_tally(events, as_of))
-    features.replace(tallies.read().select(*_features(), "feature_timestamp"))
+def rebuild_features(events: DataFrame, table: Table, as_of: datetime) -> None:
+    """Replace the contents of a table of ``REFRESHABLE_FEATURES``."""
+    table.replace(_with_derived(_stamped_tally(events, as_of)))
 
 
-def refresh_customer_tables(
-    events: DataFrame, features: Table, tallies: Table, as_of: datetime, delivery: Delivery
+def refresh_features(
+    events: DataFrame, table: Table, as_of: datetime, delivery: Delivery
 ) -> DataFrame:
     """Fold new events in, writing only the rows they touch; a repeated delivery changes nothing.
 
-    ``as_of`` must be later than that of every earlier run. Returns the feature rows that bear it,
-    with ``is_new`` for those that it created.
+    ``as_of`` must be later than that of every earlier run. Returns the features that bear it, with
+    ``is_new`` for those that it created.
     """
-    combine = {
-        "active_dates": F.array_distinct(F.flatten(F.collect_list("active_dates"))),
-        "created_at": F.min("created_at"),
-        "feature_timestamp": instant(as_of),
-    }
-    tallies.merge(_stamped_tally(events, as_of), delivery, combine)
-    is_fresh = F.col("feature_timestamp") == instant(as_of)
-    touched = tallies.read().where(is_fresh)
-    features.upsert(touched.select(*_features(), "feature_timestamp"), delivery)
-    origins = touched.select(*CUSTOMER, (F.col("created_at") == instant(as_of)).alias("is_new"))
-    return lookup(features.read().where(is_fresh), origins, list(CUSTOMER))
+    now = instant(as_of)
+    with cached(_stamped_tally(events, as_of)) as new:
+        both = table.read_keys(new).select(*new.columns).union(new)
+        merged = both.groupBy(*CUSTOMER).agg(
+            *[F.sum(name).alias(name) for name in SUMMED_TALLIES],
+            F.array_distinct(F.flatten(F.collect_list("active_dates"))).alias("active_dates"),
+            F.min("created_at").alias("created_at"),
+            now.alias("feature_timestamp"),
+        )
+        table.upsert(_with_derived(merged), delivery)
+    touched = table.read().where(F.col("feature_timestamp") == now)
+    return touched.select(*_declared(), (F.col("created_at") == now).alias("is_new"))
 
 
 def _tally(events: DataFrame) -> DataFrame:
@@ -107,15 +103,18 @@ def _stamped_tally(events: DataFrame, as_of: datetime) -> DataFrame:
     return _tally(events).withColumns(stamps)
 
 
-def _features() -> list[Column]:
-    """The features of a tally. A count beyond 32 bits is null here and exact in the tally."""
+def _with_derived(tallies: DataFrame) -> DataFrame:
     per_weekday = F.array(*WEEKDAY_COUNTS.values())
     busiest = F.nullif(F.array_max(per_weekday), F.lit(0))
-    return [
-        *map(F.col, CUSTOMER),
-        *[F.col(name).try_cast("int").alias(name) for name in COUNTS],
-        F.try_divide("price_sum", "priced_events").alias("avg_price"),
-        F.col("total_spent"),
-        F.array_size("active_dates").alias("active_days"),
-        F.array_position(per_weekday, busiest).cast("int").alias("most_active_weekday"),
-    ]
+    return tallies.withColumns(
+        {
+            "avg_price": F.try_divide("price_sum", "priced_events"),
+            "active_days": F.array_size("active_dates"),
+            "most_active_weekday": F.array_position(per_weekday, busiest),
+        }
+    )
+
+
+def _declared() -> list[Column]:
+    """The features in their declared types. A count beyond 32 bits gives null, not a failed job."""
+    return [F.col(name).try_cast(kind).alias(name) for name, kind in FEATURES.items()]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import panels
-from shoptrail.analytics.rollup import as_measures, roll_up
+from shoptrail.analytics.rollup import DIMENSIONS, as_measures, roll_up
+from shoptrail.functions.events import PURCHASE, is_type
 from shoptrail.model.predictions import live_prediction, log_entries
 from shoptrail.period import Period
 from shoptrail.schemas import CART_SCORES, TableSpec
@@ -17,22 +18,33 @@ from shoptrail.session import cut_lineage, run_together
 from shoptrail.warehouse import Warehouse
 
 
+def additive_panels(
+    measures: DataFrame, categories: Sequence[str] | None = None
+) -> dict[str, DataFrame]:
+    """The count and revenue panels, which measures by the day are fine enough for."""
+    return {
+        "conversion_rate": panels.conversion_rate(measures),
+        "brand_share": panels.brand_share(measures),
+        "monthly_revenue": panels.monthly_revenue(measures),
+        "price_tiers": panels.price_tiers(measures, categories),
+        "category_revenue": panels.category_revenue(measures),
+        "events_by_weekday": panels.events_by_weekday(measures),
+    }
+
+
 def refresh_dashboard(
     source: Warehouse, target: Warehouse, period: Period, categories: Sequence[str] | None = None
 ) -> dict[str, DataFrame]:
     """Replace one table per panel in ``target``, and return the tables by name.
 
-    The seven panels that follow the time range share one scan of it, rolled up by hour.
+    The seven panels that follow the time range share one scan of it, rolled up by hour. Only
+    purchases need category, brand and tier there, which keeps that rollup small.
     """
     events = source.events()
-    hourly = cut_lineage(roll_up(as_measures(source.events(period)), "hour"))
+    details = {name: F.when(is_type(PURCHASE), F.col(name)) for name in DIMENSIONS}
+    hourly = cut_lineage(roll_up(as_measures(source.events(period)).withColumns(details), "hour"))
     contents = {
-        "conversion_rate": panels.conversion_rate(hourly),
-        "brand_share": panels.brand_share(hourly),
-        "monthly_revenue": panels.monthly_revenue(hourly),
-        "price_tiers": panels.price_tiers(hourly, categories),
-        "category_revenue": panels.category_revenue(hourly),
-        "events_by_weekday": panels.events_by_weekday(hourly),
+        **additive_panels(hourly, categories),
         "price_volatility": panels.price_volatility(hourly),
         "live_purchases": panels.live_purchases(events),
         "category_values": panels.category_values(events),
@@ -46,7 +58,7 @@ def refresh_dashboard(
 
 
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All panels in one long table: each row's label as ``item``, its main figure as ``amount``."""
+    """Panels in one long table: each row's label as ``item``, its main figure as ``amount``."""
     item_and_amount = {
         "conversion_rate": (F.lit("all"), F.col("conversion_pct")),
         "brand_share": (F.col("brand"), F.col("purchases")),
@@ -66,5 +78,6 @@ def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
             amount.cast("double").alias("amount"),
         )
         for name, (item, amount) in item_and_amount.items()
+        if name in tables
     ]
     return reduce(DataFrame.unionByName, parts)

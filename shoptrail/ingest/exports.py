@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from shoptrail.functions.draws import uniform_draw
 from shoptrail.functions.parsing import typed_fields
 from shoptrail.operators.running import sum_before
 from shoptrail.schemas import EVENT_COLUMNS, TableSpec
-from shoptrail.session import cached, run_together
+from shoptrail.session import cached
 from shoptrail.sources.exports import CSV_OPTIONS, CSV_SCHEMA, read_export_records
 from shoptrail.warehouse import Warehouse
 
@@ -32,13 +31,8 @@ def load_exports(paths: Sequence[str], target: Warehouse) -> None:
         line = F.col("malformed_line")
         events = records.where(line.isNull()).withColumns(typed_fields(TIME_SUFFIX))
         malformed = records.where(line.isNotNull()).withColumn("line_text", line)
-        run_together(
-            target.spark,
-            [
-                partial(target.table(EXPORTED_EVENTS).replace, events),
-                partial(target.table(QUARANTINED_LINES).replace, malformed),
-            ],
-        )
+        target.table(EXPORTED_EVENTS).replace(events)
+        target.table(QUARANTINED_LINES).replace(malformed.hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from shoptrail.schemas import EVENT_COLUMNS, ddl
 
 WIRE_FIELDS = ("event_id", *EVENT_COLUMNS)
 WIRE_SCHEMA = ddl(dict.fromkeys(WIRE_FIELDS, "string"))
+NUMBER_FIELDS = ("product_id", "price", "user_id")
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
@@ -39,11 +40,9 @@ def decode(messages: DataFrame) -> DataFrame:
     event = F.when(F.array_size("_values") == 2, F.slice("_values", 1, 1))
     # Filters aren't pushed below a generator, so none of them parses the payload a second time.
     opened = parsed.select(*messages.columns, F.explode_outer(event).alias("_event"))
-    return opened.select(
-        *messages.columns,
-        F.col("_event").isNotNull().alias("is_object"),
-        *[_without_exponent(F.col(f"_event.{name}")).alias(name) for name in WIRE_FIELDS],
-    )
+    is_object = F.col("_event").isNotNull().alias("is_object")
+    numbers = {name: _without_exponent(F.col(name)) for name in NUMBER_FIELDS}
+    return opened.select(*messages.columns, is_object, "_event.*").withColumns(numbers)
 
 
 def _without_exponent(text: Column) -> Column:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.parsing import typed_fields
 from shoptrail.ingest.facts import delivery_of
-from shoptrail.ingest.messages import decode, to_events
+from shoptrail.ingest.messages import NUMBER_FIELDS, decode, to_events
 from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
-from shoptrail.session import cached, run_together
+from shoptrail.session import cached
 from shoptrail.sinks.tables import Table
 
 ACCEPTED_MESSAGES = TableSpec(
@@ -24,11 +22,10 @@ QUARANTINED_MESSAGES = TableSpec(
 
 def first_fault() -> Column:
     """Why a decoded message is unusable, or null. Only the time is a required field."""
-    numbers = typed_fields()
-    time = numbers.pop("event_time")
-    fault = F.when(~F.col("is_object"), "bad_json").when(time.isNull(), "bad_time")
-    for name, number in numbers.items():
-        fault = fault.when(F.col(name).isNotNull() & number.isNull(), "bad_number")
+    typed = typed_fields()
+    fault = F.when(~F.col("is_object"), "bad_json").when(typed["event_time"].isNull(), "bad_time")
+    for name in NUMBER_FIELDS:
+        fault = fault.when(F.col(name).isNotNull() & typed[name].isNull(), "bad_number")
     return fault
 
 
@@ -39,10 +36,5 @@ def route_messages(messages: DataFrame, accepted: Table, quarantine: Table) -> N
     judged = to_events(decode(messages).withColumn("reason", first_fault()))
     # Payloads are parsed once for both tables, and stay in the cache only for the quarantine.
     with cached(judged.withColumn("payload", F.when(is_faulty, F.col("payload")))) as rows:
-        run_together(
-            messages.sparkSession,
-            [
-                partial(accepted.append, rows.where(~is_faulty), delivery),
-                partial(quarantine.append, rows.where(is_faulty), delivery),
-            ],
-        )
+        accepted.append(rows.where(~is_faulty), delivery)
+        quarantine.append(rows.where(is_faulty).hint("rebalance"), delivery)

@@ -45,8 +45,10 @@ def loss_curve(
         )
     )
     stages = examples.sparkSession.range(len(rounds), numPartitions=1)
-    return stages.join(measured, "id", "left").select(
-        F.lit(rounds)[F.col("id")].alias("rounds"), "log_loss", "accuracy"
+    return (
+        stages.join(measured, "id", "left")
+        .select(F.lit(rounds)[F.col("id")].alias("rounds"), "log_loss", "accuracy")
+        .orderBy("rounds")
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,8 @@ class Scorer:
         """
         shipped, width = self._forest, len(self.model.features)
 
-        def evaluate(vectors):
+        @F.arrow_udf("array<double>")
+        def evaluate(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = cloudpickle.loads(shipped.value)
             for batch in vectors:
                 inputs = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
@@ -91,5 +92,4 @@ class Scorer:
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * sums.shape[1]
                 yield pa.ListArray.from_arrays(offsets, sums.ravel())
 
-        udf = F.arrow_udf(evaluate, "array<double>", F.ArrowUDFType.SCALAR_ITER)
-        return udf(input_vector(self.model.features) if vector is None else vector)
+        return evaluate(input_vector(self.model.features) if vector is None else vector)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.model.diagnostics import loss_curve
 from shoptrail.model.evaluation import roc_auc
-from shoptrail.model.features import labelled_examples
+from shoptrail.model.features import carts_of, labelled_examples, with_history_features, with_label
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import balanced_weight, session_fold
 from shoptrail.model.training import COMPACT, Boosting, Trainer
@@ -35,6 +35,9 @@ BEST_SETTINGS = TableSpec(
     {field.name: "double" if field.type == "float" else "int" for field in fields(Boosting)},
 )
 
+# Early stopping ends at the first round that doesn't help, so sampling noise would end it too soon.
+UNSAMPLED = Boosting(max_depth=3, learning_rate=0.1, row_sampling=1.0, feature_sampling=1.0)
+
 DEFAULT_GRID = tuple(
     replace(
         COMPACT, max_depth=depth, learning_rate=rate, row_sampling=share, feature_sampling=share
@@ -71,7 +74,8 @@ def backtest(events: DataFrame, cutoff: datetime, settings: Boosting = COMPACT)
     """
     is_past = F.col("event_time") < instant(cutoff)
     model = Trainer(cut_lineage(labelled_examples(events.where(is_past)))).fit(settings)
-    return Scorer(model).score_as_trained(labelled_examples(events).where(~is_past))
+    later = with_label(carts_of(events).where(~is_past), events)
+    return Scorer(model).score_as_trained(with_history_features(later, events))
 
 
 def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +84,7 @@ def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(~is_held_out), examples.where(is_held_out)
 
 
-def stop_early(events: DataFrame, folder: Warehouse, settings: Boosting) -> DataFrame:
+def stop_early(events: DataFrame, folder: Warehouse, settings: Boosting = UNSAMPLED) -> DataFrame:
     """Boost until the loss on held-out sessions stops falling, and save the best round's model.
 
     Returns the class-weighted held-out loss and accuracy after each kept round.

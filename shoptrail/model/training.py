@@ -31,6 +31,7 @@ MISSING_INPUT = -1e300
 # Boosting runs one Spark job per tree level, so tasks much smaller than this are all overhead.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
+MIN_TASKS = 2
 
 TRAINING_SCORES = TableSpec(
     "training_scores",
@@ -119,7 +120,7 @@ class Trainer:
         inputs = [F.coalesce(feature.input(), F.lit(MISSING_INPUT)) for feature in self._features]
         count = sum(self.label_counts.values())
         busy_cores = min(self._spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
-        tasks = math.ceil(max(busy_cores, count / MAX_ROWS_PER_TASK))
+        tasks = math.ceil(max(MIN_TASKS, busy_cores, count / MAX_ROWS_PER_TASK))
         vectors = (
             with_relative_price(rows, self._means)
             .repartition(tasks)

@@ -41,9 +41,9 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``lookup`` for keys known to be lopsided, such as sessions with a robot among them.
 
-    A sample of ``rows`` names the busiest keys. Their rows are dealt out over all shuffle
-    partitions and their one row of ``table`` is copied to each; other keys join as usual. The
-    sample decides only where rows meet, never which.
+    A sample of ``rows`` names the busiest keys. Their rows are salted by the partition they come
+    from, so they stay as spread out as they were, and their one row of ``table`` is copied for each
+    salt. Other keys join as usual. The sample decides only where rows meet, never which.
     """
     key_hash = F.xxhash64(*keys)
     busiest = (
@@ -62,6 +62,6 @@ def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, ways).otherwise(1)
     # The partition id spreads exact copies too, and unlike rand() it is stable under task retries.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")

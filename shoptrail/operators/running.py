@@ -66,13 +66,18 @@ def _two_levels(
             "_stretch": F.shiftright(order, STRETCH_BITS),
             "_wanted": F.lit(True) if wanted is None else wanted,
         }
-    )
+    ).repartition(*stretch)
     inside = cut.withColumn("_inside", aggregate(value).over(earlier_rows(stretch, order)))
-    # Most keys fit one stretch and carry nothing, which keeps this side of the join small.
+    # The totals read the same columns as the window, so that Spark reuses its shuffle. Most keys
+    # fit one stretch and carry nothing, which keeps this side of the join small.
     carried = (
         cut.groupBy(*stretch)
-        .agg(aggregate(value).alias("_total"), F.bool_or("_wanted").alias("_wanted"))
-        .withColumn("_carried", aggregate("_total").over(earlier_rows(keys, "_stretch")))
+        .agg(
+            aggregate(value).alias("_total"),
+            F.min(order).alias("_start"),
+            F.bool_or("_wanted").alias("_wanted"),
+        )
+        .withColumn("_carried", aggregate("_total").over(earlier_rows(keys, "_start")))
         .where(F.col("_wanted") & F.col("_carried").isNotNull())
         .select(*stretch, "_carried")
     )

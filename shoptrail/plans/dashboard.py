@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.analytics import dashboard, panels, rollup
 from shoptrail.model import predictions
 from shoptrail.period import Days, Period
-from shoptrail.plans.defaults import CATEGORIES, PERIOD
+from shoptrail.plans.defaults import CATEGORIES, PERIOD, WHOLE_DAYS
 from shoptrail.schemas import CART_SCORES, RAW_EVENTS
+from shoptrail.session import cut_lineage
 from shoptrail.warehouse import Warehouse
 
 
@@ -96,3 +97,21 @@ def daily_dashboard_rollup(
     table = Warehouse(spark, out_dir).table(rollup.DAILY_ROLLUP)
     rollup.refresh_daily_rollup(Warehouse(spark, data_dir).table(RAW_EVENTS), table, days)
     return table.read()
+
+
+def dashboard_from_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    days: Days = WHOLE_DAYS,
+    categories: Sequence[str] | None = CATEGORIES,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Answer the six count and revenue panels for whole days from the stored daily rollup.
+
+    The rollup is built first if ``out_dir`` has none; after that no event is read.
+    """
+    table = Warehouse(spark, out_dir).table(rollup.DAILY_ROLLUP)
+    if not table.exists():
+        rollup.refresh_daily_rollup(Warehouse(spark, data_dir).table(RAW_EVENTS), table)
+    measures = rollup.stored_measures(table, days)
+    return dashboard.overview(dashboard.additive_panels(cut_lineage(measures), categories))

@@ -5,9 +5,10 @@ They are fixed and not taken from the clock, so that a query gives the same rows
 
 from datetime import date, datetime
 
-from shoptrail.period import Period
+from shoptrail.period import Days, Period
 
 PERIOD = Period(datetime(2024, 7, 1), datetime(2025, 1, 1))
+WHOLE_DAYS = Days(date(2024, 7, 1), date(2024, 12, 31))
 CATEGORIES = ("electronics",)
 
 REPLAY_DATE = date(2025, 1, 1)

@@ -41,6 +41,12 @@ def category_popularity_before(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_category_popularity(carts, events)
 
 
+def cart_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each cart the weekday, the hour and the weekend flag that the model sees."""
+    carts = carts_of(Warehouse(spark, data_dir).events())
+    return features.with_time_features(carts.select(*CART_IDENTITY, "event_weekday"))
+
+
 def price_vs_category_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each cart's price to the mean cart price of its category code."""
     carts = carts_of(Warehouse(spark, data_dir).events())

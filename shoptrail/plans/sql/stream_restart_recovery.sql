@@ -1,0 +1,8 @@
+-- What an unbroken run stores.
+-- uses: message_events
+SELECT user_id,
+    count(*) AS stored_events,
+    coalesce(sum(price) FILTER (event_type = 'purchase'), 0) AS stored_spend,
+    count(*) FILTER (event_type = 'cart') AS cart_count
+FROM message_events
+GROUP BY user_id

@@ -215,7 +215,7 @@ def stream_cart_scoring(spark: SparkSession, data_dir: str, out_dir: str | None
     scorer, tables = scoring.CounterScorer.load(source), scoring.ScoreTables(target)
     job = scoring.cart_scoring(source.stream(TOPIC_MESSAGES), scorer, tables)
     job.catch_up(target.checkpoint("cart_scoring"))
-    return tables.scores.read().drop("arrived_at")
+    return scoring.message_scores(tables.scores)
 
 
 def stream_capped_scoring(

@@ -15,9 +15,11 @@ from shoptrail.plans.defaults import FEATURES_BUILT_AT, FEATURES_REFRESHED_AT
 from shoptrail.schemas import (
     CART_COUNTS,
     CART_SCORES,
+    CATEGORY_COUNTERS,
     MINUTE_TOTALS,
     PREDICTIONS,
     SCORE_LOG,
+    SESSION_COUNTERS,
     TOPIC_MESSAGES,
 )
 from shoptrail.warehouse import Warehouse
@@ -81,14 +83,12 @@ def customer_features_refresh(
 
     If ``out_dir`` has no feature table yet, it is first built from the facts as of ``built_at``.
     """
-    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    tables = target.table(customers.CUSTOMER_FEATURES), target.table(customers.CUSTOMER_TALLIES)
-    if not all(table.exists() for table in tables):
-        customers.rebuild_customer_tables(source.events(), *tables, built_at)
+    source = Warehouse(spark, data_dir)
+    table = Warehouse(spark, out_dir).table(customers.REFRESHABLE_FEATURES)
+    if not table.exists():
+        customers.rebuild_features(source.events(), table, built_at)
     messages = source.read(TOPIC_MESSAGES)
-    events, delivery = parse_events(messages), delivery_of(messages)
-    refreshed = customers.refresh_customer_tables(events, *tables, as_of, delivery)
-    return refreshed.drop("feature_timestamp")
+    return customers.refresh_features(parse_events(messages), table, as_of, delivery_of(messages))
 
 
 def cart_count_by_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,6 +103,18 @@ def serving_counters(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Warehouse(spark, out_dir).publish(counters.SERVING_COUNTERS, counts)
 
 
+def scoring_counters_rebuild(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recount the two counter tables that the stream scores with, and report how stale they were."""
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    sessions, categories = (
+        counters.recount(target.working_copy(spec, source), source.events())
+        for spec in (SESSION_COUNTERS, CATEGORY_COUNTERS)
+    )
+    return sessions.unionByName(categories)
+
+
 def latest_prediction_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

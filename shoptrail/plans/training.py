@@ -13,9 +13,9 @@ from shoptrail.model.features import CART_IDENTITY, labelled_examples
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.training import COMPACT, Boosting, Trainer, train_and_evaluate
 from shoptrail.plans.defaults import BACKTEST_CUTOFF
-from shoptrail.schemas import TOPIC_MESSAGES
+from shoptrail.schemas import CART_SCORES, TOPIC_MESSAGES
 from shoptrail.session import cut_lineage
-from shoptrail.streaming.scoring import STREAMED_SCORES, full_feature_scoring
+from shoptrail.streaming.scoring import full_feature_scoring, message_scores
 from shoptrail.warehouse import Warehouse
 
 
@@ -38,10 +38,10 @@ def train_then_serve_job(
     history = source.events()
     if not target.table(MODEL_BUNDLE).exists():
         Trainer(cut_lineage(labelled_examples(history))).fit(settings).save(target)
-    scorer, scores = Scorer(PurchaseModel.load(target)), target.table(STREAMED_SCORES).create()
+    scorer, scores = Scorer(PurchaseModel.load(target)), target.table(CART_SCORES).create()
     job = full_feature_scoring(source.stream(TOPIC_MESSAGES), history, scorer, scores, target)
     job.catch_up(target.checkpoint("full_feature_scoring"))
-    return scores.read().select("message_id", "user_session", "probability", "prediction")
+    return message_scores(scores).drop("price")
 
 
 def model_time_backtest(
@@ -67,7 +67,7 @@ def model_cross_validation(
 def boosting_early_stopping(
     spark: SparkSession,
     data_dir: str,
-    settings: Boosting = Boosting(max_depth=3, learning_rate=0.1),
+    settings: Boosting = selection.UNSAMPLED,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Boost while held-out loss falls, save the best round's model, and return the loss by round."""

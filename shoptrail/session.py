@@ -67,9 +67,14 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' memory and disks for the length of a block."""
+    """Keep ``rows`` in the executors' memory and disks for the length of a block.
+
+    The cache is filled first, so that jobs which run side by side don't each compute it, and so that
+    Spark knows its real size when it decides what to broadcast.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -75,6 +75,7 @@ class Table:
         self.path = f"{root}/{spec.name}"
         self.plain_path = f"{self.path}.parquet"
         self._files = Files(spark, root)
+        self._seen = _Version()
         self._written: list[OwnFolder] = []
         self._superseded: deque[tuple[float, OwnFolder]] = deque()
 
@@ -172,13 +173,20 @@ class Table:
         return rows.where(F.to_date(self.spec.dated_by).between(*days))
 
     def _current(self) -> _Version:
+        """The newest version. Once one is known, only the appearance of the next is looked for."""
+        if self._seen.number and not self._files.exists(self._version_path(self._seen.number + 1)):
+            return self._seen
         names = self._files.names(f"{self.path}/_versions")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest:
-            return _Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{newest}")))
-        if self._files.exists(self.plain_path):
-            return _Version(origin=self._files.absolute(self.plain_path))
-        return _Version()
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if numbers:
+            text = self._files.read_text(self._version_path(max(numbers)))
+            self._seen = _Version(**json.loads(text))
+        elif self._files.exists(self.plain_path):
+            self._seen = _Version(origin=self._files.absolute(self.plain_path))
+        return self._seen
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
     def _existing(self) -> _Version:
         version = self._current()
@@ -268,11 +276,12 @@ class Table:
         )
 
     def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/_versions/{version.number:010d}.json"
+        path = self._version_path(version.number)
         try:
             self._files.publish_text(path, json.dumps(asdict(version)))
         except FileExistsError as error:
             raise WriteConflict(f"Another job published {path} first.") from error
+        self._seen = version
 
     def _retire(self, version: _Version) -> None:
         """Remove what this object wrote and has since replaced, once readers had time to finish."""

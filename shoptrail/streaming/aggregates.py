@@ -10,7 +10,6 @@ from shoptrail.analytics.rollup import as_measures
 from shoptrail.functions.events import CART, PURCHASE, is_type, purchase_price
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model import predictions
-from shoptrail.operators.joins import without_keys
 from shoptrail.schemas import PREDICTIONS, TableSpec
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.events import ALLOWED_LATENESS_SECONDS
@@ -112,9 +111,10 @@ def price_volatility(messages: DataFrame, panel: Table) -> StreamJob:
 
     def handle(changed: DataFrame, delivery: Delivery) -> None:
         stored = panel.read()
-        unchanged = without_keys(stored, changed, ["hour_start"]).select(*changed.columns)
-        revised = panels.with_price_trends(unchanged.unionByName(changed))
+        prices = [F.coalesce(changed[name], stored[name]) for name in ("avg_price", "max_price")]
+        hours = stored.join(changed, "hour_start", "full").select("hour_start", *prices)
+        revised = panels.with_price_trends(hours.toDF(*changed.columns))
         panel.upsert(revised.subtract(stored), delivery)
 
-    hours = panels.hourly_prices(as_measures(parse_events(messages, PURCHASE)))
-    return StreamJob(hours, handle, aggregates=True)
+    purchases = as_measures(parse_events(messages, PURCHASE))
+    return StreamJob(panels.hourly_prices(purchases), handle, aggregates=True)

@@ -33,7 +33,8 @@ PARTITION_MARKS = TableSpec(
 
 def fact_append(messages: DataFrame, facts: Table) -> StreamJob:
     """Append one typed row per message, however late, repeated or unreadable it is."""
-    return StreamJob(parse_events(messages).select(*RAW_EVENTS.columns), facts.append)
+    events = parse_events(messages).select(*RAW_EVENTS.columns)
+    return StreamJob(events, facts.append, reads_once=True)
 
 
 def event_dedup(messages: DataFrame, unique: Table) -> StreamJob:

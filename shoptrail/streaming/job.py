@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,8 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery
 
-log = logging.getLogger(__name__)
-
 ROWS_PER_FILE = 1_000_000
 
 BatchHandler = Callable[[DataFrame, Delivery], None]
@@ -22,19 +20,20 @@ BatchHandler = Callable[[DataFrame, Delivery], None]
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``handle`` gets every non-empty batch, cached, and the ``Delivery`` that names it.
+    """``handle`` gets every non-empty batch and the ``Delivery`` that names it.
 
     After a crash Spark hands the last batch over again under the same delivery, and each table
     skips it if it has it already. A handler that derives rows from a table must therefore write
     those rows before it updates that table.
 
     If ``aggregates`` is set, the stream is an aggregation whose state Spark keeps, and a batch is
-    the rows that changed.
+    the rows that changed. A batch is cached unless the handler ``reads_once``.
     """
 
     stream: DataFrame
     handle: BatchHandler
     aggregates: bool = False
+    reads_once: bool = False
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has arrived and then stop."""
@@ -55,16 +54,15 @@ class StreamJob:
         spark = batch.sparkSession
         # The query id lasts as long as the checkpoint, and so exactly as long as batch ids rise.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        delivery = Delivery(f"stream-{query_id}", batch_id)
         if self.aggregates:
             # Spark 4.1 fails to cache a batch that still claims an aggregate's sort order. This
             # drops the claim and leaves the partitions as they are.
-            batch = batch.coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        with cached(batch):
-            # Spark commits a batch's state only if all of it is read, also when tables skip it.
-            rows = batch.count()
-            log.info("Stream %s, batch %d: %d rows", query_id, batch_id, rows)
-            if rows:
-                # Changed rows come in one partition per state store, most of them nearly empty.
-                files = math.ceil(rows / ROWS_PER_FILE)
-                packed = batch.coalesce(files) if self.aggregates else batch
-                self.handle(packed, Delivery(f"stream-{query_id}", batch_id))
+            with cached(batch.coalesce(batch.rdd.getNumPartitions())) as changed:
+                # Spark commits a batch's state only if all of it is read, even one that tables skip.
+                files = math.ceil(changed.count() / ROWS_PER_FILE)
+                if files:
+                    self.handle(changed.coalesce(files), delivery)
+        elif not batch.isEmpty():
+            with nullcontext() if self.reads_once else cached(batch):
+                self.handle(batch, delivery)

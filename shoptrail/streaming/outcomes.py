@@ -25,7 +25,9 @@ CART_OUTCOMES = TableSpec(
     keys=("message_id",),
 )
 SESSION_PURCHASES = TableSpec(
-    "session_purchases", {"user_session": "string", "event_time": "timestamp"}
+    "session_purchases",
+    {"user_session": "string", "event_time": "timestamp"},
+    keys=("user_session", "event_time"),
 )
 
 _SESSION = ["user_session"]
@@ -74,7 +76,7 @@ def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> Str
         known = with_keys(purchases.read(), batch, _SESSION).unionByName(bought)
         judged = with_outcomes(carts, known)
         outcomes.upsert(judged.where(~F.struct(*outcome).eqNullSafe(F.col("stored"))), delivery)
-        purchases.append(bought, delivery)
+        purchases.upsert(bought, delivery)
 
     events = parse_events(messages, CART, PURCHASE)
     return StreamJob(events.select("message_id", "event_type", *_SESSION, "event_time"), handle)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -48,9 +47,9 @@ def recovery_drill(messages: DataFrame, target: Warehouse, batches: int = 3) ->
     nothing new. Returns, per user, what the fact table and the cart counters ended up with.
     """
     spark, topic = target.spark, new_folder(target.spark, "topic")
-    tasks = max(batches, messages.rdd.getNumPartitions())
-    messages.repartition(tasks, "message_id").write.parquet(topic)
-    stream = parquet_stream(spark, topic, files_per_batch=math.ceil(tasks / batches))
+    files_per_batch = max(1, messages.rdd.getNumPartitions())
+    messages.repartition(batches * files_per_batch, "message_id").write.parquet(topic)
+    stream = parquet_stream(spark, topic, files_per_batch=files_per_batch)
     checkpoint = target.checkpoint("recovery_drill")
 
     run_until_crash(Processor(target).job(stream), checkpoint, (batches - 1) // 2)

@@ -6,19 +6,20 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model.bundle import PurchaseModel
 from shoptrail.model.features import with_lookup_features, with_time_features
-from shoptrail.model.predictions import append_to_log, latest_predictions
+from shoptrail.model.predictions import append_to_log, latest_predictions, predicts_purchase
 from shoptrail.model.scoring import Scorer
 from shoptrail.schemas import (
+    CART_SCORES,
     CATEGORY_COUNTERS,
     PREDICTIONS,
     SCORE_LOG,
     SESSION_COUNTERS,
-    TableSpec,
 )
 from shoptrail.session import cached, run_together
 from shoptrail.sinks.tables import Delivery, Table
@@ -26,17 +27,17 @@ from shoptrail.streaming.features import online_features
 from shoptrail.streaming.job import StreamJob
 from shoptrail.warehouse import Warehouse
 
-STREAMED_SCORES = TableSpec(
-    "streamed_scores",
-    {
-        "message_id": "bigint",
-        "arrived_at": "timestamp",
-        "user_session": "string",
-        "price": "double",
-        "probability": "double",
-        "prediction": "int",
-    },
-)
+
+def _as_scores(scored: DataFrame) -> DataFrame:
+    """A score has its message's id and arrival time, so a batch done twice gives the same rows."""
+    renamed = scored.withColumnsRenamed({"message_id": "score_id", "arrived_at": "scored_at"})
+    return renamed.select(*CART_SCORES.columns)
+
+
+def message_scores(scores: Table) -> DataFrame:
+    """The scores that a stream has stored, by ``message_id`` and with their ``prediction``."""
+    rows = scores.read().drop("scored_at").withColumnRenamed("score_id", "message_id")
+    return rows.withColumn("prediction", predicts_purchase(F.col("probability")))
 
 
 @dataclass(frozen=True)
@@ -63,20 +64,18 @@ class ScoreTables:
     """Where scores go: all of them, each session's latest, and the capped monitoring log."""
 
     def __init__(self, target: Warehouse):
-        self.scores = target.table(STREAMED_SCORES).create()
+        self.scores = target.table(CART_SCORES).create()
         self.predictions = target.table(PREDICTIONS).create()
         self.log = target.table(SCORE_LOG).create()
 
     def record(self, scored: DataFrame, delivery: Delivery) -> None:
-        """A score is dated by its message's arrival, so a batch done twice gives the same rows."""
-        with cached(scored.select(*STREAMED_SCORES.columns)) as rows:
-            if not rows.count():
+        with cached(_as_scores(scored)) as scores:
+            if scores.isEmpty():
                 return
-            scores = rows.withColumnsRenamed({"message_id": "score_id", "arrived_at": "scored_at"})
             run_together(
                 self.scores.spark,
                 [
-                    partial(self.scores.append, rows, delivery),
+                    partial(self.scores.append, scores, delivery),
                     partial(self.predictions.upsert, latest_predictions(scores), delivery),
                     partial(append_to_log, self.log, scores, delivery),
                 ],
@@ -101,6 +100,6 @@ def full_feature_scoring(
     """
 
     def emit(carts: DataFrame, delivery: Delivery) -> None:
-        scores.append(scorer.score_as_trained(with_time_features(carts)), delivery)
+        scores.append(_as_scores(scorer.score_as_trained(with_time_features(carts))), delivery)
 
     return online_features(messages, history, state, emit)

@@ -13,6 +13,7 @@ from shoptrail.model.predictions import THRESHOLD, predicts_purchase
 from shoptrail.operators.running import earlier_rows
 
 MEASURES = ("precision_score", "recall_score", "f1_score")
+AUC_COLUMNS = {"positives": "bigint", "negatives": "bigint", "auc": "double"}
 
 
 class Confusion(NamedTuple):

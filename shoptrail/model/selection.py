@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.model.diagnostics import loss_curve
-from shoptrail.model.evaluation import roc_auc
+from shoptrail.model.evaluation import AUC_COLUMNS, roc_auc
 from shoptrail.model.features import carts_of, labelled_examples, with_history_features, with_label
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import balanced_weight, session_fold
@@ -27,9 +27,7 @@ log = logging.getLogger(__name__)
 
 FOLDS = 5
 
-FOLD_AUC = TableSpec(
-    "fold_auc", {"fold": "int", "positives": "bigint", "negatives": "bigint", "auc": "double"}
-)
+FOLD_AUC = TableSpec("fold_auc", {"fold": "int", **AUC_COLUMNS})
 BEST_SETTINGS = TableSpec(
     "best_settings",
     {field.name: "double" if field.type == "float" else "int" for field in fields(Boosting)},

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.encoding import fit_features
-from shoptrail.model.evaluation import classification_report, roc_auc
+from shoptrail.model.encoding import Feature, fit_features
+from shoptrail.model.evaluation import AUC_COLUMNS, MEASURES, classification_report, roc_auc
 from shoptrail.model.features import category_means, labelled_examples, with_relative_price
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import SEED, balanced_weight, label_counts, with_holdout
@@ -45,6 +46,11 @@ TRAINING_SCORES = TableSpec(
         "prediction": "int",
     },
 )
+HOLDOUT_REPORT = TableSpec(
+    "holdout_report",
+    {"row_name": "string", **dict.fromkeys(MEASURES, "double"), "support": "bigint"},
+)
+HOLDOUT_AUC = TableSpec("holdout_auc", AUC_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -113,7 +119,7 @@ class Trainer:
         estimator = settings.estimator()
         if self._validates:
             estimator.setParams(validationIndicatorCol="validates", validationTol=0.0)
-        trees = self._tree_table(estimator.fit(self._vectors))
+        trees = tree_table(self._spark, estimator.fit(self._vectors), self._features)
         return PurchaseModel(self._features, trees, self._means)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
@@ -133,32 +139,35 @@ class Trainer:
         )
         return cut_lineage(vectors)
 
-    def _tree_table(self, fitted: GBTClassificationModel) -> DataFrame:
-        """Spark's saved trees as ``model_trees`` rows, so that one scorer serves every model."""
-        folder = new_folder(self._spark, "trees")
-        fitted.save(folder)
-        names = F.lit([feature.name for feature in self._features])
-        # Spark's probability is the sigmoid of twice the weighted sum of the leaves.
-        weight = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(fitted.getStepSize())
-        is_leaf = F.col("leftChild") < 0
-        split = {
-            "feature_name": F.get(names, F.col("split.featureIndex")),
-            "threshold": F.get("split.leftCategoriesOrThreshold", 0),
-            "missing_left": F.lit(True),
-            "left_node": F.col("leftChild"),
-            "right_node": F.col("rightChild"),
-        }
-        node = F.struct(
-            *[F.when(~is_leaf, value).alias(name) for name, value in split.items()],
-            F.when(is_leaf, weight * F.col("prediction")).alias("leaf_value"),
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
-        return (
-            self._spark.read.parquet(f"{folder}/data")
-            .select("treeID", "nodeData.*")
-            .groupBy((F.col("treeID") + 1).cast("bigint").alias("tree_id"))
-            .agg(in_order["node"].alias("nodes"))
-        )
+
+def tree_table(
+    spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[Feature]
+) -> DataFrame:
+    """Spark's saved trees as ``model_trees`` rows, so that one scorer serves every model."""
+    folder = new_folder(spark, "trees")
+    fitted.save(folder)
+    names = F.lit([feature.name for feature in features])
+    # Spark's probability is the sigmoid of twice the weighted sum of the leaves.
+    weight = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(fitted.getStepSize())
+    is_leaf = F.col("leftChild") < 0
+    split = {
+        "feature_name": F.get(names, F.col("split.featureIndex")),
+        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "missing_left": F.lit(True),
+        "left_node": F.col("leftChild"),
+        "right_node": F.col("rightChild"),
+    }
+    node = F.struct(
+        *[F.when(~is_leaf, value).alias(name) for name, value in split.items()],
+        F.when(is_leaf, weight * F.col("prediction")).alias("leaf_value"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
+    return (
+        spark.read.parquet(f"{folder}/data")
+        .select("treeID", "nodeData.*")
+        .groupBy((F.col("treeID") + 1).cast("bigint").alias("tree_id"))
+        .agg(in_order["node"].alias("nodes"))
+    )
 
 
 def train_and_evaluate(
@@ -175,8 +184,7 @@ def train_and_evaluate(
     scored = Scorer(PurchaseModel.load(folder)).score_as_trained(examples)
     scores = folder.publish(TRAINING_SCORES, scored)
     cases = scores.where("held_out")
-    reports = {"holdout_report": classification_report(cases), "holdout_auc": roc_auc(cases)}
-    for name, report in reports.items():
-        for row in folder.publish(TableSpec(name, dict(report.dtypes)), report).collect():
-            log.info("%s: %s", name, row.asDict())
+    for spec, measure in [(HOLDOUT_REPORT, classification_report), (HOLDOUT_AUC, roc_auc)]:
+        for row in folder.publish(spec, measure(cases)).collect():
+            log.info("%s: %s", spec.name, row.asDict())
     return scores

@@ -20,6 +20,7 @@ from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
 from shoptrail.session import configure
 
 NOON = datetime(2024, 8, 1, 12)
+UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",

@@ -35,13 +35,15 @@ DAILY_ROLLUP = TableSpec(
 
 def as_measures(events: DataFrame) -> DataFrame:
     """Each event as a rollup row of its own."""
-    return events.withColumn("tier", price_tier()).select(
-        "event_time",
-        *DIMENSIONS,
-        F.lit(1).alias("events"),
-        F.col("price").isNotNull().cast("int").alias("priced_events"),
-        F.col("price").alias("price_sum"),
-        F.col("price").alias("price_max"),
+    price = F.col("price")
+    return events.withColumns(
+        {
+            "tier": price_tier(),
+            "events": F.lit(1),
+            "priced_events": price.isNotNull().cast("int"),
+            "price_sum": price,
+            "price_max": price,
+        }
     )
 
 

@@ -1,4 +1,4 @@
-"""Run the shop's clickstream jobs. Times are UTC, and folders can be on any file system of Spark's."""
+"""Run the shop's clickstream jobs. Times are UTC; folders can be on any file system of Spark's."""
 
 from __future__ import annotations
 
@@ -44,9 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    # A stream that checkpoints a DataFrame in every batch would otherwise fill the shared folder.
-    builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    options.command(builder.appName("shoptrail").getOrCreate(), options)
+    settings = {
+        "spark.app.name": "shoptrail",
+        "spark.ui.enabled": options.ui,
+        # A stream that checkpoints a DataFrame in every batch would else fill the shared folder.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+    }
+    options.command(SparkSession.builder.config(map=settings).getOrCreate(), options)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -63,7 +67,22 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     unknown = given.keys() - inspect.signature(query).parameters.keys()
     if unknown:
         raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}.")
-    result = query(spark, options.tables, **given)
+    _deliver(query(spark, options.tables, **given), options)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run Spark SQL on the folder's tables, and show or save its rows."""
+    _deliver(Warehouse(spark, options.tables).sql(options.statement), options)
+
+
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table reads any more. Nothing is removed."""
+    for table in Warehouse(spark, options.tables).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -158,16 +177,17 @@ def _parser() -> ArgumentParser:
         job = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         job.set_defaults(command=command)
         job.add_argument("--tables", required=True, help="the folder of tables")
+        job.add_argument("--ui", action="store_true", help="serve Spark's web page meanwhile")
         for add_group in groups:
             add_group(job)
         return job
 
-    job = add("query", _query, _add_period, _add_days, _add_categories)
+    job = add("query", _query, _add_period, _add_days, _add_categories, _add_output)
     job.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="see the list command")
     job.add_argument("--out", help="the folder for tables that the query stores")
     job.add_argument("--as-of", type=datetime.fromisoformat, help="the time to stamp features with")
-    job.add_argument("--show", type=int, default=20, help="how many rows to print")
-    job.add_argument("--save", help="a new folder to write the rows to instead")
+
+    add("sql", _sql, _add_output).add_argument("statement", help="a query in Spark SQL")
 
     add("load-exports", _load_exports, _add_files)
     add("replay", _replay, _add_files, _add_replay, _add_topic).set_defaults(fraction=0.1)
@@ -193,9 +213,15 @@ def _parser() -> ArgumentParser:
     job.add_argument("--out", required=True, help="the folder for the panel tables")
 
     add("compact", _compact, _add_days)
+    add("unused", _unused)
     return parser
 
 
+def _add_output(job: ArgumentParser) -> None:
+    job.add_argument("--show", type=int, default=20, help="how many rows to print")
+    job.add_argument("--save", help="a new folder to write the rows to instead")
+
+
 def _add_files(job: ArgumentParser) -> None:
     job.add_argument("files", nargs="+", help="CSV files, or folders of CSV parts")
 

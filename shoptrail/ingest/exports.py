@@ -11,7 +11,7 @@ from shoptrail.functions.draws import uniform_draw
 from shoptrail.functions.parsing import typed_fields
 from shoptrail.operators.running import sum_before
 from shoptrail.schemas import EVENT_COLUMNS, TableSpec
-from shoptrail.session import cached
+from shoptrail.session import cached, cut_lineage
 from shoptrail.sources.exports import CSV_OPTIONS, CSV_SCHEMA, read_export_records
 from shoptrail.warehouse import Warehouse
 
@@ -46,9 +46,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return records.select(*kept, *fields).withColumns(typed_fields(TIME_SUFFIX))
 
 
-def number_data_lines(lines: DataFrame) -> DataFrame:
-    """Drop the headers and add ``row_no``, which counts each file's lines from 1 without gaps."""
+def file_sizes(lines: DataFrame) -> DataFrame:
+    """Per ``file_name``, its ``count`` of data lines and whether their numbering ``has_gaps``."""
+    files = lines.where(F.col("line_no") > 0).groupBy("file_name")
+    has_gaps = F.max("line_no") > F.count("*")
+    return cut_lineage(files.agg(F.count("*").alias("count"), has_gaps.alias("has_gaps")))
+
+
+def number_data_lines(lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Drop the headers and add ``row_no``, which counts each file's lines from 1 without gaps.
+
+    That takes a shuffle only if ``line_no`` has gaps. Pass the ``file_sizes`` if they are at hand.
+    """
     data = lines.where(F.col("line_no") > 0)
+    sizes = file_sizes(lines) if sizes is None else sizes
+    if sizes.where("has_gaps").isEmpty():
+        return data.withColumn("row_no", F.col("line_no"))
     counted = sum_before(data, ["file_name"], "line_no", F.lit(1), "lines_before")
     return counted.select(*lines.columns, (F.col("lines_before") + 1).alias("row_no"))
 

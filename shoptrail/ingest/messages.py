@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from shoptrail.functions.parsing import TIME_FORMAT, typed_fields
 from shoptrail.schemas import EVENT_COLUMNS, ddl
 
 WIRE_FIELDS = ("event_id", *EVENT_COLUMNS)
-WIRE_SCHEMA = ddl(dict.fromkeys(WIRE_FIELDS, "string"))
 NUMBER_FIELDS = ("product_id", "price", "user_id")
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
@@ -27,21 +28,20 @@ def encode(events: DataFrame) -> DataFrame:
     return events.withColumn("payload", F.to_json(event, {"ignoreNullFields": "false"}))
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the nine wire fields as text, and ``is_object``: whether the payload is one JSON object.
+def decode(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
+    """Add the wire fields as text, and ``is_object``: whether the payload is one JSON object.
 
     Spark's parser stops after the first value and would overlook anything that follows. Parsing
     ``[<payload>,null]`` makes it read to the end: only a single value gives two elements.
     """
     wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    parsed = messages.withColumn(
-        "_values", F.from_json(wrapped, f"array<struct<{WIRE_SCHEMA}>>", _STANDARD_JSON)
-    )
+    schema = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
+    parsed = messages.withColumn("_values", F.from_json(wrapped, schema, _STANDARD_JSON))
     event = F.when(F.array_size("_values") == 2, F.slice("_values", 1, 1))
     # Filters aren't pushed below a generator, so none of them parses the payload a second time.
     opened = parsed.select(*messages.columns, F.explode_outer(event).alias("_event"))
     is_object = F.col("_event").isNotNull().alias("is_object")
-    numbers = {name: _without_exponent(F.col(name)) for name in NUMBER_FIELDS}
+    numbers = {name: _without_exponent(F.col(name)) for name in NUMBER_FIELDS if name in fields}
     return opened.select(*messages.columns, is_object, "_event.*").withColumns(numbers)
 
 
@@ -57,20 +57,33 @@ def _without_exponent(text: Column) -> Column:
 
 
 def to_events(decoded: DataFrame) -> DataFrame:
-    """Type the wire fields and derive the remaining columns of the fact table."""
-    typed = decoded.withColumns(typed_fields())
-    return typed.withColumns({**category_levels(), "event_weekday": F.dayofweek("event_time")})
-
-
-def parse_events(messages: DataFrame, *event_types: str) -> DataFrame:
+    """Type the wire fields that were decoded, and add the fact columns that derive from them."""
+    fields = decoded.columns
+    typed = {name: value for name, value in typed_fields().items() if name in fields}
+    derived = category_levels() if "category_code" in fields else {}
+    if "event_time" in fields:
+        derived["event_weekday"] = F.dayofweek("event_time")
+    return decoded.withColumns(typed).withColumns(derived)
+
+
+def may_be(*event_types: str) -> Column:
+    """A cheap test that no payload of these types fails: it spells one out or escapes a letter."""
+    passes = F.col("payload").contains("\\u00")
+    for event_type in event_types:
+        passes |= F.col("payload").contains(f'"{event_type}"')
+    return passes
+
+
+def parse_events(
+    messages: DataFrame, *event_types: str, fields: Sequence[str] = WIRE_FIELDS
+) -> DataFrame:
     """Replace each payload by ``event_id`` and the fact columns; what can't be read is null.
 
-    Given ``event_types``, only such events are returned. A payload can be one only if it spells the
-    type out or escapes a letter, and testing for that spares most payloads the JSON parser.
+    Parsing is most of a stream's work, so ask only for what is needed. Given ``event_types``, only
+    such events are returned, and most others never reach the parser. Given ``fields``, the parser
+    skips the other values.
     """
     if event_types:
-        may_match = F.col("payload").contains("\\u00")
-        for event_type in event_types:
-            may_match |= F.col("payload").contains(f'"{event_type}"')
-        return parse_events(messages.where(may_match)).where(is_type(*event_types))
-    return to_events(decode(messages)).drop("payload", "is_object")
+        candidates = messages.where(may_be(*event_types))
+        return parse_events(candidates, fields=[*fields, "event_type"]).where(is_type(*event_types))
+    return to_events(decode(messages, fields)).drop("payload", "is_object")

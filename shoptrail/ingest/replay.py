@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import name_based_uuid, uniform_draw
-from shoptrail.ingest.exports import parse_lines
+from shoptrail.ingest.exports import file_sizes, parse_lines
 from shoptrail.ingest.messages import encode
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import small_lookup
 from shoptrail.schemas import TableSpec
 from shoptrail.sources.exports import read_export_lines
 from shoptrail.warehouse import Warehouse
@@ -36,7 +36,7 @@ REPLAYED_MESSAGES = TableSpec(
 
 
 class RowWindow(NamedTuple):
-    """After ``skip`` units of a file, ``length`` units that land ``offset_days`` from the run date."""
+    """``length`` units of a file, after ``skip``, that land ``offset_days`` from the run date."""
 
     skip: int
     length: int
@@ -73,14 +73,14 @@ class Replay:
         return 7 * whole_weeks + window.offset_days
 
 
-def assign_windows(lines: DataFrame, file_sizes: DataFrame, replay: Replay) -> DataFrame:
+def assign_windows(lines: DataFrame, sizes: DataFrame, replay: Replay) -> DataFrame:
     """One row per line and window that holds its ``row_no``, with ``window_no`` and ``shift_days``.
 
-    ``file_sizes`` has the ``count`` of data lines per ``file_name``.
+    ``sizes`` are the ``file_sizes`` of the lines.
     """
     units = max(window.skip + window.length for window in replay.windows)
     unit = F.lit(replay.unit_rows) if replay.unit_rows else F.ceil(F.col("count") / units)
-    sized = lookup(lines, file_sizes.select("file_name", unit.alias("_unit")), ["file_name"])
+    sized = small_lookup(lines, sizes.select("file_name", unit.alias("_unit")), ["file_name"])
     unit_no = F.ceil(F.col("row_no") / F.col("_unit"))
     holders = [
         F.struct(
@@ -106,7 +106,7 @@ def replay_messages(lines: DataFrame, replay: Replay) -> DataFrame:
     """
     identity = ["file_name", "line_no", "window_no", F.lit(replay.run_date).alias("run_date")]
     numbered = lines.withColumn("row_no", F.col("line_no"))
-    placed = assign_windows(numbered, lines.groupBy("file_name").count(), replay)
+    placed = assign_windows(numbered, file_sizes(lines), replay)
     drawn = placed.where(uniform_draw(replay.seed, *identity) < replay.fraction)
     events = (
         parse_lines(drawn)

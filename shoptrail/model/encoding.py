@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CATEGORY_LEVELS
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.schemas import TableSpec
 
@@ -65,7 +65,9 @@ class Feature(NamedTuple):
         return (value - self.scale_mean) / (self.scale_std or 1.0)
 
 
-def input_vector(features: Sequence[Feature], columns: Mapping[str, Column] | None = None) -> Column:
+def input_vector(
+    features: Sequence[Feature], columns: Mapping[str, Column] | None = None
+) -> Column:
     return F.array(*[feature.input(columns) for feature in features])
 
 
@@ -143,7 +145,7 @@ def with_level_indexes(carts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     for level in CATEGORY_LEVELS:
         name = f"{level.removeprefix('category_')}_index"
         indexes = vocabulary.where(F.col("level") == level).select("value", "index")
-        carts = lookup(carts, indexes.toDF(level, name), [level]).fillna(0, name)
+        carts = small_lookup(carts, indexes.toDF(level, name), [level]).fillna(0, name)
     return carts
 
 

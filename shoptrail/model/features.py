@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, is_type
 from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import lookup, salted_lookup
+from shoptrail.operators.joins import salted_lookup, small_lookup
 from shoptrail.operators.running import earlier_rows, sum_before
+from shoptrail.session import cut_lineage
 
 # The columns by which reports name a cart. They aren't a key: the fact table has none.
 CART_IDENTITY = ("user_session", "event_time", "product_id")
@@ -38,28 +39,34 @@ def with_label(rows: DataFrame, events: DataFrame) -> DataFrame:
     return labelled.fillna(0, "label")
 
 
+def _with_second(events: DataFrame) -> DataFrame:
+    return events.withColumn("_second", F.unix_seconds("event_time"))
+
+
 def _ticks(events: DataFrame, key: str) -> DataFrame:
     """One row per key and second, which bounds what any key can add to a span of time."""
     return (
-        events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull())
-        .groupBy(key, F.unix_seconds("event_time").alias("_second"))
+        _with_second(events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull()))
+        .groupBy(key, "_second")
         .agg(F.count("*").alias("events"), F.bool_or(is_type(CART)).alias("has_cart"))
     )
 
 
-def _with_count_at_tick(carts: DataFrame, counts: DataFrame, key: str, name: str) -> DataFrame:
-    """Join on key and second, which spreads the carts of a hot key over its whole lifetime."""
-    timed = carts.withColumn("_second", F.unix_seconds("event_time"))
-    counted = lookup(timed, counts.select(key, "_second", name), [key, "_second"])
+def _with_count_at_tick(
+    carts: DataFrame, events: DataFrame, counts: DataFrame, key: str, name: str
+) -> DataFrame:
+    """Joining on key and second spreads a hot key over its lifetime; salt spreads a hot second."""
+    tick, stored_carts = [key, "_second"], _with_second(carts_of(events))
+    counted = salted_lookup(_with_second(carts), counts.select(*tick, name), tick, stored_carts)
     return counted.drop("_second").fillna(0, name)
 
 
 def with_session_activity(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``user_activity_count``, the session's earlier events, to carts that are in ``events``."""
-    name = "user_activity_count"
-    ticks = _ticks(events, "user_session")
-    counts = sum_before(ticks, ["user_session"], "_second", F.col("events"), name, F.col("has_cart"))
-    return _with_count_at_tick(carts, counts, "user_session", name)
+    """Add ``user_activity_count``, the session's earlier events, to carts in ``events``."""
+    key, name = "user_session", "user_activity_count"
+    ticks = _ticks(events, key)
+    counts = sum_before(ticks, [key], "_second", F.col("events"), name, wanted=F.col("has_cart"))
+    return _with_count_at_tick(carts, events, counts, key, name)
 
 
 def with_category_popularity(carts: DataFrame, events: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def with_category_popularity(carts: DataFrame, events: DataFrame) -> DataFrame:
         .withColumn(name, or_zero(F.sum("events").over(same_day)))
         .where("has_cart")
     )
-    return _with_count_at_tick(carts, counts, "category_code", name)
+    return _with_count_at_tick(carts, events, counts, "category_code", name)
 
 
 def with_time_features(carts: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
@@ -82,14 +89,14 @@ def with_time_features(carts: DataFrame, weekend_days: Sequence[int] = WEEKEND_D
 
 
 def category_means(carts: DataFrame) -> DataFrame:
-    """The mean cart price per category code, as ``category_avg``."""
+    """The mean cart price per category code, as ``category_avg``, computed once."""
     coded = carts.where(F.col("category_code").isNotNull())
-    return coded.groupBy("category_code").agg(F.avg("price").alias("category_avg"))
+    return cut_lineage(coded.groupBy("category_code").agg(F.avg("price").alias("category_avg")))
 
 
 def with_relative_price(carts: DataFrame, means: DataFrame) -> DataFrame:
     """Add ``category_avg`` and the price over it, which is null without both or for a zero mean."""
-    priced = lookup(carts, means, ["category_code"])
+    priced = small_lookup(carts, means, ["category_code"])
     return priced.withColumn("price_vs_category_avg", F.try_divide("price", "category_avg"))
 
 
@@ -112,10 +119,10 @@ def labelled_examples(events: DataFrame) -> DataFrame:
 
 def with_stored_counts(carts: DataFrame, sessions: DataFrame, categories: DataFrame) -> DataFrame:
     """Add both counts from the stored counter tables; 0 for a key that is null or not stored."""
-    activity = sessions.select("user_session", F.col("activity_count").alias("user_activity_count"))
-    popularity = categories.select("category_code", F.col("event_count").alias("category_popularity"))
+    activity = sessions.withColumnRenamed("activity_count", "user_activity_count")
+    popularity = categories.withColumnRenamed("event_count", "category_popularity")
     counted = salted_lookup(carts, activity.dropna(), ["user_session"])
-    counted = lookup(counted, popularity.dropna(), ["category_code"])
+    counted = small_lookup(counted, popularity.dropna(), ["category_code"])
     return counted.fillna(0, ["user_activity_count", "category_popularity"])
 
 

@@ -104,7 +104,7 @@ class Trainer:
             [
                 partial(label_counts, examples),
                 partial(fit_features, encode_on),
-                partial(cut_lineage, category_means(encode_on)),
+                partial(category_means, encode_on),
             ],
         )
         if not self.label_counts:

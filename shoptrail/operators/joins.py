@@ -1,8 +1,8 @@
 """Key lookups in which null matches null and a hot key never lands in one task.
 
-Nothing here forces a broadcast. Spark broadcasts a side whose size it has found to be small, and
-otherwise shuffles. A null-safe condition gives both sides a shuffle of their own, which is the
-plan shape in which adaptive execution can split an oversized partition.
+``lookup`` is for keys that are spread evenly, ``salted_lookup`` for many keys with a few hot ones,
+and ``small_lookup`` for few keys. A null-safe condition gives both sides a shuffle of their own,
+which is the plan shape in which adaptive execution can still split an oversized partition.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
-MAX_SALTED_KEYS = 100
+MAX_SALTED_KEYS = 1_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -38,30 +39,52 @@ def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> D
     return _join(rows, unwanted.select(*keys), keys, "left_anti")
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``lookup`` for keys known to be lopsided, such as sessions with a robot among them.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """``lookup`` for keys that can be lopsided, by a robot's session or by a heap of copies.
 
-    A sample of ``rows`` names the busiest keys. Their rows are salted by the partition they come
-    from, so they stay as spread out as they were, and their one row of ``table`` is copied for each
-    salt. Other keys join as usual. The sample decides only where rows meet, never which.
+    A sample names the hot keys. Their rows are salted by the partition they come from, so they stay
+    as spread out as they were, and their one row of ``table`` is copied for each salt. Other keys
+    join as usual. The sample decides only where rows meet, never which; so if ``rows`` are costly
+    to compute, it can be drawn from cheaper rows with much the same keys, given as ``like``.
     """
+    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys)
-    busiest = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(MAX_SALTED_KEYS)
-    )
-    if not busiest:
+    hot_hashes = _frequent_values(rows if like is None else like, key_hash, min_share=0.5 / ways)
+    if not hot_hashes:
         return lookup(rows, table, keys)
 
-    is_hot = key_hash.isin([row.key_hash for row in busiest])
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, ways).otherwise(1)
+    salts = F.when(key_hash.isin(hot_hashes), ways).otherwise(1)
     # The partition id spreads exact copies too, and unlike rand() it is stable under task retries.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
+
+
+def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
+    """The values, never null, that make up at least ``min_share`` of a sample of the rows."""
+    counts = dict(
+        rows.select(value.alias("value"))
+        .sample(SAMPLED_SHARE, seed=0)
+        .rollup("value")
+        .count()
+        .where(F.col("count") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("count"))
+        .take(MAX_SALTED_KEYS + 1)
+    )
+    sampled = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count >= min_share * sampled]
+
+
+def small_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup`` in a table that ought to be small, such as one with a row per category or file.
+
+    Left to itself, Spark shuffles ``rows`` by those few keys before it learns the table's size. So
+    the table is measured first, and salted instead of broadcast if it turns out large. That reads
+    it twice: pass one that is stored or checkpointed.
+    """
+    (size,) = table.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()
+    if (size or 0) > MAX_BROADCAST_BYTES:
+        return salted_lookup(rows, table, keys)
+    return lookup(rows, F.broadcast(table), keys)

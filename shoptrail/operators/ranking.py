@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import salted_lookup
 from shoptrail.operators.running import earlier_rows
 from shoptrail.session import cut_lineage
 
@@ -67,5 +67,5 @@ def sort_and_rank(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    ranked = lookup(numbered, ties, keys).orderBy("_position")
+    ranked = salted_lookup(numbered, ties, keys).orderBy("_position")
     return ranked.select(*rows.columns, F.coalesce("_shared", "_position").alias(name))

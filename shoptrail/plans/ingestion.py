@@ -28,10 +28,9 @@ def export_window_shift(
     Malformed lines keep their place in the count but have no time.
     """
     lines = Warehouse(spark, data_dir).read(EXPORT_LINES)
-    file_sizes = lines.where(F.col("line_no") > 0).groupBy("file_name").count()
-    # Parsing first lets the numbering shuffle a time instead of each line's text.
+    sizes = exports.file_sizes(lines)
     times = exports.parse_lines(lines).select("line_id", "file_name", "line_no", "event_time")
-    return assign_windows(exports.number_data_lines(times), file_sizes, replay).select(
+    return assign_windows(exports.number_data_lines(times, sizes), sizes, replay).select(
         "line_id",
         "window_no",
         "file_name",
@@ -82,7 +81,7 @@ def message_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     before, retained = source.events(), source.read(TOPIC_MESSAGES)
     table = Warehouse(spark, out_dir).working_copy(RAW_EVENTS, source)
     facts.backfill(table, retained)
-    added = messages.parse_events(retained)
+    added = messages.parse_events(retained, fields=["event_time"])
     return facts.daily_balance(table.read(), rows_before=before, rows_added=added)
 
 

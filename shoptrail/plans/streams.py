@@ -52,15 +52,22 @@ def _folders(
 
 
 def stream_processor_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    checkpoint: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Feed facts, minute totals, cart counts, predictions and the score log from the topic.
 
-    Returns each target's row count and the sum of its main figure.
+    With an ``interval`` it runs until it is stopped, and otherwise until it has caught up. Returns
+    each target's row count and the sum of its main figure.
     """
     source, target = _folders(spark, data_dir, out_dir, *TARGETS)
     processor = Processor(target, scoring.CounterScorer.load(source))
-    processor.job(source.stream(TOPIC_MESSAGES)).catch_up(target.checkpoint("processor"))
+    job = processor.job(source.stream(TOPIC_MESSAGES, files_per_batch))
+    job.start(checkpoint or target.checkpoint("processor"), interval).awaitTermination()
     return target.control_totals(
         "target",
         facts=(RAW_EVENTS, "price"),

@@ -20,6 +20,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default encoding has no Parquet statistics, so time filters would skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cached batches live for seconds, and compressing one takes as long as parsing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Stream state per session or event id outgrows the heap; RocksDB keeps it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -69,8 +71,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' memory and disks for the length of a block.
 
-    The cache is filled first, so that jobs which run side by side don't each compute it, and so that
-    Spark knows its real size when it decides what to broadcast.
+    The cache is filled first, so that jobs which run side by side don't each compute it, and so
+    that Spark knows its real size when it decides what to broadcast.
     """
     rows.persist()
     try:

@@ -17,7 +17,7 @@ import json
 import time
 from collections import deque
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,6 +31,9 @@ from shoptrail.schemas import TableSpec, ddl
 MAX_PENDING_UPSERTS = 32
 READER_GRACE_SECONDS = 6 * 3600
 
+# Nearly all rows of an append are of one day, so up to this many tasks share each day.
+APPEND_LANES = 8
+
 
 class Delivery(NamedTuple):
     """One batch of one writer. A table applies each at most once; batch numbers only rise."""
@@ -53,6 +56,12 @@ class _Version:
     origin: str | None = None
     folders: Sequence[str] = ()
     deliveries: Mapping[str, int] = field(default_factory=dict)
+    spec: Mapping[str, object] | None = None
+
+    @property
+    def parts(self) -> set[str]:
+        """The writes that this version has rows from."""
+        return {folder.partition("/")[0] for folder in self.folders}
 
     def has(self, delivery: Delivery | None) -> bool:
         return delivery is not None and self.deliveries.get(delivery.writer, -1) >= delivery.batch
@@ -63,7 +72,7 @@ class _Version:
             return self
         first, last = (f"event_date={day.isoformat()}" for day in days)
         folders = [name for name in self.folders if first <= name.partition("/")[2] <= last]
-        return _Version(self.number, self.origin, folders, self.deliveries)
+        return replace(self, folders=folders)
 
 
 class Table:
@@ -79,6 +88,18 @@ class Table:
         self._written: list[OwnFolder] = []
         self._superseded: deque[tuple[float, OwnFolder]] = deque()
 
+    @classmethod
+    def find(cls, spark: SparkSession, root: str, name: str) -> Table | None:
+        """The table of that name, declared as it was last written, if there is one."""
+        version = cls(spark, root, TableSpec(name, {}))._current()
+        if version.spec:
+            return cls(spark, root, TableSpec(**version.spec))
+        if version.origin:
+            columns = dict(spark.read.parquet(version.origin).dtypes)
+            kinds = {column: kind.removesuffix("_ntz") for column, kind in columns.items()}
+            return cls(spark, root, TableSpec(name, kinds))
+        return None
+
     def exists(self) -> bool:
         return self._current() != _Version()
 
@@ -94,6 +115,15 @@ class Table:
         """The rows whose key occurs in ``wanted``; for few keys, a scan without a shuffle."""
         return with_keys(self.read(), wanted, self.spec.keys)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that hold none of the current rows: replaced, abandoned or being written.
+
+        They are only named. Whoever runs the jobs knows when no reader or writer needs them.
+        """
+        used = self._current().parts
+        parts = [name for name in self._files.names(self.path) if name.startswith("part=")]
+        return [f"{self.path}/{name}" for name in parts if name not in used]
+
     def create(self) -> Table:
         """Start the table empty, unless it exists."""
         if not self.exists():
@@ -227,8 +257,9 @@ class Table:
         if version.has(delivery):
             return
         part = self._files.reserve(self.path, f"part={version.number + 1:010d}-")
+        lanes = APPEND_LANES if replaced is None else 1
         try:
-            version = self._next_version(self._save(rows, part), delivery, replaced)
+            version = self._next_version(self._save(rows, part, lanes), delivery, replaced)
         except Exception:
             part.discard()
             raise
@@ -240,7 +271,7 @@ class Table:
         self._written.append(part)
         self._retire(version)
 
-    def _save(self, rows: DataFrame, part: OwnFolder) -> list[str]:
+    def _save(self, rows: DataFrame, part: OwnFolder, lanes: int) -> list[str]:
         """Write the rows with the declared types and return the folders that hold them."""
         rows = rows.select(*[F.col(name).cast(kind) for name, kind in self.spec.columns.items()])
         if not self.spec.dated_by:
@@ -249,7 +280,9 @@ class Table:
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         (
             rows.withColumn("event_date", F.to_date(self.spec.dated_by))
-            .hint("rebalance", "event_date")
+            .withColumn("_lane", F.spark_partition_id() % lanes)
+            .hint("rebalance", "event_date", "_lane")
+            .drop("_lane")
             .sortWithinPartitions("event_date", *self.spec.sorted_by)
             .write.partitionBy("event_date")
             .parquet(part.path)
@@ -277,6 +310,7 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         path = self._version_path(version.number)
+        version = replace(version, spec=asdict(self.spec))
         try:
             self._files.publish_text(path, json.dumps(asdict(version)))
         except FileExistsError as error:
@@ -285,8 +319,7 @@ class Table:
 
     def _retire(self, version: _Version) -> None:
         """Remove what this object wrote and has since replaced, once readers had time to finish."""
-        live = {folder.partition("/")[0] for folder in version.folders}
-        now = time.monotonic()
+        live, now = version.parts, time.monotonic()
         self._superseded.extend((now, part) for part in self._written if part.name not in live)
         self._written = [part for part in self._written if part.name in live]
         while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.files import Files
 from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.running import earlier_rows
 from shoptrail.schemas import ddl
 from shoptrail.session import cut_lineage
@@ -55,18 +55,20 @@ def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Each file split numbers its own lines and is then shifted by the splits before it, so a large
     export is numbered in parallel and its text is never shuffled.
     """
-    split = ["file_name", "path", "split_start"]
     lines = cut_lineage(
         _read(spark, spark.read.format("text").schema("line_text string"), paths).select(
             "file_name",
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split_start"),
+            F.spark_partition_id().alias("task"),
             F.monotonically_increasing_id().alias("id"),
             "line_text",
         )
-    )
+    ).withColumn("split", F.xxhash64("path", "split_start"))
+    # Two numbers name a split, so that the starts of a million splits can still be broadcast.
+    split = ["task", "split"]
     headers = (F.col("split_start") == 0).cast("int")
-    sizes = lines.groupBy(*split).agg(
+    sizes = lines.groupBy(*split, "file_name", "path", "split_start").agg(
         (F.count("*") - headers).alias("size"), (F.min("id") + headers).alias("first_id")
     )
     starts = sizes.withColumn("place", F.struct("path", "split_start")).select(
@@ -81,7 +83,7 @@ def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         .when(F.col("line_text") == ",".join(EXPORT_FIELDS), False)
         .otherwise(F.raise_error(wrong_header))
     )
-    numbered = lookup(lines, starts, split).where(is_data)
+    numbered = small_lookup(lines, cut_lineage(starts), split).where(is_data)
     return numbered.select("file_name", line_no.alias("line_no"), "line_text")
 
 

@@ -43,6 +43,8 @@ SESSION_SCORES = TableSpec(
     "session_scores", {**PREDICTIONS.columns, "scores": "bigint"}, keys=PREDICTIONS.keys
 )
 
+_SALES_FIELDS = ("event_time", "event_type", "price")
+
 
 def _keep_current(aggregate: DataFrame, table: Table) -> StreamJob:
     return StreamJob(aggregate, table.upsert, aggregates=True)
@@ -50,7 +52,8 @@ def _keep_current(aggregate: DataFrame, table: Table) -> StreamJob:
 
 def minute_sales(messages: DataFrame, totals: Table) -> StreamJob:
     """Set each minute to the sum of all its streamed purchases, however late they come."""
-    return _keep_current(sales.minute_sales(parse_events(messages, PURCHASE)), totals)
+    purchases = parse_events(messages, PURCHASE, fields=_SALES_FIELDS)
+    return _keep_current(sales.minute_sales(purchases), totals)
 
 
 def watermarked_sales(
@@ -62,7 +65,7 @@ def watermarked_sales(
     aren't filtered by type first: Spark would move such a filter ahead of the watermark.
     """
     minutes = (
-        parse_events(messages)
+        parse_events(messages, fields=_SALES_FIELDS)
         .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", f"{seconds} seconds")
         .groupBy(F.window("event_time", "1 minute"))
@@ -78,27 +81,30 @@ def watermarked_sales(
 def cart_counts(messages: DataFrame, counts: Table) -> StreamJob:
     """Add each batch's carts to the users' stored counters, which are the job's only state."""
 
-    def handle(carts: DataFrame, delivery: Delivery) -> None:
-        counts.merge(counters.cart_counts(carts), delivery)
+    def handle(batch: DataFrame, delivery: Delivery) -> None:
+        counts.merge(counters.cart_counts(batch), delivery)
 
-    return StreamJob(parse_events(messages, CART).select("event_type", "user_id"), handle)
+    carts = parse_events(messages, CART, fields=["user_id"])
+    return StreamJob(carts.select("event_type", "user_id"), handle)
 
 
 def popularity_counters(messages: DataFrame, table: Table) -> StreamJob:
     """Events per category code and day."""
-    return _keep_current(counters.popularity_counters(parse_events(messages)), table)
+    events = parse_events(messages, fields=["event_time", "category_code"])
+    return _keep_current(counters.popularity_counters(events), table)
 
 
 def category_totals(messages: DataFrame, table: Table) -> StreamJob:
     """Events, purchases, conversion and revenue per top-level category."""
-    category = F.col("category_level1").alias("category")
-    totals = panels.conversion_by(as_measures(parse_events(messages)), category)
+    events = parse_events(messages, fields=["event_type", "category_code", "price"])
+    totals = panels.conversion_by(as_measures(events), F.col("category_level1").alias("category"))
     return _keep_current(totals.withColumnRenamed("revenue", "total_sales"), table)
 
 
 def customer_features(messages: DataFrame, table: Table) -> StreamJob:
     """Activity and spend per user and session. No session expires."""
-    return _keep_current(customers.customer_features(parse_events(messages)), table)
+    events = parse_events(messages, fields=[*_SALES_FIELDS, *customers.CUSTOMER])
+    return _keep_current(customers.customer_features(events), table)
 
 
 def latest_predictions(scores: DataFrame, table: Table) -> StreamJob:
@@ -116,5 +122,5 @@ def price_volatility(messages: DataFrame, panel: Table) -> StreamJob:
         revised = panels.with_price_trends(hours.toDF(*changed.columns))
         panel.upsert(revised.subtract(stored), delivery)
 
-    purchases = as_measures(parse_events(messages, PURCHASE))
+    purchases = as_measures(parse_events(messages, PURCHASE, fields=_SALES_FIELDS))
     return StreamJob(panels.hourly_prices(purchases), handle, aggregates=True)

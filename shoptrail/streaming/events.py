@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.running import max_before
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS, TableSpec
 from shoptrail.sinks.tables import Delivery, Table
@@ -70,10 +70,10 @@ def late_events(
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         marked = max_before(batch, partition, "topic_offset", F.col("event_time"), "batch_mark")
         behind = F.unix_seconds(F.greatest("mark", "batch_mark")) - F.unix_seconds("event_time")
-        judged = lookup(marked, marks.read(), partition).withColumn("seconds_behind", behind)
+        judged = small_lookup(marked, marks.read(), partition).withColumn("seconds_behind", behind)
         late.append(judged.where(F.col("seconds_behind") > seconds), delivery)
         newest = batch.groupBy(*partition).agg(F.max("event_time").alias("mark"))
         marks.merge(newest, delivery, {"mark": F.max("mark")})
 
-    timed = parse_events(messages).where(F.col("event_time").isNotNull())
+    timed = parse_events(messages, fields=["event_time"]).where(F.col("event_time").isNotNull())
     return StreamJob(timed.select("message_id", *partition, "topic_offset", "event_time"), handle)

@@ -11,7 +11,7 @@ from shoptrail.functions.events import CART, event_date, is_type
 from shoptrail.functions.numbers import or_zero
 from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
 from shoptrail.model.features import CART_COLUMNS
-from shoptrail.operators.joins import lookup
+from shoptrail.operators.joins import salted_lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.operators.running import sum_before
 from shoptrail.schemas import TableSpec
@@ -51,8 +51,9 @@ def _tally(events: DataFrame, table: Table) -> DataFrame:
 def _known_on_arrival(events: DataFrame, table: Table, name: str) -> DataFrame:
     """Per cart with a key: the stored count plus the key's earlier arrivals in this batch."""
     keys, keyed = table.spec.keys, _keyed(events, table)
-    carts = sum_before(keyed, keys, "arrival_no", F.lit(1), "in_batch", wanted=is_type(CART))
-    counted = lookup(carts, table.read_keys(keyed.where(is_type(CART))), keys)
+    carts = keyed.where(is_type(CART))
+    placed = sum_before(keyed, keys, "arrival_no", F.lit(1), "in_batch", wanted=is_type(CART))
+    counted = salted_lookup(placed, table.read_keys(carts), keys, like=carts)
     return counted.select("arrival_no", (or_zero("events") + F.col("in_batch")).alias(name))
 
 

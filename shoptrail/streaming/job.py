@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 100_000
 
 BatchHandler = Callable[[DataFrame, Delivery], None]
 
@@ -59,7 +59,7 @@ class StreamJob:
             # Spark 4.1 fails to cache a batch that still claims an aggregate's sort order. This
             # drops the claim and leaves the partitions as they are.
             with cached(batch.coalesce(batch.rdd.getNumPartitions())) as changed:
-                # Spark commits a batch's state only if all of it is read, even one that tables skip.
+                # Spark commits a batch's state only if all of it is read, even if tables skip it.
                 files = math.ceil(changed.count() / ROWS_PER_FILE)
                 if files:
                     self.handle(changed.coalesce(files), delivery)

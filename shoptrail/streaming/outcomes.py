@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, is_type
 from shoptrail.ingest.messages import parse_events
-from shoptrail.operators.joins import lookup, salted_lookup, with_keys
+from shoptrail.operators.joins import salted_lookup, with_keys
 from shoptrail.operators.running import max_before
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.tables import Delivery, Table
@@ -54,7 +54,7 @@ def with_outcomes(carts: DataFrame, purchases: DataFrame) -> DataFrame:
     buyers = purchases.select(*_SESSION).distinct().withColumn("label", F.lit(1))
     labelled = salted_lookup(placed, buyers, _SESSION).fillna(0, "label")
     waits = ahead.select(*_SESSION, "countdown", wait)
-    return lookup(labelled, waits, [*_SESSION, "countdown"]).drop("countdown")
+    return salted_lookup(labelled, waits, [*_SESSION, "countdown"], like=placed).drop("countdown")
 
 
 def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> StreamJob:
@@ -78,5 +78,5 @@ def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> Str
         outcomes.upsert(judged.where(~F.struct(*outcome).eqNullSafe(F.col("stored"))), delivery)
         purchases.upsert(bought, delivery)
 
-    events = parse_events(messages, CART, PURCHASE)
+    events = parse_events(messages, CART, PURCHASE, fields=[*_SESSION, "event_time"])
     return StreamJob(events.select("message_id", "event_type", *_SESSION, "event_time"), handle)

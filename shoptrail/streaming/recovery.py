@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -41,18 +42,20 @@ def run_until_crash(job: StreamJob, checkpoint: str, batch: int) -> None:
 
 
 def recovery_drill(messages: DataFrame, target: Warehouse, batches: int = 3) -> DataFrame:
-    """Stream retained messages through the processor, crash it halfway, and restart it twice.
+    """Stream retained messages through the processor, crash it on the way, and restart it twice.
 
     The first restart gets the unacknowledged batch again and then the rest; the second finds
     nothing new. Returns, per user, what the fact table and the cart counters ended up with.
     """
     spark, topic = target.spark, new_folder(target.spark, "topic")
-    files_per_batch = max(1, messages.rdd.getNumPartitions())
-    messages.repartition(batches * files_per_batch, "message_id").write.parquet(topic)
+    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(topic)
+    files = len(spark.read.parquet(topic).inputFiles())
+    files_per_batch = math.ceil(files / batches)
     stream = parquet_stream(spark, topic, files_per_batch=files_per_batch)
     checkpoint = target.checkpoint("recovery_drill")
 
-    run_until_crash(Processor(target).job(stream), checkpoint, (batches - 1) // 2)
+    last_but_one = math.ceil(files / files_per_batch) - 2
+    run_until_crash(Processor(target).job(stream), checkpoint, last_but_one)
     for _restart in range(2):
         processor = Processor(target)
         processor.job(stream).catch_up(checkpoint)

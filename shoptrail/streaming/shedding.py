@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.counters import cart_counts
-from shoptrail.functions.events import CART, is_type
-from shoptrail.functions.numbers import or_zero
-from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
-from shoptrail.model.features import CART_COLUMNS
+from shoptrail.functions.events import CART
+from shoptrail.ingest.messages import ARRIVAL_ORDER, may_be, parse_events
 from shoptrail.operators.ranking import number_rows
 from shoptrail.schemas import CART_COUNTS, TableSpec
 from shoptrail.session import cached, run_together
@@ -54,18 +53,16 @@ def capped_scoring(
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         seen, open_carts = progress.read().first() or (0, 0)
-        open_block = -(-seen // block_messages)
-        carried = F.when(F.col("batch_no") == open_block, open_carts)
-        so_far = Window.partitionBy("batch_no").orderBy("messages")
-        events = (
-            number_rows(batch, ARRIVAL_ORDER, "messages")
-            .withColumn("messages", F.col("messages") + seen)
-            .withColumn("batch_no", F.ceil(F.col("messages") / block_messages))
-            .withColumn("carts", F.count_if(is_type(CART)).over(so_far) + or_zero(carried))
-            .withColumn("admitted", F.col("carts") <= max_carts)
+        total = seen + batch.count()
+        open_block, last_block = (math.ceil(count / block_messages) for count in (seen, total))
+        carried = F.when(F.col("batch_no") == open_block, open_carts).otherwise(0)
+        in_block = Window.partitionBy("batch_no").orderBy("arrival_no")
+        carts = (
+            parse_events(number_rows(batch, ARRIVAL_ORDER, "arrival_no"), CART)
+            .withColumn("batch_no", F.ceil((F.col("arrival_no") + seen) / block_messages))
+            .withColumn("admitted", F.row_number().over(in_block) + carried <= max_carts)
         )
-        with cached(events):
-            carts = events.where(is_type(CART))
+        with cached(carts):
             admitted, shed = carts.where("admitted"), carts.where(~F.col("admitted"))
             decided = scorer.score(admitted).unionByName(shed, allowMissingColumns=True)
             run_together(
@@ -75,7 +72,11 @@ def capped_scoring(
                     partial(counts.merge, cart_counts(admitted), delivery),
                 ],
             )
-            progress.replace(events.orderBy(F.desc("messages")).limit(1), delivery)
+            earlier = open_carts if last_block == open_block else 0
+            last_carts = F.count_if(F.col("batch_no") == last_block) + earlier
+            reached = carts.agg(F.lit(total).alias("messages"), last_carts.alias("carts"))
+            progress.replace(reached, delivery)
 
-    columns = [*ARRIVAL_ORDER, "event_type", "user_id", *CART_COLUMNS]
-    return StreamJob(parse_events(messages).select(*columns), handle)
+    # Other messages only take up places in a block, so their payloads are neither sorted nor parsed.
+    payload = F.when(may_be(CART), F.col("payload")).alias("payload")
+    return StreamJob(messages.select(*ARRIVAL_ORDER, payload), handle)

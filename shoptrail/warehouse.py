@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.files import Files
 from shoptrail.period import Period
 from shoptrail.schemas import RAW_EVENTS, TableSpec
 from shoptrail.session import configure, new_folder
@@ -24,6 +25,18 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def tables(self) -> list[Table]:
+        """Every table that the folder holds."""
+        entries = Files(self.spark, self.root).names(self.root)
+        names = sorted({entry.removesuffix(".parquet") for entry in entries})
+        return [table for name in names if (table := Table.find(self.spark, self.root, name))]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL, with each of the folder's tables as a temporary view under its name."""
+        for table in self.tables():
+            table.read().createOrReplaceTempView(f"`{table.spec.name}`")
+        return self.spark.sql(statement)
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
@@ -33,13 +46,15 @@ class Warehouse:
             return self.read(RAW_EVENTS)
         return self.table(RAW_EVENTS).read(period.days).where(period.holds("event_time"))
 
-    def stream(self, spec: TableSpec, tolerate_expired: bool = False) -> DataFrame:
+    def stream(
+        self, spec: TableSpec, files_per_batch: int | None = None, tolerate_expired: bool = False
+    ) -> DataFrame:
         """A plain Parquet table as a stream: its present files first, then each later arrival.
 
-        The present files form one batch because their rows are in no particular order.
+        By default the present files form one batch, because their rows may be in any order.
         """
         path = self.table(spec).plain_path
-        return parquet_stream(self.spark, path, spec, tolerate_expired=tolerate_expired)
+        return parquet_stream(self.spark, path, spec, files_per_batch, tolerate_expired)
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return them as stored."""

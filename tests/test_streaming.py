@@ -55,7 +55,7 @@ def batched_dir(awkward_dir, tmp_path, monkeypatch):
         if not (folder / table.name).exists():
             (folder / table.name).symlink_to(table)
 
-    def stream(self, spec):
+    def stream(self, spec, files_per_batch=None):
         return parquet_stream(self.spark, self.table(spec).plain_path, spec, files_per_batch=1)
 
     monkeypatch.setattr(Warehouse, "stream", stream)

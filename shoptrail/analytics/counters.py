@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, is_type
 from shoptrail.functions.numbers import or_zero
 from shoptrail.schemas import TableSpec
-from shoptrail.sinks.tables import Table
+from shoptrail.sinks.tables import Delivery, Table
 
 _KEY_VALUE = {"counter_key": "string", "events": "bigint"}
 SERVING_COUNTERS = TableSpec("serving_counters", _KEY_VALUE, keys=("counter_key",))
@@ -26,21 +28,27 @@ def serving_counters(events: DataFrame) -> DataFrame:
         F.concat(F.lit("user_activity:"), "user_session"),
         F.concat(F.lit("category_stats:"), "category_code"),
     )
-    return _count_keys(events.select(F.explode(keys).alias("counter_key")))
+    return _events_per_key(events.select(F.explode(keys).alias("counter_key")), SERVING_COUNTERS)
 
 
 def popularity_counters(events: DataFrame) -> DataFrame:
     """Events per category code and day, under their store keys. Also works on a stream."""
     day = F.date_format("event_time", "yyyyMMdd")
     key = F.concat(F.lit("category:"), "category_code", F.lit(":popularity:"), day)
-    return _count_keys(events.select(key.alias("counter_key")))
+    return _events_per_key(events.select(key.alias("counter_key")), POPULARITY_COUNTERS)
+
+
+def add_events(tables: Iterable[Table], events: DataFrame, delivery: Delivery) -> None:
+    """Add new events to tables of events per key."""
+    for table in tables:
+        table.merge(_events_per_key(events, table.spec), delivery)
 
 
 def recount(table: Table, events: DataFrame) -> DataFrame:
     """Rebuild a table of events per key, and return one row that says how stale it had become."""
     key, count = table.spec.columns
     before = table.read().toDF(key, "before")
-    table.replace(events.select(key).dropna().groupBy(key).agg(F.count("*").alias(count)))
+    table.replace(_events_per_key(events, table.spec))
     old, new = F.col("before"), F.col(count)
     return before.join(table.read(), key, "full").agg(
         F.lit(table.spec.name).alias("table_name"),
@@ -52,5 +60,7 @@ def recount(table: Table, events: DataFrame) -> DataFrame:
     )
 
 
-def _count_keys(keys: DataFrame) -> DataFrame:
-    return keys.dropna().groupBy("counter_key").agg(F.count("*").alias("events"))
+def _events_per_key(events: DataFrame, counters: TableSpec) -> DataFrame:
+    """The rows of a table that has a key and a count. Events without a key aren't counted."""
+    key, count = counters.columns
+    return events.select(key).dropna().groupBy(key).agg(F.count("*").alias(count))

@@ -71,8 +71,8 @@ def refresh_features(
     ``as_of`` must be later than that of every earlier run. Returns the features that bear it, with
     ``is_new`` for those that it created.
     """
-    now = instant(as_of)
-    with cached(_stamped_tally(events, as_of)) as new:
+    now, new = instant(as_of), _stamped_tally(events, as_of)
+    with cached(new):
         both = table.read_keys(new).select(*new.columns).union(new)
         merged = both.groupBy(*CUSTOMER).agg(
             *[F.sum(name).alias(name) for name in SUMMED_TALLIES],

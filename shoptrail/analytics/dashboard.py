@@ -15,6 +15,7 @@ from shoptrail.model.predictions import live_prediction, log_entries
 from shoptrail.period import Period
 from shoptrail.schemas import CART_SCORES, TableSpec
 from shoptrail.session import cut_lineage, run_together
+from shoptrail.sinks.database import Database
 from shoptrail.warehouse import Warehouse
 
 
@@ -40,7 +41,7 @@ def refresh_dashboard(
     The seven panels that follow the time range share one scan of it, rolled up by hour. Only
     purchases need category, brand and tier there, which keeps that rollup small.
     """
-    events = source.events()
+    events, scores = source.events(), source.table(CART_SCORES).read_or_empty()
     details = {name: F.when(is_type(PURCHASE), F.col(name)) for name in DIMENSIONS}
     hourly = cut_lineage(roll_up(as_measures(source.events(period)).withColumns(details), "hour"))
     contents = {
@@ -48,7 +49,7 @@ def refresh_dashboard(
         "price_volatility": panels.price_volatility(hourly),
         "live_purchases": panels.live_purchases(events),
         "category_values": panels.category_values(events),
-        "live_prediction": live_prediction(log_entries(source.read(CART_SCORES))),
+        "live_prediction": live_prediction(log_entries(scores)),
     }
     writes = [
         partial(target.publish, TableSpec(name, dict(rows.dtypes)), rows)
@@ -57,6 +58,12 @@ def refresh_dashboard(
     return dict(zip(contents, run_together(target.spark, writes)))
 
 
+def copy_to_database(tables: Mapping[str, DataFrame], database: Database) -> None:
+    """Replace the table ``panel_<name>`` for each panel, for a charting tool to read."""
+    for name, rows in tables.items():
+        database.replace(TableSpec(f"panel_{name}", dict(rows.dtypes)), rows)
+
+
 def overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Panels in one long table: each row's label as ``item``, its main figure as ``amount``."""
     item_and_amount = {

@@ -12,7 +12,7 @@ from shoptrail.model.predictions import latest_predictions
 
 
 def category_funnel(events: DataFrame) -> DataFrame:
-    """Per category, the sessions that viewed, those that also carted, and those that also bought."""
+    """Per category, the sessions that viewed, that also carted, and that also bought."""
     visits = (
         events.where(is_type(VIEW, CART, PURCHASE) & F.col("user_session").isNotNull())
         .groupBy("category_level1", "user_session")

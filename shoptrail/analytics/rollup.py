@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_date, price_tier
 from shoptrail.period import Days
-from shoptrail.schemas import TableSpec
-from shoptrail.sinks.tables import Table
+from shoptrail.schemas import RAW_EVENTS, TableSpec
+from shoptrail.sinks.tables import Delivery, Table
+from shoptrail.warehouse import Warehouse
 
 DIMENSIONS = ("event_type", "category_level1", "brand", "tier")
 
@@ -59,10 +60,36 @@ def roll_up(measures: DataFrame, unit: str) -> DataFrame:
 
 def refresh_daily_rollup(facts: Table, rollup: Table, days: Days | None = None) -> None:
     """Rebuild the whole rollup, or only some days of it, such as those that late events reached."""
-    timed = facts.read(days).where(F.col("event_time").isNotNull())
-    rollup.replace(roll_up(as_measures(timed), "day").select("*", event_date()), days=days)
+    rollup.replace(_by_day(as_measures(facts.read(days))), days=days)
+
+
+def daily_rollup_in(target: Warehouse, source: Warehouse) -> Table:
+    """The rollup that ``target`` holds, built from the facts of ``source`` if there is none."""
+    rollup = target.table(DAILY_ROLLUP)
+    if not rollup.exists():
+        refresh_daily_rollup(source.table(RAW_EVENTS), rollup)
+    return rollup
+
+
+def add_to_rollup(rollup: Table, events: DataFrame, delivery: Delivery) -> None:
+    """Append the measures of new events. Panels add rows up, so a group may have several."""
+    rollup.append(_by_day(as_measures(events)), delivery)
+
+
+def consolidated(stored: DataFrame) -> DataFrame:
+    """Rows of the daily rollup with one row per group again."""
+    return _by_day(_timed(stored))
 
 
 def stored_measures(rollup: Table, days: Days | None = None) -> DataFrame:
     """The daily rollup in the form that the panels take."""
-    return rollup.read(days).withColumn("event_time", F.col("event_date").cast("timestamp"))
+    return _timed(rollup.read(days))
+
+
+def _by_day(measures: DataFrame) -> DataFrame:
+    days = roll_up(measures.where(F.col("event_time").isNotNull()), "day")
+    return DAILY_ROLLUP.conform(days.select("*", event_date()))
+
+
+def _timed(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("event_time", F.col("event_date").cast("timestamp"))

@@ -15,7 +15,7 @@ from shoptrail.functions.events import PURCHASE, is_type
 from shoptrail.operators.joins import lookup
 from shoptrail.period import instant
 from shoptrail.schemas import TableSpec
-from shoptrail.session import cut_lineage, run_together
+from shoptrail.session import run_together
 from shoptrail.sinks.tables import Table
 from shoptrail.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def repair_minute_totals(totals: Table, events: DataFrame) -> DataFrame:
 
     Returns the repaired table with each minute's ``outcome``: inserted, updated or kept.
     """
-    recomputed = cut_lineage(minute_sales(events))
+    recomputed = minute_sales(events)
     stored = totals.read().select("minute_start", F.lit("updated").alias("outcome"))
     changes = lookup(recomputed.select("minute_start"), stored, ["minute_start"])
     totals.upsert(recomputed)

@@ -6,32 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
-from datetime import date, datetime, timedelta, timezone
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-
-from shoptrail.analytics.dashboard import refresh_dashboard
-from shoptrail.ingest.chain import exports_to_revenue
-from shoptrail.ingest.exports import load_exports
-from shoptrail.ingest.facts import compact
-from shoptrail.ingest.replay import DEFAULT_WINDOWS, Replay, RowWindow, replay_exports
-from shoptrail.model.selection import best_settings
-from shoptrail.model.training import Boosting, train_and_evaluate
-from shoptrail.period import Days, Period
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from shoptrail import commands
 from shoptrail.plans import catalog
-from shoptrail.schemas import CATEGORY_COUNTERS, RAW_EVENTS, SESSION_COUNTERS
-from shoptrail.sinks.database import Database
-from shoptrail.sinks.keyvalue import KeyValueStore
-from shoptrail.sinks.topic import publish_to_folder, publish_to_kafka
-from shoptrail.sources.streams import DEFAULT_TOPIC, json_lines_stream, kafka_stream, parquet_stream
-from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor
-from shoptrail.streaming.processor import Processor
-from shoptrail.streaming.scoring import CounterScorer
-from shoptrail.warehouse import Warehouse
-
-HALF_A_YEAR = timedelta(days=183)
+from shoptrail.session import start_session
+from shoptrail.sources.streams import DEFAULT_TOPIC
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -44,179 +26,73 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig()
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    settings = {
-        "spark.app.name": "shoptrail",
-        "spark.ui.enabled": options.ui,
-        # A stream that checkpoints a DataFrame in every batch would else fill the shared folder.
-        "spark.cleaner.referenceTracking.cleanCheckpoints": True,
-    }
-    options.command(SparkSession.builder.config(map=settings).getOrCreate(), options)
-
-
-def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query, and show or save its rows."""
-    query = catalog()[options.name]
-    given = {
-        "out_dir": options.out,
-        "period": options.period and Period(*options.period),
-        "days": options.days and Days(*options.days),
-        "categories": options.category,
-        "as_of": options.as_of,
-    }
-    given = {name: value for name, value in given.items() if value is not None}
-    unknown = given.keys() - inspect.signature(query).parameters.keys()
-    if unknown:
-        raise SystemExit(f"{options.name} takes no {', '.join(sorted(unknown))}.")
-    _deliver(query(spark, options.tables, **given), options)
-
-
-def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run Spark SQL on the folder's tables, and show or save its rows."""
-    _deliver(Warehouse(spark, options.tables).sql(options.statement), options)
-
-
-def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table reads any more. Nothing is removed."""
-    for table in Warehouse(spark, options.tables).tables():
-        for folder in table.unused_folders():
-            print(folder)
-
-
-def _deliver(result: DataFrame, options: Namespace) -> None:
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=60)
-
-
-def _load_exports(spark: SparkSession, options: Namespace) -> None:
-    """Load CSV exports into a typed table and a quarantine."""
-    load_exports(options.files, Warehouse(spark, options.tables))
-
-
-def _replay(spark: SparkSession, options: Namespace) -> None:
-    """Send a sample of CSV exports to the topic, moved to recent dates."""
-    if options.kafka:
-        publish = partial(publish_to_kafka, servers=options.kafka, topic=options.topic)
-    else:
-        publish = partial(publish_to_folder, folder=options.topic_folder)
-    replay_exports(options.files, _replay_of(options), publish, Warehouse(spark, options.tables))
-
-
-def _exports_to_revenue(spark: SparkSession, options: Namespace) -> None:
-    """Replay CSV exports, stream them into the fact table, and report by month."""
-    target = Warehouse(spark, options.tables)
-    exports_to_revenue(options.files, _replay_of(options), _period_of(options), target).show()
-
-
-def _process(spark: SparkSession, options: Namespace) -> None:
-    """Keep facts, minute totals, cart counts and scores current from the topic."""
-    target, scorer = Warehouse(spark, options.tables), None
-    if options.model:
-        scorer = CounterScorer.load(Warehouse(spark, options.model), counters=target)
-    for spec in (SESSION_COUNTERS, CATEGORY_COUNTERS):
-        target.table(spec).create()
-    job = live_processor(
-        _messages_of(spark, options),
-        Processor(target, scorer),
-        target.table(TOPIC_PROGRESS).create(),
-        Database(spark, options.jdbc_url) if options.jdbc_url else None,
-        KeyValueStore.at(options.redis_url) if options.redis_url else None,
-    )
-    checkpoint = options.checkpoint or target.checkpoint("processor")
-    job.start(checkpoint, None if options.once else options.interval).awaitTermination()
-
-
-def _train(spark: SparkSession, options: Namespace) -> None:
-    """Train, evaluate and save the purchase model."""
-    settings = best_settings(Warehouse(spark, options.tuned)) if options.tuned else Boosting()
-    settings = replace(settings, rounds=options.rounds or settings.rounds)
-    events = Warehouse(spark, options.tables).events(options.period and Period(*options.period))
-    train_and_evaluate(events, Warehouse(spark, options.model), settings)
-
-
-def _dashboard(spark: SparkSession, options: Namespace) -> None:
-    """Publish every dashboard panel as a table."""
-    source, target = Warehouse(spark, options.tables), Warehouse(spark, options.out)
-    refresh_dashboard(source, target, _period_of(options), options.category)
-
-
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the fact table, or some days of it, without repeated and empty rows."""
-    facts = Warehouse(spark, options.tables).table(RAW_EVENTS)
-    compact(facts, options.days and Days(*options.days))
-
-
-def _period_of(options: Namespace) -> Period:
-    now = datetime.now(timezone.utc)
-    return Period(*(options.period or (now - HALF_A_YEAR, now)))
-
-
-def _replay_of(options: Namespace) -> Replay:
-    windows = [RowWindow(*window) for window in options.window or DEFAULT_WINDOWS]
-    run_date = options.run_date or datetime.now(timezone.utc).date()
-    return Replay(run_date, windows, options.fraction, options.unit_rows)
-
-
-def _messages_of(spark: SparkSession, options: Namespace) -> DataFrame:
-    if options.kafka:
-        return kafka_stream(spark, options.kafka, options.topic, options.batch_size)
-    if options.topic_folder:
-        return json_lines_stream(spark, options.topic_folder, options.batch_size)
-    return parquet_stream(
-        spark, options.topic_table, files_per_batch=options.batch_size, tolerate_expired=True
-    )
+    options.command(start_session(dict(options.conf)), options)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="shoptrail", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    jobs = parser.add_subparsers(required=True, metavar="COMMAND")
+    jobs.add_parser("list", help="List the named queries.").set_defaults(command=None)
 
-    def add(name: str, command: Command, *groups: Callable[[ArgumentParser], object]):
-        job = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(command: Command, *groups: Callable[[ArgumentParser], object]) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        job = jobs.add_parser(name, help=purpose, description=purpose)
         job.set_defaults(command=command)
         job.add_argument("--tables", required=True, help="the folder of tables")
-        job.add_argument("--ui", action="store_true", help="serve Spark's web page meanwhile")
+        _add_pairs(job, "--conf", "a Spark setting")
         for add_group in groups:
             add_group(job)
         return job
 
-    job = add("query", _query, _add_period, _add_days, _add_categories, _add_output)
+    job = add(commands.query, _add_period, _add_days, _add_categories, _add_store, _add_output)
     job.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="see the list command")
     job.add_argument("--out", help="the folder for tables that the query stores")
     job.add_argument("--as-of", type=datetime.fromisoformat, help="the time to stamp features with")
+    job.add_argument("--cutoff", type=datetime.fromisoformat, help="where a backtest's past ends")
+    job.add_argument("--batch-size", type=int, help="the most files in a batch of a stream")
 
-    add("sql", _sql, _add_output).add_argument("statement", help="a query in Spark SQL")
+    add(commands.sql, _add_output).add_argument("statement", help="a query in Spark SQL")
 
-    add("load-exports", _load_exports, _add_files)
-    add("replay", _replay, _add_files, _add_replay, _add_topic).set_defaults(fraction=0.1)
-    job = add("exports-to-revenue", _exports_to_revenue, _add_files, _add_replay, _add_period)
+    add(commands.load_exports, _add_files)
+    _add_database(add(commands.load_database), required=True)
+    add(commands.replay, _add_files, _add_replay, _add_topic).set_defaults(fraction=0.1)
+    job = add(commands.exports_to_revenue, _add_files, _add_replay, _add_period)
     job.set_defaults(fraction=1.0)
 
-    job = add("process", _process)
-    _add_topic(job).add_argument("--topic-table", help="Parquet files of topic messages")
+    job = add(commands.process, _add_stream, _add_database, _add_store)
     job.add_argument("--model", help="the saved model's folder; without it no cart is scored")
     job.add_argument("--checkpoint", help="by default inside the folder of tables")
     job.add_argument("--interval", default="60 seconds", help="the time between batches")
     job.add_argument("--once", action="store_true", help="stop once the topic is drained")
-    job.add_argument("--batch-size", type=int, help="the most Kafka messages or files per batch")
-    job.add_argument("--jdbc-url", help="a database that also gets facts and minute totals")
-    job.add_argument("--redis-url", help="a store that also gets counters and scores")
+    job.add_argument("--counters", action="store_true", help="keep the scoring counters current")
+    job.add_argument("--rollup", action="store_true", help="keep the daily rollup current")
 
-    job = add("train", _train, _add_period)
+    job = add(commands.drill, _add_stream, _add_output)
+    job.add_argument("--crash-after", type=int, default=1, help="a batch, counted from 0")
+
+    job = add(commands.train, _add_period)
     job.add_argument("--model", required=True, help="the folder to save the model in")
     job.add_argument("--tuned", help="take the settings that model_tuning saved in this folder")
     job.add_argument("--rounds", type=int, help="the number of trees")
 
-    job = add("dashboard", _dashboard, _add_period, _add_categories)
+    job = add(commands.dashboard, _add_period, _add_categories, _add_database)
     job.add_argument("--out", required=True, help="the folder for the panel tables")
 
-    add("compact", _compact, _add_days)
-    add("unused", _unused)
+    add(commands.compact, _add_days)
+    add(commands.unused)
     return parser
 
 
+def _add_pairs(job: ArgumentParser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    job.add_argument(
+        flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )
+
+
 def _add_output(job: ArgumentParser) -> None:
     job.add_argument("--show", type=int, default=20, help="how many rows to print")
     job.add_argument("--save", help="a new folder to write the rows to instead")
@@ -246,9 +122,24 @@ def _add_replay(job: ArgumentParser) -> None:
     job.add_argument("--run-date", type=date.fromisoformat, help="today by default")
 
 
-def _add_topic(job: ArgumentParser):
+def _add_topic(job: ArgumentParser, readable: bool = False) -> None:
     job.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic")
     place = job.add_mutually_exclusive_group(required=True)
     place.add_argument("--kafka", metavar="SERVERS", help="Kafka's bootstrap servers")
     place.add_argument("--topic-folder", help="a folder of JSON lines")
-    return place
+    if readable:
+        place.add_argument("--topic-table", help="Parquet files of topic messages")
+
+
+def _add_stream(job: ArgumentParser) -> None:
+    _add_topic(job, readable=True)
+    job.add_argument("--batch-size", type=int, help="the most Kafka messages or files per batch")
+
+
+def _add_database(job: ArgumentParser, required: bool = False) -> None:
+    job.add_argument("--jdbc-url", required=required, help="a relational database")
+    _add_pairs(job, "--jdbc-option", "one of Spark's JDBC options")
+
+
+def _add_store(job: ArgumentParser) -> None:
+    job.add_argument("--redis-url", help="a key-value store that also gets counters and scores")

@@ -15,7 +15,7 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """``100 * part / whole`` of two counts, rounded half up to two decimals; null if ``whole`` is 0.
+    """``100 * part / whole`` of two counts, rounded half up to two decimals; null for 0 of 0.
 
     Whole-number division decides the rounding, because a double can land just below a half.
     """

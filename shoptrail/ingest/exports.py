@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import uniform_draw
+from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.parsing import typed_fields
-from shoptrail.operators.running import sum_before
+from shoptrail.operators.running import running
 from shoptrail.schemas import EVENT_COLUMNS, TableSpec
 from shoptrail.session import cached, cut_lineage
 from shoptrail.sources.exports import CSV_OPTIONS, CSV_SCHEMA, read_export_records
@@ -27,8 +28,8 @@ def load_exports(paths: Sequence[str], target: Warehouse) -> None:
 
     An unreadable time or number costs only that field. A missing export is skipped with a warning.
     """
-    with cached(read_export_records(target.spark, paths)) as records:
-        line = F.col("malformed_line")
+    records, line = read_export_records(target.spark, paths), F.col("malformed_line")
+    with cached(records):
         events = records.where(line.isNull()).withColumns(typed_fields(TIME_SUFFIX))
         malformed = records.where(line.isNotNull()).withColumn("line_text", line)
         target.table(EXPORTED_EVENTS).replace(events)
@@ -62,8 +63,8 @@ def number_data_lines(lines: DataFrame, sizes: DataFrame | None = None) -> DataF
     sizes = file_sizes(lines) if sizes is None else sizes
     if sizes.where("has_gaps").isEmpty():
         return data.withColumn("row_no", F.col("line_no"))
-    counted = sum_before(data, ["file_name"], "line_no", F.lit(1), "lines_before")
-    return counted.select(*lines.columns, (F.col("lines_before") + 1).alias("row_no"))
+    before = running(data.withColumn("lines", F.lit(1)), ["file_name"], "line_no", "lines", F.sum)
+    return before.select(*lines.columns, (or_zero("lines") + 1).alias("row_no"))
 
 
 def sample_chunks(

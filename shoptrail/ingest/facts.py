@@ -47,7 +47,8 @@ def daily_balance(after: DataFrame, **others: DataFrame) -> DataFrame:
     ``rows_after`` and ``revenue_after``.
     """
     sides = {**others, "rows_after": after}
-    rows = after.select(event_date(), F.lit("rows_after").alias("side"), purchase_price().alias("paid"))
+    paid = purchase_price().alias("paid")
+    rows = after.select(event_date(), F.lit("rows_after").alias("side"), paid)
     for name, events in others.items():
         dated = events.select(event_date(), F.lit(name).alias("side"))
         rows = rows.unionByName(dated, allowMissingColumns=True)

@@ -35,6 +35,7 @@ def route_messages(messages: DataFrame, accepted: Table, quarantine: Table) -> N
     is_faulty = F.col("reason").isNotNull()
     judged = to_events(decode(messages).withColumn("reason", first_fault()))
     # Payloads are parsed once for both tables, and stay in the cache only for the quarantine.
-    with cached(judged.withColumn("payload", F.when(is_faulty, F.col("payload")))) as rows:
+    rows = judged.withColumn("payload", F.when(is_faulty, F.col("payload")))
+    with cached(rows):
         accepted.append(rows.where(~is_faulty), delivery)
         quarantine.append(rows.where(is_faulty).hint("rebalance"), delivery)

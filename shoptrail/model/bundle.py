@@ -27,7 +27,7 @@ MODEL_BUNDLE = TableSpec(
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """The input layout with its scaler, the ``model_trees`` rows, and the category means if saved."""
+    """The input layout with its scaler, the ``model_trees`` rows, and any saved category means."""
 
     features: tuple[Feature, ...]
     trees: DataFrame

@@ -53,7 +53,7 @@ def loss_curve(
 
 
 def feature_ablation(carts: DataFrame, scorer: Scorer) -> DataFrame:
-    """Per feature group, how far scores move and how many predictions flip when its inputs are 0."""
+    """Per feature group, how far scores move and how many predictions flip with inputs of 0."""
     sources = [feature.source for feature in scorer.model.features]
     groups = [
         [place for place, source in enumerate(sources) if source == group]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from shoptrail.functions.events import CATEGORY_LEVELS
 from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.schemas import TableSpec
+from shoptrail.session import run_together
 
 # The first places of the input vector, in order; the category flags follow.
 NUMERIC_FEATURES = (
@@ -56,7 +58,10 @@ class Feature(NamedTuple):
         ``columns`` replace the cart's own.
         """
         source = self.source
-        value = (columns or {}).get(source, F.col(source)) if source else F.lit(0)
+        if columns and source in columns:
+            value = columns[source]
+        else:
+            value = F.col(source) if source else F.lit(0)
         if source in CATEGORY_LEVELS:
             value = value.eqNullSafe(self.name.removeprefix(f"{source}_"))
         value = value.cast("double")
@@ -68,7 +73,9 @@ class Feature(NamedTuple):
 def input_vector(
     features: Sequence[Feature], columns: Mapping[str, Column] | None = None
 ) -> Column:
-    return F.array(*[feature.input(columns) for feature in features])
+    """The model's inputs as one array. ``columns`` replace the cart's own."""
+    own = {name: F.col(name) for name in (*NUMERIC_FEATURES, *CATEGORY_LEVELS)}
+    return F.array(*[feature.input({**own, **(columns or {})}) for feature in features])
 
 
 def read_features(table: DataFrame) -> tuple[Feature, ...]:
@@ -151,7 +158,8 @@ def with_level_indexes(carts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def fit_features(carts: DataFrame) -> tuple[Feature, ...]:
     """The whole input layout for a model that learns from ``carts``."""
-    scaled = scaled_features(carts)
+    fits = [partial(scaled_features, carts), partial(fit_vocabulary, carts)]
+    scaled, vocabulary = run_together(carts.sparkSession, fits)
     numeric = [scaled.get(name, Feature(name)) for name in NUMERIC_FEATURES]
     unscaled = dict.fromkeys(["scale_mean", "scale_std"], F.lit(None))
-    return (*numeric, *read_features(category_flags(fit_vocabulary(carts)).withColumns(unscaled)))
+    return (*numeric, *read_features(category_flags(vocabulary).withColumns(unscaled)))

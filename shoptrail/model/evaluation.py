@@ -1,4 +1,4 @@
-"""How well probabilities match what happened. ``cases`` have ``probability`` and a 0/1 ``label``."""
+"""How well scores match what happened. ``cases`` have a ``probability`` and a 0/1 ``label``."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ class Confusion(NamedTuple):
 
 
 def _steps_reached(edges: Sequence[float]) -> Column:
-    """How many edges the probability reaches. Scaling and flooring would misplace some on an edge."""
+    """How many edges the probability reaches. Scaling and flooring would miss some edges."""
     return sum((F.col("probability") >= edge).cast("int") for edge in edges)
 
 
@@ -60,7 +60,8 @@ def confusion_counts(cases: DataFrame, thresholds: Sequence[float]) -> DataFrame
 
     def total(label: int, predicted: bool) -> Column:
         def add(so_far: Column, cell: Column) -> Column:
-            counts = (cell["label"] == label) & ((cell["reached"] > F.col("threshold_no")) == predicted)
+            is_predicted = cell["reached"] > F.col("threshold_no")
+            counts = (cell["label"] == label) & (is_predicted == predicted)
             return so_far + F.when(counts, cell["count"]).otherwise(0)
 
         return F.aggregate("cells", F.lit(0).cast("bigint"), add)

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, is_type
-from shoptrail.functions.numbers import or_zero
+from shoptrail.operators.asof import aggregate_before
 from shoptrail.operators.joins import salted_lookup, small_lookup
-from shoptrail.operators.running import earlier_rows, sum_before
 from shoptrail.session import cut_lineage
 
 # The columns by which reports name a cart. They aren't a key: the fact table has none.
 CART_IDENTITY = ("user_session", "event_time", "product_id")
 CART_COLUMNS = (*CART_IDENTITY, "price", "event_weekday", "category_code", *CATEGORY_LEVELS)
 
+# The fields of a message that a score depends on.
+SCORED_FIELDS = ("event_time", "event_type", "category_code", "price", "user_session")
+
 # The weekdays that saved models know as is_weekend. With Sunday as 1 they are Thursday and Friday;
 # changing them means retraining.
 WEEKEND_DAYS = (5, 6)
@@ -39,48 +41,25 @@ def with_label(rows: DataFrame, events: DataFrame) -> DataFrame:
     return labelled.fillna(0, "label")
 
 
-def _with_second(events: DataFrame) -> DataFrame:
-    return events.withColumn("_second", F.unix_seconds("event_time"))
-
-
-def _ticks(events: DataFrame, key: str) -> DataFrame:
-    """One row per key and second, which bounds what any key can add to a span of time."""
-    return (
-        _with_second(events.where(F.col(key).isNotNull() & F.col("event_time").isNotNull()))
-        .groupBy(key, "_second")
-        .agg(F.count("*").alias("events"), F.bool_or(is_type(CART)).alias("has_cart"))
-    )
-
-
-def _with_count_at_tick(
-    carts: DataFrame, events: DataFrame, counts: DataFrame, key: str, name: str
-) -> DataFrame:
-    """Joining on key and second spreads a hot key over its lifetime; salt spreads a hot second."""
-    tick, stored_carts = [key, "_second"], _with_second(carts_of(events))
-    counted = salted_lookup(_with_second(carts), counts.select(*tick, name), tick, stored_carts)
-    return counted.drop("_second").fillna(0, name)
-
-
 def with_session_activity(carts: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``user_activity_count``, the session's earlier events, to carts in ``events``."""
-    key, name = "user_session", "user_activity_count"
-    ticks = _ticks(events, key)
-    counts = sum_before(ticks, [key], "_second", F.col("events"), name, wanted=F.col("has_cart"))
-    return _with_count_at_tick(carts, events, counts, key, name)
+    return _with_earlier_events(carts, events, "user_session", "user_activity_count")
 
 
 def with_category_popularity(carts: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``category_popularity``, the code's earlier events that day, to carts in ``events``."""
-    name = "category_popularity"
-    # A day has 86,400 ticks at most, so one window per code and day is small enough.
-    same_day = earlier_rows(["category_code", "day"], "_second")
-    counts = (
-        _ticks(events, "category_code")
-        .withColumn("day", F.to_date(F.timestamp_seconds("_second")))
-        .withColumn(name, or_zero(F.sum("events").over(same_day)))
-        .where("has_cart")
-    )
-    return _with_count_at_tick(carts, events, counts, "category_code", name)
+    return _with_earlier_events(carts, events, "category_code", "category_popularity", daily=True)
+
+
+def _with_earlier_events(
+    carts: DataFrame, events: DataFrame, key: str, name: str, daily: bool = False
+) -> DataFrame:
+    """Count the events with the cart's ``key`` before it; 0 if its key or its time is null."""
+    clock = {"_day": F.to_date("event_time"), "_second": F.unix_seconds("event_time")}
+    keys = ["_day", key] if daily else [key]
+    steps = events.withColumns({**clock, name: F.when(F.col(key).isNotNull(), 1)})
+    counted = aggregate_before(carts.withColumns(clock), steps, keys, "_second", name, F.sum)
+    return counted.drop(*clock).fillna(0, name)
 
 
 def with_time_features(carts: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:

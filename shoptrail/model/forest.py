@@ -45,16 +45,16 @@ class Forest:
         return self._leaves.nbytes + sum(masks.nbytes for _, _, masks in self._masks)
 
     def log_odds(self, inputs: np.ndarray, stages: Sequence[int] | None = None) -> np.ndarray:
-        """Per row and stage, the sum of the leaves reached in that many first trees; all by default.
+        """Per row and stage, the sum of the leaves reached in that many first trees.
 
-        NaN is a missing input.
+        By default there is one stage, of all trees. NaN is a missing input.
         """
         trees = np.arange(self.tree_count)
-        counted = trees < np.array(stages or [self.tree_count])[:, None]
+        counted = (trees < np.array(stages or [self.tree_count])[:, None]).astype(float)
         sums = np.empty((len(inputs), len(counted)))
         for start in range(0, len(inputs), ROWS_AT_ONCE):
             block = slice(start, start + ROWS_AT_ONCE)
-            sums[block] = np.einsum("rt,st->rs", self._reached(inputs[block]), counted.astype(float))
+            sums[block] = np.einsum("rt,st->rs", self._reached(inputs[block]), counted)
         return sums
 
     def _reached(self, inputs: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Platt scaling: a line in log-odds that turns a class-weighted model's scores into real chances."""
+"""Platt scaling: a line in log-odds that turns class-weighted scores into real chances."""
 
 from __future__ import annotations
 

@@ -40,7 +40,7 @@ class Scorer:
     """A model that has been read, checked and sent to the executors once."""
 
     def __init__(self, model: PurchaseModel):
-        trees = model.trees.orderBy("tree_id").limit(MAX_TREES + 1).toArrow()["nodes"].to_pylist()
+        trees = [tree.nodes for tree in model.trees.orderBy("tree_id").take(MAX_TREES + 1)]
         if not 0 < len(trees) <= MAX_TREES:
             raise ValueError(f"A model must have between 1 and {MAX_TREES} trees.")
         compiled = forest.Forest(trees, [feature.name for feature in model.features])
@@ -48,6 +48,7 @@ class Scorer:
             raise ValueError(f"The model is too large to send: {compiled.size_in_bytes} bytes.")
         self.model = model
         self.tree_count = len(trees)
+        self._vector = input_vector(model.features)
         self._forest = model.trees.sparkSession.sparkContext.broadcast(cloudpickle.dumps(compiled))
 
     def score(self, carts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -67,7 +68,8 @@ class Scorer:
 
     def probability(self, **columns: Column) -> Column:
         """The chance of a purchase. ``columns`` replace the cart's own features."""
-        return sigmoid(self.log_odds(input_vector(self.model.features, columns))[0])
+        vector = input_vector(self.model.features, columns) if columns else None
+        return sigmoid(self.log_odds(vector)[0])
 
     def log_odds(
         self,
@@ -81,15 +83,16 @@ class Scorer:
         the cart's whole vector and all trees.
         """
         shipped, width = self._forest, len(self.model.features)
+        masks = [np.isin(range(width), places) for places in blanked]
 
         @F.arrow_udf("array<double>")
         def evaluate(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
             trees = cloudpickle.loads(shipped.value)
             for batch in vectors:
                 inputs = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
-                variants = [np.where(np.isin(range(width), places), 0, inputs) for places in blanked]
+                variants = (np.where(mask, 0, inputs) for mask in masks)
                 sums = np.hstack([trees.log_odds(variant, stages) for variant in variants])
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * sums.shape[1]
                 yield pa.ListArray.from_arrays(offsets, sums.ravel())
 
-        return evaluate(input_vector(self.model.features) if vector is None else vector)
+        return evaluate(self._vector if vector is None else vector)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.model.diagnostics import loss_curve
-from shoptrail.model.evaluation import AUC_COLUMNS, roc_auc
+from shoptrail.model.evaluation import AUC_COLUMNS, ranking_quality, roc_auc
 from shoptrail.model.features import carts_of, labelled_examples, with_history_features, with_label
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import balanced_weight, session_fold
@@ -70,10 +70,35 @@ def backtest(events: DataFrame, cutoff: datetime, settings: Boosting = COMPACT)
 
     That includes its labels: a session that buys after the cutoff is learnt as one that didn't.
     """
-    is_past = F.col("event_time") < instant(cutoff)
-    model = Trainer(cut_lineage(labelled_examples(events.where(is_past)))).fit(settings)
-    later = with_label(carts_of(events).where(~is_past), events)
-    return Scorer(model).score_as_trained(with_history_features(later, events))
+    return _fit_before(events, cutoff, settings).score_as_trained(_carts_from(events, cutoff))
+
+
+def compare_with_retrained(
+    events: DataFrame, saved: Scorer, cutoff: datetime, settings: Boosting = COMPACT
+) -> DataFrame:
+    """Judge a saved model and one fitted up to ``cutoff`` on the same later carts.
+
+    Returns accuracy and ROC AUC per ``model``. Both see the category means of the retrained one
+    unless the saved one has its own.
+    """
+    retrained = _fit_before(events, cutoff, settings)
+    carts = _carts_from(events, cutoff)
+    for name, scorer in {"saved": saved, "retrained": retrained}.items():
+        priced_by = retrained if scorer.model.category_means is None else scorer
+        priced = priced_by.with_saved_means(carts)
+        carts = priced.withColumn(name, scorer.probability()).drop("category_avg")
+    cases = carts.unpivot("label", ["saved", "retrained"], "model", "probability")
+    return ranking_quality(cases, ["model"])
+
+
+def _fit_before(events: DataFrame, cutoff: datetime, settings: Boosting) -> Scorer:
+    past = events.where(F.col("event_time") < instant(cutoff))
+    return Scorer(Trainer(cut_lineage(labelled_examples(past))).fit(settings))
+
+
+def _carts_from(events: DataFrame, cutoff: datetime) -> DataFrame:
+    later = carts_of(events).where(F.col("event_time") >= instant(cutoff))
+    return with_history_features(with_label(later, events), events)
 
 
 def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +123,9 @@ def stop_early(events: DataFrame, folder: Warehouse, settings: Boosting = UNSAMP
     return curve.withColumn("is_saved", F.col("rounds") == scorer.tree_count)
 
 
-def tune(events: DataFrame, folder: Warehouse, grid: Sequence[Boosting] = DEFAULT_GRID) -> DataFrame:
+def tune(
+    events: DataFrame, folder: Warehouse, grid: Sequence[Boosting] = DEFAULT_GRID
+) -> DataFrame:
     """Rank settings by ROC AUC on held-out sessions; save the best ones and their model.
 
     All candidates are fitted side by side on one encoded copy of the carts.

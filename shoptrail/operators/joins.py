@@ -12,15 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLED_SHARE = 0.01
-MIN_SAMPLED_ROWS = 20
-MAX_SALTED_KEYS = 1_000
+from shoptrail.operators.skew import SALT, find_hot_keys
+
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
@@ -44,37 +43,14 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` for keys that can be lopsided, by a robot's session or by a heap of copies.
 
-    A sample names the hot keys. Their rows are salted by the partition they come from, so they stay
-    as spread out as they were, and their one row of ``table`` is copied for each salt. Other keys
-    join as usual. The sample decides only where rows meet, never which; so if ``rows`` are costly
-    to compute, it can be drawn from cheaper rows with much the same keys, given as ``like``.
+    The rows of a hot key are salted, and its one row of ``table`` is copied for each salt. Other
+    keys join as usual. If ``rows`` are costly to compute, the hot keys can be looked for in cheaper
+    rows with much the same keys, given as ``like``.
     """
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = _frequent_values(rows if like is None else like, key_hash, min_share=0.5 / ways)
-    if not hot_hashes:
+    (hot,) = find_hot_keys(rows if like is None else like, keys)
+    if not hot:
         return lookup(rows, table, keys)
-
-    salts = F.when(key_hash.isin(hot_hashes), ways).otherwise(1)
-    # The partition id spreads exact copies too, and unlike rand() it is stable under task retries.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [*keys, "_salt"]).drop("_salt")
-
-
-def _frequent_values(rows: DataFrame, value: Column, min_share: float) -> list[int]:
-    """The values, never null, that make up at least ``min_share`` of a sample of the rows."""
-    counts = dict(
-        rows.select(value.alias("value"))
-        .sample(SAMPLED_SHARE, seed=0)
-        .rollup("value")
-        .count()
-        .where(F.col("count") >= MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(MAX_SALTED_KEYS + 1)
-    )
-    sampled = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count >= min_share * sampled]
+    return lookup(hot.spread(rows), hot.copy(table), [*keys, SALT]).drop(SALT)
 
 
 def small_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,7 +60,7 @@ def small_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     the table is measured first, and salted instead of broadcast if it turns out large. That reads
     it twice: pass one that is stored or checkpointed.
     """
-    (size,) = table.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()
+    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
     if (size or 0) > MAX_BROADCAST_BYTES:
         return salted_lookup(rows, table, keys)
     return lookup(rows, F.broadcast(table), keys)

@@ -7,15 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import salted_lookup
-from shoptrail.operators.running import earlier_rows
 from shoptrail.session import cut_lineage
 
 MAX_MERGED_ROWS = 10_000_000
 
 
-def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows.
 
     Every task hands its own first rows to one merging task, so the number of tasks is limited to
@@ -47,25 +44,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
             F.monotonically_increasing_id().alias("_id"),
         )
     )
-    rows_before = or_zero(F.sum("size").over(earlier_rows([], "_range")))
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-        .select("_range", (rows_before - F.col("first_id") + 1).alias("_shift"))
-    )
     # One row per shuffle partition, whatever the size of the data.
-    shifted = ranged.join(F.broadcast(shifts), "_range")
-    return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))
-
-
-def sort_and_rank(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Sort by ``keys`` with nulls last, and add SQL's ``RANK()``: equal keys share a rank."""
-    numbered = number_rows(rows, [F.asc_nulls_last(key) for key in keys], "_position")
-    ties = (
-        numbered.groupBy(*keys)
-        .agg(F.min("_position").alias("_shared"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    ranked = salted_lookup(numbered, ties, keys).orderBy("_position")
-    return ranked.select(*rows.columns, F.coalesce("_shared", "_position").alias(name))
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
+    shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 1), 1
+    for place, size, first_id in ranges:
+        shifts[place] = next_number - first_id
+        next_number += size
+    number = F.expr(f"_id + array({', '.join(map(str, shifts))})[_range]")
+    return ranged.select(*rows.columns, number.alias(name))

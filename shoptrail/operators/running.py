@@ -1,11 +1,8 @@
 """Aggregates over all earlier rows of a key, without sorting a whole key in one task.
 
-A window per key would send a robot's session, or a whole topic partition, to a single task. Here
-each key's sequence is cut into stretches of at most 2 ** STRETCH_BITS steps. One window runs inside
-each stretch, and a second one over the stretches' totals carries the result across them.
-
-All functions take ``steps`` with a whole-number column ``order`` that is unique within ``keys``,
-and add the column ``name``. Only the rows for which ``wanted`` holds are returned, but all count.
+A window per key would send a whole file or topic partition to a single task. Here each key's
+sequence is cut into stretches of at most 2 ** STRETCH_BITS steps. Every stretch gets one extra row
+in front, which carries the aggregate of all stretches before it, and is then a window of its own.
 """
 
 from __future__ import annotations
@@ -15,10 +12,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.numbers import or_zero
-from shoptrail.operators.joins import lookup
-
 STRETCH_BITS = 14
+STRETCH = "_stretch"
+
+# One that can also be applied to its own partial results: ``F.sum``, ``F.min`` or ``F.max``.
+Aggregate = Callable[[str], Column]
 
 
 def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
@@ -26,59 +24,34 @@ def earlier_rows(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def sum_before(
-    steps: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    name: str,
-    wanted: Column | None = None,
-) -> DataFrame:
-    """The sum of ``value`` over the key's earlier steps; 0 for its first."""
-    parts = _two_levels(steps, keys, order, value, F.sum, wanted)
-    return parts.select(*steps.columns, (or_zero("_inside") + or_zero("_carried")).alias(name))
+def with_stretch(rows: DataFrame, order: str) -> DataFrame:
+    return rows.withColumn(STRETCH, F.shiftright(order, STRETCH_BITS))
 
 
-def max_before(
-    steps: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    name: str,
-    wanted: Column | None = None,
+def carried_rows(
+    steps: DataFrame, keys: Sequence[str], order: str, value: str, aggregate: Aggregate
 ) -> DataFrame:
-    """The greatest ``value`` of the key's earlier steps; null if none of them has one."""
-    parts = _two_levels(steps, keys, order, value, F.max, wanted)
-    return parts.select(*steps.columns, F.greatest("_inside", "_carried").alias(name))
+    """Per stretch, a step just before its first whose ``value`` stands for all earlier ones."""
+    return (
+        steps.groupBy(*keys, STRETCH)
+        .agg((F.min(order) - 1).alias(order), aggregate(value).alias(value))
+        .withColumn(value, aggregate(value).over(earlier_rows(keys, STRETCH)))
+    )
 
 
-def _two_levels(
-    steps: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: Column,
-    aggregate: Callable[[Column | str], Column],
-    wanted: Column | None,
+def running(
+    steps: DataFrame, keys: Sequence[str], order: str, value: str, aggregate: Aggregate
 ) -> DataFrame:
-    stretch = [*keys, "_stretch"]
-    cut = steps.withColumns(
-        {
-            "_stretch": F.shiftright(order, STRETCH_BITS),
-            "_wanted": F.lit(True) if wanted is None else wanted,
-        }
-    ).repartition(*stretch)
-    inside = cut.withColumn("_inside", aggregate(value).over(earlier_rows(stretch, order)))
-    # The totals read the same columns as the window, so that Spark reuses its shuffle. Most keys
-    # fit one stretch and carry nothing, which keeps this side of the join small.
-    carried = (
-        cut.groupBy(*stretch)
-        .agg(
-            aggregate(value).alias("_total"),
-            F.min(order).alias("_start"),
-            F.bool_or("_wanted").alias("_wanted"),
-        )
-        .withColumn("_carried", aggregate("_total").over(earlier_rows(keys, "_start")))
-        .where(F.col("_wanted") & F.col("_carried").isNotNull())
-        .select(*stretch, "_carried")
+    """Replace each step's ``value`` by its aggregate over the key's earlier steps, or by null.
+
+    ``order`` is a whole number that is unique within the key. ``steps`` are read twice.
+    """
+    cut = with_stretch(steps, order)
+    carried = carried_rows(cut, keys, order, value, aggregate)
+    return (
+        cut.withColumn("_is_step", F.lit(True))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumn(value, aggregate(value).over(earlier_rows([*keys, STRETCH], order)))
+        .where("_is_step")
+        .drop(STRETCH, "_is_step")
     )
-    return lookup(inside.where("_wanted"), carried, stretch)

@@ -110,8 +110,6 @@ def dashboard_from_rollup(
 
     The rollup is built first if ``out_dir`` has none; after that no event is read.
     """
-    table = Warehouse(spark, out_dir).table(rollup.DAILY_ROLLUP)
-    if not table.exists():
-        rollup.refresh_daily_rollup(Warehouse(spark, data_dir).table(RAW_EVENTS), table)
+    table = rollup.daily_rollup_in(Warehouse(spark, out_dir), Warehouse(spark, data_dir))
     measures = rollup.stored_measures(table, days)
     return dashboard.overview(dashboard.additive_panels(cut_lineage(measures), categories))

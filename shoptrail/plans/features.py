@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from shoptrail.ingest.messages import parse_events
 from shoptrail.model import encoding, features, splits
 from shoptrail.model.features import CART_IDENTITY, carts_of
 from shoptrail.schemas import CATEGORY_COUNTERS, MODEL_FEATURES, SESSION_COUNTERS, TOPIC_MESSAGES
-from shoptrail.session import cut_lineage
+from shoptrail.session import cut_lineage, run_together
 from shoptrail.warehouse import Warehouse
 
 
@@ -71,9 +73,10 @@ def feature_scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None =
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table that the model learns from: each cart labelled, scaled and encoded."""
     examples = cut_lineage(features.labelled_examples(Warehouse(spark, data_dir).events()))
-    scaled = encoding.scaled_features(examples)
-    priced = features.with_relative_price(examples, features.category_means(examples))
-    return encoding.with_level_indexes(priced, encoding.fit_vocabulary(examples)).select(
+    fits = [encoding.scaled_features, encoding.fit_vocabulary, features.category_means]
+    scaled, vocabulary, means = run_together(spark, [partial(fit, examples) for fit in fits])
+    priced = features.with_relative_price(examples, means)
+    return encoding.with_level_indexes(priced, vocabulary).select(
         *CART_IDENTITY,
         "event_weekday",
         "label",
@@ -89,7 +92,7 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED) -> DataFrame:
-    """Hold out a fifth of each label's carts, and weigh the others so that both labels count alike."""
+    """Hold out a fifth of each label's carts, and weigh the rest so both labels count alike."""
     split = splits.with_holdout(cart_purchase_label(spark, data_dir), seed=seed)
     is_training = ~F.col("held_out")
     weight = splits.balanced_weight(splits.label_counts(split.where(is_training)))
@@ -104,7 +107,7 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = splits.SEED
 def serving_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each cart message into the vector that online scoring gives the saved model."""
     source = Warehouse(spark, data_dir)
-    carts = parse_events(source.read(TOPIC_MESSAGES), CART)
+    carts = parse_events(source.read(TOPIC_MESSAGES), CART, fields=features.SCORED_FIELDS)
     counters = source.read(SESSION_COUNTERS), source.read(CATEGORY_COUNTERS)
     vector = encoding.input_vector(encoding.read_features(source.read(MODEL_FEATURES)))
     served = features.with_lookup_features(carts, *counters)

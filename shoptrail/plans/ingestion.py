@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, in_categories, is_type
 from shoptrail.functions.parsing import TIME_FORMAT
-from shoptrail.ingest import exports, facts, messages, validation
+from shoptrail.ingest import exports, facts, lateness, messages, validation
 from shoptrail.ingest.replay import Replay, assign_windows, shifted_time
-from shoptrail.operators.ranking import sort_and_rank
+from shoptrail.operators.sorting import sort_and_rank
 from shoptrail.period import Period
 from shoptrail.plans import defaults
 from shoptrail.schemas import EXPORT_LINES, RAW_EVENTS, TOPIC_MESSAGES
-from shoptrail.session import new_folder
+from shoptrail.session import cut_lineage, new_folder
 from shoptrail.sinks.topic import publish_to_folder
 from shoptrail.warehouse import Warehouse
 
@@ -75,6 +75,15 @@ def message_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     return sound.union(quarantine.read().select("message_id", "reason"))
 
 
+def lateness_limit_sweep(
+    spark: SparkSession, data_dir: str, limits: Sequence[int] = lateness.CANDIDATE_LIMITS
+) -> DataFrame:
+    """Show how many events and how much revenue each lateness limit would put at risk."""
+    topic = Warehouse(spark, data_dir).read(TOPIC_MESSAGES)
+    events = messages.parse_events(topic, fields=["event_time", "event_type", "price"])
+    return lateness.limit_sweep(cut_lineage(events), limits)
+
+
 def message_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the retained messages into the fact table once, and account for the rows by date."""
     source = Warehouse(spark, data_dir)

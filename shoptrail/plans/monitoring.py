@@ -62,18 +62,19 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the scaled features of incoming carts with the saved scaler, to see if it is stale."""
+    """Compare the features of incoming carts with the saved scaler, to see if it is stale."""
     source = Warehouse(spark, data_dir)
-    carts = parse_events(source.read(TOPIC_MESSAGES), CART)
+    fields = ["user_session", "category_code", "price"]
+    carts = parse_events(source.read(TOPIC_MESSAGES), CART, fields=fields)
     counters = source.read(SESSION_COUNTERS), source.read(CATEGORY_COUNTERS)
-    counted = with_stored_counts(carts.select("user_session", "category_code", "price"), *counters)
+    counted = with_stored_counts(carts, *counters)
     return diagnostics.feature_drift(counted, source.read(MODEL_FEATURES))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the categories of incoming carts that the saved model has no flag for."""
     source = Warehouse(spark, data_dir)
-    carts = parse_events(source.read(TOPIC_MESSAGES), CART)
+    carts = parse_events(source.read(TOPIC_MESSAGES), CART, fields=["category_code"])
     return diagnostics.unseen_categories(carts, source.read(MODEL_FEATURES))
 
 

@@ -4,7 +4,8 @@ WITH stages AS (
 ), staged AS (
     SELECT rounds, cart_id, 1 / (1 + exp(-sum(leaf_value))) AS p
     FROM reached_leaves
-    JOIN (SELECT tree_id, row_number() OVER (ORDER BY tree_id) AS place FROM model_trees) USING (tree_id)
+    JOIN (SELECT tree_id, row_number() OVER (ORDER BY tree_id) AS place FROM model_trees)
+        USING (tree_id)
     JOIN stages ON place <= rounds
     GROUP BY ALL
 )

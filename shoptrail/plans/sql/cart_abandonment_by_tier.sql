@@ -1,4 +1,4 @@
--- uses: tiered_events, buying_sessions
+-- uses: stored_events | tiered_events, buying_sessions
 SELECT category_level1, tier,
     count(*) AS carts,
     count(*) FILTER (bought IS NULL) AS abandoned,

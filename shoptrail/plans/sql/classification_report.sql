@@ -11,7 +11,8 @@ WITH classes AS (
 )
 SELECT row_name, p AS precision_score, r AS recall_score, f AS f1_score, support FROM classes
 UNION ALL
-SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0), sum(support)::BIGINT
+SELECT 'accuracy', NULL, NULL, coalesce(sum(hits) / nullif(sum(support), 0), 0),
+    sum(support)::BIGINT
 FROM classes
 UNION ALL
 SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM classes

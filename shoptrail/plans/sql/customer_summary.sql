@@ -10,7 +10,8 @@ SELECT user_id, user_session,
     first(event_weekday ORDER BY weekday_events DESC, event_weekday) AS most_active_weekday
 FROM (
     SELECT *,
-        count(event_weekday) OVER (PARTITION BY user_id, user_session, event_weekday) AS weekday_events
+        count(event_weekday) OVER (PARTITION BY user_id, user_session, event_weekday)
+            AS weekday_events
     FROM source
 )
 GROUP BY user_id, user_session

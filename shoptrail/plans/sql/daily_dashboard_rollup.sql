@@ -1,7 +1,2 @@
--- uses: tiered_events
-SELECT event_time::DATE AS event_date, event_type, category_level1, brand, tier,
-    count(*) AS events, count(price) AS priced_events,
-    sum(price) AS price_sum, max(price) AS price_max
-FROM tiered_events
-WHERE event_time IS NOT NULL
-GROUP BY ALL
+-- uses: stored_events | tiered_events | daily_measures
+SELECT * FROM daily_measures

@@ -6,7 +6,8 @@ UNION ALL SELECT 'monthly_revenue', strftime(month_start, '%Y-%m'), revenue FROM
 UNION ALL SELECT 'price_tiers', price_tier, purchases FROM price_tiers
 UNION ALL SELECT 'category_revenue', category, revenue FROM category_revenue
 UNION ALL SELECT 'events_by_weekday', dow_index::TEXT, events FROM events_by_weekday
-UNION ALL SELECT 'price_volatility', strftime(hour_start, '%Y-%m-%d %H'), avg_trend FROM price_volatility
+UNION ALL SELECT 'price_volatility', strftime(hour_start, '%Y-%m-%d %H'), avg_trend
+    FROM price_volatility
 UNION ALL SELECT 'live_purchases', recency::TEXT, price FROM live_purchases
 UNION ALL SELECT 'category_values', category, NULL FROM category_values
 UNION ALL SELECT 'live_prediction', 'all', probability FROM live_prediction

@@ -8,7 +8,8 @@ WITH split AS (
     WHERE line_no > 0
 ), unquoted AS (
     SELECT *, CASE WHEN len(fields) = 9 THEN
-        [nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '') FOR x IN fields]
+        [nullif(CASE WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END, '')
+            FOR x IN fields]
     END AS f
     FROM split
 )

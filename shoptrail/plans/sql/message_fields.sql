@@ -11,6 +11,7 @@ SELECT message_id, topic_partition, topic_offset, arrived_at,
     body ->> '$.user_id' AS user_id,
     body ->> '$.user_session' AS user_session
 FROM (
-    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS body
+    SELECT *, CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{')
+        THEN payload END AS body
     FROM topic_messages
 )

@@ -1,6 +1,7 @@
 -- uses: buying_sessions, stream_latest_prediction
 WITH sessions AS (
-    SELECT user_session, count(*) AS carts, sum(price) AS cart_value, max(event_time) AS last_cart_time
+    SELECT user_session, count(*) AS carts, sum(price) AS cart_value,
+        max(event_time) AS last_cart_time
     FROM raw_events
     ANTI JOIN buying_sessions ON buyer = user_session
     WHERE event_type = 'cart' AND user_session IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: tiered_events
+-- uses: stored_events | tiered_events
 SELECT
     ['1. Budget (<$50)', '2. Entry ($50-$150)', '3. Mid-Range ($150-$500)',
      '4. Premium ($500-$1000)', '5. Luxury ($1000+)'][tier] AS price_tier,

@@ -2,7 +2,8 @@
 -- uses: logged_cases
 SELECT count(*) FILTER (label = 1) AS positives,
     count(*) FILTER (label = 0) AS negatives,
-    (sum(mean_rank * label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+    (sum(mean_rank * label) - positives * (positives + 1) / 2)
+        / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT label,
         rank() OVER (ORDER BY probability)

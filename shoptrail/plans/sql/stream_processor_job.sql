@@ -4,7 +4,8 @@ WITH scores AS (
     FROM served_scores
 ), predictions AS (
     SELECT arg_max(probability, place) AS probability
-    FROM (SELECT * FROM scores UNION ALL SELECT user_session, probability, 0 FROM stored_predictions)
+    FROM (SELECT * FROM scores
+        UNION ALL SELECT user_session, probability, 0 FROM stored_predictions)
     GROUP BY user_session
 ), score_log AS (
     SELECT 1 AS part, entry_id AS place, probability FROM stored_score_log

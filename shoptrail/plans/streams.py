@@ -1,74 +1,90 @@
-"""Queries that run a stream until it has caught up with the topic, and return its table."""
+"""Queries that run a stream until it has caught up with the topic, and return its table.
+
+``batch_files`` limits how many of the topic's files one micro-batch takes. Without it, all files
+that have arrived form one batch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.analytics import rollup
 from shoptrail.analytics.counters import POPULARITY_COUNTERS
 from shoptrail.analytics.customers import LIVE_CUSTOMER_FEATURES
 from shoptrail.schemas import (
     CART_COUNTS,
     CART_SCORES,
+    CATEGORY_COUNTERS,
     MINUTE_TOTALS,
     PREDICTIONS,
     RAW_EVENTS,
     SCORE_LOG,
+    SESSION_COUNTERS,
     TOPIC_MESSAGES,
     TableSpec,
 )
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import KeyValueStore
+from shoptrail.sinks.tables import Table
 from shoptrail.streaming import aggregates, events, features, live, outcomes, scoring
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.processor import TARGETS, Processor
-from shoptrail.streaming.recovery import recovery_drill
 from shoptrail.streaming.shedding import CART_ADMISSIONS, capped_scoring
 from shoptrail.warehouse import Warehouse
 
 
-def _catch_up(
-    job: Callable[..., StreamJob],
-    source: Warehouse,
-    target: Warehouse,
-    *specs: TableSpec,
-    reads: TableSpec = TOPIC_MESSAGES,
-) -> DataFrame:
-    """Run a job that takes a stream and these tables, and return the first table."""
-    tables = [target.table(spec).create() for spec in specs]
-    job(source.stream(reads), *tables).catch_up(target.checkpoint(specs[0].name))
-    return tables[0].read()
+class _Run:
+    """The folder that a stream reads, the folder that it writes, and the size of its batches."""
 
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, batch_files: int | None
+    ):
+        self.source = Warehouse(spark, data_dir)
+        self.target = Warehouse(spark, out_dir)
+        self._batch_files = batch_files
 
-def _folders(
-    spark: SparkSession, data_dir: str, out_dir: str | None, *continued: TableSpec
-) -> tuple[Warehouse, Warehouse]:
-    """The folders to read and to write, with the ``continued`` tables carried over."""
-    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    for spec in continued:
-        target.working_copy(spec, source)
-    return source, target
+    def stream(self, spec: TableSpec = TOPIC_MESSAGES) -> DataFrame:
+        return self.source.stream(spec, self._batch_files)
+
+    def new(self, spec: TableSpec) -> Table:
+        """A table to write that starts empty."""
+        return self.target.table(spec).create()
+
+    def continued(self, spec: TableSpec) -> Table:
+        """A table to write that starts with the rows it has in the source folder."""
+        return self.target.working_copy(spec, self.source)
+
+    def catch_up(
+        self, job: Callable[..., StreamJob], *tables: Table, reads: TableSpec = TOPIC_MESSAGES
+    ) -> DataFrame:
+        """Run a job that takes a stream and these tables, and return the first table."""
+        job(self.stream(reads), *tables).catch_up(self.target.checkpoint(tables[0].spec.name))
+        return tables[0].read()
 
 
 def stream_processor_job(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
+    batch_files: int | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
-    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Feed facts, minute totals, cart counts, predictions and the score log from the topic.
 
     With an ``interval`` it runs until it is stopped, and otherwise until it has caught up. Returns
     each target's row count and the sum of its main figure.
     """
-    source, target = _folders(spark, data_dir, out_dir, *TARGETS)
-    processor = Processor(target, scoring.CounterScorer.load(source))
-    job = processor.job(source.stream(TOPIC_MESSAGES, files_per_batch))
-    job.start(checkpoint or target.checkpoint("processor"), interval).awaitTermination()
-    return target.control_totals(
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    scorer = scoring.CounterScorer.load(run.source)
+    for spec in TARGETS:
+        run.continued(spec)
+    job = Processor(run.target, scorer).job(run.stream())
+    job.start(checkpoint or run.target.checkpoint("processor"), interval).awaitTermination()
+    return run.target.control_totals(
         "target",
         facts=(RAW_EVENTS, "price"),
         minute_totals=(MINUTE_TOTALS, "total_sales"),
@@ -91,7 +107,7 @@ def live_topic_to_database_job(
     ``messages`` is the broker's stream, and ``database`` and ``store`` get a copy of every change.
     Without them the stored topic is read and only the tables in ``out_dir`` are written.
     """
-    source, target = _folders(spark, data_dir, out_dir)
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     if messages is None:
         messages = source.stream(TOPIC_MESSAGES, tolerate_expired=True)
     processor = Processor(target, scoring.CounterScorer.load(source))
@@ -105,131 +121,161 @@ def live_topic_to_database_job(
     return live.offset_report(progress)
 
 
-def stream_restart_recovery(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def stream_fact_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Crash the processor mid-topic and restart it; return each user's events, spend and carts."""
-    source, target = _folders(spark, data_dir, out_dir)
-    return recovery_drill(source.read(TOPIC_MESSAGES), target)
-
-
-def stream_fact_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append one typed row per message to a new fact table."""
-    return _catch_up(events.fact_append, *_folders(spark, data_dir, out_dir), RAW_EVENTS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(events.fact_append, run.new(RAW_EVENTS))
 
 
-def stream_event_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the first message of each event id, dropping the copies that senders put on the topic."""
-    unique = _catch_up(events.event_dedup, *_folders(spark, data_dir, out_dir), events.UNIQUE_EVENTS)
-    return unique.select(
+def stream_event_dedup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Keep the first message of each event id, dropping the copies that senders made."""
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(events.event_dedup, run.new(events.UNIQUE_EVENTS)).select(
         "message_id", "event_id", "event_time", "event_type", "user_session", "price"
     )
 
 
-def stream_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_late_events(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """List the messages over five minutes behind their partition, to judge the lateness limit."""
-    tables = events.LATE_EVENTS, events.PARTITION_MARKS
-    return _catch_up(events.late_events, *_folders(spark, data_dir, out_dir), *tables)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    late, marks = run.new(events.LATE_EVENTS), run.new(events.PARTITION_MARKS)
+    return run.catch_up(events.late_events, late, marks)
 
 
 def stream_minute_sales_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the stored minute totals current with every streamed purchase, however late."""
-    folders = _folders(spark, data_dir, out_dir, MINUTE_TOTALS)
-    return _catch_up(aggregates.minute_sales, *folders, MINUTE_TOTALS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.minute_sales, run.continued(MINUTE_TOTALS))
 
 
 def stream_watermarked_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
-    """Keep minute sales with bounded state, at the risk of dropping purchases over 5 minutes late."""
-    folders = _folders(spark, data_dir, out_dir)
-    return _catch_up(aggregates.watermarked_sales, *folders, aggregates.TIMELY_MINUTE_SALES)
+    """Keep minute sales with bounded state, which can drop purchases over five minutes late."""
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.watermarked_sales, run.new(aggregates.TIMELY_MINUTE_SALES))
 
 
-def stream_cart_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cart_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Add every streamed cart to its user's stored counter."""
-    folders = _folders(spark, data_dir, out_dir, CART_COUNTS)
-    return _catch_up(aggregates.cart_counts, *folders, CART_COUNTS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.cart_counts, run.continued(CART_COUNTS))
+
+
+def stream_scoring_counters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Add every streamed event to the session and category counters that scoring looks up.
+
+    Returns both tables as ``table_name``, ``counter_key`` and ``events``.
+    """
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    tables = run.continued(SESSION_COUNTERS), run.continued(CATEGORY_COUNTERS)
+    run.catch_up(aggregates.scoring_counters, *tables)
+    sessions, categories = (table.read().select(F.lit(table.spec.name), "*") for table in tables)
+    return sessions.union(categories).toDF("table_name", "counter_key", "events")
 
 
 def stream_category_day_counters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the lookup table of events per category code and day."""
-    folders = _folders(spark, data_dir, out_dir)
-    return _catch_up(aggregates.popularity_counters, *folders, POPULARITY_COUNTERS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.popularity_counters, run.new(POPULARITY_COUNTERS))
 
 
 def stream_category_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep running events, purchases, conversion and revenue per category for a live dashboard."""
-    folders = _folders(spark, data_dir, out_dir)
-    return _catch_up(aggregates.category_totals, *folders, aggregates.CATEGORY_TOTALS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.category_totals, run.new(aggregates.CATEGORY_TOTALS))
+
+
+def stream_dashboard_rollup(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
+    """Keep the daily rollup current from the topic, so that live panels never scan the facts.
+
+    If ``out_dir`` has no rollup yet, it is first built from the facts.
+    """
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    table = rollup.daily_rollup_in(run.target, run.source)
+    return rollup.consolidated(run.catch_up(aggregates.daily_rollup, table))
 
 
 def stream_price_volatility(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the smoothed hourly price panel current, revising it when purchases come late."""
-    folders = _folders(spark, data_dir, out_dir)
-    panel = _catch_up(aggregates.price_volatility, *folders, aggregates.LIVE_PRICE_PANEL)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    panel = run.catch_up(aggregates.price_volatility, run.new(aggregates.LIVE_PRICE_PANEL))
     return panel.select("hour_start", "avg_trend", "peak_trend")
 
 
 def stream_customer_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep the activity and spend of each user and session current."""
-    folders = _folders(spark, data_dir, out_dir)
-    return _catch_up(aggregates.customer_features, *folders, LIVE_CUSTOMER_FEATURES)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    return run.catch_up(aggregates.customer_features, run.new(LIVE_CUSTOMER_FEATURES))
 
 
 def stream_latest_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Keep each session's most recent score from scores that can arrive in any order."""
-    folders = _folders(spark, data_dir, out_dir)
-    job, table = aggregates.latest_predictions, aggregates.SESSION_SCORES
-    return _catch_up(job, *folders, table, reads=CART_SCORES)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    table = run.new(aggregates.SESSION_SCORES)
+    return run.catch_up(aggregates.latest_predictions, table, reads=CART_SCORES)
 
 
 def stream_cart_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Label streamed carts as their sessions buy, which gives fresh data to train and judge on."""
-    tables = outcomes.CART_OUTCOMES, outcomes.SESSION_PURCHASES
-    carts = _catch_up(outcomes.cart_outcomes, *_folders(spark, data_dir, out_dir), *tables)
-    return carts.drop("event_time")
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    carts, purchases = run.new(outcomes.CART_OUTCOMES), run.new(outcomes.SESSION_PURCHASES)
+    return run.catch_up(outcomes.cart_outcomes, carts, purchases).drop("event_time")
 
 
 def stream_online_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Store each streamed cart's session activity and category popularity as known on arrival."""
-    source, target = _folders(spark, data_dir, out_dir)
-    messages, table = source.stream(TOPIC_MESSAGES), target.table(features.ONLINE_FEATURES).create()
-    job = features.online_features(messages, source.events(), target, emit=table.append)
-    job.catch_up(target.checkpoint(table.spec.name))
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    table = run.new(features.ONLINE_FEATURES)
+    job = features.online_features(run.stream(), run.source.events(), run.target, table.append)
+    job.catch_up(run.target.checkpoint(table.spec.name))
     return table.read()
 
 
-def stream_cart_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cart_scoring(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
+) -> DataFrame:
     """Score every streamed cart with the saved model and the stored counters."""
-    source, target = _folders(spark, data_dir, out_dir)
-    scorer, tables = scoring.CounterScorer.load(source), scoring.ScoreTables(target)
-    job = scoring.cart_scoring(source.stream(TOPIC_MESSAGES), scorer, tables)
-    job.catch_up(target.checkpoint("cart_scoring"))
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    scorer, tables = scoring.CounterScorer.load(run.source), scoring.ScoreTables(run.target)
+    job = scoring.cart_scoring(run.stream(), scorer, tables)
+    job.catch_up(run.target.checkpoint("cart_scoring"))
     return scoring.message_scores(tables.scores)
 
 
 def stream_capped_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_files: int | None = None
 ) -> DataFrame:
     """Shed load by scoring 100 carts per 5,000 messages; return every cart, admitted or not."""
-    source, target = _folders(spark, data_dir, out_dir)
-    job = capped_scoring(source.stream(TOPIC_MESSAGES), scoring.CounterScorer.load(source), target)
-    job.catch_up(target.checkpoint("capped_scoring"))
-    return target.read(CART_ADMISSIONS)
+    run = _Run(spark, data_dir, out_dir, batch_files)
+    job = capped_scoring(run.stream(), scoring.CounterScorer.load(run.source), run.target)
+    job.catch_up(run.target.checkpoint("capped_scoring"))
+    return run.target.read(CART_ADMISSIONS)

@@ -22,6 +22,7 @@ from shoptrail.schemas import (
     SESSION_COUNTERS,
     TOPIC_MESSAGES,
 )
+from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.warehouse import Warehouse
 
 
@@ -47,7 +48,9 @@ def sales_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.minute_sales(Warehouse(spark, data_dir).events())
 
 
-def minute_sales_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def minute_sales_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Repair the stored minute totals from the facts, and say what happened to each minute."""
     source = Warehouse(spark, data_dir)
     totals = Warehouse(spark, out_dir).working_copy(MINUTE_TOTALS, source)
@@ -91,22 +94,38 @@ def customer_features_refresh(
     return customers.refresh_features(parse_events(messages), table, as_of, delivery_of(messages))
 
 
-def cart_count_by_user(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cart_count_by_user(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store: KeyValueStore | None = None,
+) -> DataFrame:
     """Rebuild the users' cart counters from the facts, for when the running ones are lost."""
     counts = counters.cart_counts(Warehouse(spark, data_dir).events())
-    return Warehouse(spark, out_dir).publish(CART_COUNTS, counts)
+    stored = Warehouse(spark, out_dir).publish(CART_COUNTS, counts)
+    if store:
+        store.put_cart_counts(stored)
+    return stored
 
 
-def serving_counters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def serving_counters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    store: KeyValueStore | None = None,
+) -> DataFrame:
     """Publish the event counts per session and category code that online scoring looks up."""
     counts = counters.serving_counters(Warehouse(spark, data_dir).events())
-    return Warehouse(spark, out_dir).publish(counters.SERVING_COUNTERS, counts)
+    stored = Warehouse(spark, out_dir).publish(counters.SERVING_COUNTERS, counts)
+    if store:
+        store.put_counters(stored)
+    return stored
 
 
 def scoring_counters_rebuild(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Recount the two counter tables that the stream scores with, and report how stale they were."""
+    """Recount the counter tables that the stream scores with, and report how stale they were."""
     source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     sessions, categories = (
         counters.recount(target.working_copy(spec, source), source.events())

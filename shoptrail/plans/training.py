@@ -28,7 +28,11 @@ def model_training_job(
 
 
 def train_then_serve_job(
-    spark: SparkSession, data_dir: str, settings: Boosting = COMPACT, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = COMPACT,
+    out_dir: str | None = None,
+    batch_files: int | None = None,
 ) -> DataFrame:
     """Train on the facts, then score the topic's carts with the saved model and the same features.
 
@@ -39,7 +43,8 @@ def train_then_serve_job(
     if not target.table(MODEL_BUNDLE).exists():
         Trainer(cut_lineage(labelled_examples(history))).fit(settings).save(target)
     scorer, scores = Scorer(PurchaseModel.load(target)), target.table(CART_SCORES).create()
-    job = full_feature_scoring(source.stream(TOPIC_MESSAGES), history, scorer, scores, target)
+    messages = source.stream(TOPIC_MESSAGES, batch_files)
+    job = full_feature_scoring(messages, history, scorer, scores, target)
     job.catch_up(target.checkpoint("full_feature_scoring"))
     return message_scores(scores).drop("price")
 
@@ -55,6 +60,18 @@ def model_time_backtest(
     return scores.select(*CART_IDENTITY, "label", "probability", "prediction")
 
 
+def model_retraining_gain(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = BACKTEST_CUTOFF,
+    settings: Boosting = COMPACT,
+) -> DataFrame:
+    """Compare the saved model with a retrained one on later carts, before replacing it."""
+    source = Warehouse(spark, data_dir)
+    saved = Scorer(PurchaseModel.load(source))
+    return selection.compare_with_retrained(source.events(), saved, cutoff, settings)
+
+
 def model_cross_validation(
     spark: SparkSession, data_dir: str, settings: Boosting = COMPACT, out_dir: str | None = None
 ) -> DataFrame:
@@ -70,7 +87,7 @@ def boosting_early_stopping(
     settings: Boosting = selection.UNSAMPLED,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Boost while held-out loss falls, save the best round's model, and return the loss by round."""
+    """Boost while held-out loss falls, save the best model, and return the loss by round."""
     events = Warehouse(spark, data_dir).events()
     return selection.stop_early(events, Warehouse(spark, out_dir), settings)
 

@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name, columns and layout.
 
-    ``keys`` are the columns that identify a row, null being a value like any other. ``dated_by``
-    is the column whose calendar date picks a row's folder. ``sorted_by`` orders the rows inside a
-    day's files, so that Parquet statistics can skip most of them.
+    ``keys`` are the columns that identify a row, null being a value like any other. A new row
+    replaces the stored one of its key, unless ``merged_by`` names for each other column the
+    aggregate that combines the two: ``sum``, ``min`` or ``max``.
+
+    ``dated_by`` is the column whose calendar date picks a row's folder. ``sorted_by`` orders the
+    rows inside a day's files, so that Parquet statistics can skip most of them.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: tuple[str, ...] = ()
+    merged_by: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
 
@@ -25,6 +31,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ddl(self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The declared columns of ``rows``, in their declared order and types."""
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()]
+        return rows.selectExpr(*typed)
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
@@ -85,12 +96,14 @@ SESSION_COUNTERS = TableSpec(
     "session_counters",
     {"user_session": "string", "activity_count": "bigint"},
     keys=("user_session",),
+    merged_by={"activity_count": "sum"},
 )
 
 CATEGORY_COUNTERS = TableSpec(
     "category_counters",
     {"category_code": "string", "event_count": "bigint"},
     keys=("category_code",),
+    merged_by={"event_count": "sum"},
 )
 
 MINUTE_TOTALS = TableSpec(
@@ -100,7 +113,10 @@ MINUTE_TOTALS = TableSpec(
 )
 
 CART_COUNTS = TableSpec(
-    "stored_cart_counts", {"user_id": "bigint", "cart_count": "bigint"}, keys=("user_id",)
+    "stored_cart_counts",
+    {"user_id": "bigint", "cart_count": "bigint"},
+    keys=("user_id",),
+    merged_by={"cart_count": "sum"},
 )
 
 PREDICTIONS = TableSpec(

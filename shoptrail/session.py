@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -14,6 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
+    "spark.app.name": "shoptrail",
+    "spark.ui.enabled": "false",
+    # A stream that checkpoints a DataFrame in every batch would else fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
     # Split an oversized join partition even if the next step then needs a shuffle.
@@ -30,6 +40,12 @@ PREFERRED_SETTINGS = {
 }
 
 
+def start_session(settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session that is set up for these jobs; ``settings`` add to ours or replace them."""
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session. The zone is always set to UTC, in which all days and hours are defined."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -68,16 +84,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in the executors' memory and disks for the length of a block.
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep ``rows`` in the executors' memory and disks for a block, which is given their number.
 
     The cache is filled first, so that jobs which run side by side don't each compute it, and so
     that Spark knows its real size when it decides what to broadcast.
     """
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.count()
     finally:
         rows.unpersist()
 

@@ -1,7 +1,8 @@
-"""Exactly-once appends and upserts into a relational database over JDBC.
+"""Tables in a relational database, over JDBC: exactly-once writes and parallel reads.
 
 Executors load a staging table in parallel. One transaction then moves its rows into the target and
-notes the batch in a ledger, so a failed write leaves nothing and a repeated one is skipped.
+notes the batch in a ledger, so a failed write leaves nothing and a repeated one is skipped. Times
+are stored as UTC clock times without a zone.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +20,12 @@ from shoptrail.schemas import TableSpec
 from shoptrail.sinks.tables import Delivery
 
 LEDGER = "shoptrail_deliveries"
-ROWS_PER_INSERT = 2_000
+ROWS_PER_REQUEST = 2_000
+LOAD_ATTEMPTS = 3
 
 
 class Database:
-    """A database that speaks standard SQL. ``options`` are Spark's JDBC options, such as ``user``."""
+    """A database that speaks standard SQL. ``options`` are Spark's JDBC options, like ``user``."""
 
     def __init__(
         self,
@@ -35,60 +38,91 @@ class Database:
         self._url = url
         self._options = dict(options or {})
         self._max_connections = max_connections
-        ledger = spark.range(0).select(F.lit("").alias("writer"), F.col("id").alias("batch"))
-        self._load(LEDGER, ledger, createTableColumnTypes="writer VARCHAR(400)")
 
     def write(self, spec: TableSpec, rows: DataFrame, delivery: Delivery) -> None:
         """Upsert the rows if the table has keys, else append them. A missing table is created."""
-        rows = rows.select(*spec.columns)
+        ledger = self._spark.range(0).select(F.lit("").alias("writer"), F.col("id").alias("batch"))
+        self._load(LEDGER, ledger, createTableColumnTypes="writer VARCHAR(400)")
         writer = f"{spec.name}/{delivery.writer}"
-        staging = f"staging_{uuid.uuid4().hex}"
         with self._connect() as sql:
             applied = f'SELECT COUNT(*) FROM {LEDGER} WHERE "writer" = ? AND "batch" >= ?'
             if sql.count(applied, writer, delivery.batch):
                 return
-            for table in (spec.name, staging):
-                self._load(table, rows.limit(0))
-            try:
-                self._load(staging, rows)
-                # A task that commits and then loses its executor is run again, and inserts twice.
-                if sql.count(f"SELECT COUNT(*) FROM {staging}") != rows.count():
-                    raise RuntimeError(f"{staging} doesn't hold exactly the batch; run it again.")
-                self._move(sql, staging, spec)
+            with self._inserting(sql, spec, rows) as staging:
+                if spec.keys:
+                    sql.update(f"DELETE FROM {spec.name} WHERE {_has_key_in(staging, spec)}")
                 sql.update(f'DELETE FROM {LEDGER} WHERE "writer" = ?', writer)
                 sql.update(f"INSERT INTO {LEDGER} VALUES (?, ?)", writer, delivery.batch)
-                sql.commit()
-            finally:
-                sql.rollback()
-                sql.update(f"DROP TABLE {staging}")
-                sql.commit()
-
-    def read(self, spec: TableSpec, **options: str) -> DataFrame:
-        """A table of the database. Give ``partitionColumn`` and its bounds to read in parallel."""
-        reader = self._spark.read.format("jdbc").options(**self._options, **options)
-        return reader.load(url=self._url, dbtable=spec.name).select(*spec.columns)
-
-    @staticmethod
-    def _move(sql: _Connection, staging: str, spec: TableSpec) -> None:
-        if spec.keys:
-            pairs = [(f's."{key}"', f'{spec.name}."{key}"') for key in spec.keys]
-            same = " AND ".join(f"({a} = {b} OR ({a} IS NULL AND {b} IS NULL))" for a, b in pairs)
-            replaced = f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
-            sql.update(f"DELETE FROM {spec.name} WHERE {replaced}")
-        columns = ", ".join(f'"{name}"' for name in spec.columns)
-        sql.update(f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging}")
+
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Make ``rows`` the table's contents. Readers see the old rows or the new, never a mix."""
+        self._load(spec.name, _as_stored(spec, rows).limit(0))
+        with self._connect() as sql, self._inserting(sql, spec, rows):
+            sql.update(f"DELETE FROM {spec.name}")
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """A table in its declared types. One of dated rows is read day by day, in parallel."""
+        options = {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
+        ranges = self._day_ranges(spec) if spec.dated_by else None
+        rows = self._spark.read.jdbc(
+            self._url, spec.name, predicates=ranges, properties={**options, **self._options}
+        )
+        return spec.conform(rows).coalesce(self._max_connections)
+
+    def _day_ranges(self, spec: TableSpec) -> list[str] | None:
+        """Conditions that cut the table at each of its days and together miss no row.
+
+        Equal ranges between the first and the last time would be ruined by one row from 1970.
+        """
+        time = f'"{spec.dated_by}"'
+        query = f"(SELECT DISTINCT CAST({time} AS DATE) AS found FROM {spec.name}) dates"
+        days = self._spark.read.jdbc(self._url, query, properties=self._options).dropna().collect()
+        cuts = [f"CAST('{day} 00:00:00' AS TIMESTAMP)" for (day,) in sorted(days)]
+        if not cuts:
+            return None
+        inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
+        return [f"{time} IS NULL OR {time} < {cuts[0]}", *inner, f"{time} >= {cuts[-1]}"]
+
+    @contextmanager
+    def _inserting(self, sql: _Connection, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
+        """Stage the rows; then insert them, in one transaction with the statements of the block."""
+        rows, staging = _as_stored(spec, rows), f"staging_{uuid.uuid4().hex}"
+        for table in (spec.name, staging):
+            self._load(table, rows.limit(0))
+        try:
+            self._load_exactly(sql, staging, rows)
+            yield staging
+            columns = ", ".join(f'"{name}"' for name in spec.columns)
+            sql.update(f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging}")
+            sql.commit()
+        finally:
+            sql.rollback()
+            sql.update(f"DROP TABLE {staging}")
+            sql.commit()
+
+    def _load_exactly(self, sql: _Connection, staging: str, rows: DataFrame) -> None:
+        """A task that commits and then loses its executor inserts twice; if so, start over."""
+        expected = rows.count()
+        for _attempt in range(LOAD_ATTEMPTS):
+            self._load(staging, rows)
+            if sql.count(f"SELECT COUNT(*) FROM {staging}") == expected:
+                return
+            sql.update(f"DELETE FROM {staging}")
+            sql.commit()
+        raise RuntimeError(f"{staging} never held exactly the {expected} rows that were sent.")
 
     def _load(self, table: str, rows: DataFrame, **options: str) -> None:
         writer = rows.write.format("jdbc").mode("append").options(**self._options, **options)
         writer.save(
             url=self._url,
             dbtable=table,
-            batchsize=ROWS_PER_INSERT,
+            batchsize=ROWS_PER_REQUEST,
             numPartitions=self._max_connections,
         )
 
     @contextmanager
     def _connect(self) -> Iterator[_Connection]:
+        """A connection of our own. Spark must have used the database first, to load its classes."""
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._options.items():
@@ -101,6 +135,18 @@ class Database:
                 connection.rollback()
 
 
+def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    times = [name for name, kind in spec.columns.items() if kind == "timestamp"]
+    clock_times = {name: F.col(name).cast("timestamp_ntz") for name in times}
+    return spec.conform(rows).withColumns(clock_times)
+
+
+def _has_key_in(staging: str, spec: TableSpec) -> str:
+    pairs = [(f's."{key}"', f'{spec.name}."{key}"') for key in spec.keys]
+    same = " AND ".join(f"({a} = {b} OR ({a} IS NULL AND {b} IS NULL))" for a, b in pairs)
+    return f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+
+
 class _Connection:
     def __init__(self, connection: JavaObject):
         self._connection = connection

@@ -67,13 +67,13 @@ class KeyValueStore:
         with connect() as client:
             newest = client.xrevrange(key, count=1)
         known = int(newest[0][0].partition("-")[0]) if newest else -1
-        self._send(
-            entries.where(F.col("entry_id") > known)
-            .orderBy("entry_id")
-            .limit(length)
-            .select("entry_id", _fields(**values)),
-            lambda to, row: to.xadd(key, row[1], id=f"{row[0]}-1", maxlen=length, approximate=False),
-        )
+        missing = entries.where(F.col("entry_id") > known).orderBy("entry_id").limit(length)
+
+        def add(commands: Any, entry: tuple) -> None:
+            entry_id, fields = entry
+            commands.xadd(key, fields, id=f"{entry_id}-1", maxlen=length, approximate=False)
+
+        self._send(missing.select("entry_id", _fields(**values)), add)
 
     def _put_hashes(self, rows: DataFrame, prefix: str, key: str, fields: Column) -> None:
         hashes = rows.select(F.concat(F.lit(prefix), _text(F.col(key))), fields)

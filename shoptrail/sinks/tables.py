@@ -20,7 +20,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.files import Files, OwnFolder
@@ -28,7 +28,7 @@ from shoptrail.operators.joins import with_keys, without_keys
 from shoptrail.period import Days
 from shoptrail.schemas import TableSpec, ddl
 
-MAX_PENDING_UPSERTS = 32
+MAX_PENDING_CHANGES = 32
 READER_GRACE_SECONDS = 6 * 3600
 
 # Nearly all rows of an append are of one day, so up to this many tasks share each day.
@@ -103,17 +103,19 @@ class Table:
     def exists(self) -> bool:
         return self._current() != _Version()
 
-    def has(self, delivery: Delivery) -> bool:
-        """Whether that batch has been applied already."""
-        return self._current().has(delivery)
-
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now; later writes don't change the returned DataFrame."""
-        return self._rows(self._existing(), days)
+        version = self._existing()
+        return self._merged(self._rows(version, days), version)
+
+    def read_or_empty(self) -> DataFrame:
+        """The rows of a table that needn't exist yet."""
+        return self.read() if self.exists() else self._rows(_Version())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in ``wanted``; for few keys, a scan without a shuffle."""
-        return with_keys(self.read(), wanted, self.spec.keys)
+        version = self._existing()
+        return self._merged(with_keys(self._rows(version), wanted, self.spec.keys), version)
 
     def unused_folders(self) -> list[str]:
         """The folders that hold none of the current rows: replaced, abandoned or being written.
@@ -150,32 +152,16 @@ class Table:
         self._write(rows, delivery)
 
     def upsert(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Insert or replace rows, at most one per key.
-
-        Only these rows are written, and readers take each key's newest row. The table is rewritten
-        once in ``MAX_PENDING_UPSERTS`` writes, which also bounds the stored rows per key.
-        """
-        if not self.spec.keys:
-            raise ValueError(f"{self.spec.name} has no keys: append its rows.")
-        self._write(rows, delivery)
-        if len(self._current().folders) > MAX_PENDING_UPSERTS:
-            self.rewrite(lambda stored: stored)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        delivery: Delivery | None = None,
-        combine: Mapping[str, Column] | None = None,
-    ) -> None:
-        """Fold rows, one per key, into the stored ones.
+        """Insert or replace rows, at most one per key."""
+        if self.spec.merged_by:
+            raise ValueError(f"{self.spec.name} combines the rows of a key: merge them.")
+        self._write_changes(rows, delivery)
 
-        Columns are summed unless ``combine`` gives another aggregate for them.
-        """
-        keys = self.spec.keys
-        sums = {name: F.sum(name) for name in self.spec.columns if name not in keys}
-        aggregates = [value.alias(name) for name, value in {**sums, **(combine or {})}.items()]
-        both = self.read_keys(rows).unionByName(rows)
-        self.upsert(both.groupBy(*keys).agg(*aggregates), delivery)
+    def merge(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+        """Insert rows, at most one per key, or combine them with the stored ones as declared."""
+        if not self.spec.merged_by:
+            raise ValueError(f"{self.spec.name} doesn't declare how its rows are merged.")
+        self._write_changes(rows, delivery)
 
     def replace(
         self, rows: DataFrame, delivery: Delivery | None = None, days: Days | None = None
@@ -186,7 +172,19 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days | None = None) -> None:
         """Replace the stored rows by ``change`` of them. Rows written meanwhile are kept."""
         version = self._existing()
-        self._replace(version, change(self._rows(version, days)), None, days)
+        stored = self._merged(self._rows(version, days), version)
+        self._replace(version, change(stored), None, days)
+
+    def _write_changes(self, rows: DataFrame, delivery: Delivery | None) -> None:
+        """Store only these rows, without reading the table, and leave it to readers to apply them.
+
+        The table is rewritten once in ``MAX_PENDING_CHANGES`` writes, which bounds a key's rows.
+        """
+        if not self.spec.keys:
+            raise ValueError(f"{self.spec.name} has no keys: append its rows.")
+        self._write(rows, delivery)
+        if len(self._current().folders) > MAX_PENDING_CHANGES:
+            self.rewrite(lambda stored: stored)
 
     def _replace(
         self, version: _Version, rows: DataFrame, delivery: Delivery | None, days: Days | None
@@ -224,8 +222,9 @@ class Table:
             raise TableNotFound(f"There is no table at {self.path} or {self.plain_path}.")
         return version
 
-    def _rows(self, version: _Version, days: Days | None) -> DataFrame:
-        columns, keys = list(self.spec.columns), self.spec.keys
+    def _rows(self, version: _Version, days: Days | None = None) -> DataFrame:
+        """The stored rows, less those that an upsert has replaced."""
+        columns, keys = list(self.spec.columns), () if self.spec.merged_by else self.spec.keys
         later = list(version.on(days).folders)
         if version.origin:
             rows = self.spark.read.schema(self.spec.ddl).parquet(version.origin)
@@ -234,7 +233,8 @@ class Table:
             base, later = (later[:1], later[1:]) if keys else (later, [])
             rows = self._scan(base).select(*columns)
         else:
-            rows = self.spark.createDataFrame([], self.spec.ddl).limit(0)
+            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+            rows = self.spark.range(0).limit(0).selectExpr(*nulls)
         if not later:
             return rows
         newer = self._scan(later)
@@ -245,6 +245,13 @@ class Table:
             newer = newer.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.unionByName(newer.select(*columns))
 
+    def _merged(self, rows: DataFrame, version: _Version) -> DataFrame:
+        """Rows of ``version``, with those that several writes merged into one key combined."""
+        if not self.spec.merged_by or len(version.parts) + bool(version.origin) <= 1:
+            return rows
+        combined = [F.expr(f"{how}({name}) AS {name}") for name, how in self.spec.merged_by.items()]
+        return rows.groupBy(*self.spec.keys).agg(*combined).select(*self.spec.columns)
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.spec.columns, "part": "string"}))
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -273,7 +280,7 @@ class Table:
 
     def _save(self, rows: DataFrame, part: OwnFolder, lanes: int) -> list[str]:
         """Write the rows with the declared types and return the folders that hold them."""
-        rows = rows.select(*[F.col(name).cast(kind) for name, kind in self.spec.columns.items()])
+        rows = self.spec.conform(rows)
         if not self.spec.dated_by:
             rows.write.parquet(part.path)
             return [part.name]

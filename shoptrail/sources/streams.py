@@ -16,39 +16,39 @@ DEFAULT_TOPIC = "user_behavior"
 PARTITION_BITS = 20
 
 
-def _file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+def _file_reader(spark: SparkSession, batch_files: int | None) -> DataStreamReader:
     reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return reader.option("maxFilesPerTrigger", batch_files) if batch_files else reader
 
 
 def parquet_stream(
     spark: SparkSession,
     path: str,
     spec: TableSpec = TOPIC_MESSAGES,
-    files_per_batch: int | None = None,
+    batch_files: int | None = None,
     tolerate_expired: bool = False,
 ) -> DataFrame:
     """A Parquet file or folder as a stream, oldest files first.
 
-    Jobs that depend on arrival order sort each batch themselves, so they need ``files_per_batch``
+    Jobs that depend on arrival order sort each batch themselves, so they need ``batch_files``
     unset, or files that were written in that order. ``tolerate_expired`` goes past files that were
     cleared away between being listed and being read.
     """
     # Spark streams from a single file only if a pattern names it.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
-    reader = _file_reader(spark, files_per_batch).option("ignoreMissingFiles", tolerate_expired)
+    reader = _file_reader(spark, batch_files).option("ignoreMissingFiles", tolerate_expired)
     return reader.schema(spec.ddl).parquet(pattern)
 
 
 def json_lines_stream(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, batch_files: int | None = None
 ) -> DataFrame:
     """A topic folder with one payload per line.
 
     A line arrives when its file does. It has no partition or offset, and its id is a hash that only
     orders the lines of a file.
     """
-    lines = _file_reader(spark, files_per_batch).text(folder)
+    lines = _file_reader(spark, batch_files).text(folder)
     return lines.select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
         F.lit(None).cast("bigint").alias("topic_partition"),

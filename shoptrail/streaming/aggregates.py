@@ -1,18 +1,24 @@
-"""Streams that keep totals current. They run the batch aggregates and upsert the changed rows."""
+"""Streams that keep totals current, with the same aggregates that the batch jobs run.
+
+Most keep their totals in Spark's state and upsert the rows that a batch changed. Those that go on
+from a stored table have no state of their own: they add each batch's share to that table.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import counters, customers, panels, sales
-from shoptrail.analytics.rollup import as_measures
+from shoptrail.analytics.rollup import add_to_rollup, as_measures
 from shoptrail.functions.events import CART, PURCHASE, is_type, purchase_price
+from shoptrail.ingest.lateness import ALLOWED_LATENESS_SECONDS
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model import predictions
 from shoptrail.schemas import PREDICTIONS, TableSpec
 from shoptrail.sinks.tables import Delivery, Table
-from shoptrail.streaming.events import ALLOWED_LATENESS_SECONDS
 from shoptrail.streaming.job import StreamJob
 
 TIMELY_MINUTE_SALES = TableSpec(
@@ -85,7 +91,20 @@ def cart_counts(messages: DataFrame, counts: Table) -> StreamJob:
         counts.merge(counters.cart_counts(batch), delivery)
 
     carts = parse_events(messages, CART, fields=["user_id"])
-    return StreamJob(carts.select("event_type", "user_id"), handle)
+    return StreamJob(carts.select("event_type", "user_id"), handle, reads_once=True)
+
+
+def scoring_counters(messages: DataFrame, *tables: Table) -> StreamJob:
+    """Add each batch's events to tables that count them by one field, such as the session."""
+    fields = [key for table in tables for key in table.spec.keys]
+    events = parse_events(messages, fields=fields).select(*fields)
+    return StreamJob(events, partial(counters.add_events, tables))
+
+
+def daily_rollup(messages: DataFrame, rollup: Table) -> StreamJob:
+    """Add each batch's measures to the daily rollup, late events under their own day."""
+    events = parse_events(messages, fields=[*_SALES_FIELDS, "category_code", "brand"])
+    return StreamJob(events, partial(add_to_rollup, rollup), reads_once=True)
 
 
 def popularity_counters(messages: DataFrame, table: Table) -> StreamJob:

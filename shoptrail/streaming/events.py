@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.ingest.lateness import ALLOWED_LATENESS_SECONDS, seconds_behind, with_mark
 from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
 from shoptrail.operators.joins import small_lookup
-from shoptrail.operators.running import max_before
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS, TableSpec
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.job import StreamJob
 
-ALLOWED_LATENESS_SECONDS = 300
-
 UNIQUE_EVENTS = TableSpec(
     "unique_events", {"message_id": "bigint", "event_id": "string", **EVENT_COLUMNS}
 )
@@ -27,7 +25,10 @@ LATE_EVENTS = TableSpec(
     },
 )
 PARTITION_MARKS = TableSpec(
-    "partition_marks", {"topic_partition": "bigint", "mark": "timestamp"}, keys=("topic_partition",)
+    "partition_marks",
+    {"topic_partition": "bigint", "mark": "timestamp"},
+    keys=("topic_partition",),
+    merged_by={"mark": "max"},
 )
 
 
@@ -68,12 +69,11 @@ def late_events(
     partition = ["topic_partition"]
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        marked = max_before(batch, partition, "topic_offset", F.col("event_time"), "batch_mark")
-        behind = F.unix_seconds(F.greatest("mark", "batch_mark")) - F.unix_seconds("event_time")
-        judged = small_lookup(marked, marks.read(), partition).withColumn("seconds_behind", behind)
+        carried = marks.read().withColumnRenamed("mark", "carried")
+        marked = small_lookup(with_mark(batch), carried, partition)
+        judged = marked.withColumn("seconds_behind", seconds_behind(F.greatest("mark", "carried")))
         late.append(judged.where(F.col("seconds_behind") > seconds), delivery)
-        newest = batch.groupBy(*partition).agg(F.max("event_time").alias("mark"))
-        marks.merge(newest, delivery, {"mark": F.max("mark")})
+        marks.merge(batch.groupBy(*partition).agg(F.max("event_time").alias("mark")), delivery)
 
     timed = parse_events(messages, fields=["event_time"]).where(F.col("event_time").isNotNull())
     return StreamJob(timed.select("message_id", *partition, "topic_offset", "event_time"), handle)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, event_date, is_type
 from shoptrail.functions.numbers import or_zero
 from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
-from shoptrail.model.features import CART_COLUMNS
+from shoptrail.model.features import SCORED_FIELDS
+from shoptrail.operators.asof import aggregate_before
 from shoptrail.operators.joins import salted_lookup
 from shoptrail.operators.ranking import number_rows
-from shoptrail.operators.running import sum_before
 from shoptrail.schemas import TableSpec
 from shoptrail.session import run_together
 from shoptrail.sinks.tables import Delivery, Table
@@ -31,30 +32,30 @@ _COUNTS = {
         "known_session_events",
         {"user_session": "string", "events": "bigint"},
         keys=("user_session",),
+        merged_by={"events": "sum"},
     ),
     "category_popularity": TableSpec(
         "known_category_events",
         {"category_code": "string", "event_date": "date", "events": "bigint"},
         keys=("category_code", "event_date"),
+        merged_by={"events": "sum"},
     ),
 }
 
 
-def _keyed(events: DataFrame, table: Table) -> DataFrame:
-    return events.dropna(subset=list(table.spec.keys))
-
-
 def _tally(events: DataFrame, table: Table) -> DataFrame:
-    return _keyed(events, table).groupBy(*table.spec.keys).agg(F.count("*").alias("events"))
+    keys = list(table.spec.keys)
+    return events.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("events"))
 
 
-def _known_on_arrival(events: DataFrame, table: Table, name: str) -> DataFrame:
-    """Per cart with a key: the stored count plus the key's earlier arrivals in this batch."""
-    keys, keyed = table.spec.keys, _keyed(events, table)
-    carts = keyed.where(is_type(CART))
-    placed = sum_before(keyed, keys, "arrival_no", F.lit(1), "in_batch", wanted=is_type(CART))
-    counted = salted_lookup(placed, table.read_keys(carts), keys, like=carts)
-    return counted.select("arrival_no", (or_zero("events") + F.col("in_batch")).alias(name))
+def _with_known_events(carts: DataFrame, batch: DataFrame, table: Table, name: str) -> DataFrame:
+    """Add the stored count of each cart's key plus its earlier arrivals; 0 if a key is null."""
+    keys, arrived = table.spec.keys, batch.where(is_type(CART))
+    has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
+    steps = batch.withColumn(name, F.when(has_key, 1))
+    stored = salted_lookup(carts, table.read_keys(arrived), keys, like=arrived)
+    counted = aggregate_before(stored, steps, keys, "arrival_no", name, F.sum)
+    return counted.withColumn(name, or_zero("events") + or_zero(name)).drop("events")
 
 
 def online_features(
@@ -73,13 +74,13 @@ def online_features(
     )
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
-        events = number_rows(batch, ARRIVAL_ORDER, "arrival_no")
-        carts = events.where(is_type(CART))
+        numbered = number_rows(batch, ARRIVAL_ORDER, "arrival_no")
+        carts = numbered.where(is_type(CART))
         for name, table in tables.items():
-            carts = carts.join(_known_on_arrival(events, table, name), "arrival_no", "left")
-        emit(carts.fillna(0, list(tables)), delivery)
+            carts = _with_known_events(carts, numbered, table, name)
+        emit(carts, delivery)
         merges = [partial(table.merge, _tally(batch, table), delivery) for table in tables.values()]
         run_together(state.spark, merges)
 
-    columns = [*ARRIVAL_ORDER, "event_type", *CART_COLUMNS, event_date()]
-    return StreamJob(parse_events(messages).select(*columns), handle)
+    events = parse_events(messages.select(*ARRIVAL_ORDER, "payload"), fields=SCORED_FIELDS)
+    return StreamJob(events.select("*", event_date()), handle)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +34,15 @@ class StreamJob:
     aggregates: bool = False
     reads_once: bool = False
 
+    def then(self, follow: BatchHandler) -> StreamJob:
+        """This job with one more step, which gets each batch once the others have stored it."""
+
+        def handle(batch: DataFrame, delivery: Delivery) -> None:
+            self.handle(batch, delivery)
+            follow(batch, delivery)
+
+        return replace(self, handle=handle, reads_once=False)
+
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -47,7 +55,7 @@ class StreamJob:
         )
 
     def catch_up(self, checkpoint: str) -> None:
-        """Process everything that has arrived since the checkpoint, and return when it is stored."""
+        """Process all that has arrived since the checkpoint, and return when it is stored."""
         self.start(checkpoint).awaitTermination()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,11 +66,15 @@ class StreamJob:
         if self.aggregates:
             # Spark 4.1 fails to cache a batch that still claims an aggregate's sort order. This
             # drops the claim and leaves the partitions as they are.
-            with cached(batch.coalesce(batch.rdd.getNumPartitions())) as changed:
-                # Spark commits a batch's state only if all of it is read, even if tables skip it.
-                files = math.ceil(changed.count() / ROWS_PER_FILE)
-                if files:
-                    self.handle(changed.coalesce(files), delivery)
-        elif not batch.isEmpty():
-            with nullcontext() if self.reads_once else cached(batch):
+            changed = batch.coalesce(batch.rdd.getNumPartitions())
+            # Spark commits a batch's state only if all of it is read, even if tables skip it.
+            with cached(changed) as count:
+                if count:
+                    self.handle(changed.coalesce(math.ceil(count / ROWS_PER_FILE)), delivery)
+        elif self.reads_once:
+            if not batch.isEmpty():
                 self.handle(batch, delivery)
+        else:
+            with cached(batch) as count:
+                if count:
+                    self.handle(batch, delivery)

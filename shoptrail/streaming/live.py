@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics.sales import SALES_PER_MINUTE, minute_sales
 from shoptrail.functions.events import CART, is_type
-from shoptrail.ingest.messages import parse_events
 from shoptrail.model.predictions import LOG_LENGTH
 from shoptrail.schemas import RAW_EVENTS, TableSpec
 from shoptrail.sinks.database import Database
@@ -20,6 +21,7 @@ TOPIC_PROGRESS = TableSpec(
     "topic_progress",
     dict.fromkeys(["topic_partition", "first_offset", "last_offset", "messages"], "bigint"),
     keys=("topic_partition",),
+    merged_by={"first_offset": "min", "last_offset": "max", "messages": "sum"},
 )
 
 
@@ -35,31 +37,38 @@ def live_processor(
     The tables stay the record, so a service that was down is brought up to date when the batch is
     delivered again. ``progress`` notes which offsets were seen.
     """
+    job = processor.job(messages).then(partial(_note_offsets, progress))
+    if database:
+        job = job.then(partial(_copy_to_database, processor, database))
+    if store:
+        job = job.then(partial(_copy_to_store, processor, store))
+    return job
 
-    def handle(events: DataFrame, delivery: Delivery) -> None:
-        processor.handle(events, delivery)
-        _note_offsets(events, progress, delivery)
-        if database:
-            minutes = processor.minute_totals.read_keys(minute_sales(events))
-            database.write(RAW_EVENTS, events, delivery)
-            database.write(SALES_PER_MINUTE, minutes.toDF(*SALES_PER_MINUTE.columns), delivery)
-        if store:
-            carts, scores = events.where(is_type(CART)), processor.score_tables
-            store.put_cart_counts(processor.cart_counts.read_keys(carts))
-            store.put_predictions(scores.predictions.read_keys(carts))
-            store.put_score_log(scores.log.read(), LOG_LENGTH)
-
-    return StreamJob(parse_events(messages), handle)
 
-
-def _note_offsets(events: DataFrame, progress: Table, delivery: Delivery) -> None:
+def _note_offsets(progress: Table, events: DataFrame, delivery: Delivery) -> None:
     seen = events.groupBy("topic_partition").agg(
         F.min("topic_offset").alias("first_offset"),
         F.max("topic_offset").alias("last_offset"),
         F.count("*").alias("messages"),
     )
-    ends = {"first_offset": F.min("first_offset"), "last_offset": F.max("last_offset")}
-    progress.merge(seen, delivery, ends)
+    progress.merge(seen, delivery)
+
+
+def _copy_to_database(
+    processor: Processor, database: Database, events: DataFrame, delivery: Delivery
+) -> None:
+    minutes = processor.minute_totals.read_keys(minute_sales(events))
+    database.write(RAW_EVENTS, events, delivery)
+    database.write(SALES_PER_MINUTE, minutes.toDF(*SALES_PER_MINUTE.columns), delivery)
+
+
+def _copy_to_store(
+    processor: Processor, store: KeyValueStore, events: DataFrame, _delivery: Delivery
+) -> None:
+    carts, scores = events.where(is_type(CART)), processor.score_tables
+    store.put_cart_counts(processor.cart_counts.read_keys(carts))
+    store.put_predictions(scores.predictions.read_keys(carts))
+    store.put_score_log(scores.log.read(), LOG_LENGTH)
 
 
 def offset_report(progress: Table) -> DataFrame:

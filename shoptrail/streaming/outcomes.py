@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, is_type
 from shoptrail.ingest.messages import parse_events
+from shoptrail.operators.asof import aggregate_before
 from shoptrail.operators.joins import salted_lookup, with_keys
-from shoptrail.operators.running import max_before
 from shoptrail.schemas import TableSpec
+from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.job import StreamJob
 
@@ -31,52 +32,55 @@ SESSION_PURCHASES = TableSpec(
 )
 
 _SESSION = ["user_session"]
+_CART = ["message_id", "user_session", "event_time"]
 
 
 def with_outcomes(carts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add ``label`` and the seconds to the session's first purchase at or after the cart.
 
-    This is an as-of join that pairs no rows. Both sides become ticks on a countdown, which runs
-    against time, so the next purchase is a running maximum.
+    On a countdown, which runs against time, that purchase is the earliest of those before the cart.
+    Purchases are put one step ahead, so that one in the cart's own second counts.
     """
-    countdown = -F.unix_seconds("event_time")
-    placed = carts.withColumn("countdown", countdown)
-    ticks = (
-        placed.select(*_SESSION, "countdown", F.lit(True).alias("is_cart"))
-        .union(purchases.select(*_SESSION, countdown, F.lit(False)))
-        .where(F.col("countdown").isNotNull())
-        .groupBy(*_SESSION, "countdown")
-        .agg(F.bool_or("is_cart").alias("has_cart"), F.bool_and("is_cart").alias("only_carts"))
+    second = F.unix_seconds("event_time")
+    placed = carts.withColumn("countdown", -second)
+    steps = purchases.withColumns({"countdown": -second - 1, "bought": second}).unionByName(
+        placed, allowMissingColumns=True
     )
-    bought_at = F.when(~F.col("only_carts"), F.col("countdown"))
-    ahead = max_before(ticks, _SESSION, "countdown", bought_at, "next", wanted=F.col("has_cart"))
-    wait = (F.col("countdown") - F.greatest(bought_at, "next")).alias("seconds_to_purchase")
     buyers = purchases.select(*_SESSION).distinct().withColumn("label", F.lit(1))
     labelled = salted_lookup(placed, buyers, _SESSION).fillna(0, "label")
-    waits = ahead.select(*_SESSION, "countdown", wait)
-    return salted_lookup(labelled, waits, [*_SESSION, "countdown"], like=placed).drop("countdown")
+    return (
+        aggregate_before(labelled, steps, _SESSION, "countdown", "bought", F.min)
+        .withColumn("seconds_to_purchase", F.col("bought") - second)
+        .drop("countdown", "bought")
+    )
+
+
+def _affected(stored: DataFrame, bought: DataFrame) -> DataFrame:
+    """The stored carts whose outcome new purchases can change, without that outcome.
+
+    A session that buys in every batch, as a robot's does, thus keeps its settled carts untouched.
+    """
+    time = F.unix_seconds("event_time")
+    spans = bought.groupBy(*_SESSION).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    wait = F.col("seconds_to_purchase")
+    is_sooner = (time <= F.col("last")) & (wait.isNull() | (F.col("first") < time + wait))
+    carts = salted_lookup(with_keys(stored, bought, _SESSION), spans, _SESSION)
+    return carts.where((F.col("label") == 0) | is_sooner).select(*_CART)
 
 
 def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> StreamJob:
     """Store every cart with its outcome so far, and revise it when its session buys later.
 
-    A batch looks only at its own sessions and writes only the carts that are new or changed.
     ``purchases`` remembers when each session bought, for carts that arrive after their purchase.
     """
-    outcome = ["label", "seconds_to_purchase"]
 
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         bought = batch.where(is_type(PURCHASE)).select(*SESSION_PURCHASES.columns).distinct()
-        reopened = with_keys(outcomes.read(), bought, _SESSION)
-        carts = (
-            reopened.withColumn("stored", F.struct(*outcome))
-            .drop(*outcome)
-            .unionByName(batch.where(is_type(CART)).drop("event_type"), allowMissingColumns=True)
-        )
-        known = with_keys(purchases.read(), batch, _SESSION).unionByName(bought)
-        judged = with_outcomes(carts, known)
-        outcomes.upsert(judged.where(~F.struct(*outcome).eqNullSafe(F.col("stored"))), delivery)
+        carts = batch.where(is_type(CART)).select(*_CART).union(_affected(outcomes.read(), bought))
+        known = with_keys(purchases.read(), batch, _SESSION).union(bought)
+        with cached(carts), cached(known):
+            outcomes.upsert(with_outcomes(carts, known), delivery)
         purchases.upsert(bought, delivery)
 
     events = parse_events(messages, CART, PURCHASE, fields=[*_SESSION, "event_time"])
-    return StreamJob(events.select("message_id", "event_type", *_SESSION, "event_time"), handle)
+    return StreamJob(events.select("event_type", *_CART), handle)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,7 @@ from shoptrail.analytics.counters import cart_counts
 from shoptrail.analytics.sales import minute_sales
 from shoptrail.functions.events import CART, is_type
 from shoptrail.ingest.messages import parse_events
-from shoptrail.schemas import (
-    CART_COUNTS,
-    MINUTE_TOTALS,
-    PREDICTIONS,
-    RAW_EVENTS,
-    SCORE_LOG,
-    TableSpec,
-)
+from shoptrail.schemas import CART_COUNTS, MINUTE_TOTALS, PREDICTIONS, RAW_EVENTS, SCORE_LOG
 from shoptrail.session import run_together
 from shoptrail.sinks.tables import Delivery
 from shoptrail.streaming.job import StreamJob
@@ -27,7 +21,7 @@ from shoptrail.warehouse import Warehouse
 TARGETS = (RAW_EVENTS, MINUTE_TOTALS, CART_COUNTS, PREDICTIONS, SCORE_LOG)
 
 # The stream's own sums, which replace what an earlier system left in the minute totals.
-STREAMED_MINUTES = TableSpec("streamed_minutes", MINUTE_TOTALS.columns, keys=MINUTE_TOTALS.keys)
+STREAMED_MINUTES = replace(MINUTE_TOTALS, name="streamed_minutes", merged_by={"total_sales": "sum"})
 
 
 class Processor:

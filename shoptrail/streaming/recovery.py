@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -12,9 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import purchase_price
 from shoptrail.functions.numbers import or_zero
 from shoptrail.operators.joins import lookup
-from shoptrail.session import new_folder
 from shoptrail.sinks.tables import Delivery
-from shoptrail.sources.streams import parquet_stream
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.processor import Processor
 from shoptrail.warehouse import Warehouse
@@ -41,24 +38,17 @@ def run_until_crash(job: StreamJob, checkpoint: str, batch: int) -> None:
             raise
 
 
-def recovery_drill(messages: DataFrame, target: Warehouse, batches: int = 3) -> DataFrame:
-    """Stream retained messages through the processor, crash it on the way, and restart it twice.
+def recovery_drill(messages: DataFrame, target: Warehouse, crash_after: int = 1) -> DataFrame:
+    """Run the processor on a stream, crash it after a batch counted from 0, and restart it twice.
 
     The first restart gets the unacknowledged batch again and then the rest; the second finds
     nothing new. Returns, per user, what the fact table and the cart counters ended up with.
     """
-    spark, topic = target.spark, new_folder(target.spark, "topic")
-    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / batches)).parquet(topic)
-    files = len(spark.read.parquet(topic).inputFiles())
-    files_per_batch = math.ceil(files / batches)
-    stream = parquet_stream(spark, topic, files_per_batch=files_per_batch)
     checkpoint = target.checkpoint("recovery_drill")
-
-    last_but_one = math.ceil(files / files_per_batch) - 2
-    run_until_crash(Processor(target).job(stream), checkpoint, last_but_one)
+    run_until_crash(Processor(target).job(messages), checkpoint, crash_after)
     for _restart in range(2):
         processor = Processor(target)
-        processor.job(stream).catch_up(checkpoint)
+        processor.job(messages).catch_up(checkpoint)
 
     users = (
         processor.facts.read()

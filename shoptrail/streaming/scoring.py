@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.features import with_lookup_features, with_time_features
+from shoptrail.model.features import SCORED_FIELDS, with_lookup_features, with_time_features
 from shoptrail.model.predictions import append_to_log, latest_predictions, predicts_purchase
 from shoptrail.model.scoring import Scorer
 from shoptrail.schemas import (
@@ -69,8 +69,9 @@ class ScoreTables:
         self.log = target.table(SCORE_LOG).create()
 
     def record(self, scored: DataFrame, delivery: Delivery) -> None:
-        with cached(_as_scores(scored)) as scores:
-            if scores.isEmpty():
+        scores = _as_scores(scored)
+        with cached(scores) as count:
+            if not count:
                 return
             run_together(
                 self.scores.spark,
@@ -88,7 +89,7 @@ def cart_scoring(messages: DataFrame, scorer: CounterScorer, tables: ScoreTables
     def handle(carts: DataFrame, delivery: Delivery) -> None:
         tables.record(scorer.score(carts), delivery)
 
-    return StreamJob(parse_events(messages, CART), handle)
+    return StreamJob(parse_events(messages, CART, fields=SCORED_FIELDS), handle)
 
 
 def full_feature_scoring(

@@ -77,6 +77,6 @@ def capped_scoring(
             reached = carts.agg(F.lit(total).alias("messages"), last_carts.alias("carts"))
             progress.replace(reached, delivery)
 
-    # Other messages only take up places in a block, so their payloads are neither sorted nor parsed.
+    # Other messages only take up places in a block, so their payloads aren't sorted or parsed.
     payload = F.when(may_be(CART), F.col("payload")).alias("payload")
     return StreamJob(messages.select(*ARRIVAL_ORDER, payload), handle)

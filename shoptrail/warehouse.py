@@ -47,14 +47,14 @@ class Warehouse:
         return self.table(RAW_EVENTS).read(period.days).where(period.holds("event_time"))
 
     def stream(
-        self, spec: TableSpec, files_per_batch: int | None = None, tolerate_expired: bool = False
+        self, spec: TableSpec, batch_files: int | None = None, tolerate_expired: bool = False
     ) -> DataFrame:
         """A plain Parquet table as a stream: its present files first, then each later arrival.
 
         By default the present files form one batch, because their rows may be in any order.
         """
         path = self.table(spec).plain_path
-        return parquet_stream(self.spark, path, spec, files_per_batch, tolerate_expired)
+        return parquet_stream(self.spark, path, spec, batch_files, tolerate_expired)
 
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Replace a table's contents and return them as stored."""

@@ -5,16 +5,18 @@ from __future__ import annotations
 import csv
 import io
 import json
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from shoptrail import schemas
 from shoptrail.model.encoding import NUMERIC_FEATURES
 from shoptrail.sources.exports import EXPORT_FIELDS
-from tests.support import arrow_table, at, event
+from tests.support import Topic, arrow_table, at, event
 
 TYPES = ["view"] * 3 + ["cart"] * 5 + ["purchase"] * 2 + ["CART", "cart ", "", None]
 SESSIONS = ["robot"] * 20 + [None, None, "", "ROBOT", *[f"s{number}" for number in range(40)]]
@@ -26,6 +28,7 @@ CODES = [
     *["😀.a", "ｚ.b", "a.b.c.d.e", "garden. ", "free.gift", None, None],
 ]
 PRICES = [-3.25, 0.0, 0.0005, 49.99, 50.0, 150.0, 150.5, 500.0, 1000.0, 1000.5, 12345678.5, None]
+PROBABILITIES = [0.0, 0.05, 0.1, 0.15, 0.3, 0.35, 0.39999, 0.4, 0.55, 0.7, 0.8999999999999999, 1.0]
 TIMES = [
     *[datetime(2024, 7, 1) + timedelta(seconds=shift) for shift in (-1, 0)],
     *[datetime(2025, 1, 1) + timedelta(seconds=shift) for shift in (0, 1)],
@@ -34,6 +37,7 @@ TIMES = [
     datetime(1970, 1, 1),
     None,
 ]
+EVENT_IDS = [None, "", *"abcABC", *map(str, range(200))]
 BROKEN_PAYLOADS = [None, "", "null", "17", "[{}]", "{}", '{"event_type": "cart"', '{"price": 1} x']
 UNREADABLE = {
     "event_time": ["", "2024-08-01", "2024-02-30 10:00:00", "2024-08-01T12:00:00"],
@@ -45,41 +49,60 @@ FLAGS = ["category_level1_electronics", "category_level1_küche", "category_leve
 
 
 def write_awkward_tables(folder: Path) -> str:
+    for spec, rows in _tables():
+        pq.write_table(rows, folder / f"{spec.name}.parquet")
+    return str(folder)
+
+
+def write_empty_tables(folder: Path) -> str:
+    """A shop with a model but not a single event, message or score."""
+    for spec, rows in _tables():
+        kept = rows if spec.name.startswith("model_") else rows.slice(0, 0)
+        pq.write_table(kept, folder / f"{spec.name}.parquet")
+    return str(folder)
+
+
+def write_batched_tables(folder: Path) -> str:
+    """The awkward shop with events, messages and scores in three files each.
+
+    The files of messages follow each other in arrival order, but the rows inside them don't.
+    """
+    orders = {
+        "raw_events": ["brand"],
+        "topic_messages": ["arrived_at", "message_id"],
+        "cart_scores": ["price"],
+    }
+    for spec, rows in _tables():
+        if spec.name not in orders:
+            pq.write_table(rows, folder / f"{spec.name}.parquet")
+            continue
+        ordered = rows.sort_by([(name, "ascending") for name in orders[spec.name]])
+        files, size = Topic(folder, spec), len(rows) // 3 + 1
+        for start in range(0, len(rows), size):
+            files.add(ordered.slice(start, size)[::-1])
+    return str(folder)
+
+
+def _tables() -> Iterator[tuple[schemas.TableSpec, pa.Table]]:
     random = Random(1)
     events = [_event(random) for _ in range(400)]
     sessions = sorted({name for name in SESSIONS if name is not None})
-    probabilities = [0.0, 0.05, 0.1, 0.15, 0.3, 0.35, 0.39999, 0.4, 0.55, 0.7, 0.8999999999999999, 1.0]
+    score_values, future = (TIMES[:-1], SESSIONS, PRICES, PROBABILITIES), datetime(2030, 1, 1)
     tables = [
         (schemas.RAW_EVENTS, events + events[:40] + [event(None, None)] * 3),
         (schemas.TOPIC_MESSAGES, _messages(random)),
         (schemas.EXPORT_LINES, _export_lines(random)),
-        (
-            schemas.CART_SCORES,
-            [
-                (number, random.choice(TIMES[:-1]), *map(random.choice, (SESSIONS, PRICES, probabilities)))
-                for number in range(150)
-            ],
-        ),
+        (schemas.CART_SCORES, [(no, *map(random.choice, score_values)) for no in range(150)]),
         (schemas.SESSION_COUNTERS, [(name, len(name)) for name in [*sessions[::2], "gone"]]),
         (schemas.CATEGORY_COUNTERS, [("electronics.sound", 9), ("", 2), ("retired", 1)]),
         (schemas.MINUTE_TOTALS, [(at(0), 5.0), (at(60), None), (at(-600), 1.0), (at(-660), None)]),
         (schemas.CART_COUNTS, [(7, 100), (11, 3)]),
-        (schemas.PREDICTIONS, [(name, 0.9, 1, datetime(2030, 1, 1)) for name in ("s1", "", "gone")]),
+        (schemas.PREDICTIONS, [(name, 0.9, 1, future) for name in ("s1", "", "gone")]),
         (schemas.SCORE_LOG, [(3 * no, no // 2, no / 1e4, 0, None) for no in range(9_950)]),
     ]
     for spec, rows in [*tables, *_model(random)]:
         random.shuffle(rows)
-        pq.write_table(arrow_table(spec.ddl, rows), folder / f"{spec.name}.parquet")
-    return str(folder)
-
-
-def write_empty_tables(folder: Path) -> str:
-    """A shop with a model but not a single event, message or score."""
-    write_awkward_tables(folder)
-    for path in folder.glob("*.parquet"):
-        if not path.name.startswith("model_"):
-            pq.write_table(pq.read_table(path).slice(0, 0), path)
-    return str(folder)
+        yield spec, arrow_table(spec.ddl, rows)
 
 
 def random_tree(random: Random, names: list[str], leaves: int) -> list[dict]:
@@ -113,18 +136,20 @@ def _event(random: Random) -> dict:
 
 def _as_text(random: Random, time_suffix: str = "") -> dict:
     """An event's own fields as text, a few of them unreadable."""
-    values = {name: value for name, value in _event(random).items() if name in schemas.EVENT_COLUMNS}
-    texts = {name: value if value is None else str(value) for name, value in values.items()}
+    row = _event(random)
+    texts = {name: None if row[name] is None else str(row[name]) for name in schemas.EVENT_COLUMNS}
     texts["event_time"] = texts["event_time"] and texts["event_time"] + time_suffix
-    return texts | {name: random.choice(bad) for name, bad in UNREADABLE.items() if random.random() < 0.1}
+    spoilt = {name: random.choice(bad) for name, bad in UNREADABLE.items() if random.random() < 0.1}
+    return texts | spoilt
 
 
 def _messages(random: Random) -> list[tuple]:
     payloads = list(BROKEN_PAYLOADS)
     for _ in range(300):
-        fields = {**_as_text(random), "event_id": random.choice([None, "", *"abcABC", *map(str, range(200))])}
+        fields = {**_as_text(random), "event_id": random.choice(EVENT_IDS)}
         fields.pop(random.choice([*fields, *range(20)]), None)
-        text = json.dumps({"client": {"price": 1}, "Price": 2, **fields}, ensure_ascii=random.random() < 0.5)
+        decoys = {"client": {"price": 1}, "Price": 2}
+        text = json.dumps(decoys | fields, ensure_ascii=random.random() < 0.5)
         if random.random() < 0.7:
             for number in [*PRICES, *USERS]:
                 text = text.replace(f'e": "{number}"', f'e": {number}').replace(
@@ -142,13 +167,14 @@ def _messages(random: Random) -> list[tuple]:
 
 def _export_lines(random: Random) -> list[tuple]:
     lines = []
-    for name, count, step in [("october 1%.csv", 203, 1), ("növember=[2].csv", 55, 700), ("x", 0, 1)]:
+    files = [("october 1%.csv", 203, 1), ("növember=[2].csv", 55, 700), ("x", 0, 1)]
+    for name, count, step in files:
         lines.append((name, 0, ",".join(EXPORT_FIELDS)))
         for number in range(1, count + 1):
             fields = _as_text(random, " UTC")
             values = [fields.get(field) for field in EXPORT_FIELDS] + ["extra"]
-            text = io.StringIO()
-            csv.writer(text, lineterminator="").writerow(values[: random.choice([0, 3, 10, *[9] * 20])])
+            text, length = io.StringIO(), random.choice([0, 3, 10, *[9] * 20])
+            csv.writer(text, lineterminator="").writerow(values[:length])
             lines.append((name, number * step, text.getvalue()))
     return [(line_id, *line) for line_id, line in enumerate(lines)]
 

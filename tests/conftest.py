@@ -1,15 +1,32 @@
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from shoptrail.session import start_session
 from shoptrail.warehouse import Warehouse
-from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import start_session
+from tests.awkward import write_awkward_tables, write_batched_tables, write_empty_tables
+
+CASES_AT_ONCE = 6
 
 
 @pytest.fixture(scope="session")
 def spark():
-    return start_session()
+    session = start_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            # The same plans run on several sets of tables; this spares compiling them again.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+        }
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 @pytest.fixture
@@ -17,6 +34,13 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "tables"))
 
 
+@pytest.fixture
+def database_url(spark, tmp_path):
+    """An empty database inside Spark's own process; it opens no port."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
@@ -27,6 +51,34 @@ def empty_dir(spark, tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def batched_dir(spark, tmp_path_factory):
+    return write_batched_tables(tmp_path_factory.mktemp("batched"))
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Run ``check(**parameters)`` for all selected cases of a test at once, and report this one.
+
+    On small tables a query mostly waits for one short job after another, so cases overlap well.
+    """
+
+    def run(check) -> None:
+        if request.node not in finished_cases:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+                for case in cases:
+                    finished_cases[case] = pool.submit(check, **case.callspec.params)
+        finished_cases[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
-from shoptrail.session import configure
 
 NOON = datetime(2024, 8, 1, 12)
 UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -29,20 +28,6 @@ DUCKDB_TYPES = {
 }
 
 
-def start_session() -> SparkSession:
-    builder = SparkSession.builder.master("local[*]").config(
-        map={
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
-    spark = builder.getOrCreate()
-    spark.sparkContext.setLogLevel("ERROR")
-    return configure(spark)
-
-
 def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
@@ -63,7 +48,9 @@ def frame(spark: SparkSession, schema: str | TableSpec, rows: Iterable[dict | tu
     return spark.createDataFrame(arrow_table(getattr(schema, "ddl", schema), rows))
 
 
-def event(kind: str | None, time: datetime | None = NOON, code: str | None = None, **others) -> dict:
+def event(
+    kind: str | None, time: datetime | None = NOON, code: str | None = None, **others
+) -> dict:
     """A fact row whose derived columns agree with its time and category code."""
     levels = [*code.split("."), None] if code is not None else [None, None]
     return {
@@ -119,6 +106,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as adaptive execution left it if ``result`` has been collected."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_relation(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB, with the folder's Parquet tables as views."""
     connection = duckdb.connect()

@@ -31,14 +31,16 @@ def test_percentages_round_exact_halves_up(spark):
 
 def test_a_category_without_any_price_leads_the_leaderboard(spark):
     prices = {"b": 5.0, "a": 5.0, "z": None, "c": 9.0}
-    events = frame(spark, RAW_EVENTS, [event("purchase", code=code, price=price) for code, price in prices.items()])
+    purchases = [event("purchase", code=code, price=price) for code, price in prices.items()]
+    events = frame(spark, RAW_EVENTS, purchases)
     leaders = panels.category_revenue(rollup.as_measures(events), categories=3)
     assert_same_rows(leaders, [("z", None, 1), ("c", 9.0, 2), ("a", 5.0, 3)])
 
 
 def test_choosing_all_categories_leaves_out_only_null(spark, awkward_dir):
     chosen = ingestion.time_range_extract(spark, awkward_dir, categories=None)
-    assert_same_rows(chosen, in_period(awkward_dir, "FROM period_events WHERE category_level1 NOTNULL"))
+    expected = in_period(awkward_dir, "FROM period_events WHERE category_level1 NOTNULL")
+    assert_same_rows(chosen, expected)
     assert ingestion.time_range_extract(spark, awkward_dir, categories=[]).isEmpty()
 
 
@@ -61,10 +63,14 @@ def test_a_panel_reads_only_its_columns_and_pushes_its_filters_down(spark, awkwa
         ingestion.message_backfill,
     ],
 )
-def test_running_a_job_again_changes_nothing(spark, awkward_dir, warehouse, query):
-    query(spark, awkward_dir, out_dir=warehouse.root)
-    again = query(spark, awkward_dir, out_dir=warehouse.root)
-    assert_same_rows(again, sql_rows(awkward_dir, load_sql(query.__name__)))
+def test_running_a_job_again_changes_nothing(spark, awkward_dir, side_by_side, query):
+    def check(query):
+        out_dir = Warehouse(spark).root
+        query(spark, awkward_dir, out_dir=out_dir)
+        again = query(spark, awkward_dir, out_dir=out_dir)
+        assert_same_rows(again, sql_rows(awkward_dir, load_sql(query.__name__)))
+
+    side_by_side(check)
 
 
 def test_a_feature_refresh_equals_a_rebuild_and_spares_other_rows(spark, awkward_dir, warehouse):
@@ -128,7 +134,8 @@ def test_price_quantiles_are_prices_near_the_right_rank(spark):
         """SELECT category_level1, list(price ORDER BY price) FROM period_events
            WHERE event_type = 'purchase' AND price NOTNULL GROUP BY 1""",
     )
-    estimates = {row[0]: row[1:] for row in shoppers.approx_price_quantiles(spark, folder).collect()}
+    rows = rows_of(shoppers.approx_price_quantiles(spark, folder))
+    estimates = {row[0]: row[1:] for row in rows}
     assert len(estimates) == len(prices)
     for category, ordered in prices:
         count, *quantiles = estimates[category]
@@ -140,7 +147,8 @@ def test_price_quantiles_are_prices_near_the_right_rank(spark):
 
 def test_sampled_revenue_is_within_four_standard_errors(spark):
     folder = data_dir("sf0.1")
-    estimates = {row[0]: row[2:] for row in rows_of(shoppers.sampled_monthly_revenue(spark, folder))}
+    rows = rows_of(shoppers.sampled_monthly_revenue(spark, folder))
+    estimates = {row[0]: row[2:] for row in rows}
     for month, count, revenue, squares in in_period(
         folder,
         """SELECT date_trunc('month', event_time)::TIMESTAMP, count(*), sum(price), sum(price ** 2)

@@ -2,10 +2,20 @@
 
 import pytest
 
+from shoptrail.analytics.rollup import DAILY_ROLLUP
 from shoptrail.cli import main
 from shoptrail.plans import catalog
-from shoptrail.schemas import CART_SCORES, PREDICTIONS
-from tests.support import data_dir, sql_rows
+from shoptrail.schemas import CART_SCORES, PREDICTIONS, RAW_EVENTS, SESSION_COUNTERS
+from shoptrail.sinks.database import Database
+from tests.support import assert_same_rows, data_dir, event, frame, sql_rows
+
+
+@pytest.fixture
+def run(warehouse):
+    def run_command(command: str, *arguments: object) -> None:
+        main([command, "--tables", warehouse.root, *map(str, arguments)])
+
+    return run_command
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -20,11 +30,9 @@ def test_an_option_that_a_query_does_not_take_is_refused(spark, awkward_dir):
         main(["query", "roc_auc", "--tables", awkward_dir, "--category", "garden"])
 
 
-def test_from_exports_to_a_scored_stream_and_a_dashboard(spark, tmp_path, warehouse, capsys):
-    def run(command: str, *arguments: object) -> None:
-        main([command, "--tables", warehouse.root, *map(str, arguments)])
-
-    texts = "SELECT string_agg(line_text, chr(10) ORDER BY line_no) FROM export_lines GROUP BY file_name"
+def test_from_exports_to_a_scored_stream_and_a_dashboard(run, tmp_path, warehouse, capsys):
+    texts = """SELECT string_agg(line_text, chr(10) ORDER BY line_no)
+               FROM export_lines GROUP BY file_name"""
     exports = [tmp_path / "first.csv", tmp_path / "second.csv"]
     for path, (text,) in zip(exports, sql_rows(data_dir("sf0.01"), texts)):
         path.write_text(text, encoding="utf-8")
@@ -39,11 +47,30 @@ def test_from_exports_to_a_scored_stream_and_a_dashboard(spark, tmp_path, wareho
     run("train", *model, "--rounds", 2)
     run("query", "scoring_counters_rebuild", "--out", warehouse.root)
     run("replay", exports[1], *topic, "--window", 0, 1, 7, "--run-date", "2025-01-01")
-    run("process", *topic, *model, "--once")
-    new_carts = warehouse.events().where("event_type = 'cart'").count() - carts_before
+    run("process", *topic, *model, "--once", "--counters", "--rollup")
+    events = warehouse.events()
+    new_carts = events.where("event_type = 'cart'").count() - carts_before
     assert 0 < new_carts == warehouse.read(CART_SCORES).count()
+    per_session = events.groupBy("user_session").count().dropna()
+    assert_same_rows(warehouse.read(SESSION_COUNTERS), per_session)
+    rolled_up = warehouse.read(DAILY_ROLLUP).selectExpr("sum(events)")
+    assert_same_rows(rolled_up, events.selectExpr("count(event_time)"))
 
     run("dashboard", "--out", tmp_path / "panels", "--period", "2024-07-01", "2025-01-01")
     assert len(list((tmp_path / "panels").iterdir())) == 10
     run("query", "live_prediction")
     assert f"{new_carts}|" in capsys.readouterr().out
+
+
+def test_from_a_database_and_back(spark, run, tmp_path, warehouse, database_url, capsys):
+    database, address = Database(spark, database_url), ["--jdbc-url", database_url]
+    history = [event("view"), event("purchase", brand="ä", price=5.0), event(None, None)]
+    database.replace(RAW_EVENTS, frame(spark, RAW_EVENTS, history))
+    for _ in range(2):
+        run("load-database", *address)
+    run("sql", "SELECT concat(count(*), ' events') FROM raw_events")
+    assert "3 events" in capsys.readouterr().out
+
+    run("dashboard", "--out", tmp_path / "panels", "--period", "2024-07-01", "2025-01-01", *address)
+    panel = spark.read.jdbc(database_url, "panel_conversion_rate")
+    assert_same_rows(panel, [(2, 1, 50.0)])

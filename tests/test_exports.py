@@ -93,7 +93,8 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, set_conf):
 @pytest.mark.parametrize("rest, drawn", [(4, 0), (5, 0), (15, 2), (25, 2), (26, 3)])
 def test_a_chunk_gives_exactly_a_tenth_rounded_half_to_even(spark, rest, drawn):
     sample = exports.sample_chunks(exports.number_data_lines(many_lines(spark, 20_000 + rest)))
-    assert Counter(row.chunk_no for row in sample.collect()) == Counter({1: 1000, 2: 1000, 3: drawn})
+    per_chunk = Counter(row.chunk_no for row in sample.collect())
+    assert per_chunk == Counter({1: 1000, 2: 1000, 3: drawn})
 
 
 def test_a_chunk_sample_is_even_and_depends_only_on_the_seed(spark):
@@ -110,7 +111,8 @@ def test_a_chunk_sample_is_even_and_depends_only_on_the_seed(spark):
 
 def test_sampled_export_lines_are_stored_lines(spark):
     folder = data_dir("sf0.01")
-    stored = sql_rows(folder, "SELECT line_id, file_name, 1, line_text FROM export_lines WHERE line_no > 0")
+    data_lines = "SELECT line_id, file_name, 1, line_text FROM export_lines WHERE line_no > 0"
+    stored = sql_rows(folder, data_lines)
     sample = rows_of(export_chunk_sample(spark, folder))
     assert len(set(sample)) == len(sample) and set(sample) <= set(stored)
     sizes = Counter(row[1] for row in stored)

@@ -87,11 +87,13 @@ def test_published_events_parse_back_exactly(spark, awkward_dir, tmp_path):
 
 def test_a_price_that_is_not_a_number_is_sent_as_null(spark):
     events = frame(spark, RAW_EVENTS, [{"price": float("nan")}]).withColumn("event_id", F.lit("id"))
-    assert json.loads(encode(events).first().payload) == {"event_id": "id"} | dict.fromkeys(EVENT_COLUMNS)
+    sent = json.loads(encode(events).first().payload)
+    assert sent == {"event_id": "id"} | dict.fromkeys(EVENT_COLUMNS)
 
 
 def test_validation_stores_each_message_once_with_what_is_needed_to_find_it(spark, warehouse):
-    payloads = [payload("odd type", price="5"), "{", payload("view", None, price=""), payload("view", user_id="")]
+    faulty = ["{", payload("view", None, price=""), payload("view", user_id="")]
+    payloads = [payload("odd type", price="5"), *faulty]
     topic = frame(spark, TOPIC_MESSAGES, messages(payloads))
     accepted = warehouse.table(validation.ACCEPTED_MESSAGES)
     quarantine = warehouse.table(validation.QUARANTINED_MESSAGES)
@@ -128,7 +130,8 @@ def test_compaction_can_take_single_days_and_is_stable(spark, warehouse):
 
 def test_kafka_records_become_messages_and_expired_offsets_are_tolerated(spark):
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
-    topic = from_kafka_records(frame(spark, schema, [("ä".encode(), 3, 2**33, NOON), (None, 4, 2**33, NOON)]))
+    records = [("ä".encode(), 3, 2**33, NOON), (None, 4, 2**33, NOON)]
+    topic = from_kafka_records(frame(spark, schema, records))
     assert dict(topic.dtypes) == TOPIC_MESSAGES.columns
     assert_same_rows(topic, [(2**53 + 3, 3, 2**33, NOON, "ä"), (2**53 + 4, 4, 2**33, NOON, None)])
     options = kafka_options("broker.invalid:9092", messages_per_batch=5000)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import lookup, salted_lookup, with_keys, without_keys
-from shoptrail.operators.ranking import number_rows, ranked_top, sort_and_rank
-from shoptrail.operators.running import STRETCH_BITS, max_before, sum_before
-from tests.support import assert_same_rows, frame, rows_of
+from shoptrail.operators import joins, skew
+from shoptrail.operators.asof import aggregate_before
+from shoptrail.operators.joins import lookup, salted_lookup, small_lookup, with_keys, without_keys
+from shoptrail.operators.ranking import number_rows, ranked_top
+from shoptrail.operators.running import STRETCH_BITS, running
+from shoptrail.operators.skew import find_hot_keys
+from shoptrail.operators.sorting import sort_and_rank
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 ROWS = 400_000
 
@@ -48,7 +52,7 @@ def test_null_keys_match_each_other_and_not_the_empty_string(spark):
 
 
 def test_salting_spreads_a_hot_key_and_changes_no_row(lopsided, shuffles_only):
-    table = lopsided.where("key is null or key < 500").groupBy("key").agg(F.min("id").alias("first"))
+    table = lopsided.where("key is null or key < 500").groupBy("key").min("id")
     plain, salted = lookup(lopsided, table, ["key"]), salted_lookup(lopsided, table, ["key"])
     assert largest_share(plain) > 0.5
     assert largest_share(salted) < 0.3
@@ -69,30 +73,85 @@ def test_spark_can_split_the_hot_partition_of_a_lookup_into_an_aggregate(
     joined = lookup(lopsided, lopsided.groupBy("key").count(), ["key"])
     total = joined.agg(F.sum("count"), F.sum("id"))
     total.collect()
-    assert "skew=true" in total._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(total)
 
 
-def test_running_aggregates_equal_one_window_across_stretches(spark):
+def test_a_lookup_table_is_broadcast_only_while_it_is_small(lopsided, shuffles_only, monkeypatch):
+    table = lopsided.groupBy("key").count()
+    assert "BroadcastHashJoin" in plan_of(small_lookup(lopsided, table, ["key"]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    joined = small_lookup(lopsided, table, ["key"])
+    assert "Broadcast" not in plan_of(joined)
+    assert largest_share(joined) < 0.3
+
+
+def test_hot_keys_get_salts_in_proportion_to_their_rows(lopsided, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "20"})
+    rows = lopsided.withColumn("tenth", F.when(F.col("id") % 10 > 0, F.col("id")))
+    half, tenth, none = find_hot_keys(rows, ["key"], ["tenth"], ["id"])
+    assert (list(half.hashes_by_salts), bool(none)) == ([64], False)
+    assert list(tenth.hashes_by_salts) in ([8], [16])
+    assert rows.where(half.holds()).count() == ROWS / 2
+    assert half.copy(rows.select("key").distinct()).count() == 500 + 64
+
+
+@pytest.mark.parametrize("aggregate", [F.sum, F.max])
+def test_running_aggregates_equal_one_window_across_stretches(spark, aggregate):
     random, reach = Random(3), 5 << STRETCH_BITS
     rows = [
-        (key, step, random.choice([None, random.randint(-9, 9)]), random.random() < 0.3)
+        (key, step, random.choice([None, random.randint(-9, 9)]))
         for key in ("a", "", None)
         for step in random.sample(range(-reach, reach), 40)
     ]
-    steps = frame(spark, "key string, step bigint, value int, wanted boolean", rows)
+    steps = frame(spark, "key string, step bigint, value int", rows)
     earlier = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    sums = steps.withColumn("result", F.coalesce(F.sum("value").over(earlier), F.lit(0)))
-    maxima = steps.withColumn("result", F.max("value").over(earlier))
-    arguments = steps, ["key"], "step", F.col("value"), "result"
-    assert_same_rows(sum_before(*arguments), sums)
-    assert_same_rows(sum_before(*arguments, F.col("wanted")), sums.where("wanted"))
-    assert_same_rows(max_before(*arguments, F.col("wanted")), maxima.where("wanted"))
+    expected = steps.withColumn("value", aggregate("value").over(earlier))
+    assert_same_rows(running(steps, ["key"], "step", "value", aggregate), expected)
 
 
 def test_running_sum_of_a_hot_key_is_spread(lopsided, shuffles_only):
-    counted = sum_before(lopsided, ["key"], "id", F.lit(1), "before")
-    assert largest_share(counted) < 0.3
-    assert counted.where("key is null and before = id / 2").count() == ROWS / 2
+    counted = running(lopsided.withColumn("before", F.lit(1)), ["key"], "id", "before", F.sum)
+    assert largest_share(counted.where("before >= 0")) < 0.3
+    assert counted.where("key is null and coalesce(before, 0) = id / 2").count() == ROWS / 2
+
+
+@pytest.mark.parametrize("aggregate, by_hand", [(F.sum, sum), (F.min, min)])
+@pytest.mark.parametrize("hot_load", [100, 1, 0.2], ids=["no hot key", "hot", "crowded"])
+def test_point_in_time_aggregates_equal_a_search_of_all_steps(
+    spark, monkeypatch, aggregate, by_hand, hot_load
+):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_LOAD", hot_load)
+    random, edge = Random(5), 1 << STRETCH_BITS
+    keys = [None] * 10 + [""] * 8 + list("abcdefghijklmnopqrstuvwxyzABCD")
+    orders = [None, *(edge * place + shift for place in (-1, 0, 1, 7) for shift in (-1, 0, 1))]
+    steps = [tuple(map(random.choice, (keys, orders, [None, -2, 1, 5]))) for _ in range(400)]
+    rows = [(key, order) for key, order, _ in steps[::3]]
+
+    def before(key, order):
+        timed = [step for step in steps if step[0] == key and None not in (order, *step[1:])]
+        values = [value for _, when, value in timed if when < order]
+        return by_hand(values) if values else None
+
+    result = aggregate_before(
+        frame(spark, "key string, step bigint", rows).repartition(5),
+        frame(spark, "key string, step bigint, value int", steps),
+        ["key"],
+        "step",
+        "value",
+        aggregate,
+    )
+    assert_same_rows(result, [(*row, before(*row)) for row in rows])
+
+
+@pytest.mark.parametrize("step", ["id", "bigint(if(key is null, 7, id))"], ids=["robot", "copies"])
+def test_point_in_time_aggregates_spread_a_hot_key(lopsided, shuffles_only, step):
+    rows = lopsided.withColumn("step", F.expr(step))
+    steps = rows.withColumn("before", F.lit(1))
+    counted = aggregate_before(rows, steps, ["key"], "step", "before", F.sum).fillna(0, "before")
+    assert largest_share(counted.where("before >= 0")) < 0.3
+    assert counted.where("key is null and before = if(step = id, id / 2, 0)").count() == ROWS / 2
 
 
 def test_numbering_is_gapless_and_splits_a_heap_of_equal_rows(lopsided, shuffles_only):

@@ -2,20 +2,44 @@
 
 import pytest
 
+from shoptrail.operators import joins, skew
 from shoptrail.plans import catalog
 from shoptrail.plans.sql import has_sql, load_sql
 from tests.support import assert_matches_sql, data_dir
 
 QUERIES = {name: query for name, query in catalog().items() if has_sql(name)}
+SKEW_AWARE = [
+    "cart_feature_lookup",
+    "cart_purchase_extract",
+    "export_window_shift",
+    "stream_cart_outcomes",
+    "stream_online_features",
+    "training_set",
+]
 
 
-@pytest.fixture(scope="session")
-def shop_dir():
-    return data_dir("sf0.001")
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["shop", "awkward", "empty"])
+def test_query_matches_its_sql(spark, awkward_dir, empty_dir, side_by_side, tables, name):
+    folders = {"shop": data_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
+    def check(tables, name):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], load_sql(name))
 
-@pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("tables", ["shop_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, load_sql(name))
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("name", SKEW_AWARE)
+def test_query_matches_its_sql_when_its_keys_are_hot(
+    spark, batched_dir, monkeypatch, side_by_side, name
+):
+    """On tables this small no key would count as hot, so here nearly every repeated one does."""
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 3)
+    monkeypatch.setattr(skew, "HOT_LOAD", 0.1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, batched_dir), batched_dir, load_sql(name))
+
+    side_by_side(check)

@@ -37,8 +37,8 @@ def test_masks_reach_the_leaves_that_a_walk_reaches(leaves):
     choices = [values, values, values + [-9.0] * 30, values]
     rows = [[random.choice(among) for among in choices] for _ in range(600)]
     stages = [1, 5, 12, 50]
-    expected = [[sum(walk(tree, row) for tree in trees[:count]) for count in stages] for row in rows]
-    assert Forest(trees, NAMES).log_odds(np.array(rows), stages) == pytest.approx(np.array(expected))
+    sums = [[sum(walk(tree, row) for tree in trees[:count]) for count in stages] for row in rows]
+    assert Forest(trees, NAMES).log_odds(np.array(rows), stages) == pytest.approx(np.array(sums))
 
 
 def test_trees_that_cannot_be_evaluated_are_refused():

@@ -1,33 +1,27 @@
 """The database and key-value sinks, without any server.
 
-The database is the in-memory Derby that ships with Spark, which only this process sees. The store is
-a stand-in that appends each command to a file.
+The database is the in-memory Derby that ships with Spark, which only this process sees. The store
+is a stand-in that appends each command to a file.
 """
 
 import json
-import uuid
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.analytics.counters import SERVING_COUNTERS
 from shoptrail.analytics.sales import SALES_PER_MINUTE
 from shoptrail.plans.streams import live_topic_to_database_job
+from shoptrail.plans.tables import cart_count_by_user, serving_counters
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import SCORE_LOG_KEY, KeyValueStore
 from shoptrail.sinks.tables import Delivery
 from shoptrail.sources.streams import parquet_stream
 from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor, offset_report
 from shoptrail.streaming.processor import Processor
-from tests.support import Topic, assert_same_rows, at, frame, payload
-
-
-@pytest.fixture
-def database_url(spark, tmp_path):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+from tests.support import Topic, assert_same_rows, at, event, frame, payload
 
 
 @pytest.fixture
@@ -82,10 +76,40 @@ def test_database_writes_count_once_and_leave_nothing_behind(spark, database_url
     assert not [name for (name,) in names if name.startswith("STAGING")]
 
 
-def test_counters_are_published_under_their_keys(spark, client_type):
-    counters = frame(spark, SERVING_COUNTERS, [("user_activity:s", 3), ("category_stats:", 1)])
-    KeyValueStore(client_type).put_counters(counters)
-    assert client_type().history("user_activity:s") == [3]
+def test_rows_that_a_repeated_task_staged_twice_arrive_once(spark, database_url, monkeypatch):
+    database, spec, repeated = Database(spark, database_url), schemas.CART_COUNTS, []
+    load = database._load
+
+    def load_twice_at_first(table, rows, **options):
+        load(table, rows, **options)
+        if not repeated and not rows.isEmpty():
+            repeated.append(table)
+            load(table, rows)
+
+    monkeypatch.setattr(database, "_load", load_twice_at_first)
+    database.write(spec, frame(spark, spec, [(1, 1), (2, 5)]), Delivery("job"))
+    assert repeated
+    assert_same_rows(database.read(spec), [(1, 1), (2, 5)])
+
+
+def test_a_replaced_table_is_read_back_whole_with_a_task_per_day(spark, database_url):
+    database, spec = Database(spark, database_url), schemas.RAW_EVENTS
+    times = [None, datetime(1970, 1, 1), at(0), at(0), at(43_199), at(43_200)]
+    events = frame(spark, spec, [event("view", time) for time in times])
+    for contents in (events, events.limit(0), events):
+        database.replace(spec, contents)
+        assert_same_rows(database.read(spec), contents)
+    assert database.read(spec).rdd.getNumPartitions() == 4
+
+
+def test_rebuilt_counters_are_published_under_their_keys(spark, warehouse, client_type):
+    cart = event("cart", code="", user_id=7, user_session="s")
+    warehouse.publish(schemas.RAW_EVENTS, frame(spark, schemas.RAW_EVENTS, [cart] * 3))
+    for query in (serving_counters, cart_count_by_user):
+        query(spark, warehouse.root, store=KeyValueStore(client_type))
+    store = client_type()
+    assert store.history("user_activity:s") == store.history("category_stats:") == [3]
+    assert store.history("user:7") == [{"cart_count": "3"}]
 
 
 def test_the_live_job_keeps_database_and_store_in_step(
@@ -96,7 +120,8 @@ def test_the_live_job_keeps_database_and_store_in_step(
         (topic.path.parent / table.name).symlink_to(table)
 
     for price in (1.0, 2.0):
-        topic.send(payload("cart", user_id=7, user_session="s"), payload("purchase", price=price), None)
+        cart = payload("cart", user_id=7, user_session="s")
+        topic.send(cart, payload("purchase", price=price), None)
         report = live_topic_to_database_job(
             spark,
             str(topic.path.parent),
@@ -127,7 +152,7 @@ def test_messages_that_expire_unread_are_skipped_and_counted(spark, tmp_path, wa
             super().handle(events, delivery)
             files[1].unlink(missing_ok=True)
 
-    stream = parquet_stream(spark, str(topic.path), files_per_batch=1, tolerate_expired=True)
+    stream = parquet_stream(spark, str(topic.path), batch_files=1, tolerate_expired=True)
     progress = warehouse.table(TOPIC_PROGRESS).create()
     job = live_processor(stream, SlowerThanRetention(warehouse), progress)
     job.catch_up(warehouse.checkpoint("job"))

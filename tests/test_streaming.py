@@ -3,19 +3,18 @@
 from dataclasses import replace
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoptrail.plans import catalog, streams
 from shoptrail.plans.sql import complete, has_sql, load_sql
-from shoptrail.schemas import CART_COUNTS, CART_SCORES, RAW_EVENTS, TOPIC_MESSAGES
+from shoptrail.schemas import CART_COUNTS, RAW_EVENTS, TOPIC_MESSAGES
 from shoptrail.sinks.tables import Table, TableNotFound
 from shoptrail.sources.streams import parquet_stream
-from shoptrail.streaming import aggregates
+from shoptrail.streaming import aggregates, outcomes
 from shoptrail.streaming.processor import Processor
-from shoptrail.streaming.recovery import run_until_crash
+from shoptrail.streaming.recovery import recovery_drill, run_until_crash
 from shoptrail.streaming.scoring import CounterScorer
 from shoptrail.streaming.shedding import CART_ADMISSIONS, capped_scoring
 from shoptrail.warehouse import Warehouse
@@ -24,9 +23,7 @@ from tests.support import Topic, assert_matches_sql, assert_same_rows, at, paylo
 STREAMS = {
     name: query
     for name, query in catalog().items()
-    if query.__module__ == streams.__name__
-    and has_sql(name)
-    and query is not streams.stream_restart_recovery
+    if query.__module__ == streams.__name__ and has_sql(name)
 }
 
 
@@ -37,53 +34,61 @@ def topic(tmp_path):
 
 @pytest.fixture
 def file_by_file(spark, topic):
-    return parquet_stream(spark, str(topic.path), files_per_batch=1)
-
-
-@pytest.fixture
-def batched_dir(awkward_dir, tmp_path, monkeypatch):
-    """The awkward tables, with messages and scores streaming in three batches."""
-    folder = tmp_path / "batched"
-    for spec, order in [(TOPIC_MESSAGES, ["arrived_at", "message_id"]), (CART_SCORES, ["price"])]:
-        rows = pq.read_table(f"{awkward_dir}/{spec.name}.parquet")
-        rows, size = rows.sort_by([(name, "ascending") for name in order]), len(rows) // 3 + 1
-        files = Topic(folder, spec)
-        for start in range(0, len(rows), size):
-            batch = rows.slice(start, size)
-            files.add(batch.take(list(reversed(range(len(batch))))))
-    for table in Path(awkward_dir).iterdir():
-        if not (folder / table.name).exists():
-            (folder / table.name).symlink_to(table)
-
-    def stream(self, spec, files_per_batch=None):
-        return parquet_stream(self.spark, self.table(spec).plain_path, spec, files_per_batch=1)
-
-    monkeypatch.setattr(Warehouse, "stream", stream)
-    return str(folder)
+    return parquet_stream(spark, str(topic.path), batch_files=1)
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_a_crash_after_every_write_of_a_batch(
-    spark, batched_dir, warehouse, monkeypatch, name
+    spark, batched_dir, monkeypatch, side_by_side, name
 ):
     publish, crashed = Table._publish, []
 
     def publish_then_crash(table, version):
         publish(table, version)
-        if 1 in version.deliveries.values() and table.spec.name not in crashed:
-            crashed.append(table.spec.name)
+        if 1 in version.deliveries.values() and table.path not in crashed:
+            crashed.append(table.path)
             raise OSError("power cut")
 
+    def check(name):
+        out_dir = Warehouse(spark).root
+        while True:
+            try:
+                result = STREAMS[name](spark, batched_dir, out_dir, batch_files=1)
+                break
+            except StreamingQueryException as error:
+                assert "power cut" in str(error)
+        assert any(path.startswith(out_dir) for path in crashed)
+        checkpoints = Path(out_dir.removeprefix("file:"), "checkpoints")
+        assert len(list(checkpoints.glob("*/commits/[0-9]"))) == 3
+        assert_matches_sql(result, batched_dir, load_sql(name))
+
     monkeypatch.setattr(Table, "_publish", publish_then_crash)
-    while True:
-        try:
-            result = STREAMS[name](spark, batched_dir, out_dir=warehouse.root)
-            break
-        except StreamingQueryException as error:
-            assert "power cut" in str(error)
-    assert crashed
-    assert len(list(Path(warehouse.root).glob("checkpoints/*/commits/[0-9]"))) == 3
-    assert_matches_sql(result, batched_dir, load_sql(name))
+    side_by_side(check)
+
+
+def test_the_recovery_drill_counts_every_message_once(topic, file_by_file, warehouse):
+    for price in (1, 2, 4):
+        topic.send(payload("cart", user_id=7), payload("purchase", user_id=7, price=price), None)
+    users = recovery_drill(file_by_file, warehouse)
+    assert_same_rows(users, [(7, 6, 7.0, 3), (None, 3, 0.0, 0)])
+
+
+def test_a_purchase_rewrites_only_the_carts_whose_outcome_it_changes(
+    spark, topic, file_by_file, warehouse
+):
+    def send(kind, *seconds):
+        topic.send(*[payload(kind, at(second), user_session="robot") for second in seconds])
+
+    send("cart", 0, 100, 200)
+    for second in (50, 150, 120, 500, 600):
+        send("purchase", second)
+    carts = warehouse.table(outcomes.CART_OUTCOMES).create()
+    purchases = warehouse.table(outcomes.SESSION_PURCHASES).create()
+    outcomes.cart_outcomes(file_by_file, carts, purchases).catch_up(warehouse.checkpoint("job"))
+
+    assert_same_rows(carts.read().select("seconds_to_purchase"), [(50,), (20,), (300,)])
+    written = spark.read.parquet(carts.path).groupBy("part").count().orderBy("part")
+    assert [row["count"] for row in written.collect()] == [3, 3, 1, 1, 1]
 
 
 def test_a_restart_gets_only_the_unacknowledged_batch_again(topic, file_by_file, warehouse):
@@ -136,7 +141,8 @@ def test_the_watermark_follows_all_events_and_releases_old_minutes(topic, file_b
     topic.send(purchase(9_700, 2))
     topic.send(purchase(10, 4), purchase(7010, 8), purchase(9_710, 16))
     totals = warehouse.table(aggregates.TIMELY_MINUTE_SALES)
-    job, checkpoint = aggregates.watermarked_sales(file_by_file, totals), warehouse.checkpoint("job")
+    job = aggregates.watermarked_sales(file_by_file, totals)
+    checkpoint = warehouse.checkpoint("job")
     run_until_crash(job, checkpoint, batch=2)
     query = job.start(checkpoint)
     query.awaitTermination()
@@ -154,9 +160,10 @@ FROM message_events WHERE event_type = 'purchase' AND event_time IS NOT NULL GRO
     assert_matches_sql(streams.stream_watermarked_sales(spark, awkward_dir), awkward_dir, expected)
 
 
-def test_shedding_admits_the_first_carts_of_each_block_across_batches(spark, batched_dir, warehouse):
+def test_shedding_admits_each_blocks_first_carts_across_batches(spark, batched_dir, warehouse):
     source, checkpoint = Warehouse(spark, batched_dir), warehouse.checkpoint("job")
-    job = capped_scoring(source.stream(TOPIC_MESSAGES), CounterScorer.load(source), warehouse, 9, 50)
+    messages = source.stream(TOPIC_MESSAGES, batch_files=1)
+    job = capped_scoring(messages, CounterScorer.load(source), warehouse, 9, 50)
     run_until_crash(job, checkpoint, batch=1)
     job.catch_up(checkpoint)
 
@@ -174,4 +181,5 @@ FROM served_scores JOIN (
     decisions = carts.select("message_id", "batch_no", "admitted", "probability")
     assert_same_rows(decisions, sql_rows(batched_dir, expected))
     assert not carts.where(~F.col("admitted")).isEmpty()
-    assert_same_rows(warehouse.read(CART_COUNTS), carts.where("admitted").groupBy("user_id").count())
+    admitted = carts.where("admitted").groupBy("user_id").count()
+    assert_same_rows(warehouse.read(CART_COUNTS), admitted)

@@ -14,6 +14,7 @@ from shoptrail.warehouse import Warehouse
 from tests.support import assert_same_rows, at, frame
 
 KEYED = TableSpec("keyed", {"key": "string", "value": "bigint"}, keys=("key",))
+SUMMED = TableSpec("summed", KEYED.columns, KEYED.keys, merged_by={"value": "sum"})
 PLAIN = TableSpec("plain", KEYED.columns)
 DATED = TableSpec("dated", {"time": "timestamp", "value": "bigint"}, dated_by="time")
 
@@ -45,27 +46,46 @@ def test_the_newest_row_of_a_key_wins_even_with_nulls(warehouse, rows):
     assert_same_rows(warehouse.read(KEYED), [("a", None), ("b", 1), (None, 2), ("", 1), ("c", 3)])
 
 
-def test_upserts_are_folded_together_before_they_pile_up(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
-    table = warehouse.table(KEYED).create()
+def test_merged_rows_are_combined_for_every_kind_of_reader(warehouse, rows):
+    rows(("a", 1), ("b", None), (None, 1)).write.parquet(f"{warehouse.root}/summed.parquet")
+    table = warehouse.table(SUMMED)
+    table.merge(rows(("a", 2), ("b", None), (None, None), ("c", 4)))
+    merged = [("a", 3), ("b", None), (None, 1), ("c", 4)]
+    assert_same_rows(table.read(), merged)
+    assert_same_rows(table.read_keys(rows(("a", 0), ("a", 0), (None, 0))), [("a", 3), (None, 1)])
+    assert_same_rows(warehouse.sql("SELECT * FROM summed"), merged)
+
+
+@pytest.mark.parametrize(
+    "spec, write, expected",
+    [
+        (SUMMED, "merge", [("all", 6), ("0", 6), ("1", 9)]),
+        (KEYED, "upsert", [("all", 1), ("0", 4), ("1", 5)]),
+    ],
+)
+def test_changes_are_folded_in_before_they_pile_up(
+    warehouse, rows, monkeypatch, spec, write, expected
+):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+    table = warehouse.table(spec).create()
     for batch in range(6):
-        table.merge(rows(("all", 1), (str(batch % 2), batch)))
-    assert_same_rows(table.read(), [("all", 6), ("0", 6), ("1", 9)])
+        getattr(table, write)(rows(("all", 1), (str(batch % 2), batch)))
+    assert_same_rows(table.read(), expected)
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 2
 
 
 def test_a_delivery_counts_once_per_writer_even_after_a_rewrite(warehouse, rows):
-    warehouse.table(KEYED).create().merge(rows(("a", 1)), Delivery("one", 4))
-    reopened = warehouse.table(KEYED)
+    warehouse.table(SUMMED).create().merge(rows(("a", 1)), Delivery("one", 4))
+    reopened = warehouse.table(SUMMED)
     reopened.rewrite(lambda stored: stored)
-    for delivery in [Delivery("one", 4), Delivery("one", 3), Delivery("two", 0), Delivery("one", 5)]:
-        reopened.merge(rows(("a", 1)), delivery)
+    for writer, batch in [("one", 4), ("one", 3), ("two", 0), ("one", 5)]:
+        reopened.merge(rows(("a", 1)), Delivery(writer, batch))
     assert_same_rows(reopened.read(), [("a", 3)])
 
 
-@pytest.mark.parametrize("write", ["upsert", "merge", "replace"])
-def test_a_failed_write_leaves_rows_and_files_as_they_were(spark, warehouse, rows, write):
-    table = warehouse.table(KEYED)
+@pytest.mark.parametrize("spec, write", [(KEYED, "upsert"), (SUMMED, "merge"), (KEYED, "replace")])
+def test_a_failed_write_leaves_rows_and_files_as_they_were(spark, warehouse, rows, spec, write):
+    table = warehouse.table(spec)
     table.replace(rows(("a", 1)))
     before = files_under(table.path)
     value = F.when(F.col("id") < 900, F.col("id")).otherwise(F.raise_error("disk on fire"))
@@ -73,7 +93,7 @@ def test_a_failed_write_leaves_rows_and_files_as_they_were(spark, warehouse, row
     with pytest.raises(Exception, match="disk on fire"):
         getattr(table, write)(doomed.toDF(*KEYED.columns))
     assert files_under(table.path) == before
-    assert_same_rows(warehouse.read(KEYED), [("a", 1)])
+    assert_same_rows(warehouse.read(spec), [("a", 1)])
 
 
 def test_files_of_a_killed_write_are_never_read(warehouse, rows):
@@ -82,6 +102,7 @@ def test_files_of_a_killed_write_are_never_read(warehouse, rows):
     rows(("ghost", 2)).write.parquet(f"{table.path}/part=0000000002-killed")
     table.append(rows(("b", 3)))
     assert_same_rows(warehouse.read(PLAIN), [("a", 1), ("b", 3)])
+    assert table.unused_folders() == [f"{table.path}/part=0000000002-killed"]
 
 
 def test_a_reader_keeps_the_version_it_opened(warehouse, rows):
@@ -158,5 +179,9 @@ def test_writes_that_do_not_fit_the_declaration_are_refused(warehouse, rows):
         warehouse.table(KEYED).append(rows())
     with pytest.raises(ValueError, match="has no keys"):
         warehouse.table(PLAIN).upsert(rows())
+    with pytest.raises(ValueError, match="merge them"):
+        warehouse.table(SUMMED).upsert(rows())
+    with pytest.raises(ValueError, match="how its rows are merged"):
+        warehouse.table(KEYED).merge(rows())
     with pytest.raises(ValueError, match="table of days"):
         warehouse.table(PLAIN).replace(rows(), days=SECOND_DAY)

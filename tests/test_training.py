@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shoptrail.model import selection, training
@@ -57,8 +58,7 @@ def test_the_split_is_exact_per_label_and_weighs_both_alike(spark, awkward_dir):
 
 
 def test_the_split_ignores_input_order_and_divides_a_heap_of_copies(spark):
-    place = F.when(F.col("id") < 2000, F.col("id"))
-    rows = spark.range(3000).select(place.alias("place"), (F.col("id") % 3 == 0).cast("int").alias("label"))
+    rows = spark.range(3000).selectExpr("if(id < 2000, id, null) place", "int(id % 3 = 0) label")
     held_out = Counter(rows_of(with_holdout(rows).where("held_out")))
     assert held_out == Counter(rows_of(with_holdout(rows.repartition(3)).where("held_out")))
     assert held_out != Counter(rows_of(with_holdout(rows, seed=1).where("held_out")))
@@ -70,14 +70,21 @@ def test_the_split_ignores_input_order_and_divides_a_heap_of_copies(spark):
 
 def test_a_reloaded_bundle_scores_as_spark_ml_does(spark, awkward_dir, warehouse, monkeypatch):
     fitted, convert = [], training.tree_table
-    monkeypatch.setattr(training, "tree_table", lambda *args: fitted.append(args[1]) or convert(*args))
+
+    def keep_and_convert(spark, model, features):
+        fitted.append(model)
+        return convert(spark, model, features)
+
+    monkeypatch.setattr(training, "tree_table", keep_and_convert)
     examples = cut_lineage(labelled_examples(Warehouse(spark, awkward_dir).events()))
     Trainer(examples).fit(TINY).save(warehouse)
 
     model = PurchaseModel.load(warehouse)
     flags = sql_rows(awkward_dir, load_sql("category_one_hot") + "ORDER BY feature_no")
-    assert [feature.name for feature in model.features] == [*NUMERIC_FEATURES, *(row[0] for row in flags)]
-    filled = F.transform(input_vector(model.features), lambda x: F.coalesce(x, F.lit(MISSING_INPUT)))
+    names = [feature.name for feature in model.features]
+    assert names == [*NUMERIC_FEATURES, *(row[0] for row in flags)]
+    stand_in = F.lit(MISSING_INPUT)
+    filled = F.transform(input_vector(model.features), lambda value: F.coalesce(value, stand_in))
     ours = Scorer(model).score_as_trained(examples)
     both = fitted[0].transform(
         ours.select(F.col("probability").alias("ours"), array_to_vector(filled).alias("features"))
@@ -136,7 +143,27 @@ def test_backtest_scores_do_not_depend_on_later_events(spark, shop_dir):
         return scores.where("event_time < '2024-12-01'").select(*CART_IDENTITY, "probability")
 
     events = Warehouse(spark, shop_dir).events()
-    assert_same_rows(november_scores(events), november_scores(events.where("event_time < '2024-12-01'")))
+    until_december = events.where("event_time < '2024-12-01'")
+    assert_same_rows(november_scores(events), november_scores(until_december))
+
+
+def test_saved_and_retrained_models_are_judged_on_the_same_later_carts(spark, shop_dir):
+    compared = plans.model_retraining_gain(spark, shop_dir, settings=TINY).collect()
+    saved, retrained = sorted(compared, key=lambda row: row.model, reverse=True)
+    later = complete("""
+-- uses: batch_cart_scoring, cart_purchase_label
+SELECT probability, label
+FROM batch_cart_scoring AS scores
+JOIN (SELECT DISTINCT user_session, label FROM cart_purchase_label) AS labels
+    ON scores.user_session IS NOT DISTINCT FROM labels.user_session
+WHERE event_time >= '2024-11-01'
+""")
+    cases = [Row(probability=chance, label=label) for chance, label in sql_rows(shop_dir, later)]
+    assert (saved.model, saved.auc) == ("saved", pytest.approx(pairwise_auc(cases)))
+    assert retrained.model == "retrained" and retrained.auc != saved.auc
+    buyers = sum(case.label for case in cases)
+    for row in compared:
+        assert (row.positives, row.negatives) == (buyers, len(cases) - buyers)
 
 
 def test_a_trained_model_serves_the_stream_and_a_restart_adds_nothing(spark, shop_dir, warehouse):
@@ -171,10 +198,12 @@ def test_recalibration_finds_the_minimum_that_newtons_method_finds(spark, shop_d
     cases = sql_rows(shop_dir, f"SELECT probability, label FROM ({load_sql('logged_cases')})")
     stated, labels = np.array(cases).T
     stated = stated.clip(0.001, 0.999)
-    inputs, line = np.column_stack([np.ones(len(cases)), np.log(stated / (1 - stated))]), np.zeros(2)
+    inputs = np.column_stack([np.ones(len(cases)), np.log(stated / (1 - stated))])
+    line = np.zeros(2)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-inputs @ line))
-        line -= np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs, (chance - labels) @ inputs)
+        curvature = inputs.T * (chance * (1 - chance)) @ inputs
+        line -= np.linalg.solve(curvature, (chance - labels) @ inputs)
     losses = [-np.log(np.where(labels, p, 1 - p)).mean() for p in (stated, chance)]
 
     fit = score_recalibration(spark, shop_dir).first()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.draws import uniform_draw
 from shoptrail.functions.numbers import or_zero
 from shoptrail.functions.parsing import typed_fields
+from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.running import running
 from shoptrail.schemas import EVENT_COLUMNS, TableSpec
 from shoptrail.session import cached, cut_lineage
@@ -54,13 +55,12 @@ def file_sizes(lines: DataFrame) -> DataFrame:
     return cut_lineage(files.agg(F.count("*").alias("count"), has_gaps.alias("has_gaps")))
 
 
-def number_data_lines(lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+def number_data_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
     """Drop the headers and add ``row_no``, which counts each file's lines from 1 without gaps.
 
-    That takes a shuffle only if ``line_no`` has gaps. Pass the ``file_sizes`` if they are at hand.
+    That takes a shuffle only if ``sizes``, the lines' ``file_sizes``, show gaps in ``line_no``.
     """
     data = lines.where(F.col("line_no") > 0)
-    sizes = file_sizes(lines) if sizes is None else sizes
     if sizes.where("has_gaps").isEmpty():
         return data.withColumn("row_no", F.col("line_no"))
     before = running(data.withColumn("lines", F.lit(1)), ["file_name"], "line_no", "lines", F.sum)
@@ -68,18 +68,23 @@ def number_data_lines(lines: DataFrame, sizes: DataFrame | None = None) -> DataF
 
 
 def sample_chunks(
-    numbered: DataFrame, one_in: int = 10, chunk_lines: int = CHUNK_LINES, seed: int = 42
+    lines: DataFrame, one_in: int = 10, chunk_lines: int = CHUNK_LINES, seed: int = 42
 ) -> DataFrame:
-    """Draw an exact share of every chunk of consecutive lines, and add its ``chunk_no``.
+    """Draw an exact share of every chunk of consecutive data lines, and add its ``chunk_no``.
 
     The share is rounded half to even. The chunk size bounds the window that does the drawing.
     """
-    chunk = Window.partitionBy("file_name", "chunk_no")
-    shuffled = chunk.orderBy(uniform_draw(seed, "file_name", "row_no"), "row_no")
-    quota = F.bround(F.count("*").over(chunk) / one_in)
-    return (
-        numbered.withColumn("chunk_no", F.ceil(F.col("row_no") / chunk_lines))
-        .withColumn("_drawn", F.row_number().over(shuffled) <= quota)
-        .where("_drawn")
-        .drop("_drawn")
+    sizes = file_sizes(lines)
+    draw = uniform_draw(seed, "file_name", "row_no")
+    shuffled = Window.partitionBy("file_name", "chunk_no").orderBy(draw, "row_no")
+    # No chunk gives more than a full one does, and Spark applies a fixed limit before the shuffle.
+    candidates = (
+        number_data_lines(lines, sizes)
+        .withColumn("chunk_no", F.ceil(F.col("row_no") / chunk_lines))
+        .withColumn("_turn", F.row_number().over(shuffled))
+        .where(F.col("_turn") <= round(chunk_lines / one_in))
     )
+    lines_left = F.col("count") - (F.col("chunk_no") - 1) * chunk_lines
+    quota = F.bround(F.least(lines_left, F.lit(chunk_lines)) / one_in)
+    drawn = small_lookup(candidates, sizes, ["file_name"]).where(F.col("_turn") <= quota)
+    return drawn.select(*lines.columns, "chunk_no")

@@ -16,16 +16,27 @@ NUMBER_FIELDS = ("product_id", "price", "user_id")
 
 ARRIVAL_ORDER = ("arrived_at", "message_id")
 
+# Spark writes a double in this range without an exponent.
+_PLAIN_RANGE = (0.001, 9_999_999)
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode(events: DataFrame) -> DataFrame:
-    """Add the ``payload`` of events that have an ``event_id``. Nulls are written out."""
+    """Add the ``payload`` of events that have an ``event_id``.
+
+    Nulls are written out, and a price is plain digits however large or small it is.
+    """
     values = {name: F.col(name) for name in WIRE_FIELDS}
     values["event_time"] = F.date_format("event_time", TIME_FORMAT)
     values["price"] = F.nanvl("price", F.lit(None))
     event = F.struct(*[value.alias(name) for name, value in values.items()])
-    return events.withColumn("payload", F.to_json(event, {"ignoreNullFields": "false"}))
+    written = events.withColumn("payload", F.to_json(event, {"ignoreNullFields": "false"}))
+
+    price, key = F.col("price"), F.lit('"price":')
+    respelled = F.replace("payload", F.concat(key, price), F.concat(key, _plain_digits(price)))
+    has_exponent = ~F.abs(price).between(*_PLAIN_RANGE)
+    return written.withColumn("payload", F.coalesce(F.when(has_exponent, respelled), "payload"))
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
@@ -52,8 +63,12 @@ def _without_exponent(text: Column) -> Column:
         & text.rlike(r"\A-?\d\.\d+E-?\d+\z")
         & ~F.col("payload").contains(F.concat(F.lit('"'), text, F.lit('"')))
     )
-    every_digit = F.format_string("%.340f", text.try_cast("double"))
-    return F.when(respelled, F.regexp_replace(every_digit, r"(?<=\d)0+\z", "")).otherwise(text)
+    return F.when(respelled, _plain_digits(text.try_cast("double"))).otherwise(text)
+
+
+def _plain_digits(number: Column) -> Column:
+    # No double has a digit beyond the 340th decimal place.
+    return F.regexp_replace(F.format_string("%.340f", number), r"(?<=\d)0+\z", "")
 
 
 def to_events(decoded: DataFrame) -> DataFrame:

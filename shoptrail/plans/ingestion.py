@@ -41,8 +41,7 @@ def export_window_shift(
 
 def export_chunk_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Draw exactly a tenth of every 10,000 export lines, for a sample that covers a file evenly."""
-    numbered = exports.number_data_lines(Warehouse(spark, data_dir).read(EXPORT_LINES))
-    sample = exports.sample_chunks(numbered, seed=seed)
+    sample = exports.sample_chunks(Warehouse(spark, data_dir).read(EXPORT_LINES), seed=seed)
     return sample.select("line_id", "file_name", "chunk_no", "line_text")
 
 

@@ -75,7 +75,7 @@ class Database:
         Equal ranges between the first and the last time would be ruined by one row from 1970.
         """
         time = f'"{spec.dated_by}"'
-        query = f"(SELECT DISTINCT CAST({time} AS DATE) AS found FROM {spec.name}) dates"
+        query = f"(SELECT DISTINCT CAST({time} AS DATE) AS cut_day FROM {spec.name}) dates"
         days = self._spark.read.jdbc(self._url, query, properties=self._options).dropna().collect()
         cuts = [f"CAST('{day} 00:00:00' AS TIMESTAMP)" for (day,) in sorted(days)]
         if not cuts:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery
 
+log = logging.getLogger(__name__)
+
 ROWS_PER_FILE = 100_000
 
 BatchHandler = Callable[[DataFrame, Delivery], None]
@@ -59,22 +64,26 @@ class StreamJob:
         self.start(checkpoint).awaitTermination()
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         # The query id lasts as long as the checkpoint, and so exactly as long as batch ids rise.
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        delivery = Delivery(f"stream-{query_id}", batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
+        with self._prepared(batch) as rows:
+            if rows is not None:
+                self.handle(rows, Delivery(f"stream-{query_id}", batch_id))
+        log.info("Stream %s: batch %d took %.1f s", query_id, batch_id, time.monotonic() - started)
+
+    @contextmanager
+    def _prepared(self, batch: DataFrame) -> Iterator[DataFrame | None]:
+        """The batch as the handler is to get it, or ``None`` if it is empty."""
         if self.aggregates:
             # Spark 4.1 fails to cache a batch that still claims an aggregate's sort order. This
             # drops the claim and leaves the partitions as they are.
             changed = batch.coalesce(batch.rdd.getNumPartitions())
             # Spark commits a batch's state only if all of it is read, even if tables skip it.
             with cached(changed) as count:
-                if count:
-                    self.handle(changed.coalesce(math.ceil(count / ROWS_PER_FILE)), delivery)
+                yield changed.coalesce(math.ceil(count / ROWS_PER_FILE)) if count else None
         elif self.reads_once:
-            if not batch.isEmpty():
-                self.handle(batch, delivery)
+            yield None if batch.isEmpty() else batch
         else:
             with cached(batch) as count:
-                if count:
-                    self.handle(batch, delivery)
+                yield batch if count else None

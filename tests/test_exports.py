@@ -18,7 +18,7 @@ from shoptrail.plans.defaults import PERIOD
 from shoptrail.plans.ingestion import export_chunk_sample
 from shoptrail.sinks.topic import publish_to_folder
 from shoptrail.sources.exports import EXPORT_FIELDS, read_export_lines
-from tests.support import UUID, assert_same_rows, data_dir, rows_of, sql_rows
+from tests.support import UUID, assert_same_rows, data_dir, plan_of, rows_of, sql_rows
 
 HEADER = ",".join(EXPORT_FIELDS)
 THEN = datetime(2019, 11, 1, 8)
@@ -92,14 +92,15 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, set_conf):
 
 @pytest.mark.parametrize("rest, drawn", [(4, 0), (5, 0), (15, 2), (25, 2), (26, 3)])
 def test_a_chunk_gives_exactly_a_tenth_rounded_half_to_even(spark, rest, drawn):
-    sample = exports.sample_chunks(exports.number_data_lines(many_lines(spark, 20_000 + rest)))
+    sample = exports.sample_chunks(many_lines(spark, 20_000 + rest))
     per_chunk = Counter(row.chunk_no for row in sample.collect())
     assert per_chunk == Counter({1: 1000, 2: 1000, 3: drawn})
+    assert re.search("WindowGroupLimit .* Partial", plan_of(sample))
 
 
 def test_a_chunk_sample_is_even_and_depends_only_on_the_seed(spark):
     def draw(lines, seed):
-        sample = exports.sample_chunks(exports.number_data_lines(lines), seed=seed)
+        sample = exports.sample_chunks(lines, seed=seed)
         return {row.line_no for row in sample.collect()}
 
     lines = many_lines(spark, 30_000)

@@ -85,6 +85,15 @@ def test_published_events_parse_back_exactly(spark, awkward_dir, tmp_path):
     assert {path.suffix for path in tmp_path.glob("part-*")} == {".lz4"}
 
 
+def test_a_price_is_sent_in_plain_digits(spark):
+    texts = ["0.0", "-0.00025", "0.001", "49.99", "9999999.5", "10000000.0", "123456789012.25"]
+    rows = [{"price": float(text), "brand": '"price":1.0E7'} for text in texts]
+    sent = encode(frame(spark, RAW_EVENTS, rows).withColumn("event_id", F.lit("id"))).collect()
+    events = [json.loads(row.payload, parse_float=str) for row in sent]
+    assert [event["price"] for event in events] == texts
+    assert {event["brand"] for event in events} == {'"price":1.0E7'}
+
+
 def test_a_price_that_is_not_a_number_is_sent_as_null(spark):
     events = frame(spark, RAW_EVENTS, [{"price": float("nan")}]).withColumn("event_id", F.lit("id"))
     sent = json.loads(encode(events).first().payload)

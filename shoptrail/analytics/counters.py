@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, is_type
 from shoptrail.functions.numbers import or_zero
+from shoptrail.model.features import counter_keys
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.tables import Delivery, Table
 
@@ -24,10 +25,7 @@ def cart_counts(events: DataFrame) -> DataFrame:
 
 def serving_counters(events: DataFrame) -> DataFrame:
     """Events per session and per category code from one scan, under their key-value store keys."""
-    keys = F.array(
-        F.concat(F.lit("user_activity:"), "user_session"),
-        F.concat(F.lit("category_stats:"), "category_code"),
-    )
+    keys = F.array(*counter_keys().values())
     return _events_per_key(events.select(F.explode(keys).alias("counter_key")), SERVING_COUNTERS)
 
 

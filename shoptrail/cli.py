@@ -61,6 +61,7 @@ def _parser() -> ArgumentParser:
 
     job = add(commands.process, _add_stream, _add_database, _add_store)
     job.add_argument("--model", help="the saved model's folder; without it no cart is scored")
+    job.add_argument("--lookup-url", help="score with the counters in this key-value store")
     job.add_argument("--checkpoint", help="by default inside the folder of tables")
     job.add_argument("--interval", default="60 seconds", help="the time between batches")
     job.add_argument("--once", action="store_true", help="stop once the topic is drained")

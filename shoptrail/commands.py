@@ -28,7 +28,7 @@ from shoptrail.sources.streams import json_lines_stream, kafka_stream, parquet_s
 from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor
 from shoptrail.streaming.processor import Processor
 from shoptrail.streaming.recovery import recovery_drill
-from shoptrail.streaming.scoring import CounterScorer
+from shoptrail.streaming.scoring import CounterScorer, counts_from_store, counts_from_tables
 from shoptrail.warehouse import Warehouse
 
 HALF_A_YEAR = timedelta(days=183)
@@ -87,9 +87,8 @@ def exports_to_revenue(spark: SparkSession, options: Namespace) -> None:
 
 def process(spark: SparkSession, options: Namespace) -> None:
     """Keep facts, minute totals, cart counts and scores current from the topic."""
-    target, scorer = Warehouse(spark, options.tables), None
-    if options.model:
-        scorer = CounterScorer.load(Warehouse(spark, options.model), counters=target)
+    target = Warehouse(spark, options.tables)
+    scorer = _scorer(target, options)
     counters = [target.table(spec).create() for spec in (SESSION_COUNTERS, CATEGORY_COUNTERS)]
     job = live_processor(
         _messages(spark, options),
@@ -172,6 +171,14 @@ def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
     )
 
 
+def _scorer(target: Warehouse, options: Namespace) -> CounterScorer | None:
+    if not options.model:
+        return None
+    url = options.lookup_url
+    counts = counts_from_store(KeyValueStore.at(url)) if url else counts_from_tables(target)
+    return CounterScorer.load(Warehouse(target.spark, options.model), counts)
+
+
 def _database(spark: SparkSession, options: Namespace) -> Database | None:
     url = options.jdbc_url
     return Database(spark, url, dict(options.jdbc_option)) if url else None

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analytics.panels import monthly_conversion
 from shoptrail.analytics.rollup import as_measures
-from shoptrail.files import Files
 from shoptrail.ingest.replay import Replay, replay_messages
 from shoptrail.period import Period
 from shoptrail.schemas import RAW_EVENTS
@@ -28,8 +27,7 @@ def exports_to_revenue(
     twice, and the stream goes on from its checkpoint.
     """
     spark, topic = target.spark, f"{target.root}/topic"
-    if not Files(spark, topic).exists(f"{topic}/_SUCCESS"):
-        publish_to_folder(replay_messages(read_export_lines(spark, paths), replay), topic)
+    publish_to_folder(replay_messages(read_export_lines(spark, paths), replay), topic, "replay")
     job = fact_append(json_lines_stream(spark, topic), target.table(RAW_EVENTS).create())
     job.catch_up(target.checkpoint("fact_append"))
     return monthly_conversion(as_measures(target.events(period)))

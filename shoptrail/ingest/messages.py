@@ -39,6 +39,11 @@ def encode(events: DataFrame) -> DataFrame:
     return written.withColumn("payload", F.coalesce(F.when(has_exponent, respelled), "payload"))
 
 
+def encoded_id() -> Column:
+    """The UUID of a payload from ``encode``, which puts it first, so nothing needs parsing."""
+    return F.regexp_extract("payload", r'\A\{"event_id":"([^"]*)', 1).alias("event_id")
+
+
 def decode(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
     """Add the wire fields as text, and ``is_object``: whether the payload is one JSON object.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, is_type
@@ -105,12 +105,18 @@ def with_stored_counts(carts: DataFrame, sessions: DataFrame, categories: DataFr
     return counted.fillna(0, ["user_activity_count", "category_popularity"])
 
 
-def with_lookup_features(carts: DataFrame, sessions: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add the features as scoring from stored counters sees them.
+def counter_keys() -> dict[str, Column]:
+    """For both counts, the key under which a key-value store holds an event's counter."""
+    return {
+        "user_activity_count": F.concat(F.lit("user_activity:"), "user_session"),
+        "category_popularity": F.concat(F.lit("category_stats:"), "category_code"),
+    }
 
-    It knows the two counts only as last stored, takes an empty category level as none, and leaves
-    ``UNSERVED_FEATURES`` at 0.
+
+def as_served(counted: DataFrame) -> DataFrame:
+    """Complete the features of carts that have their counts from stored counters.
+
+    Scoring from those takes an empty category level as none, and leaves ``UNSERVED_FEATURES`` at 0.
     """
     levels = {level: F.nullif(level, F.lit("")) for level in CATEGORY_LEVELS}
-    zeros = dict.fromkeys(UNSERVED_FEATURES, F.lit(0))
-    return with_stored_counts(carts, sessions, categories).withColumns({**levels, **zeros})
+    return counted.withColumns({**levels, **dict.fromkeys(UNSERVED_FEATURES, F.lit(0))})

@@ -110,5 +110,5 @@ def serving_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     carts = parse_events(source.read(TOPIC_MESSAGES), CART, fields=features.SCORED_FIELDS)
     counters = source.read(SESSION_COUNTERS), source.read(CATEGORY_COUNTERS)
     vector = encoding.input_vector(encoding.read_features(source.read(MODEL_FEATURES)))
-    served = features.with_lookup_features(carts, *counters)
+    served = features.as_served(features.with_stored_counts(carts, *counters))
     return served.select("message_id", vector.alias("features"))

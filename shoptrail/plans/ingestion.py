@@ -46,13 +46,10 @@ def export_chunk_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> D
 
 
 def events_to_messages(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
-    """Publish every stored event to a topic folder under a new id; return the folder's messages."""
+    """Publish every stored event to a topic folder under a new id; return what was written."""
     events = Warehouse(spark, data_dir).events().withColumn("event_id", F.uuid())
-    topic = topic or new_folder(spark, "topic")
-    publish_to_folder(messages.encode(events), topic)
-    return spark.read.text(topic).select(
-        F.get_json_object("value", "$.event_id").alias("event_id"), F.col("value").alias("payload")
-    )
+    written = publish_to_folder(messages.encode(events), topic or new_folder(spark, "topic"))
+    return spark.read.text(written).toDF("payload").select(messages.encoded_id(), "payload")
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +75,7 @@ def lateness_limit_sweep(
     spark: SparkSession, data_dir: str, limits: Sequence[int] = lateness.CANDIDATE_LIMITS
 ) -> DataFrame:
     """Show how many events and how much revenue each lateness limit would put at risk."""
-    topic = Warehouse(spark, data_dir).read(TOPIC_MESSAGES)
+    topic = Warehouse(spark, data_dir).read(TOPIC_MESSAGES).drop(*messages.ARRIVAL_ORDER)
     events = messages.parse_events(topic, fields=["event_time", "event_type", "price"])
     return lateness.limit_sweep(cut_lineage(events), limits)
 

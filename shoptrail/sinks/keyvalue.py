@@ -1,14 +1,15 @@
-"""Publishing counters, predictions and the score log to a Redis-compatible key-value store.
+"""Counters, predictions and the score log in a Redis-compatible key-value store.
 
-Executors do the writing. They send totals and never increments, so a repeated task does no harm.
+Executors talk to the store. They send totals and never increments, so a repeated task does no harm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +44,21 @@ class KeyValueStore:
             raise ImportError("Install the redis package to write to a key-value store.") from error
         return cls(lambda: redis.Redis.from_url(url, decode_responses=True))
 
+    def counter(self, key: Column) -> Column:
+        """The counter stored under each row's key, or null. A batch of rows asks once per key."""
+        connect = self._connect
+
+        @F.arrow_udf("bigint")
+        def fetch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            with connect() as client:
+                for batch in batches:
+                    keys = batch.dictionary_encode()
+                    wanted = keys.dictionary.to_pylist()
+                    found = pa.array(client.mget(wanted) if wanted else [], pa.string())
+                    yield found.cast(pa.int64()).take(keys.indices)
+
+        return fetch(key)
+
     def put_counters(self, counters: DataFrame) -> None:
         """Set each ``counter_key`` to its number of ``events``."""
         self._send(counters.select("counter_key", "events"), lambda to, row: to.set(*row))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.files import Files
 from shoptrail.sources.streams import DEFAULT_TOPIC
 
 COMPRESSION = "lz4"
@@ -18,9 +21,16 @@ KAFKA_PRODUCER_OPTIONS = {
 }
 
 
-def publish_to_folder(messages: DataFrame, folder: str, compression: str = COMPRESSION) -> None:
-    """Add the payloads to a topic folder as compressed text, one per line."""
-    messages.select("payload").write.mode("append").text(folder, compression=compression)
+def publish_to_folder(messages: DataFrame, folder: str, name: str | None = None) -> str:
+    """Add the payloads to a topic folder as compressed text, one per line; return where they went.
+
+    Each call fills a subfolder of its own, since Spark jobs that share an output folder destroy
+    each other's unfinished files. Given a ``name``, it does nothing if that one is complete.
+    """
+    path = f"{folder}/{name or uuid.uuid4().hex}"
+    if not Files(messages.sparkSession, path).exists(f"{path}/_SUCCESS"):
+        messages.select("payload").write.mode("append").text(path, compression=COMPRESSION)
+    return path
 
 
 def publish_to_kafka(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:

@@ -43,12 +43,12 @@ def parquet_stream(
 def json_lines_stream(
     spark: SparkSession, folder: str, batch_files: int | None = None
 ) -> DataFrame:
-    """A topic folder with one payload per line.
+    """A topic folder, subfolders included, with one payload per line.
 
     A line arrives when its file does. It has no partition or offset, and its id is a hash that only
     orders the lines of a file.
     """
-    lines = _file_reader(spark, batch_files).text(folder)
+    lines = _file_reader(spark, batch_files).text(folder, recursiveFileLookup=True)
     return lines.select(
         F.xxhash64("_metadata.file_path", "value").alias("message_id"),
         F.lit(None).cast("bigint").alias("topic_partition"),

@@ -16,7 +16,7 @@ from shoptrail.operators.asof import aggregate_before
 from shoptrail.operators.joins import salted_lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.schemas import TableSpec
-from shoptrail.session import run_together
+from shoptrail.session import cached, run_together
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.job import BatchHandler, StreamJob
 from shoptrail.warehouse import Warehouse
@@ -48,14 +48,20 @@ def _tally(events: DataFrame, table: Table) -> DataFrame:
     return events.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("events"))
 
 
-def _with_known_events(carts: DataFrame, batch: DataFrame, table: Table, name: str) -> DataFrame:
-    """Add the stored count of each cart's key plus its earlier arrivals; 0 if a key is null."""
-    keys, arrived = table.spec.keys, batch.where(is_type(CART))
-    has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    steps = batch.withColumn(name, F.when(has_key, 1))
-    stored = salted_lookup(carts, table.read_keys(arrived), keys, like=arrived)
-    counted = aggregate_before(stored, steps, keys, "arrival_no", name, F.sum)
-    return counted.withColumn(name, or_zero("events") + or_zero(name)).drop("events")
+def _with_known_events(carts: DataFrame, batch: DataFrame, tables: dict[str, Table]) -> DataFrame:
+    """Per feature, add the stored count of a cart's key plus its earlier arrivals in the batch."""
+    counted = carts
+    for name, table in tables.items():
+        keys = table.spec.keys
+        has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
+        steps = batch.withColumn(name, F.when(has_key, 1))
+        stored = salted_lookup(counted, table.read_keys(carts), keys, like=carts)
+        counted = (
+            aggregate_before(stored, steps, keys, "arrival_no", name, F.sum)
+            .withColumn(name, or_zero("events") + or_zero(name))
+            .drop("events")
+        )
+    return counted
 
 
 def online_features(
@@ -76,9 +82,9 @@ def online_features(
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         numbered = number_rows(batch, ARRIVAL_ORDER, "arrival_no")
         carts = numbered.where(is_type(CART))
-        for name, table in tables.items():
-            carts = _with_known_events(carts, numbered, table, name)
-        emit(carts, delivery)
+        with cached(carts) as count:
+            if count:
+                emit(_with_known_events(carts, numbered, tables), delivery)
         merges = [partial(table.merge, _tally(batch, table), delivery) for table in tables.values()]
         run_together(state.spark, merges)
 

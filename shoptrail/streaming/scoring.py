@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -9,9 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART
+from shoptrail.functions.numbers import or_zero
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.features import SCORED_FIELDS, with_lookup_features, with_time_features
+from shoptrail.model.features import (
+    SCORED_FIELDS,
+    as_served,
+    counter_keys,
+    with_stored_counts,
+    with_time_features,
+)
 from shoptrail.model.predictions import append_to_log, latest_predictions, predicts_purchase
 from shoptrail.model.scoring import Scorer
 from shoptrail.schemas import (
@@ -22,11 +30,15 @@ from shoptrail.schemas import (
     SESSION_COUNTERS,
 )
 from shoptrail.session import cached, run_together
+from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.features import online_features
 from shoptrail.streaming.job import StreamJob
 from shoptrail.warehouse import Warehouse
 
+# Adds ``user_activity_count`` and ``category_popularity`` to a batch of carts.
+CountLookup = Callable[[DataFrame], DataFrame]
+
 
 def _as_scores(scored: DataFrame) -> DataFrame:
     """A score has its message's id and arrival time, so a batch done twice gives the same rows."""
@@ -40,24 +52,32 @@ def message_scores(scores: Table) -> DataFrame:
     return rows.withColumn("prediction", predicts_purchase(F.col("probability")))
 
 
+def counts_from_tables(folder: Warehouse) -> CountLookup:
+    """Join the folder's counter tables as they are at each batch, which costs a scan of them."""
+    sessions, categories = folder.table(SESSION_COUNTERS), folder.table(CATEGORY_COUNTERS)
+    return lambda carts: with_stored_counts(carts, sessions.read_keys(carts), categories.read())
+
+
+def counts_from_store(store: KeyValueStore) -> CountLookup:
+    """Ask a key-value store, which costs a batch the same however many counters there are."""
+    counts = {name: or_zero(store.counter(key)) for name, key in counter_keys().items()}
+    return lambda carts: carts.withColumns(counts)
+
+
 @dataclass(frozen=True)
 class CounterScorer:
-    """A model that is loaded once, with counter tables that are read afresh for every batch."""
+    """A model that is loaded once, with counters that are looked up afresh for every batch."""
 
     scorer: Scorer
-    sessions: Table
-    categories: Table
+    with_counts: CountLookup
 
     @classmethod
-    def load(cls, model: Warehouse, counters: Warehouse | None = None) -> CounterScorer:
+    def load(cls, model: Warehouse, with_counts: CountLookup | None = None) -> CounterScorer:
         """Fails at once if the model is missing. By default the counters lie beside the model."""
-        counters = counters or model
-        scorer = Scorer(PurchaseModel.load(model))
-        return cls(scorer, counters.table(SESSION_COUNTERS), counters.table(CATEGORY_COUNTERS))
+        return cls(Scorer(PurchaseModel.load(model)), with_counts or counts_from_tables(model))
 
     def score(self, carts: DataFrame) -> DataFrame:
-        counters = self.sessions.read_keys(carts), self.categories.read()
-        return self.scorer.score(with_lookup_features(carts, *counters))
+        return self.scorer.score(as_served(self.with_counts(carts)))
 
 
 class ScoreTables:

@@ -139,7 +139,8 @@ def test_a_replay_publishes_what_it_records(spark, tmp_path, warehouse):
     publish = partial(publish_to_folder, folder=str(tmp_path / "topic"))
     sent = replay_exports([export(tmp_path / "a.csv", lines)], replay, publish, warehouse)
 
-    assert_same_rows(spark.read.text(str(tmp_path / "topic")), sent.select("payload"))
+    published = spark.read.text(str(tmp_path / "topic"), recursiveFileLookup=True)
+    assert_same_rows(published, sent.select("payload"))
     first, fourth = sent.orderBy("line_no").collect()
     assert (first.line_no, fourth.line_no) == (1, 4) and re.fullmatch(UUID, first.event_id)
     assert json.loads(first.payload) == {

@@ -72,7 +72,9 @@ def test_the_shortcut_for_event_types_loses_no_event(spark, awkward_dir):
 
 
 def test_published_events_parse_back_exactly(spark, awkward_dir, tmp_path):
+    earlier = ingestion.events_to_messages(spark, awkward_dir, str(tmp_path))
     published = ingestion.events_to_messages(spark, awkward_dir, str(tmp_path))
+    assert published.join(earlier, "event_id").isEmpty()
     events = Warehouse(spark, awkward_dir).events()
     parsed = parse_events(published.select("payload")).select(*events.columns)
     assert Counter(rows_of(parsed)) == Counter(rows_of(events))
@@ -82,7 +84,7 @@ def test_published_events_parse_back_exactly(spark, awkward_dir, tmp_path):
     for event_id, fields in sent.items():
         assert re.fullmatch(UUID, event_id) and fields["event_id"] == event_id
         assert tuple(fields) == WIRE_FIELDS
-    assert {path.suffix for path in tmp_path.glob("part-*")} == {".lz4"}
+    assert {path.suffix for path in tmp_path.glob("*/part-*")} == {".lz4"}
 
 
 def test_a_price_is_sent_in_plain_digits(spark):

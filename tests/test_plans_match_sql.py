@@ -1,11 +1,13 @@
 """Every query that SQL can state gives the rows of that SQL: on real, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from shoptrail.operators import joins, skew
 from shoptrail.plans import catalog
 from shoptrail.plans.sql import has_sql, load_sql
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, data_dir, plan_of
 
 QUERIES = {name: query for name, query in catalog().items() if has_sql(name)}
 SKEW_AWARE = [
@@ -24,7 +26,9 @@ def test_query_matches_its_sql(spark, awkward_dir, empty_dir, side_by_side, tabl
     folders = {"shop": data_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
     def check(tables, name):
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], load_sql(name))
+        result = QUERIES[name](spark, folders[tables])
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        assert_matches_sql(result, folders[tables], load_sql(name))
 
     side_by_side(check)
 

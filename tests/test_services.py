@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.analytics.counters import add_events
 from shoptrail.analytics.sales import SALES_PER_MINUTE
 from shoptrail.plans.streams import live_topic_to_database_job
 from shoptrail.plans.tables import cart_count_by_user, serving_counters
@@ -21,6 +22,7 @@ from shoptrail.sinks.tables import Delivery
 from shoptrail.sources.streams import parquet_stream
 from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor, offset_report
 from shoptrail.streaming.processor import Processor
+from shoptrail.streaming.scoring import counts_from_store, counts_from_tables
 from tests.support import Topic, assert_same_rows, at, event, frame, payload
 
 
@@ -46,6 +48,10 @@ def client_type(tmp_path):
             with journal.open("a") as file:
                 file.write(json.dumps([key, value]) + "\n")
 
+        def mget(self, keys):
+            assert len(set(keys)) == len(keys) > 0
+            return [str(values[-1]) if values else None for values in map(self.history, keys)]
+
         def hset(self, key, mapping):
             self.set(key, mapping)
 
@@ -112,6 +118,21 @@ def test_rebuilt_counters_are_published_under_their_keys(spark, warehouse, clien
     assert store.history("user:7") == [{"cart_count": "3"}]
 
 
+def test_counters_from_the_store_equal_those_from_tables(spark, warehouse, client_type):
+    stored = [("s", "a.b"), ("s", ""), ("", "a.b"), (None, None)]
+    events = [event("cart", code=code, user_session=session) for session, code in stored]
+    warehouse.publish(schemas.RAW_EVENTS, frame(spark, schemas.RAW_EVENTS, events))
+    store = KeyValueStore(client_type)
+    serving_counters(spark, warehouse.root, store=store)
+    tables = map(warehouse.table, [schemas.SESSION_COUNTERS, schemas.CATEGORY_COUNTERS])
+    add_events(tables, warehouse.events(), Delivery("test"))
+
+    carts = frame(spark, "user_session string, category_code string", [*stored, ("S", "new")])
+    expected = [("s", "a.b", 2, 2), ("s", "", 2, 1), ("", "a.b", 1, 2), (None, None, 0, 0)]
+    for with_counts in (counts_from_store(store), counts_from_tables(warehouse)):
+        assert_same_rows(with_counts(carts.coalesce(1)), [*expected, ("S", "new", 0, 0)])
+
+
 def test_the_live_job_keeps_database_and_store_in_step(
     spark, tmp_path, awkward_dir, warehouse, database_url, client_type
 ):

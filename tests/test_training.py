@@ -151,12 +151,8 @@ def test_saved_and_retrained_models_are_judged_on_the_same_later_carts(spark, sh
     compared = plans.model_retraining_gain(spark, shop_dir, settings=TINY).collect()
     saved, retrained = sorted(compared, key=lambda row: row.model, reverse=True)
     later = complete("""
--- uses: batch_cart_scoring, cart_purchase_label
-SELECT probability, label
-FROM batch_cart_scoring AS scores
-JOIN (SELECT DISTINCT user_session, label FROM cart_purchase_label) AS labels
-    ON scores.user_session IS NOT DISTINCT FROM labels.user_session
-WHERE event_time >= '2024-11-01'
+-- uses: later_carts, later_carts | model_inputs | reached_leaves | probabilities
+SELECT probability, label FROM later_carts JOIN probabilities USING (cart_id)
 """)
     cases = [Row(probability=chance, label=label) for chance, label in sql_rows(shop_dir, later)]
     assert (saved.model, saved.auc) == ("saved", pytest.approx(pairwise_auc(cases)))

@@ -81,10 +81,13 @@ def serving_skew(
     carts = with_stored_counts(carts_of(events), sessions, categories).withColumnsRenamed(stored)
     as_served = {name: F.col(column) for name, column in stored.items()}
     as_served.update(dict.fromkeys(UNSERVED_FEATURES, F.lit(0)))
-    training, serving = F.col("training"), F.col("serving")
+    scores = {"training": scorer.probability(F.col("as_trained")), "serving": scorer.probability()}
+    training, serving = map(F.col, scores)
     return (
         with_all_features(carts, events)
-        .withColumns({"training": scorer.probability(), "serving": scorer.probability(**as_served)})
+        .withColumn("as_trained", scorer.inputs())
+        .withColumns(as_served)
+        .withColumns(scores)
         .groupBy("category_level1")
         .agg(
             F.count("*").alias("carts"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -52,30 +52,32 @@ class Feature(NamedTuple):
             return self.name
         return next((level for level in CATEGORY_LEVELS if self.name.startswith(f"{level}_")), None)
 
-    def input(self, columns: Mapping[str, Column] | None = None) -> Column:
+    @property
+    def sql(self) -> str:
         """The model's input; 0 before scaling for an unknown feature. Null stays null.
 
-        ``columns`` replace the cart's own.
+        It is SQL text so that a vector of any width reaches the JVM in one call.
         """
-        source = self.source
-        if columns and source in columns:
-            value = columns[source]
-        else:
-            value = F.col(source) if source else F.lit(0)
-        if source in CATEGORY_LEVELS:
-            value = value.eqNullSafe(self.name.removeprefix(f"{source}_"))
-        value = value.cast("double")
+        value = self.source or "0"
+        if value in CATEGORY_LEVELS:
+            # Spelled in hexadecimal, no category needs escaping.
+            category = self.name.removeprefix(f"{value}_").encode().hex()
+            value = f"{value} <=> string(X'{category}')"
         if self.scale_mean is None or self.scale_std is None:
-            return value
-        return (value - self.scale_mean) / (self.scale_std or 1.0)
+            return f"double({value})"
+        mean, deviation = f"double('{self.scale_mean}')", f"double('{self.scale_std or 1.0}')"
+        return f"(double({value}) - {mean}) / {deviation}"
+
+    def input(self) -> Column:
+        return F.expr(self.sql)
 
 
-def input_vector(
-    features: Sequence[Feature], columns: Mapping[str, Column] | None = None
-) -> Column:
-    """The model's inputs as one array. ``columns`` replace the cart's own."""
-    own = {name: F.col(name) for name in (*NUMERIC_FEATURES, *CATEGORY_LEVELS)}
-    return F.array(*[feature.input({**own, **(columns or {})}) for feature in features])
+def input_vector(features: Sequence[Feature], missing: float | None = None) -> Column:
+    """The model's inputs as one array, with ``missing`` in place of null if it is given."""
+    inputs = [feature.sql for feature in features]
+    if missing is not None:
+        inputs = [f"coalesce({value}, double('{missing}'))" for value in inputs]
+    return F.expr(f"array({', '.join(inputs)})").cast("array<double>")
 
 
 def read_features(table: DataFrame) -> tuple[Feature, ...]:

@@ -48,7 +48,6 @@ class Scorer:
             raise ValueError(f"The model is too large to send: {compiled.size_in_bytes} bytes.")
         self.model = model
         self.tree_count = len(trees)
-        self._vector = input_vector(model.features)
         self._forest = model.trees.sparkSession.sparkContext.broadcast(cloudpickle.dumps(compiled))
 
     def score(self, carts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -66,9 +65,12 @@ class Scorer:
             raise ValueError("This model was saved without its category means.")
         return with_relative_price(carts, self.model.category_means)
 
-    def probability(self, **columns: Column) -> Column:
-        """The chance of a purchase. ``columns`` replace the cart's own features."""
-        vector = input_vector(self.model.features, columns) if columns else None
+    def inputs(self) -> Column:
+        """A cart's input vector."""
+        return input_vector(self.model.features)
+
+    def probability(self, vector: Column | None = None) -> Column:
+        """The chance of a purchase, by default for the cart's own ``inputs``."""
         return sigmoid(self.log_odds(vector)[0])
 
     def log_odds(
@@ -95,4 +97,4 @@ class Scorer:
                 offsets = np.arange(len(batch) + 1, dtype=np.int32) * sums.shape[1]
                 yield pa.ListArray.from_arrays(offsets, sums.ravel())
 
-        return evaluate(self._vector if vector is None else vector)
+        return evaluate(self.inputs() if vector is None else vector)

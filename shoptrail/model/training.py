@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.encoding import Feature, fit_features
+from shoptrail.model.encoding import Feature, fit_features, input_vector
 from shoptrail.model.evaluation import AUC_COLUMNS, MEASURES, classification_report, roc_auc
 from shoptrail.model.features import category_means, labelled_examples, with_relative_price
 from shoptrail.model.scoring import Scorer
@@ -123,7 +123,6 @@ class Trainer:
         return PurchaseModel(self._features, trees, self._means)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        inputs = [F.coalesce(feature.input(), F.lit(MISSING_INPUT)) for feature in self._features]
         count = sum(self.label_counts.values())
         busy_cores = min(self._spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
         tasks = math.ceil(max(MIN_TASKS, busy_cores, count / MAX_ROWS_PER_TASK))
@@ -131,7 +130,7 @@ class Trainer:
             with_relative_price(rows, self._means)
             .repartition(tasks)
             .select(
-                array_to_vector(F.array(*inputs)).alias("features"),
+                array_to_vector(input_vector(self._features, MISSING_INPUT)).alias("features"),
                 balanced_weight(self.label_counts).alias("weight"),
                 "label",
                 "validates",

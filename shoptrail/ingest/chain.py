@@ -12,7 +12,7 @@ from shoptrail.ingest.replay import Replay, replay_messages
 from shoptrail.period import Period
 from shoptrail.schemas import RAW_EVENTS
 from shoptrail.sinks.topic import publish_to_folder
-from shoptrail.sources.exports import read_export_lines
+from shoptrail.sources.exports import Exports
 from shoptrail.sources.streams import json_lines_stream
 from shoptrail.streaming.events import fact_append
 from shoptrail.warehouse import Warehouse
@@ -27,7 +27,8 @@ def exports_to_revenue(
     twice, and the stream goes on from its checkpoint.
     """
     spark, topic = target.spark, f"{target.root}/topic"
-    publish_to_folder(replay_messages(read_export_lines(spark, paths), replay), topic, "replay")
+    messages = replay_messages(Exports(spark, paths).numbered_lines(), replay)
+    publish_to_folder(messages, topic, "replay")
     job = fact_append(json_lines_stream(spark, topic), target.table(RAW_EVENTS).create())
     job.catch_up(target.checkpoint("fact_append"))
     return monthly_conversion(as_measures(target.events(period)))

@@ -13,8 +13,8 @@ from shoptrail.functions.parsing import typed_fields
 from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.running import running
 from shoptrail.schemas import EVENT_COLUMNS, TableSpec
-from shoptrail.session import cached, cut_lineage
-from shoptrail.sources.exports import CSV_OPTIONS, CSV_SCHEMA, read_export_records
+from shoptrail.session import cut_lineage
+from shoptrail.sources.exports import Exports, with_fields
 from shoptrail.warehouse import Warehouse
 
 EXPORTED_EVENTS = TableSpec("exported_events", {"file_name": "string", **EVENT_COLUMNS})
@@ -29,62 +29,51 @@ def load_exports(paths: Sequence[str], target: Warehouse) -> None:
 
     An unreadable time or number costs only that field. A missing export is skipped with a warning.
     """
-    records, line = read_export_records(target.spark, paths), F.col("malformed_line")
-    with cached(records):
-        events = records.where(line.isNull()).withColumns(typed_fields(TIME_SUFFIX))
-        malformed = records.where(line.isNotNull()).withColumn("line_text", line)
-        target.table(EXPORTED_EVENTS).replace(events)
-        target.table(QUARANTINED_LINES).replace(malformed.hint("rebalance"))
+    exports = Exports(target.spark, paths)
+    target.table(EXPORTED_EVENTS).replace(exports.records().withColumns(typed_fields(TIME_SUFFIX)))
+    target.table(QUARANTINED_LINES).replace(exports.malformed_lines().hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace ``line_text`` by the typed event columns, all null unless it has nine fields."""
     kept = [name for name in lines.columns if name != "line_text"]
-    record = F.from_csv("line_text", CSV_SCHEMA, CSV_OPTIONS)
-    # Filters aren't pushed below a generator, so none of them splits the line a second time.
-    records = lines.select(*kept, F.inline_outer(F.array(record)))
     is_whole = F.col("malformed_line").isNull()
     fields = [F.when(is_whole, F.col(name)).alias(name) for name in EVENT_COLUMNS]
-    return records.select(*kept, *fields).withColumns(typed_fields(TIME_SUFFIX))
+    return with_fields(lines).select(*kept, *fields).withColumns(typed_fields(TIME_SUFFIX))
 
 
-def file_sizes(lines: DataFrame) -> DataFrame:
-    """Per ``file_name``, its ``count`` of data lines and whether their numbering ``has_gaps``."""
-    files = lines.where(F.col("line_no") > 0).groupBy("file_name")
-    has_gaps = F.max("line_no") > F.count("*")
-    return cut_lineage(files.agg(F.count("*").alias("count"), has_gaps.alias("has_gaps")))
+def number_data_lines(lines: DataFrame) -> DataFrame:
+    """Lines from a table, numbered as ``Exports.numbered_lines`` numbers those from files.
 
-
-def number_data_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Drop the headers and add ``row_no``, which counts each file's lines from 1 without gaps.
-
-    That takes a shuffle only if ``sizes``, the lines' ``file_sizes``, show gaps in ``line_no``.
+    Headers are dropped, and ``line_no`` counts from 1 to ``file_lines``. That takes a shuffle only
+    if the stored numbers have gaps.
     """
     data = lines.where(F.col("line_no") > 0)
-    if sizes.where("has_gaps").isEmpty():
-        return data.withColumn("row_no", F.col("line_no"))
-    before = running(data.withColumn("lines", F.lit(1)), ["file_name"], "line_no", "lines", F.sum)
-    return before.select(*lines.columns, (or_zero("lines") + 1).alias("row_no"))
+    ends = F.count("*").alias("file_lines"), F.max("line_no").alias("last")
+    files = cut_lineage(data.groupBy("file_name").agg(*ends))
+    if not files.where(F.col("last") > F.col("file_lines")).isEmpty():
+        ones = data.withColumn("_before", F.lit(1))
+        counted = running(ones, ["file_name"], "line_no", "_before", F.sum)
+        data = counted.withColumn("line_no", or_zero("_before") + 1).drop("_before")
+    return small_lookup(data, files.drop("last"), ["file_name"])
 
 
 def sample_chunks(
-    lines: DataFrame, one_in: int = 10, chunk_lines: int = CHUNK_LINES, seed: int = 42
+    numbered: DataFrame, one_in: int = 10, chunk_lines: int = CHUNK_LINES, seed: int = 42
 ) -> DataFrame:
-    """Draw an exact share of every chunk of consecutive data lines, and add its ``chunk_no``.
+    """Draw an exact share of every chunk of consecutive lines, and add its ``chunk_no``.
 
     The share is rounded half to even. The chunk size bounds the window that does the drawing.
     """
-    sizes = file_sizes(lines)
-    draw = uniform_draw(seed, "file_name", "row_no")
-    shuffled = Window.partitionBy("file_name", "chunk_no").orderBy(draw, "row_no")
+    draw = uniform_draw(seed, "file_name", "line_no")
+    shuffled = Window.partitionBy("file_name", "chunk_no").orderBy(draw, "line_no")
+    lines_left = F.col("file_lines") - (F.col("chunk_no") - 1) * chunk_lines
+    quota = F.bround(F.least(lines_left, F.lit(chunk_lines)) / one_in)
     # No chunk gives more than a full one does, and Spark applies a fixed limit before the shuffle.
-    candidates = (
-        number_data_lines(lines, sizes)
-        .withColumn("chunk_no", F.ceil(F.col("row_no") / chunk_lines))
+    largest_quota = round(chunk_lines / one_in)
+    return (
+        numbered.withColumn("chunk_no", F.ceil(F.col("line_no") / chunk_lines))
         .withColumn("_turn", F.row_number().over(shuffled))
-        .where(F.col("_turn") <= round(chunk_lines / one_in))
+        .where((F.col("_turn") <= largest_quota) & (F.col("_turn") <= quota))
+        .drop("_turn")
     )
-    lines_left = F.col("count") - (F.col("chunk_no") - 1) * chunk_lines
-    quota = F.bround(F.least(lines_left, F.lit(chunk_lines)) / one_in)
-    drawn = small_lookup(candidates, sizes, ["file_name"]).where(F.col("_turn") <= quota)
-    return drawn.select(*lines.columns, "chunk_no")

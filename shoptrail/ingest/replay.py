@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.draws import name_based_uuid, uniform_draw
-from shoptrail.ingest.exports import file_sizes, parse_lines
+from shoptrail.ingest.exports import parse_lines
 from shoptrail.ingest.messages import encode
-from shoptrail.operators.joins import small_lookup
 from shoptrail.schemas import TableSpec
-from shoptrail.sources.exports import read_export_lines
+from shoptrail.sources.exports import Exports
 from shoptrail.warehouse import Warehouse
 
 REPLAYED_MESSAGES = TableSpec(
@@ -73,15 +72,11 @@ class Replay:
         return 7 * whole_weeks + window.offset_days
 
 
-def assign_windows(lines: DataFrame, sizes: DataFrame, replay: Replay) -> DataFrame:
-    """One row per line and window that holds its ``row_no``, with ``window_no`` and ``shift_days``.
-
-    ``sizes`` are the ``file_sizes`` of the lines.
-    """
+def assign_windows(numbered: DataFrame, replay: Replay) -> DataFrame:
+    """One row per numbered line and window that holds it, with ``window_no`` and ``shift_days``."""
     units = max(window.skip + window.length for window in replay.windows)
-    unit = F.lit(replay.unit_rows) if replay.unit_rows else F.ceil(F.col("count") / units)
-    sized = small_lookup(lines, sizes.select("file_name", unit.alias("_unit")), ["file_name"])
-    unit_no = F.ceil(F.col("row_no") / F.col("_unit"))
+    unit = F.lit(replay.unit_rows) if replay.unit_rows else F.ceil(F.col("file_lines") / units)
+    unit_no = F.ceil(F.col("line_no") / unit)
     holders = [
         F.struct(
             F.lit(number).alias("window_no"),
@@ -90,7 +85,7 @@ def assign_windows(lines: DataFrame, sizes: DataFrame, replay: Replay) -> DataFr
         )
         for number, window in enumerate(replay.windows, start=1)
     ]
-    return sized.select(*lines.columns, F.inline(F.array(*holders))).where("_holds").drop("_holds")
+    return numbered.select("*", F.inline(F.array(*holders))).where("_holds").drop("_holds")
 
 
 def shifted_time() -> Column:
@@ -98,15 +93,14 @@ def shifted_time() -> Column:
     return F.col("event_time") + F.make_dt_interval("shift_days")
 
 
-def replay_messages(lines: DataFrame, replay: Replay) -> DataFrame:
-    """The messages for a sample of the lines, whose ``line_no`` counts from 1 without gaps.
+def replay_messages(numbered: DataFrame, replay: Replay) -> DataFrame:
+    """The messages for a sample of the numbered lines.
 
     Lines are drawn before they are parsed. Draws and event ids derive from the line, the window and
     the run date, so a repeated run sends the same messages and consumers can drop them as repeats.
     """
     identity = ["file_name", "line_no", "window_no", F.lit(replay.run_date).alias("run_date")]
-    numbered = lines.withColumn("row_no", F.col("line_no"))
-    placed = assign_windows(numbered, file_sizes(lines), replay)
+    placed = assign_windows(numbered, replay)
     drawn = placed.where(uniform_draw(replay.seed, *identity) < replay.fraction)
     events = (
         parse_lines(drawn)
@@ -117,10 +111,10 @@ def replay_messages(lines: DataFrame, replay: Replay) -> DataFrame:
 
 
 def replay_exports(
-    paths: Sequence[str], replay: Replay, publish: Callable[[DataFrame], None], record: Warehouse
+    paths: Sequence[str], replay: Replay, publish: Callable[[DataFrame], object], record: Warehouse
 ) -> DataFrame:
     """Replay CSV exports through ``publish``, and return what was sent, as stored in ``record``."""
-    messages = replay_messages(read_export_lines(record.spark, paths), replay)
+    messages = replay_messages(Exports(record.spark, paths).numbered_lines(), replay)
     sent = record.publish(REPLAYED_MESSAGES, messages)
     publish(sent)
     return sent

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.parsing import typed_fields
 from shoptrail.ingest.facts import delivery_of
 from shoptrail.ingest.messages import NUMBER_FIELDS, decode, to_events
 from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
@@ -20,22 +19,21 @@ QUARANTINED_MESSAGES = TableSpec(
 )
 
 
-def first_fault() -> Column:
-    """Why a decoded message is unusable, or null. Only the time is a required field."""
-    typed = typed_fields()
-    fault = F.when(~F.col("is_object"), "bad_json").when(typed["event_time"].isNull(), "bad_time")
-    for name in NUMBER_FIELDS:
-        fault = fault.when(F.col(name).isNotNull() & typed[name].isNull(), "bad_number")
-    return fault
+def with_reason(messages: DataFrame) -> DataFrame:
+    """Add the typed event and ``reason``, its first fault or null. Only the time is required."""
+    given = {f"_has_{name}": F.col(name).isNotNull() for name in NUMBER_FIELDS}
+    fault = F.when(~F.col("is_object"), "bad_json").when(F.col("event_time").isNull(), "bad_time")
+    for name, is_given in zip(NUMBER_FIELDS, given):
+        fault = fault.when(F.col(is_given) & F.col(name).isNull(), "bad_number")
+    return to_events(decode(messages).withColumns(given)).withColumn("reason", fault).drop(*given)
 
 
 def route_messages(messages: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Append every message to exactly one of the tables; routing them again adds nothing."""
     delivery = delivery_of(messages)
     is_faulty = F.col("reason").isNotNull()
-    judged = to_events(decode(messages).withColumn("reason", first_fault()))
     # Payloads are parsed once for both tables, and stay in the cache only for the quarantine.
-    rows = judged.withColumn("payload", F.when(is_faulty, F.col("payload")))
+    rows = with_reason(messages).withColumn("payload", F.when(is_faulty, F.col("payload")))
     with cached(rows):
         accepted.append(rows.where(~is_faulty), delivery)
         quarantine.append(rows.where(is_faulty).hint("rebalance"), delivery)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import SALT, find_hot_keys
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+# As CSV text. It holds a row for each of the million file splits of 100 TB.
+MAX_BROADCAST_BYTES = 128 * 2**20
 
 
 def _join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,7 +61,7 @@ def small_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     the table is measured first, and salted instead of broadcast if it turns out large. That reads
     it twice: pass one that is stored or checkpointed.
     """
-    (size,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    (size,) = table.selectExpr("sum(octet_length(to_csv(struct(*))))").first()
     if (size or 0) > MAX_BROADCAST_BYTES:
         return salted_lookup(rows, table, keys)
     return lookup(rows, F.broadcast(table), keys)

@@ -28,20 +28,20 @@ def export_window_shift(
     Malformed lines keep their place in the count but have no time.
     """
     lines = Warehouse(spark, data_dir).read(EXPORT_LINES)
-    sizes = exports.file_sizes(lines)
     times = exports.parse_lines(lines).select("line_id", "file_name", "line_no", "event_time")
-    return assign_windows(exports.number_data_lines(times, sizes), sizes, replay).select(
+    return assign_windows(exports.number_data_lines(times), replay).select(
         "line_id",
         "window_no",
         "file_name",
-        "row_no",
+        F.col("line_no").alias("row_no"),
         F.date_format(shifted_time(), TIME_FORMAT).alias("shifted_time"),
     )
 
 
 def export_chunk_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Draw exactly a tenth of every 10,000 export lines, for a sample that covers a file evenly."""
-    sample = exports.sample_chunks(Warehouse(spark, data_dir).read(EXPORT_LINES), seed=seed)
+    numbered = exports.number_data_lines(Warehouse(spark, data_dir).read(EXPORT_LINES))
+    sample = exports.sample_chunks(numbered, seed=seed)
     return sample.select("line_id", "file_name", "chunk_no", "line_text")
 
 

@@ -287,7 +287,7 @@ class Table:
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         (
             rows.withColumn("event_date", F.to_date(self.spec.dated_by))
-            .withColumn("_lane", F.spark_partition_id() % lanes)
+            .withColumn("_lane", F.pmod(F.hash(self.spec.dated_by), lanes))
             .hint("rebalance", "event_date", "_lane")
             .drop("_lane")
             .sortWithinPartitions("event_date", *self.spec.sorted_by)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.files import Files
@@ -38,73 +38,104 @@ EXPORT_FIELDS = (
 CSV_SCHEMA = ddl(dict.fromkeys([*EXPORT_FIELDS, "malformed_line"], "string"))
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed_line"}
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
-def read_export_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The non-blank data lines as ``file_name``, the export's fields and ``malformed_line``.
 
-    Spark counts a line's fields only when it reads all of them, so persist the result before
-    selecting from it.
-    """
-    reader = spark.read.format("csv").schema(CSV_SCHEMA)
-    return _read(spark, reader.options(header=True, enforceSchema=False, **CSV_OPTIONS), paths)
-
-
-def read_export_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """All data lines, blank ones too, as ``file_name``, ``line_no`` from 1 and ``line_text``.
+class Exports:
+    """Those of ``paths`` that exist; a missing export is skipped with a warning.
 
-    Each file split numbers its own lines and is then shifted by the splits before it, so a large
-    export is numbered in parallel and its text is never shuffled.
+    Exports are large, so they are read again where needed and never cached, copied or shuffled.
     """
-    lines = cut_lineage(
-        _read(spark, spark.read.format("text").schema("line_text string"), paths).select(
-            "file_name",
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self._spark = spark
+        self._locations: dict[str, str] = {}
+        for path in paths:
+            files = Files(spark, path)
+            if not files.exists(path):
+                log.warning("Skipping the export %s: it does not exist.", path)
+                continue
+            location = files.absolute(path)
+            name = location.rpartition("/")[2]
+            if self._locations.setdefault(name, location) != location:
+                raise ValueError(f"Two exports are named {name}.")
+
+    def records(self) -> DataFrame:
+        """The data lines that have nine fields, as ``file_name`` and those fields."""
+        reader = self._spark.read.format("csv").schema(CSV_SCHEMA).options(**CSV_OPTIONS)
+        # With pruning, Spark would count only the fields that a query asks for.
+        rows = self._load(reader.options(header=True, enforceSchema=False, columnPruning=False))
+        return rows.where("malformed_line IS NULL").select(self._file_name(), *EXPORT_FIELDS)
+
+    def malformed_lines(self) -> DataFrame:
+        """The other lines, except blank ones, as ``file_name`` and ``line_text``."""
+        text = F.col("line_text")
+        # Only a line with quotes or the wrong number of commas needs to be parsed.
+        commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+        is_suspect = text.contains('"') | (commas != len(EXPORT_FIELDS) - 1)
+        suspects = self._text().where(is_suspect & text.rlike(r"[^\x00- ]"))
+        malformed = with_fields(suspects).where("malformed_line IS NOT NULL")
+        return malformed.select(self._file_name(), text)
+
+    def numbered_lines(self) -> DataFrame:
+        """All data lines, blank ones too, as ``file_name``, ``line_no`` and ``line_text``.
+
+        ``line_no`` counts from 1 to the export's ``file_lines``. A first pass counts the lines of
+        each file split; the second numbers every split on its own, after the splits before it.
+        """
+        # Spark sizes splits by the cores it has at the time, but both passes must cut alike.
+        if self._spark.conf.get(_MIN_SPLITS, None) is None:
+            self._spark.conf.set(_MIN_SPLITS, self._spark.sparkContext.defaultParallelism)
+        lines = self._text().select(
+            "*",
+            F.col("_metadata.file_block_start").alias("start"),
             F.spark_partition_id().alias("task"),
+            F.xxhash64("_metadata").alias("split"),
             F.monotonically_increasing_id().alias("id"),
-            "line_text",
         )
-    ).withColumn("split", F.xxhash64("path", "split_start"))
-    # Two numbers name a split, so that the starts of a million splits can still be broadcast.
-    split = ["task", "split"]
-    headers = (F.col("split_start") == 0).cast("int")
-    sizes = lines.groupBy(*split, "file_name", "path", "split_start").agg(
-        (F.count("*") - headers).alias("size"), (F.min("id") + headers).alias("first_id")
-    )
-    starts = sizes.withColumn("place", F.struct("path", "split_start")).select(
-        *split,
-        "first_id",
-        or_zero(F.sum("size").over(earlier_rows(["file_name"], "place"))).alias("lines_before"),
-    )
-    line_no = F.col("lines_before") + F.col("id") - F.col("first_id") + 1
-    wrong_header = F.concat(F.lit("Not the header of an export: first line of "), "path")
-    is_data = (
-        F.when(F.col("id") >= F.col("first_id"), True)
-        .when(F.col("line_text") == ",".join(EXPORT_FIELDS), False)
-        .otherwise(F.raise_error(wrong_header))
-    )
-    numbered = small_lookup(lines, cut_lineage(starts), split).where(is_data)
-    return numbered.select("file_name", line_no.alias("line_no"), "line_text")
-
-
-def _read(spark: SparkSession, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """Load the exports that exist, and tell each row which one it came from."""
-    found = {}
-    for path in paths:
-        files = Files(spark, path)
-        if not files.exists(path):
-            log.warning("Skipping the export %s: it does not exist.", path)
-            continue
-        location = files.absolute(path)
-        name = location.rpartition("/")[2]
-        if found.setdefault(name, location) != location:
-            raise ValueError(f"Two exports are named {name}.")
-
-    rows = reader.option("recursiveFileLookup", True).load(list(found.values()))
-    # Paths are reported as URIs, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    depths = sorted({location.count("/") + 1 for location in found.values()})
-    ancestors = [F.substring_index(path, "/", depth) for depth in depths]
-    exports = [F.when(ancestor.isin(*found.values()), ancestor) for ancestor in ancestors]
-    export = F.coalesce(*exports, F.lit(None).cast("string"))
-    return rows.withColumn("file_name", F.substring_index(export, "/", -1))
+        wrong_header = F.concat(F.lit("Not the header of an export: first line of "), "path")
+        is_data = (
+            F.when(F.col("id") >= F.col("first_id"), True)
+            .when(F.col("first_id").isNull(), F.raise_error("The file splits changed; run again."))
+            .when(F.col("line_text") == ",".join(EXPORT_FIELDS), False)
+            .otherwise(F.raise_error(wrong_header))
+        )
+        line_no = F.col("lines_before") + F.col("id") - F.col("first_id") + 1
+        placed = small_lookup(lines, self._splits(lines), ["task", "split"]).where(is_data)
+        return placed.select("file_name", line_no.alias("line_no"), "line_text", "file_lines")
+
+    def _splits(self, lines: DataFrame) -> DataFrame:
+        """Per split, the id of its first data line and where that line stands in its export."""
+        headers = (F.col("start") == 0).cast("int")
+        sizes = lines.groupBy("task", "split", "path", "start").agg(
+            (F.count("*") - headers).alias("size"), (F.min("id") + headers).alias("first_id")
+        )
+        splits = sizes.select("*", self._file_name(), F.struct("path", "start").alias("place"))
+        before = or_zero(F.sum("size").over(earlier_rows(["file_name"], "place")))
+        in_all = F.sum("size").over(Window.partitionBy("file_name"))
+        counts = before.alias("lines_before"), in_all.alias("file_lines")
+        return cut_lineage(splits.select("task", "split", "first_id", "file_name", *counts))
+
+    def _text(self) -> DataFrame:
+        return self._load(self._spark.read.format("text").schema("line_text string"))
+
+    def _load(self, reader: DataFrameReader) -> DataFrame:
+        rows = reader.option("recursiveFileLookup", True).load(list(self._locations.values()))
+        return rows.withColumn("path", F.col("_metadata.file_path"))
+
+    def _file_name(self) -> Column:
+        """The name of the export that the file at ``path`` is, or is a part of."""
+        locations = list(self._locations.values())
+        # Paths are reported as URIs, in which a plus sign stands for itself.
+        path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        depths = sorted({location.count("/") + 1 for location in locations}) or [0]
+        *higher, deepest = [F.substring_index(path, "/", depth) for depth in depths]
+        export = F.coalesce(*[F.when(folder.isin(locations), folder) for folder in higher], deepest)
+        return F.substring_index(export, "/", -1).alias("file_name")
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the fields of ``line_text``, and ``malformed_line``, which is null if there are nine."""
+    record = F.from_csv("line_text", CSV_SCHEMA, CSV_OPTIONS)
+    # Neither filters nor pruning get below a generator, so the line is split once and in full.
+    return lines.select("*", F.inline_outer(F.array(record)))

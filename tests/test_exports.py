@@ -17,7 +17,7 @@ from shoptrail.ingest.replay import Replay, RowWindow, replay_exports, replay_me
 from shoptrail.plans.defaults import PERIOD
 from shoptrail.plans.ingestion import export_chunk_sample
 from shoptrail.sinks.topic import publish_to_folder
-from shoptrail.sources.exports import EXPORT_FIELDS, read_export_lines
+from shoptrail.sources.exports import EXPORT_FIELDS, Exports
 from tests.support import UUID, assert_same_rows, data_dir, plan_of, rows_of, sql_rows
 
 HEADER = ",".join(EXPORT_FIELDS)
@@ -41,12 +41,13 @@ def many_lines(spark, count: int):
         F.lit("big.csv").alias("file_name"),
         F.col("id").alias("line_no"),
         F.lit(line()).alias("line_text"),
+        F.lit(count).alias("file_lines"),
     )
 
 
 def test_loading_types_whole_lines_and_sets_the_others_aside(tmp_path, warehouse, caplog):
-    short, overlong = "a,b,c", line() + ",extra"
-    lines = [line(1, brand='" x, ""y"" \\"'), "", short, line(2, brand="", price="n/a"), overlong]
+    malformed = ["a,b,c", line() + ",extra", line().replace("a.b,b", '"a.b,b"')]
+    lines = [line(1, brand='" x, ""y"" \\"'), "", " ", *malformed, line(2, brand="", price="n/a")]
     paths = [export(tmp_path / "oct 1+ä%.csv", lines), str(tmp_path / "missing.csv")]
     exports.load_exports([*paths, export(tmp_path / "nov.csv.gz", [line(3)] * 2)], warehouse)
 
@@ -60,7 +61,7 @@ def test_loading_types_whole_lines_and_sets_the_others_aside(tmp_path, warehouse
         ],
     )
     quarantine = warehouse.read(exports.QUARANTINED_LINES)
-    assert_same_rows(quarantine, [("oct 1+ä%.csv", short), ("oct 1+ä%.csv", overlong)])
+    assert_same_rows(quarantine, [("oct 1+ä%.csv", text) for text in malformed])
     assert "missing.csv" in caplog.text
 
 
@@ -76,7 +77,7 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path, warehouse):
     with pytest.raises(Exception, match="header"):
         exports.load_exports(paths, warehouse)
     with pytest.raises(Exception, match="header"):
-        replay_messages(read_export_lines(spark, paths), Replay(RUN_DATE)).collect()
+        replay_messages(Exports(spark, paths).numbered_lines(), Replay(RUN_DATE)).collect()
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, set_conf):
@@ -84,10 +85,15 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, set_conf):
     texts = [line(number) if number % 9 else "" for number in range(1, 201)]
     export(tmp_path / "parts" / "b.csv", texts[120:])
     export(tmp_path / "parts" / "a.csv", texts[:120])
-    whole = export(tmp_path / "whole.csv", texts, newline="\r\n")
-    lines = read_export_lines(spark, [whole, str(tmp_path / "parts")])
-    numbered = list(enumerate(texts, start=1))
+    whole = export(tmp_path / "deeper" / "whole.csv", texts, newline="\r\n")
+    lines = Exports(spark, [whole, str(tmp_path / "parts")]).numbered_lines()
+    numbered = [(number, text, 200) for number, text in enumerate(texts, start=1)]
     assert_same_rows(lines, [(name, *row) for name in ("whole.csv", "parts") for row in numbered])
+    assert "Exchange hashpartitioning" not in plan_of(lines)
+
+    set_conf({"spark.sql.files.maxPartitionBytes": "900"})
+    with pytest.raises(Exception, match="splits changed"):
+        replay_messages(lines, Replay(RUN_DATE)).collect()
 
 
 @pytest.mark.parametrize("rest, drawn", [(4, 0), (5, 0), (15, 2), (25, 2), (26, 3)])

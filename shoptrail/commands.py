@@ -137,10 +137,10 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table reads any more. Nothing is removed."""
+    """List the files and folders that no table reads any more. Nothing is removed."""
     for table in Warehouse(spark, options.tables).tables():
-        for folder in table.unused_folders():
-            print(folder)
+        for path in table.unused_paths():
+            print(path)
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top
+from shoptrail.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -71,8 +72,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     Only so many keys can each fill a share of a partition, so the number of shuffle partitions
     bounds what is collected.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_keys = math.ceil(partitions / HOT_LOAD)
+    most_keys = math.ceil(shuffle_partitions(rows.sparkSession) / HOT_LOAD)
     # All rows share the hash in place 0, so its count is the size of the sample.
     hashes = F.array(F.lit(0), *[F.xxhash64(*keys) for keys in key_sets])
     counts = (

@@ -117,14 +117,15 @@ class Table:
         version = self._existing()
         return self._merged(with_keys(self._rows(version), wanted, self.spec.keys), version)
 
-    def unused_folders(self) -> list[str]:
-        """The folders that hold none of the current rows: replaced, abandoned or being written.
+    def unused_paths(self) -> list[str]:
+        """Old version files, oldest first, and folders that are replaced, abandoned or unfinished.
 
         They are only named. Whoever runs the jobs knows when no reader or writer needs them.
         """
-        used = self._current().parts
-        parts = [name for name in self._files.names(self.path) if name.startswith("part=")]
-        return [f"{self.path}/{name}" for name in parts if name not in used]
+        version = self._current()
+        old = [self._version_path(no) for no in self._version_numbers() if no < version.number]
+        parts = {name for name in self._files.names(self.path) if name.startswith("part=")}
+        return old + [f"{self.path}/{name}" for name in sorted(parts - version.parts)]
 
     def create(self) -> Table:
         """Start the table empty, unless it exists."""
@@ -201,18 +202,21 @@ class Table:
         return rows.where(F.to_date(self.spec.dated_by).between(*days))
 
     def _current(self) -> _Version:
-        """The newest version. Once one is known, only the appearance of the next is looked for."""
-        if self._seen.number and not self._files.exists(self._version_path(self._seen.number + 1)):
+        """The newest version. They are listed only if the known one is gone or has a successor."""
+        own, following = (self._version_path(self._seen.number + step) for step in (0, 1))
+        if self._seen.number and not self._files.exists(following) and self._files.exists(own):
             return self._seen
-        names = self._files.names(f"{self.path}/_versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if numbers:
+        if numbers := self._version_numbers():
             text = self._files.read_text(self._version_path(max(numbers)))
             self._seen = _Version(**json.loads(text))
         elif self._files.exists(self.plain_path):
             self._seen = _Version(origin=self._files.absolute(self.plain_path))
         return self._seen
 
+    def _version_numbers(self) -> list[int]:
+        names = self._files.names(f"{self.path}/_versions")
+        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:010d}.json"
 

@@ -4,9 +4,11 @@ import pytest
 
 from shoptrail.analytics.rollup import DAILY_ROLLUP
 from shoptrail.cli import main
+from shoptrail.ingest.exports import EXPORTED_EVENTS
 from shoptrail.plans import catalog
 from shoptrail.schemas import CART_SCORES, PREDICTIONS, RAW_EVENTS, SESSION_COUNTERS
 from shoptrail.sinks.database import Database
+from shoptrail.sources.exports import EXPORT_FIELDS
 from tests.support import assert_same_rows, data_dir, event, frame, sql_rows
 
 
@@ -74,3 +76,23 @@ def test_from_a_database_and_back(spark, run, tmp_path, warehouse, database_url,
     run("dashboard", "--out", tmp_path / "panels", "--period", "2024-07-01", "2025-01-01", *address)
     panel = spark.read.jdbc(database_url, "panel_conversion_rate")
     assert_same_rows(panel, [(2, 1, 50.0)])
+
+
+def test_loading_reporting_drilling_and_tidying(spark, run, tmp_path, warehouse, capsys):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{','.join(EXPORT_FIELDS)}\n2019-11-01 08:00:00 UTC,purchase,1,,,,2.5,7,s\n")
+    run("load-exports", export)
+    assert warehouse.read(EXPORTED_EVENTS).count() == 1
+
+    dates = ["--run-date", "2025-01-01", "--period", "2024-07-01", "2025-01-01"]
+    run("exports-to-revenue", export, *dates)
+    assert "2024-08-01 00:00:00" in capsys.readouterr().out
+
+    scratch, report = str(tmp_path / "drill"), str(tmp_path / "report")
+    topic = ["--topic-folder", f"{warehouse.root}/topic"]
+    main(["drill", "--tables", scratch, *topic, "--crash-after", "0", "--save", report])
+    assert_same_rows(spark.read.parquet(report), [(7, 1, 2.5, 0)])
+
+    run("compact")
+    run("unused")
+    assert capsys.readouterr().out.count("raw_events/part=") == 1

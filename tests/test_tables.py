@@ -102,7 +102,17 @@ def test_files_of_a_killed_write_are_never_read(warehouse, rows):
     rows(("ghost", 2)).write.parquet(f"{table.path}/part=0000000002-killed")
     table.append(rows(("b", 3)))
     assert_same_rows(warehouse.read(PLAIN), [("a", 1), ("b", 3)])
-    assert table.unused_folders() == [f"{table.path}/part=0000000002-killed"]
+    unused = [Path(path).name for path in table.unused_paths()]
+    assert unused == ["0000000001.json", "part=0000000002-killed"]
+
+
+def test_an_idle_reader_finds_the_newest_version_after_old_ones_were_removed(warehouse, rows):
+    reader, writer = warehouse.table(PLAIN).create(), warehouse.table(PLAIN)
+    for value in range(2):
+        writer.append(rows(("a", value)))
+    for path in writer.unused_paths():
+        Path(path).unlink()
+    assert_same_rows(reader.read(), [("a", 0), ("a", 1)])
 
 
 def test_a_reader_keeps_the_version_it_opened(warehouse, rows):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shoptrail.analytics import panels
 from shoptrail.analytics.rollup import DIMENSIONS, as_measures, roll_up
 from shoptrail.functions.events import PURCHASE, is_type
-from shoptrail.model.predictions import live_prediction, log_entries
+from shoptrail.model.predictions import live_prediction
 from shoptrail.period import Period
-from shoptrail.schemas import CART_SCORES, TableSpec
+from shoptrail.schemas import TableSpec
 from shoptrail.session import cut_lineage, run_together
 from shoptrail.sinks.database import Database
 from shoptrail.warehouse import Warehouse
@@ -34,14 +34,18 @@ def additive_panels(
 
 
 def refresh_dashboard(
-    source: Warehouse, target: Warehouse, period: Period, categories: Sequence[str] | None = None
+    source: Warehouse,
+    score_log: DataFrame,
+    target: Warehouse,
+    period: Period,
+    categories: Sequence[str] | None = None,
 ) -> dict[str, DataFrame]:
     """Replace one table per panel in ``target``, and return the tables by name.
 
     The seven panels that follow the time range share one scan of it, rolled up by hour. Only
     purchases need category, brand and tier there, which keeps that rollup small.
     """
-    events, scores = source.events(), source.table(CART_SCORES).read_or_empty()
+    events = source.events()
     details = {name: F.when(is_type(PURCHASE), F.col(name)) for name in DIMENSIONS}
     hourly = cut_lineage(roll_up(as_measures(source.events(period)).withColumns(details), "hour"))
     contents = {
@@ -49,7 +53,7 @@ def refresh_dashboard(
         "price_volatility": panels.price_volatility(hourly),
         "live_purchases": panels.live_purchases(events),
         "category_values": panels.category_values(events),
-        "live_prediction": live_prediction(log_entries(scores)),
+        "live_prediction": live_prediction(score_log),
     }
     writes = [
         partial(target.publish, TableSpec(name, dict(rows.dtypes)), rows)

@@ -80,6 +80,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--out", required=True, help="the folder for the panel tables")
 
     add(commands.compact, _add_days)
+    add(commands.repack).add_argument("name", metavar="TABLE")
     add(commands.unused)
     return parser
 

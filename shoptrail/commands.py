@@ -19,7 +19,7 @@ from shoptrail.model.selection import best_settings
 from shoptrail.model.training import Boosting, train_and_evaluate
 from shoptrail.period import Days, Period
 from shoptrail.plans import catalog
-from shoptrail.schemas import CATEGORY_COUNTERS, RAW_EVENTS, SESSION_COUNTERS
+from shoptrail.schemas import CATEGORY_COUNTERS, RAW_EVENTS, SCORE_LOG, SESSION_COUNTERS
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.tables import Delivery
@@ -122,7 +122,8 @@ def train(spark: SparkSession, options: Namespace) -> None:
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Publish every dashboard panel as a table, by default for the last half year."""
     source, target = Warehouse(spark, options.tables), Warehouse(spark, options.out)
-    panels = refresh_dashboard(source, target, _period(options), options.category)
+    score_log = source.table(SCORE_LOG).read_or_empty()
+    panels = refresh_dashboard(source, score_log, target, _period(options), options.category)
     if database := _database(spark, options):
         copy_to_database(panels, database)
 
@@ -136,6 +137,14 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         rollup.refresh_daily_rollup(events, daily, days)
 
 
+def repack(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a table that a stream appends to into few files, with its rows unchanged."""
+    tables = {table.spec.name: table for table in Warehouse(spark, options.tables).tables()}
+    if options.name not in tables:
+        raise SystemExit(f"There is no table {options.name} in {options.tables}.")
+    tables[options.name].rewrite(lambda rows: rows.hint("rebalance"))
+
+
 def unused(spark: SparkSession, options: Namespace) -> None:
     """List the files and folders that no table reads any more. Nothing is removed."""
     for table in Warehouse(spark, options.tables).tables():

@@ -84,7 +84,8 @@ def dashboard_refresh_job(
 ) -> DataFrame:
     """Publish all ten panels as tables, and return each published row's label and main figure."""
     source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
-    return dashboard.overview(dashboard.refresh_dashboard(source, target, period, categories))
+    log = predictions.log_entries(source.read(CART_SCORES))
+    return dashboard.overview(dashboard.refresh_dashboard(source, log, target, period, categories))
 
 
 def daily_dashboard_rollup(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shoptrail.files import Files
 from shoptrail.schemas import TOPIC_MESSAGES, TableSpec
 
 DEFAULT_TOPIC = "user_behavior"
@@ -34,6 +35,8 @@ def parquet_stream(
     unset, or files that were written in that order. ``tolerate_expired`` goes past files that were
     cleared away between being listed and being read.
     """
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(f"There is nothing to stream at {path}.")
     # Spark streams from a single file only if a pattern names it.
     pattern = re.sub(r"(\w)/*$", r"[\1]", path)
     reader = _file_reader(spark, batch_files).option("ignoreMissingFiles", tolerate_expired)

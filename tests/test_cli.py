@@ -9,6 +9,7 @@ from shoptrail.plans import catalog
 from shoptrail.schemas import CART_SCORES, PREDICTIONS, RAW_EVENTS, SESSION_COUNTERS
 from shoptrail.sinks.database import Database
 from shoptrail.sources.exports import EXPORT_FIELDS
+from shoptrail.warehouse import Warehouse
 from tests.support import assert_same_rows, data_dir, event, frame, sql_rows
 
 
@@ -60,6 +61,10 @@ def test_from_exports_to_a_scored_stream_and_a_dashboard(run, tmp_path, warehous
 
     run("dashboard", "--out", tmp_path / "panels", "--period", "2024-07-01", "2025-01-01")
     assert len(list((tmp_path / "panels").iterdir())) == 10
+    panel = Warehouse(warehouse.spark, tmp_path / "panels").sql("FROM live_prediction")
+    assert panel.first().log_length == new_carts
+    run("repack", CART_SCORES.name)
+    assert len(warehouse.read(CART_SCORES).inputFiles()) == 1
     run("query", "live_prediction")
     assert f"{new_carts}|" in capsys.readouterr().out
 

@@ -1,4 +1,4 @@
-"""Where intermediate results go, and independence from the session's time zone."""
+"""Where intermediate results go, and independence from time zones and lost executors."""
 
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -8,6 +8,7 @@ import pytest
 
 from shoptrail.period import Period
 from shoptrail.plans.dashboard import price_volatility
+from shoptrail.plans.ingestion import cart_purchase_extract
 from shoptrail.plans.sql import load_sql
 from shoptrail.session import cached, new_folder, run_together, shared_folder
 from tests.support import assert_matches_sql
@@ -33,6 +34,18 @@ def test_only_a_single_machine_may_fall_back_on_a_temporary_folder():
         shared_folder(session_on("yarn"))
 
 
+def test_a_result_outlives_all_that_executors_held(spark, batched_dir):
+    ranked, sql = cart_purchase_extract(spark, batched_dir), load_sql("cart_purchase_extract")
+    assert_matches_sql(ranked, batched_dir, sql)
+
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in list(context.getPersistentRDDs()):
+        environment.blockManager().removeRdd(cached_id)
+    assert_matches_sql(ranked, batched_dir, sql)
+
+
 def test_results_do_not_depend_on_the_zone_a_session_came_with(spark, awkward_dir, set_conf):
     set_conf({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     result = price_volatility(spark, awkward_dir)

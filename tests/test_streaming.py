@@ -132,6 +132,11 @@ def test_scoring_fails_at_the_start_without_a_model(spark, topic):
         streams.stream_cart_scoring(spark, str(topic.path.parent))
 
 
+def test_a_missing_topic_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="topic_messages"):
+        streams.stream_fact_append(spark, str(tmp_path))
+
+
 def test_the_watermark_follows_all_events_and_releases_old_minutes(topic, file_by_file, warehouse):
     def purchase(seconds, price):
         return payload("purchase", at(seconds), price=price)

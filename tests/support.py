@@ -10,12 +10,15 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.model.features import CART_IDENTITY
+from shoptrail.plans.sql import load_sql
 from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
 
 NOON = datetime(2024, 8, 1, 12)
@@ -148,6 +151,17 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert _close(one, other), f"{one} instead of {other}"
 
 
+def assert_has_all_carts(scores: DataFrame, folder: str, where: str = "true") -> None:
+    carts = sql_rows(folder, f"SELECT * FROM ({load_sql('cart_purchase_label')}) WHERE {where}")
+    assert_same_rows(scores.select(*CART_IDENTITY, "label"), carts)
+
+
+def pairwise_auc(cases: Sequence[Row]) -> float:
+    """The definition of ROC AUC, over all pairs of a buyer's and a non-buyer's score."""
+    buyers, others = ([case.probability for case in cases if case.label == kind] for kind in (1, 0))
+    return (np.sign(np.subtract.outer(buyers, others)).mean() + 1) / 2
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in a double rarely decides the order."""
     exact = [repr(None if isinstance(value, float | list) else value) for value in row]

@@ -23,6 +23,11 @@ def in_period(folder: str, statement: str) -> list[tuple]:
     return sql_rows(folder, complete(f"-- uses: period_events\n{statement}"))
 
 
+@pytest.fixture(params=["shop", "awkward"])
+def folder(request, awkward_dir):
+    return data_dir("sf0.1") if request.param == "shop" else awkward_dir
+
+
 def test_percentages_round_exact_halves_up(spark):
     counts = frame(spark, "part bigint, whole bigint", [(201, 20_000), (1, 32), (2, 3), (0, 0)])
     shares = counts.select(percentage(F.col("part"), F.col("whole")))
@@ -113,8 +118,7 @@ def test_the_score_log_is_the_same_appended_in_steps_or_at_once(spark):
         assert rows_of(entries) == [(1, 0.6), (2, 0.7), (3, 0.8)]
 
 
-def test_audience_estimates_are_within_five_percent(spark):
-    folder = data_dir("sf0.1")
+def test_audience_estimates_are_within_five_percent(spark, folder):
     exact = in_period(
         folder,
         """SELECT event_time::DATE, count(*), count(DISTINCT user_id), count(DISTINCT user_session),
@@ -127,8 +131,7 @@ def test_audience_estimates_are_within_five_percent(spark):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05)
 
 
-def test_price_quantiles_are_prices_near_the_right_rank(spark):
-    folder = data_dir("sf0.1")
+def test_price_quantiles_are_prices_near_the_right_rank(spark, folder):
     prices = in_period(
         folder,
         """SELECT category_level1, list(price ORDER BY price) FROM period_events
@@ -145,8 +148,7 @@ def test_price_quantiles_are_prices_near_the_right_rank(spark):
             assert min(abs(rank - share * count) for rank in ranks) <= 1 + count / 100
 
 
-def test_sampled_revenue_is_within_four_standard_errors(spark):
-    folder = data_dir("sf0.1")
+def test_sampled_revenue_is_within_four_standard_errors(spark, folder):
     rows = rows_of(shoppers.sampled_monthly_revenue(spark, folder))
     estimates = {row[0]: row[2:] for row in rows}
     for month, count, revenue, squares in in_period(

@@ -24,7 +24,15 @@ from shoptrail.plans.monitoring import score_recalibration
 from shoptrail.plans.sql import complete, load_sql
 from shoptrail.session import cut_lineage
 from shoptrail.warehouse import Warehouse
-from tests.support import assert_same_rows, data_dir, frame, rows_of, sql_rows
+from tests.support import (
+    assert_has_all_carts,
+    assert_same_rows,
+    data_dir,
+    frame,
+    pairwise_auc,
+    rows_of,
+    sql_rows,
+)
 
 TINY = Boosting(rounds=4, max_depth=4, min_leaf_rows=2)
 
@@ -34,17 +42,6 @@ def shop_dir():
     return data_dir("sf0.01")
 
 
-def pairwise_auc(cases) -> float:
-    """The definition of ROC AUC, over all pairs of a buyer's and a non-buyer's score."""
-    buyers, others = ([case.probability for case in cases if case.label == kind] for kind in (1, 0))
-    return (np.sign(np.subtract.outer(buyers, others)).mean() + 1) / 2
-
-
-def assert_has_all_carts(scores, folder: str, where: str = "true") -> None:
-    carts = sql_rows(folder, f"SELECT * FROM ({load_sql('cart_purchase_label')}) WHERE {where}")
-    assert_same_rows(scores.select(*CART_IDENTITY, "label"), carts)
-
-
 def test_the_split_is_exact_per_label_and_weighs_both_alike(spark, awkward_dir):
     split = stratified_split(spark, awkward_dir)
     assert_has_all_carts(split, awkward_dir)

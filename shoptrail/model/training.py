@@ -29,6 +29,10 @@ log = logging.getLogger(__name__)
 # split it off, and "missing goes left" holds at every node.
 MISSING_INPUT = -1e300
 
+# On many carts the held-out loss creeps down for ever. It has stopped falling once a round takes
+# less than this share off it.
+MIN_LOSS_DROP = 1e-4
+
 # Boosting runs one Spark job per tree level, so tasks much smaller than this are all overhead.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -118,7 +122,7 @@ class Trainer:
     def fit(self, settings: Boosting) -> PurchaseModel:
         estimator = settings.estimator()
         if self._validates:
-            estimator.setParams(validationIndicatorCol="validates", validationTol=0.0)
+            estimator.setParams(validationIndicatorCol="validates", validationTol=MIN_LOSS_DROP)
         trees = tree_table(self._spark, estimator.fit(self._vectors), self._features)
         return PurchaseModel(self._features, trees, self._means)
 

@@ -27,11 +27,14 @@ UUID = "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"
 DUCKDB_TYPES = {
     "string": "VARCHAR",
     "int": "INTEGER",
+    "array<int>": "INTEGER[]",
     "array<double>": "DOUBLE[]",
 }
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 

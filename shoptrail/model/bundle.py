@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.model.encoding import Feature, read_features
 from shoptrail.schemas import MODEL_FEATURES, MODEL_TREES, TableSpec
 from shoptrail.warehouse import Warehouse
 
@@ -27,23 +25,17 @@ MODEL_BUNDLE = TableSpec(
 
 @dataclass(frozen=True)
 class PurchaseModel:
-    """The input layout with its scaler, the ``model_trees`` rows, and any saved category means."""
+    """The ``model_features`` and ``model_trees`` rows, and any saved category means."""
 
-    features: tuple[Feature, ...]
+    features: DataFrame
     trees: DataFrame
     category_means: DataFrame | None = None
 
     def save(self, folder: Warehouse) -> None:
         if self.category_means is None:
             raise ValueError("A bundle needs the category means that the model was trained with.")
-        names, means, deviations = zip(*self.features)
-        columns = [names, range(len(names)), means, deviations]
-        layout = pa.table(list(map(pa.array, columns)), names=list(MODEL_FEATURES.columns))
-        rows = (
-            folder.spark.createDataFrame(layout, MODEL_FEATURES.ddl)
-            .unionByName(self.trees, allowMissingColumns=True)
-            .unionByName(self.category_means, allowMissingColumns=True)
-        )
+        rows = self.features.unionByName(self.trees, allowMissingColumns=True)
+        rows = rows.unionByName(self.category_means, allowMissingColumns=True)
         folder.table(MODEL_BUNDLE).replace(rows.hint("rebalance"))
 
     @classmethod
@@ -53,14 +45,14 @@ class PurchaseModel:
         Raises ``TableNotFound`` if it has neither.
         """
         if not folder.table(MODEL_BUNDLE).exists():
-            return cls(read_features(folder.read(MODEL_FEATURES)), folder.read(MODEL_TREES))
+            return cls(folder.read(MODEL_FEATURES), folder.read(MODEL_TREES))
         bundle = folder.read(MODEL_BUNDLE)
 
         def part(key: str, *values: str) -> DataFrame:
             return bundle.where(F.col(key).isNotNull()).select(key, *values)
 
         return cls(
-            read_features(part(*MODEL_FEATURES.columns)),
+            part(*MODEL_FEATURES.columns),
             part(*MODEL_TREES.columns),
             part("category_code", "category_avg"),
         )

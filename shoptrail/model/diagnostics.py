@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CATEGORY_LEVELS
 from shoptrail.functions.numbers import log_loss, sigmoid
 from shoptrail.model.encoding import NUMERIC_FEATURES, describe_scaled
-from shoptrail.model.features import (
-    UNSERVED_FEATURES,
-    carts_of,
-    with_all_features,
-    with_stored_counts,
-)
+from shoptrail.model.features import UNSERVED_FEATURES, complete_examples, with_stored_counts
 from shoptrail.model.predictions import predicts_purchase
 from shoptrail.model.scoring import Scorer
 from shoptrail.session import cut_lineage
@@ -54,13 +49,9 @@ def loss_curve(
 
 def feature_ablation(carts: DataFrame, scorer: Scorer) -> DataFrame:
     """Per feature group, how far scores move and how many predictions flip with inputs of 0."""
-    sources = [feature.source for feature in scorer.model.features]
-    groups = [
-        [place for place, source in enumerate(sources) if source == group]
-        for group in FEATURE_GROUPS
-    ]
-    scored = carts.select(scorer.log_odds(blanked=[[], *groups]).alias("log_odds"))
-    whole, *ablated = (sigmoid(F.col("log_odds")[place]) for place in range(len(groups) + 1))
+    blanked = [None, *FEATURE_GROUPS]
+    scored = carts.select(scorer.log_odds(blanked=blanked).alias("log_odds"))
+    whole, *ablated = (sigmoid(F.col("log_odds")[place]) for place in range(len(blanked)))
     effects = [
         F.struct(
             F.lit(group).alias("feature_group"),
@@ -77,16 +68,13 @@ def serving_skew(
     events: DataFrame, sessions: DataFrame, categories: DataFrame, scorer: Scorer
 ) -> DataFrame:
     """Per category, the carts' scores from history features against those from stored counters."""
-    stored = {"user_activity_count": "stored_activity", "category_popularity": "stored_popularity"}
-    carts = with_stored_counts(carts_of(events), sessions, categories).withColumnsRenamed(stored)
-    as_served = {name: F.col(column) for name, column in stored.items()}
-    as_served.update(dict.fromkeys(UNSERVED_FEATURES, F.lit(0)))
+    carts = complete_examples(events).withColumn("as_trained", scorer.inputs())
+    uncounted = carts.drop("user_activity_count", "category_popularity")
     scores = {"training": scorer.probability(F.col("as_trained")), "serving": scorer.probability()}
     training, serving = map(F.col, scores)
     return (
-        with_all_features(carts, events)
-        .withColumn("as_trained", scorer.inputs())
-        .withColumns(as_served)
+        with_stored_counts(uncounted, sessions, categories)
+        .withColumns(dict.fromkeys(UNSERVED_FEATURES, F.lit(0)))
         .withColumns(scores)
         .groupBy("category_level1")
         .agg(

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CATEGORY_LEVELS
 from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.ranking import number_rows
-from shoptrail.schemas import TableSpec
-from shoptrail.session import run_together
+from shoptrail.schemas import MODEL_FEATURES, TableSpec
 
 # The first places of the input vector, in order; the category flags follow.
 NUMERIC_FEATURES = (
@@ -27,7 +26,7 @@ NUMERIC_FEATURES = (
 )
 SCALED_FEATURES = ("price", "user_activity_count", "category_popularity")
 
-MAX_FEATURES = 10_000
+LEVEL_INDEXES = {level: f"{level.removeprefix('category_')}_index" for level in CATEGORY_LEVELS}
 
 FEATURE_SCALER = TableSpec(
     "feature_scaler",
@@ -52,39 +51,44 @@ class Feature(NamedTuple):
             return self.name
         return next((level for level in CATEGORY_LEVELS if self.name.startswith(f"{level}_")), None)
 
+    @property
+    def category(self) -> str | None:
+        """The value that sets the feature, if it is a flag."""
+        return self.name.removeprefix(f"{self.source}_") if self.source in CATEGORY_LEVELS else None
+
+    @property
+    def scaling(self) -> tuple[float, float]:
+        """What is taken off the value, and what the rest is divided by."""
+        if self.scale_mean is None or self.scale_std is None:
+            return 0.0, 1.0
+        return self.scale_mean, self.scale_std or 1.0
+
     @property
     def sql(self) -> str:
         """The model's input; 0 before scaling for an unknown feature. Null stays null.
 
         It is SQL text so that a vector of any width reaches the JVM in one call.
         """
-        value = self.source or "0"
-        if value in CATEGORY_LEVELS:
+        value, (mean, deviation) = self.source or "0", self.scaling
+        if self.category is not None:
             # Spelled in hexadecimal, no category needs escaping.
-            category = self.name.removeprefix(f"{value}_").encode().hex()
-            value = f"{value} <=> string(X'{category}')"
-        if self.scale_mean is None or self.scale_std is None:
+            value = f"{value} <=> string(X'{self.category.encode().hex()}')"
+        if (mean, deviation) == (0, 1):
             return f"double({value})"
-        mean, deviation = f"double('{self.scale_mean}')", f"double('{self.scale_std or 1.0}')"
-        return f"(double({value}) - {mean}) / {deviation}"
+        return f"(double({value}) - double('{mean}')) / double('{deviation}')"
 
     def input(self) -> Column:
         return F.expr(self.sql)
 
 
-def input_vector(features: Sequence[Feature], missing: float | None = None) -> Column:
-    """The model's inputs as one array, with ``missing`` in place of null if it is given."""
-    inputs = [feature.sql for feature in features]
-    if missing is not None:
-        inputs = [f"coalesce({value}, double('{missing}'))" for value in inputs]
-    return F.expr(f"array({', '.join(inputs)})").cast("array<double>")
+def input_vector(features: Sequence[Feature]) -> Column:
+    """The model's inputs written out as one array."""
+    return F.expr(f"array({', '.join(feature.sql for feature in features)})").cast("array<double>")
 
 
 def read_features(table: DataFrame) -> tuple[Feature, ...]:
-    """The rows of a feature table in vector order. One too wide to be a model's is refused."""
-    rows = table.orderBy("feature_no").take(MAX_FEATURES + 1)
-    if len(rows) > MAX_FEATURES:
-        raise ValueError(f"A model can't have more than {MAX_FEATURES} features.")
+    """The rows of a feature table in vector order."""
+    rows = sorted(table.collect(), key=lambda row: row.feature_no)
     return tuple(Feature(row.feature_name, row.scale_mean, row.scale_std) for row in rows)
 
 
@@ -151,17 +155,38 @@ def category_flags(vocabulary: DataFrame) -> DataFrame:
 
 def with_level_indexes(carts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add ``level1_index`` and ``level2_index``; a null or unseen value gets the baseline's 0."""
-    for level in CATEGORY_LEVELS:
-        name = f"{level.removeprefix('category_')}_index"
+    for level, name in LEVEL_INDEXES.items():
         indexes = vocabulary.where(F.col("level") == level).select("value", "index")
         carts = small_lookup(carts, indexes.toDF(level, name), [level]).fillna(0, name)
     return carts
 
 
-def fit_features(carts: DataFrame) -> tuple[Feature, ...]:
-    """The whole input layout for a model that learns from ``carts``."""
-    fits = [partial(scaled_features, carts), partial(fit_vocabulary, carts)]
-    scaled, vocabulary = run_together(carts.sparkSession, fits)
-    numeric = [scaled.get(name, Feature(name)) for name in NUMERIC_FEATURES]
-    unscaled = dict.fromkeys(["scale_mean", "scale_std"], F.lit(None))
-    return (*numeric, *read_features(category_flags(vocabulary).withColumns(unscaled)))
+def feature_table(scaled: Mapping[str, Feature], vocabulary: DataFrame) -> DataFrame:
+    """The whole input layout as ``model_features`` rows."""
+    numeric = [
+        (name, place, *scaled.get(name, Feature(name))[1:])
+        for place, name in enumerate(NUMERIC_FEATURES)
+    ]
+    return vocabulary.sparkSession.createDataFrame(numeric, MODEL_FEATURES.ddl).unionByName(
+        category_flags(vocabulary).drop("carts"), allowMissingColumns=True
+    )
+
+
+def with_sparse_vector(
+    carts: DataFrame, scaled: Mapping[str, Feature], vocabulary: DataFrame, missing: float
+) -> DataFrame:
+    """Add ``features``, a Spark ML vector with ``missing`` for null and at most two flags set."""
+    rows = with_level_indexes(carts, vocabulary)
+    parts = [f"_{name}" for name in NUMERIC_FEATURES]
+    for part, name in zip(parts, NUMERIC_FEATURES):
+        rows = rows.withColumn(part, scaled.get(name, Feature(name)).input()).fillna(missing, part)
+    for level, flags in sorted(vocabulary.where("index > 0").groupBy("level").count().collect()):
+        # The baseline comes out as -1, which the encoder takes as unknown: it sets no flag.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": flags}}
+        rows = rows.select("*", (F.col(LEVEL_INDEXES[level]) - 1).alias("_flag", metadata=nominal))
+        encoder = OneHotEncoder(inputCol="_flag", outputCol=f"_{level}", handleInvalid="keep")
+        rows = encoder.fit(rows).transform(rows).drop("_flag")
+        parts.append(f"_{level}")
+    assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+    # Without their description, flags are split at thresholds like any other input.
+    return assembled.withMetadata("features", {}).select(*carts.columns, "features")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, is_type
-from shoptrail.operators.asof import aggregate_before
+from shoptrail.operators.asof import counts_before
 from shoptrail.operators.joins import salted_lookup, small_lookup
 from shoptrail.session import cut_lineage
 
@@ -27,6 +27,12 @@ SCORED_FIELDS = ("event_time", "event_type", "category_code", "price", "user_ses
 # changing them means retraining.
 WEEKEND_DAYS = (5, 6)
 
+# What an earlier event must share with a cart to be counted.
+HISTORY_KEYS = {
+    "user_activity_count": ("user_session",),
+    "category_popularity": ("_day", "category_code"),
+}
+
 UNSERVED_FEATURES = ("hour", "is_weekend", "price_vs_category_avg")
 
 
@@ -41,25 +47,23 @@ def with_label(rows: DataFrame, events: DataFrame) -> DataFrame:
     return labelled.fillna(0, "label")
 
 
-def with_session_activity(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``user_activity_count``, the session's earlier events, to carts in ``events``."""
-    return _with_earlier_events(carts, events, "user_session", "user_activity_count")
-
-
-def with_category_popularity(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Add ``category_popularity``, the code's earlier events that day, to carts in ``events``."""
-    return _with_earlier_events(carts, events, "category_code", "category_popularity", daily=True)
-
-
-def _with_earlier_events(
-    carts: DataFrame, events: DataFrame, key: str, name: str, daily: bool = False
+def cart_history(
+    events: DataFrame,
+    columns: Sequence[str] = CART_COLUMNS,
+    counts: Sequence[str] = tuple(HISTORY_KEYS),
+    labelled: bool = False,
 ) -> DataFrame:
-    """Count the events with the cart's ``key`` before it; 0 if its key or its time is null."""
-    clock = {"_day": F.to_date("event_time"), "_second": F.unix_seconds("event_time")}
-    keys = ["_day", key] if daily else [key]
-    steps = events.withColumns({**clock, name: F.when(F.col(key).isNotNull(), 1)})
-    counted = aggregate_before(carts.withColumns(clock), steps, keys, "_second", name, F.sum)
-    return counted.drop(*clock).fillna(0, name)
+    """Those ``columns`` of every cart, with ``counts`` of the events before it.
+
+    ``user_activity_count`` counts those of its session, and ``category_popularity`` those of its
+    code on the same day. Either is 0 if the cart's key or its time is null. ``labelled`` adds the
+    label of ``with_label``, which takes the session's count to be the first.
+    """
+    clock = F.to_date("event_time").alias("_day"), F.unix_seconds("event_time").alias("_second")
+    label = is_type(PURCHASE).eqNullSafe(True).cast("int").alias("label")
+    key_sets = {name: HISTORY_KEYS[name] for name in counts}
+    rows, flags = events.select("*", *clock, label), ["label"] if labelled else []
+    return counts_before(rows, is_type(CART), columns, "_second", key_sets, flags)
 
 
 def with_time_features(carts: DataFrame, weekend_days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
@@ -79,21 +83,15 @@ def with_relative_price(carts: DataFrame, means: DataFrame) -> DataFrame:
     return priced.withColumn("price_vs_category_avg", F.try_divide("price", "category_avg"))
 
 
-def with_history_features(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Add every feature that needs nothing fitted."""
-    counted = with_category_popularity(with_session_activity(carts, events), events)
-    return with_time_features(counted)
-
-
-def with_all_features(carts: DataFrame, events: DataFrame) -> DataFrame:
-    """Add every feature, with the category means taken from ``events`` themselves."""
-    means = category_means(carts_of(events))
-    return with_relative_price(with_history_features(carts, events), means)
+def labelled_examples(events: DataFrame) -> DataFrame:
+    """Every cart with its label and each feature that needs nothing fitted."""
+    return with_time_features(cart_history(events, labelled=True))
 
 
-def labelled_examples(events: DataFrame) -> DataFrame:
-    """Every cart with its label and history features: what a model is fitted on."""
-    return with_history_features(with_label(carts_of(events), events), events)
+def complete_examples(events: DataFrame) -> DataFrame:
+    """``labelled_examples`` with their prices relative to their own category means."""
+    examples = cut_lineage(labelled_examples(events))
+    return with_relative_price(examples, category_means(examples))
 
 
 def with_stored_counts(carts: DataFrame, sessions: DataFrame, categories: DataFrame) -> DataFrame:

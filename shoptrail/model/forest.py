@@ -1,11 +1,9 @@
-"""Evaluating boosted trees on a batch of input vectors, inside a Spark task.
+"""Evaluating boosted trees on a batch of carts, inside a Spark task.
 
-Written as one SQL expression, 500 trees are too large for Spark to compile. They are evaluated with
-bit masks instead (QuickScorer; Lucchese et al., SIGIR 2015). A tree's leaves are bits, left to
-right. A split that sends a row right rules out the leaves on its left, and the row ends at the
-first leaf that is left over. So one table lookup per feature serves all trees at once.
+Written as one SQL expression, 500 trees are too large for Spark to compile. Small trees are
+evaluated with bit masks instead, and all others by walking them; both reach the same leaves.
 
-This module imports only numpy, so that tasks can run it without the package being installed.
+This module imports only numpy and Arrow, so that tasks can run it without the package installed.
 """
 
 from __future__ import annotations
@@ -14,35 +12,61 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-MAX_LEAVES = 64
+MASKED_LEAVES = 64
+MASK_BYTES = 64 * 2**20
 ROWS_AT_ONCE = 256
 
+Trees = Sequence[Sequence[Mapping]]
+
+
+class Inputs:
+    """Builds input vectors from cart fields. A flag is found by its value, however many there are.
+
+    Each place is given as its source field, its category if it is a flag, a mean and a deviation.
+    """
+
+    def __init__(self, places: Sequence[tuple[str | None, str | None, float, float]]):
+        self._sources = np.array([place[0] or "" for place in places], str)
+        self._means, self._deviations = np.array([place[2:] for place in places]).reshape(-1, 2).T
+        self._numbers, self._flags = {}, defaultdict(dict)
+        for place, (source, category, *_) in enumerate(places):
+            if category is not None:
+                self._flags[source][category] = place
+            elif source:
+                self._numbers[source] = place
+
+    def matrix(self, carts: pa.StructArray, blanked: str | None = None) -> np.ndarray:
+        """A row per cart, with NaN for null and 0 in the places of the ``blanked`` field."""
+        values = np.zeros((len(carts), len(self._sources)))
+        for source, place in self._numbers.items():
+            values[:, place] = carts.field(source).to_numpy(zero_copy_only=False)
+        for source, places in self._flags.items():
+            found = pc.index_in(carts.field(source), pa.array(places)).fill_null(-1).to_numpy()
+            values[found >= 0, np.array(list(places.values()))[found[found >= 0]]] = 1
+        return np.where(self._sources == blanked, 0, (values - self._means) / self._deviations)
+
 
 class Forest:
     """Trees, each a list of nodes with the root first, over the named places of an input vector."""
 
-    def __init__(self, trees: Sequence[Sequence[Mapping]], feature_names: Sequence[str]):
-        self._splits = defaultdict(list)
-        leaves = [self._read_tree(number, nodes) for number, nodes in enumerate(trees)]
-        unknown = self._splits.keys() - set(feature_names)
-        if unknown:
+    def __init__(self, trees: Trees, feature_names: Sequence[str]):
+        places = {name: place for place, name in enumerate(feature_names)}
+        splits = {
+            (node["feature_name"], node["threshold"])
+            for nodes in trees
+            for node in nodes
+            if node["leaf_value"] is None
+        }
+        names = {name for name, _ in splits}
+        if unknown := names - places.keys():
             raise ValueError(f"The trees use features that the model lacks: {sorted(unknown)}")
-
         self.tree_count = len(trees)
-        width = max(map(len, leaves))
-        self._bits = np.uint32 if width <= 32 else np.uint64
-        self._leaves = np.concatenate([values + [0.0] * (width - len(values)) for values in leaves])
-        self._first_leaf = np.arange(self.tree_count) * width
-        self._masks = [
-            (place, *self._tabulate(self._splits.pop(name)))
-            for place, name in enumerate(feature_names)
-            if name in self._splits
-        ]
-
-    @property
-    def size_in_bytes(self) -> int:
-        return self._leaves.nbytes + sum(masks.nbytes for _, _, masks in self._masks)
+        mask_bytes = 8 * self.tree_count * (len(splits) + 2 * len(names))
+        is_small = max(map(len, trees)) < 2 * MASKED_LEAVES and mask_bytes <= MASK_BYTES
+        self._trees = (_Masks if is_small else _Walk)(trees, places)
 
     def log_odds(self, inputs: np.ndarray, stages: Sequence[int] | None = None) -> np.ndarray:
         """Per row and stage, the sum of the leaves reached in that many first trees.
@@ -54,11 +78,56 @@ class Forest:
         sums = np.empty((len(inputs), len(counted)))
         for start in range(0, len(inputs), ROWS_AT_ONCE):
             block = slice(start, start + ROWS_AT_ONCE)
-            sums[block] = np.einsum("rt,st->rs", self._reached(inputs[block]), counted)
+            sums[block] = np.einsum("rt,st->rs", self._trees.reached(inputs[block]), counted)
         return sums
 
-    def _reached(self, inputs: np.ndarray) -> np.ndarray:
-        alive = np.full((len(inputs), self.tree_count), ~self._bits(0))
+
+class _Walk:
+    """Moves all rows down all trees, one level at a time."""
+
+    def __init__(self, trees: Trees, places: Mapping[str, int]):
+        sizes = [len(nodes) for nodes in trees]
+        self._roots = np.cumsum([0, *sizes[:-1]])
+        nodes = [node for tree in trees for node in tree]
+
+        def column(field: str, kind: type) -> np.ndarray:
+            return np.array([node[field] or 0 for node in nodes], kind)
+
+        self._place = np.array([places.get(node["feature_name"], -1) for node in nodes])
+        self._threshold, self._value = column("threshold", float), column("leaf_value", float)
+        self._missing_left = column("missing_left", bool)
+        self._left = column("left_node", int) + np.repeat(self._roots, sizes)
+        self._right = column("right_node", int) + np.repeat(self._roots, sizes)
+
+    def reached(self, inputs: np.ndarray) -> np.ndarray:
+        at = np.tile(self._roots, len(inputs))
+        moving = np.arange(len(at))
+        while len(moving := moving[self._place[at[moving]] >= 0]):
+            node = at[moving]
+            value = inputs[moving // len(self._roots), self._place[node]]
+            is_left = (value <= self._threshold[node]) | np.isnan(value) & self._missing_left[node]
+            at[moving] = np.where(is_left, self._left[node], self._right[node])
+        return self._value[at].reshape(len(inputs), -1)
+
+
+class _Masks:
+    """QuickScorer (Lucchese et al., SIGIR 2015): one lookup per feature serves all trees at once.
+
+    A tree's leaves are bits, left to right. A split that sends a row right rules out the leaves on
+    its left, and the row ends at the first leaf that is left over.
+    """
+
+    def __init__(self, trees: Trees, places: Mapping[str, int]):
+        splits = defaultdict(list)
+        leaves = [self._read_tree(number, nodes, splits) for number, nodes in enumerate(trees)]
+        width, self._tree_count = max(map(len, leaves)), len(trees)
+        self._bits = np.uint32 if width <= 32 else np.uint64
+        self._leaves = np.concatenate([values + [0.0] * (width - len(values)) for values in leaves])
+        self._first_leaf = np.arange(self._tree_count) * width
+        self._masks = [(places[name], *self._tabulate(own)) for name, own in splits.items()]
+
+    def reached(self, inputs: np.ndarray) -> np.ndarray:
+        alive = np.full((len(inputs), self._tree_count), ~self._bits(0))
         for place, thresholds, masks in self._masks:
             passed = np.searchsorted(thresholds, inputs[:, place])
             # A row below every threshold rules nothing out, which is the rule for a category flag.
@@ -70,10 +139,9 @@ class Forest:
         ruled_out_before = np.bitwise_count(~alive & (alive - self._bits(1)))
         return self._leaves.take(self._first_leaf + ruled_out_before)
 
-    def _read_tree(self, number: int, nodes: Sequence[Mapping]) -> list[float]:
+    @staticmethod
+    def _read_tree(number: int, nodes: Sequence[Mapping], splits: dict) -> list[float]:
         """File the tree's splits under their features and return its leaves, left to right."""
-        if len(nodes) >= 2 * MAX_LEAVES:
-            raise ValueError(f"Tree {number} has more than {MAX_LEAVES} leaves.")
         leaves = []
 
         def visit(node: Mapping) -> None:
@@ -84,7 +152,7 @@ class Forest:
             visit(nodes[node["left_node"]])
             left_leaves = (1 << len(leaves)) - (1 << first)
             split = (node["threshold"], number, left_leaves, not node["missing_left"])
-            self._splits[node["feature_name"]].append(split)
+            splits[node["feature_name"]].append(split)
             visit(nodes[node["right_node"]])
 
         visit(nodes[0])
@@ -99,7 +167,7 @@ class Forest:
         trees, missing_right = np.array(trees), np.array(missing_right)
         spared = ~np.array(left_leaves, self._bits)
         thresholds = np.unique([*values, np.inf])
-        masks = np.full((len(thresholds) + 1, self.tree_count), ~self._bits(0))
+        masks = np.full((len(thresholds) + 1, self._tree_count), ~self._bits(0))
         np.bitwise_and.at(masks, (np.searchsorted(thresholds, values) + 1, trees), spared)
         masks = np.bitwise_and.accumulate(masks, dtype=self._bits)
         masks[-1] = ~self._bits(0)

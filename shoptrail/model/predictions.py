@@ -56,7 +56,7 @@ def append_to_log(
     stored = log.read()
     last_id = or_zero(stored.agg(F.max("entry_id")).scalar())
     added = log_entries(scores, length).withColumn("entry_id", F.col("entry_id") + last_id)
-    log.replace(top(stored.unionByName(added), [F.desc("entry_id")], length), delivery)
+    log.replace(stored.unionByName(added).orderBy(F.desc("entry_id")).limit(length), delivery)
 
 
 def oldest_first(entries: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import CATEGORY_LEVELS
 from shoptrail.functions.numbers import sigmoid
 from shoptrail.model import forest
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.encoding import input_vector
+from shoptrail.model.encoding import NUMERIC_FEATURES, read_features
 from shoptrail.model.features import with_relative_price
 from shoptrail.model.predictions import THRESHOLD, predicts_purchase
 from shoptrail.schemas import TableSpec
+from shoptrail.session import run_together
 
 HISTORY_SCORES = TableSpec(
     "history_scores",
@@ -30,25 +33,37 @@ HISTORY_SCORES = TableSpec(
     },
 )
 
-MAX_TREES = 5_000
-MAX_BROADCAST_BYTES = 512 * 2**20
+# What a driver and each task can hold: 500 full trees of depth 11. Only settings can exceed it.
+MAX_NODES = 2**21
+
+INPUTS_AT_ONCE = 2**22
 
 cloudpickle.register_pickle_by_value(forest)
 
 
 class Scorer:
-    """A model that has been read, checked and sent to the executors once."""
+    """A model that has been read, checked and sent to the executors once.
+
+    Of its features, only those that the trees split on are read, so its nodes bound its size.
+    """
 
     def __init__(self, model: PurchaseModel):
-        trees = [tree.nodes for tree in model.trees.orderBy("tree_id").take(MAX_TREES + 1)]
-        if not 0 < len(trees) <= MAX_TREES:
-            raise ValueError(f"A model must have between 1 and {MAX_TREES} trees.")
-        compiled = forest.Forest(trees, [feature.name for feature in model.features])
-        if compiled.size_in_bytes > MAX_BROADCAST_BYTES:
-            raise ValueError(f"The model is too large to send: {compiled.size_in_bytes} bytes.")
-        self.model = model
-        self.tree_count = len(trees)
-        self._forest = model.trees.sparkSession.sparkContext.broadcast(cloudpickle.dumps(compiled))
+        spark = model.trees.sparkSession
+        (node_count,) = model.trees.agg(F.sum(F.size("nodes"))).first()
+        if not node_count or node_count > MAX_NODES:
+            raise ValueError(f"A model must have between 1 and {MAX_NODES} nodes.")
+        split_on = model.trees.select(F.explode("nodes.feature_name").alias("feature_name"))
+        used = model.features.join(F.broadcast(split_on), "feature_name", "left_semi")
+        trees, features = run_together(spark, [model.trees.toArrow, partial(read_features, used)])
+        compiled = (
+            forest.Inputs([(it.source, it.category, *it.scaling) for it in features]),
+            forest.Forest(
+                trees.sort_by("tree_id")["nodes"].to_pylist(), [it.name for it in features]
+            ),
+        )
+        self.model, self.tree_count = model, len(trees)
+        self._rows_at_once = 1 + INPUTS_AT_ONCE // (1 + len(features))
+        self._compiled = spark.sparkContext.broadcast(cloudpickle.dumps(compiled))
 
     def score(self, carts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``probability`` and ``prediction`` to carts that have all their unscaled features."""
@@ -66,35 +81,35 @@ class Scorer:
         return with_relative_price(carts, self.model.category_means)
 
     def inputs(self) -> Column:
-        """A cart's input vector."""
-        return input_vector(self.model.features)
+        """All that a cart's score depends on: seven unscaled numbers and two category levels."""
+        numbers = [F.col(name).cast("double").alias(name) for name in NUMERIC_FEATURES]
+        return F.struct(*numbers, *CATEGORY_LEVELS)
 
-    def probability(self, vector: Column | None = None) -> Column:
+    def probability(self, inputs: Column | None = None) -> Column:
         """The chance of a purchase, by default for the cart's own ``inputs``."""
-        return sigmoid(self.log_odds(vector)[0])
+        return sigmoid(self.log_odds(inputs)[0])
 
     def log_odds(
         self,
-        vector: Column | None = None,
+        inputs: Column | None = None,
         stages: Sequence[int] | None = None,
-        blanked: Sequence[Sequence[int]] = ((),),
+        blanked: Sequence[str | None] = (None,),
     ) -> Column:
-        """An array of log-odds: for each set of ``blanked`` places, one per number of trees.
+        """An array of log-odds: for each ``blanked`` cart field, one per number of trees.
 
-        Blanked places of the input vector are set to 0. By default the array has one element, for
-        the cart's whole vector and all trees.
+        The features of a blanked field are set to 0. By default the array has one element, for all
+        fields and all trees.
         """
-        shipped, width = self._forest, len(self.model.features)
-        masks = [np.isin(range(width), places) for places in blanked]
+        shipped, step = self._compiled, self._rows_at_once
 
         @F.arrow_udf("array<double>")
-        def evaluate(vectors: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            trees = cloudpickle.loads(shipped.value)
-            for batch in vectors:
-                inputs = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
-                variants = (np.where(mask, 0, inputs) for mask in masks)
-                sums = np.hstack([trees.log_odds(variant, stages) for variant in variants])
-                offsets = np.arange(len(batch) + 1, dtype=np.int32) * sums.shape[1]
-                yield pa.ListArray.from_arrays(offsets, sums.ravel())
-
-        return evaluate(self.inputs() if vector is None else vector)
+        def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, trees = cloudpickle.loads(shipped.value)
+            for batch in batches:
+                for carts in (batch[start : start + step] for start in range(0, len(batch), step)):
+                    variants = (encoder.matrix(carts, field) for field in blanked)
+                    sums = np.hstack([trees.log_odds(variant, stages) for variant in variants])
+                    offsets = np.arange(len(carts) + 1, dtype=np.int32) * sums.shape[1]
+                    yield pa.ListArray.from_arrays(offsets, sums.ravel())
+
+        return evaluate(self.inputs() if inputs is None else inputs)

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, fields, replace
 from datetime import datetime
 from functools import partial, reduce
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.model.diagnostics import loss_curve
 from shoptrail.model.evaluation import AUC_COLUMNS, ranking_quality, roc_auc
-from shoptrail.model.features import carts_of, labelled_examples, with_history_features, with_label
+from shoptrail.model.features import labelled_examples
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import balanced_weight, session_fold
 from shoptrail.model.training import COMPACT, Boosting, Trainer
@@ -33,14 +33,20 @@ BEST_SETTINGS = TableSpec(
     {field.name: "double" if field.type == "float" else "int" for field in fields(Boosting)},
 )
 
-# Early stopping ends at the first round that doesn't help, so sampling noise would end it too soon.
+# Without sampling, the held-out loss is smooth enough to show where it turns.
 UNSAMPLED = Boosting(max_depth=3, learning_rate=0.1, row_sampling=1.0, feature_sampling=1.0)
 
-DEFAULT_GRID = tuple(
-    replace(
-        COMPACT, max_depth=depth, learning_rate=rate, row_sampling=share, feature_sampling=share
-    )
-    for depth, rate, share in product((2, 4), (0.05, 0.2), (0.6, 0.9))
+# The loss has stopped falling once so many rounds together take less than this share off it.
+PATIENCE = 15
+MIN_LOSS_DROP = 1e-4
+
+# The production settings and three rivals, all with the full number of rounds. Any two of depth,
+# rate and sampling meet in each of their combinations once.
+DEFAULT_GRID = (
+    Boosting(),
+    Boosting(max_depth=3, learning_rate=0.02),
+    Boosting(max_depth=3, row_sampling=0.6, feature_sampling=0.6),
+    Boosting(learning_rate=0.02, row_sampling=0.6, feature_sampling=0.6),
 )
 
 
@@ -74,7 +80,7 @@ def backtest(events: DataFrame, cutoff: datetime, settings: Boosting = COMPACT)
 
 
 def compare_with_retrained(
-    events: DataFrame, saved: Scorer, cutoff: datetime, settings: Boosting = COMPACT
+    events: DataFrame, saved: Scorer, cutoff: datetime, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Judge a saved model and one fitted up to ``cutoff`` on the same later carts.
 
@@ -97,8 +103,7 @@ def _fit_before(events: DataFrame, cutoff: datetime, settings: Boosting) -> Scor
 
 
 def _carts_from(events: DataFrame, cutoff: datetime) -> DataFrame:
-    later = carts_of(events).where(F.col("event_time") >= instant(cutoff))
-    return with_history_features(with_label(later, events), events)
+    return labelled_examples(events).where(F.col("event_time") >= instant(cutoff))
 
 
 def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,20 +112,42 @@ def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return examples.where(~is_held_out), examples.where(is_held_out)
 
 
-def stop_early(events: DataFrame, folder: Warehouse, settings: Boosting = UNSAMPLED) -> DataFrame:
+def stopping_round(losses: Sequence[float], patience: int) -> int | None:
+    """The round, counted from 1, by which the loss hasn't fallen for ``patience`` rounds."""
+    best_round, best_loss = 0, math.inf
+    for number, loss in enumerate(losses, start=1):
+        if loss < best_loss * (1 - MIN_LOSS_DROP):
+            best_round, best_loss = number, loss
+        elif number - best_round >= patience:
+            return number
+    return None
+
+
+def stop_early(
+    events: DataFrame, folder: Warehouse, settings: Boosting = UNSAMPLED, patience: int = PATIENCE
+) -> DataFrame:
     """Boost until the loss on held-out sessions stops falling, and save the best round's model.
 
-    Returns the class-weighted held-out loss and accuracy after each kept round.
+    Returns the class-weighted held-out loss and accuracy after each round up to the stop. Spark
+    can't add trees to a model, so each attempt starts over with twice the rounds of the last.
     """
     training, held_out = _split_by_session(events)
-    trainer = Trainer(training, validation=held_out)
-    model = trainer.fit(settings)
-    model.save(folder)
-    scorer = Scorer(model)
-    rounds = range(1, scorer.tree_count + 1)
+    if held_out.isEmpty():
+        raise ValueError("There are no held-out sessions to measure the loss on.")
+    trainer, rounds, stop = Trainer(training), 0, None
     weight = balanced_weight(trainer.label_counts)
-    curve = loss_curve(scorer.with_saved_means(held_out), scorer, rounds, weight)
-    return curve.withColumn("is_saved", F.col("rounds") == scorer.tree_count)
+    while stop is None and rounds < settings.rounds:
+        rounds = min(max(2 * rounds, 3 * patience), settings.rounds)
+        scorer = Scorer(trainer.fit(replace(settings, rounds=rounds)))
+        carts = scorer.with_saved_means(held_out)
+        curve = cut_lineage(loss_curve(carts, scorer, range(1, rounds + 1), weight))
+        losses = [row.log_loss for row in curve.collect()]
+        stop = stopping_round(losses, patience)
+
+    best = 1 + losses.index(min(losses[:stop]))
+    replace(scorer.model, trees=scorer.model.trees.where(F.col("tree_id") <= best)).save(folder)
+    seen = curve.where(F.col("rounds") <= (stop or rounds))
+    return seen.withColumn("is_saved", F.col("rounds") == best)
 
 
 def tune(

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.encoding import Feature, fit_features, input_vector
+from shoptrail.model.encoding import (
+    feature_table,
+    fit_vocabulary,
+    scaled_features,
+    with_sparse_vector,
+)
 from shoptrail.model.evaluation import AUC_COLUMNS, MEASURES, classification_report, roc_auc
 from shoptrail.model.features import category_means, labelled_examples, with_relative_price
-from shoptrail.model.scoring import Scorer
+from shoptrail.model.scoring import MAX_NODES, Scorer
 from shoptrail.model.splits import SEED, balanced_weight, label_counts, with_holdout
 from shoptrail.schemas import TableSpec
 from shoptrail.session import cut_lineage, new_folder, run_together
@@ -29,10 +32,6 @@ log = logging.getLogger(__name__)
 # split it off, and "missing goes left" holds at every node.
 MISSING_INPUT = -1e300
 
-# On many carts the held-out loss creeps down for ever. It has stopped falling once a round takes
-# less than this share off it.
-MIN_LOSS_DROP = 1e-4
-
 # Boosting runs one Spark job per tree level, so tasks much smaller than this are all overhead.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -70,6 +69,10 @@ class Boosting:
     max_bins: int = 64
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.rounds * (2 ** (self.max_depth + 1) - 1) > MAX_NODES:
+            raise ValueError(f"{self.rounds} trees of depth {self.max_depth} are too large.")
+
     def estimator(self) -> GBTClassifier:
         return GBTClassifier(
             weightCol="weight",
@@ -92,69 +95,42 @@ class Trainer:
     """Labelled examples, encoded once, on which any number of models can be fitted.
 
     Scaler, vocabulary and category means come from ``encode_on``, by default the examples
-    themselves. With ``validation`` examples, boosting ends when their loss stops falling.
+    themselves. The vocabulary stays a table and the vectors are sparse, so it may be of any size.
     """
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        encode_on: DataFrame | None = None,
-        validation: DataFrame | None = None,
-    ):
-        self._spark = examples.sparkSession
-        encode_on = examples if encode_on is None else encode_on
-        self.label_counts, self._features, self._means = run_together(
-            self._spark,
-            [
-                partial(label_counts, examples),
-                partial(fit_features, encode_on),
-                partial(category_means, encode_on),
-            ],
+    def __init__(self, examples: DataFrame, encode_on: DataFrame | None = None):
+        spark, encode_on = examples.sparkSession, examples if encode_on is None else encode_on
+        fits = scaled_features, fit_vocabulary, category_means
+        self.label_counts, scaled, vocabulary, self._means = run_together(
+            spark, [partial(label_counts, examples), *[partial(fit, encode_on) for fit in fits]]
         )
         if not self.label_counts:
             raise ValueError("There are no carts to learn from.")
-        self._validates = validation is not None
-        rows = examples.withColumn("validates", F.lit(False))
-        if self._validates:
-            rows = rows.unionByName(validation.withColumn("validates", F.lit(True)))
-        self._vectors = self._encode(rows)
-
-    def fit(self, settings: Boosting) -> PurchaseModel:
-        estimator = settings.estimator()
-        if self._validates:
-            estimator.setParams(validationIndicatorCol="validates", validationTol=MIN_LOSS_DROP)
-        trees = tree_table(self._spark, estimator.fit(self._vectors), self._features)
-        return PurchaseModel(self._features, trees, self._means)
+        self._features = cut_lineage(feature_table(scaled, vocabulary).hint("rebalance"))
 
-    def _encode(self, rows: DataFrame) -> DataFrame:
         count = sum(self.label_counts.values())
-        busy_cores = min(self._spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
+        busy_cores = min(spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
         tasks = math.ceil(max(MIN_TASKS, busy_cores, count / MAX_ROWS_PER_TASK))
-        vectors = (
-            with_relative_price(rows, self._means)
-            .repartition(tasks)
-            .select(
-                array_to_vector(input_vector(self._features, MISSING_INPUT)).alias("features"),
-                balanced_weight(self.label_counts).alias("weight"),
-                "label",
-                "validates",
-            )
-        )
-        return cut_lineage(vectors)
+        priced = with_relative_price(examples, self._means)
+        encoded = with_sparse_vector(priced, scaled, vocabulary, MISSING_INPUT)
+        weight = balanced_weight(self.label_counts).alias("weight")
+        self._vectors = cut_lineage(encoded.select("features", weight, "label").repartition(tasks))
+
+    def fit(self, settings: Boosting) -> PurchaseModel:
+        trees = tree_table(settings.estimator().fit(self._vectors), self._features)
+        return PurchaseModel(self._features, cut_lineage(trees), self._means)
 
 
-def tree_table(
-    spark: SparkSession, fitted: GBTClassificationModel, features: Sequence[Feature]
-) -> DataFrame:
+def tree_table(fitted: GBTClassificationModel, features: DataFrame) -> DataFrame:
     """Spark's saved trees as ``model_trees`` rows, so that one scorer serves every model."""
+    spark = features.sparkSession
     folder = new_folder(spark, "trees")
     fitted.save(folder)
-    names = F.lit([feature.name for feature in features])
     # Spark's probability is the sigmoid of twice the weighted sum of the leaves.
     weight = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(fitted.getStepSize())
     is_leaf = F.col("leftChild") < 0
     split = {
-        "feature_name": F.get(names, F.col("split.featureIndex")),
+        "feature_name": F.col("feature_name"),
         "threshold": F.get("split.leftCategoriesOrThreshold", 0),
         "missing_left": F.lit(True),
         "left_node": F.col("leftChild"),
@@ -168,6 +144,7 @@ def tree_table(
     return (
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")
+        .join(features, F.col("split.featureIndex") == F.col("feature_no"), "left")
         .groupBy((F.col("treeID") + 1).cast("bigint").alias("tree_id"))
         .agg(in_order["node"].alias("nodes"))
     )
@@ -176,18 +153,22 @@ def tree_table(
 def train_and_evaluate(
     events: DataFrame, folder: Warehouse, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """Fit trees on four fifths of the carts, save the bundle, and judge it on the other fifth.
+    """Fit trees on four fifths of the carts, judge them on the other fifth, and save the bundle.
 
     Beside the bundle, ``folder`` gets the tables ``holdout_report`` and ``holdout_auc``, and
-    ``training_scores``, which is returned. All scores come from the bundle as loaded again.
+    ``training_scores``, which is returned. All scores come from a draft of the bundle as loaded
+    again, and the folder's earlier model is replaced only once all that has worked.
     """
     examples = with_holdout(cut_lineage(labelled_examples(events)), seed=settings.seed)
-    Trainer(examples.where(~F.col("held_out")), encode_on=examples).fit(settings).save(folder)
+    model = Trainer(examples.where(~F.col("held_out")), encode_on=examples).fit(settings)
+    draft = Warehouse(folder.spark)
+    model.save(draft)
 
-    scored = Scorer(PurchaseModel.load(folder)).score_as_trained(examples)
+    scored = Scorer(PurchaseModel.load(draft)).score_as_trained(examples)
     scores = folder.publish(TRAINING_SCORES, scored)
     cases = scores.where("held_out")
     for spec, measure in [(HOLDOUT_REPORT, classification_report), (HOLDOUT_AUC, roc_auc)]:
         for row in folder.publish(spec, measure(cases)).collect():
             log.info("%s: %s", spec.name, row.asDict())
+    model.save(folder)
     return scores

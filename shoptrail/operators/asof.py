@@ -10,13 +10,16 @@ together in one shuffle, and a window reads off the result. A hot key takes thre
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.running import STRETCH, Aggregate, carried_rows, with_stretch
-from shoptrail.operators.skew import SALT, find_hot_keys
+from shoptrail.operators.running import STRETCH, Aggregate, carried_rows, earlier_rows, with_stretch
+from shoptrail.operators.skew import SALT, HotKeys, find_hot_keys
+from shoptrail.session import cut_lineage
 
 
 def aggregate_before(
@@ -62,3 +65,88 @@ def aggregate_before(
         .where("_row IS NOT NULL")
         .select("_row.*", value)
     )
+
+
+def counts_before(
+    rows: DataFrame,
+    wanted: Column,
+    columns: Sequence[str],
+    order: str,
+    key_sets: Mapping[str, Sequence[str]],
+    flags: Sequence[str] = (),
+) -> DataFrame:
+    """``columns`` of the ``wanted`` rows, with a count per set of keys, in three scans of ``rows``.
+
+    Each count is of the rows with the same keys and a smaller ``order``; a null key or order counts
+    for nothing. Each of ``flags`` is given as its maximum over all rows that share the first set of
+    keys, where null is a key like any other.
+
+    One scan finds the hot keys of all sets, and one reduces their rows. In the last, rows are asked
+    about and counted at once, and each is shuffled only for as long as a count still needs it.
+    """
+    keys = list(dict.fromkeys(key for own in key_sets.values() for key in own))
+    asking = F.when(wanted, F.struct(*columns)).alias("_row")
+    rows = with_stretch(rows, order).select(*keys, order, STRETCH, *flags, asking)
+    found = find_hot_keys(rows, *key_sets.values(), *[[*own, STRETCH] for own in key_sets.values()])
+    hot, crowded = dict(zip(key_sets, found)), dict(zip(key_sets, found[len(key_sets) :]))
+    ticks = _hot_ticks(rows, keys, order, hot, flags) if any(hot.values()) else None
+
+    is_step = {name: ~own.holds() & _all_known(*own.keys, order) for name, own in hot.items()}
+    pending_flags = list(flags)
+    for name, own in key_sets.items():
+        is_hot = hot[name].holds()
+        raises_flag = [(F.col(flag) > 0) & ~is_hot for flag in pending_flags]
+        rows = rows.where(reduce(or_, [F.isnotnull("_row"), *is_step.values(), *raises_flag]))
+        rows = crowded[name].spread(rows).withColumn("_steps", F.when(is_step.pop(name), 1))
+        if hot[name]:
+            steps = _with_carried(ticks.where(F.col("_for") == name), own, order, pending_flags)
+            rows = rows.unionByName(crowded[name].copy(steps), allowMissingColumns=True)
+
+        lane = Window.partitionBy(*own, F.when(is_hot, F.struct(STRETCH, SALT))).orderBy(order)
+        whole = lane.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        count = F.sum("_steps").over(lane.rangeBetween(Window.unboundedPreceding, -1))
+        maxima = {flag: F.max(flag).over(whole) for flag in pending_flags}
+        rows = rows.withColumns({name: count, **maxima})
+        rows = rows.where("_for IS NULL").drop("_for") if hot[name] else rows
+        pending_flags = []
+    return rows.where("_row IS NOT NULL").select("_row.*", *flags, *key_sets).fillna(0, [*key_sets])
+
+
+def _all_known(*columns: str) -> Column:
+    return reduce(and_, map(F.isnotnull, columns))
+
+
+def _hot_ticks(
+    rows: DataFrame, keys: list[str], order: str, hot: Mapping[str, HotKeys], flags: Sequence[str]
+) -> DataFrame:
+    """For each count, named in ``_for``: the ``_steps`` of its hot keys per value of the order."""
+
+    def tick(name: str, own: HotKeys) -> Column:
+        kept = [F.when(F.lit(key in own.keys), F.col(key)).alias(key) for key in keys]
+        step = F.when(_all_known(*own.keys, order), 1).alias("_steps")
+        return F.when(own.holds(), F.struct(F.lit(name).alias("_for"), *kept, step))
+
+    stacked = F.inline(F.array(*[tick(name, own) for name, own in hot.items() if own]))
+    return cut_lineage(
+        rows.select(STRETCH, order, *flags, stacked)
+        .where("_for IS NOT NULL")
+        .groupBy("_for", *keys, STRETCH, order)
+        .agg(F.sum("_steps").alias("_steps"), *[F.max(flag).alias(flag) for flag in flags])
+    )
+
+
+def _with_carried(
+    ticks: DataFrame, keys: Sequence[str], order: str, flags: Sequence[str]
+) -> DataFrame:
+    """The ticks, and before each stretch one with the earlier steps and the whole key's flags."""
+    carried = (
+        ticks.groupBy("_for", *keys, STRETCH)
+        .agg(
+            (F.min(order) - 1).alias(order),
+            F.sum("_steps").alias("_steps"),
+            *[F.max(flag).alias(flag) for flag in flags],
+        )
+        .withColumn("_steps", F.sum("_steps").over(earlier_rows(keys, STRETCH)))
+        .withColumns({flag: F.max(flag).over(Window.partitionBy(*keys)) for flag in flags})
+    )
+    return ticks.select(*carried.columns).union(carried)

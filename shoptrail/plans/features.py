@@ -33,14 +33,13 @@ def cart_feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_activity_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each cart how many events its session had before it."""
     events = Warehouse(spark, data_dir).events()
-    return features.with_session_activity(carts_of(events).select(*CART_IDENTITY), events)
+    return features.cart_history(events, CART_IDENTITY, ["user_activity_count"])
 
 
 def category_popularity_before(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each cart how many events its category code had earlier that day."""
     events = Warehouse(spark, data_dir).events()
-    carts = carts_of(events).select(*CART_IDENTITY, "category_code")
-    return features.with_category_popularity(carts, events)
+    return features.cart_history(events, [*CART_IDENTITY, "category_code"], ["category_popularity"])
 
 
 def cart_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,7 @@ def category_one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def feature_scaler_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store the mean and deviation that standardise price, activity and popularity."""
     events = Warehouse(spark, data_dir).events()
-    scaler = encoding.fit_scaler(features.with_history_features(carts_of(events), events))
+    scaler = encoding.fit_scaler(features.cart_history(events, ["price"]))
     return Warehouse(spark, out_dir).publish(encoding.FEATURE_SCALER, scaler)
 
 

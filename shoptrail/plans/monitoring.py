@@ -10,7 +10,7 @@ from shoptrail.functions.events import CART
 from shoptrail.ingest.messages import parse_events
 from shoptrail.model import diagnostics, evaluation
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.features import carts_of, with_all_features, with_label, with_stored_counts
+from shoptrail.model.features import complete_examples, with_label, with_stored_counts
 from shoptrail.model.recalibration import recalibrate
 from shoptrail.model.scoring import HISTORY_SCORES, Scorer
 from shoptrail.schemas import (
@@ -33,7 +33,7 @@ def batch_cart_scoring(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Score and store every cart of the history, with its features as training defines them."""
     source = Warehouse(spark, data_dir)
     scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    scores = scorer.score(with_all_features(carts_of(events), events))
+    scores = scorer.score(complete_examples(events))
     return Warehouse(spark, out_dir).publish(HISTORY_SCORES, scores)
 
 
@@ -43,15 +43,14 @@ def boosting_round_curve(
     """Measure loss and accuracy after every fifty trees, to see how many of them help."""
     source = Warehouse(spark, data_dir)
     scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    examples = with_all_features(with_label(carts_of(events), events), events)
-    return diagnostics.loss_curve(examples, scorer, rounds)
+    return diagnostics.loss_curve(complete_examples(events), scorer, rounds)
 
 
 def model_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the model's features by how far the scores of real carts move without each."""
     source = Warehouse(spark, data_dir)
     scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    return diagnostics.feature_ablation(with_all_features(carts_of(events), events), scorer)
+    return diagnostics.feature_ablation(complete_examples(events), scorer)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,9 @@ def model_retraining_gain(
     spark: SparkSession,
     data_dir: str,
     cutoff: datetime = BACKTEST_CUTOFF,
-    settings: Boosting = COMPACT,
+    settings: Boosting = Boosting(),
 ) -> DataFrame:
-    """Compare the saved model with a retrained one on later carts, before replacing it."""
+    """Compare the saved model on later carts with the one that training would replace it by."""
     source = Warehouse(spark, data_dir)
     saved = Scorer(PurchaseModel.load(source))
     return selection.compare_with_retrained(source.events(), saved, cutoff, settings)

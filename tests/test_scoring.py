@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.model import encoding, scoring
+from shoptrail.model import forest, scoring
 from shoptrail.model.bundle import PurchaseModel
 from shoptrail.model.encoding import Feature, fit_scaler, input_vector
 from shoptrail.model.forest import Forest
+from shoptrail.model.training import Boosting
 from shoptrail.warehouse import Warehouse
 from tests.awkward import random_tree
 from tests.support import assert_same_rows, frame
@@ -28,8 +29,10 @@ def walk(nodes: list[dict], row: list[float]) -> float:
     return node["leaf_value"]
 
 
-@pytest.mark.parametrize("leaves", [1, 2, 31, 32, 33, 64])
-def test_masks_reach_the_leaves_that_a_walk_reaches(leaves):
+@pytest.mark.parametrize("leaves", [1, 2, 31, 32, 33, 64, 65, 400])
+@pytest.mark.parametrize("mask_bytes", [forest.MASK_BYTES, -1])
+def test_trees_of_any_size_reach_the_leaves_that_a_walk_reaches(monkeypatch, leaves, mask_bytes):
+    monkeypatch.setattr(forest, "MASK_BYTES", mask_bytes)
     random = Random(leaves)
     sizes = [leaves, *(random.randint(1, leaves) for _ in range(11))]
     trees = [random_tree(random, NAMES[:3], size) for size in sizes]
@@ -42,8 +45,6 @@ def test_masks_reach_the_leaves_that_a_walk_reaches(leaves):
 
 
 def test_trees_that_cannot_be_evaluated_are_refused():
-    with pytest.raises(ValueError, match="more than 64 leaves"):
-        Forest([random_tree(Random(0), NAMES, 65)], NAMES)
     with pytest.raises(ValueError, match="lacks.*stranger"):
         Forest([random_tree(Random(0), ["stranger"], 2)], NAMES)
 
@@ -53,12 +54,11 @@ def test_a_model_is_size_checked_before_it_is_broadcast(spark, awkward_dir, monk
     model = PurchaseModel.load(folder)
     with pytest.raises(ValueError, match="between 1 and"):
         scoring.Scorer(replace(model, trees=model.trees.limit(0)))
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_BYTES", 1000)
     with pytest.raises(ValueError, match="too large"):
+        Boosting(max_depth=20)
+    monkeypatch.setattr(scoring, "MAX_NODES", 100)
+    with pytest.raises(ValueError, match="between 1 and 100 nodes"):
         scoring.Scorer(model)
-    monkeypatch.setattr(encoding, "MAX_FEATURES", 5)
-    with pytest.raises(ValueError, match="more than 5 features"):
-        PurchaseModel.load(folder)
 
 
 def test_unseen_categories_set_no_flag_and_nulls_stay_null(spark):

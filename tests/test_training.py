@@ -1,5 +1,6 @@
 """Fitted models: what they may learn from, what is saved, and how well they do on unseen carts."""
 
+import inspect
 from collections import Counter
 from dataclasses import replace
 
@@ -11,23 +12,26 @@ from pyspark.sql import functions as F
 
 from shoptrail.model import selection, training
 from shoptrail.model.bundle import PurchaseModel
-from shoptrail.model.encoding import NUMERIC_FEATURES, input_vector
+from shoptrail.model.encoding import NUMERIC_FEATURES, input_vector, read_features
 from shoptrail.model.features import CART_IDENTITY, labelled_examples
 from shoptrail.model.recalibration import Correction, recalibrate
 from shoptrail.model.scoring import Scorer
-from shoptrail.model.splits import with_holdout
+from shoptrail.model.splits import session_fold, with_holdout
 from shoptrail.model.training import COMPACT, MISSING_INPUT, Boosting, Trainer
 from shoptrail.plans import training as plans
 from shoptrail.plans.defaults import BACKTEST_CUTOFF
 from shoptrail.plans.features import stratified_split
 from shoptrail.plans.monitoring import score_recalibration
 from shoptrail.plans.sql import complete, load_sql
+from shoptrail.schemas import RAW_EVENTS
 from shoptrail.session import cut_lineage
 from shoptrail.warehouse import Warehouse
 from tests.support import (
     assert_has_all_carts,
     assert_same_rows,
+    at,
     data_dir,
+    event,
     frame,
     pairwise_auc,
     rows_of,
@@ -68,9 +72,9 @@ def test_the_split_ignores_input_order_and_divides_a_heap_of_copies(spark):
 def test_a_reloaded_bundle_scores_as_spark_ml_does(spark, awkward_dir, warehouse, monkeypatch):
     fitted, convert = [], training.tree_table
 
-    def keep_and_convert(spark, model, features):
+    def keep_and_convert(model, features):
         fitted.append(model)
-        return convert(spark, model, features)
+        return convert(model, features)
 
     monkeypatch.setattr(training, "tree_table", keep_and_convert)
     examples = cut_lineage(labelled_examples(Warehouse(spark, awkward_dir).events()))
@@ -78,10 +82,11 @@ def test_a_reloaded_bundle_scores_as_spark_ml_does(spark, awkward_dir, warehouse
 
     model = PurchaseModel.load(warehouse)
     flags = sql_rows(awkward_dir, load_sql("category_one_hot") + "ORDER BY feature_no")
-    names = [feature.name for feature in model.features]
+    features = read_features(model.features)
+    names = [feature.name for feature in features]
     assert names == [*NUMERIC_FEATURES, *(row[0] for row in flags)]
     stand_in = F.lit(MISSING_INPUT)
-    filled = F.transform(input_vector(model.features), lambda value: F.coalesce(value, stand_in))
+    filled = F.transform(input_vector(features), lambda value: F.coalesce(value, stand_in))
     ours = Scorer(model).score_as_trained(examples)
     both = fitted[0].transform(
         ours.select(F.col("probability").alias("ours"), array_to_vector(filled).alias("features"))
@@ -172,11 +177,74 @@ FROM all_events QUALIFY event_type = 'cart' AND message_id IS NOT NULL
     assert_same_rows(plans.train_then_serve_job(spark, shop_dir, out_dir=warehouse.root), scores)
 
 
-def test_early_stopping_saves_the_round_with_the_lowest_loss(spark, shop_dir, warehouse):
+def test_the_production_settings_are_what_training_retraining_and_tuning_use():
+    estimator = Boosting().estimator()
+    assert (estimator.getMaxIter(), estimator.getStepSize(), estimator.getSeed()) == (500, 0.05, 42)
+    assert (estimator.getSubsamplingRate(), estimator.getFeatureSubsetStrategy()) == (0.8, "0.8")
+    assert estimator.getMaxDepth() == 5
+    for query in (plans.model_training_job, plans.model_retraining_gain):
+        assert inspect.signature(query).parameters["settings"].default == Boosting()
+    assert Boosting() in selection.DEFAULT_GRID
+    assert {settings.rounds for settings in selection.DEFAULT_GRID} == {500}
+
+
+def test_deep_trees_learn_the_last_of_over_ten_thousand_categories(spark, warehouse):
+    random = np.random.default_rng(0)
+    codes = [f"rare.{no:05}" for no in range(10_050)] + ["rare.zz"] * 100
+    events = []
+    for no, code in enumerate(codes):
+        kinds = ["cart", "purchase"] if code == "rare.zz" or random.random() < 0.3 else ["cart"]
+        time, price = at(int(random.integers(10**6))), random.random()
+        events += [event(kind, time, code, user_session=str(no), price=price) for kind in kinds]
+    settings = Boosting(rounds=1, max_depth=10, min_leaf_rows=2, feature_sampling=1.0, max_bins=8)
+    scores = training.train_and_evaluate(frame(spark, RAW_EVENTS, events), warehouse, settings)
+
+    model = PurchaseModel.load(warehouse)
+    assert model.features.count() == len(NUMERIC_FEATURES) + 10_050
+    (nodes,) = model.trees.select("nodes").first()
+    assert len(nodes) > 128 and nodes[0].feature_name == "category_level2_zz"
+    assert scores.where("user_session >= 10050 AND probability > 0.8").count() == 100
+
+
+def test_a_failed_run_leaves_the_earlier_model(spark, awkward_dir, warehouse, monkeypatch):
+    def fail(cases):
+        raise OSError("disk on fire")
+
+    plans.model_training_job(spark, awkward_dir, replace(TINY, rounds=1), warehouse.root)
+    monkeypatch.setattr(training, "roc_auc", fail)
+    with pytest.raises(OSError, match="disk on fire"):
+        plans.model_training_job(spark, awkward_dir, replace(TINY, rounds=2), warehouse.root)
+    assert Scorer(PurchaseModel.load(warehouse)).tree_count == 1
+
+
+def test_the_stop_comes_after_so_many_rounds_without_a_real_gain():
+    assert selection.stopping_round([5, 4, 4.5, 4.1, 3, 3.5, 2.9999, 3.1, 1], patience=3) == 8
+    assert selection.stopping_round([5, 4, 4.5, 4.1], patience=3) is None
+
+
+def test_early_stopping_saves_the_best_round_of_a_longer_curve(spark, shop_dir, warehouse):
     curve = plans.boosting_early_stopping(spark, shop_dir, out_dir=warehouse.root).collect()
     (saved,) = [row for row in curve if row.is_saved]
-    assert saved.log_loss == min(row.log_loss for row in curve) < np.log(2)
-    assert 1 < saved.rounds == PurchaseModel.load(warehouse).trees.count() < 500
+    assert len(curve) == saved.rounds + selection.PATIENCE
+    assert PurchaseModel.load(warehouse).trees.count() == saved.rounds
+
+    examples = cut_lineage(labelled_examples(Warehouse(spark, shop_dir).events()))
+    trainer = Trainer(examples.where(session_fold(5) != 0))
+    longer = Scorer(trainer.fit(replace(selection.UNSAMPLED, rounds=len(curve) + 10)))
+    held_out = longer.with_saved_means(examples.where(session_fold(5) == 0))
+    staged = longer.log_odds(stages=range(1, longer.tree_count + 1))
+    labels, log_odds = map(np.array, zip(*held_out.select("label", staged).collect()))
+    weights = [1 / trainer.label_counts[label] for label in labels]
+    losses = np.average(np.logaddexp(0, log_odds) - labels[:, None] * log_odds, 0, weights)
+    assert [row.log_loss for row in curve] == pytest.approx(losses[: len(curve)])
+    assert saved.rounds == losses.argmin() + 1 and saved.log_loss < np.log(2)
+
+
+def test_the_default_grid_ranks_all_its_candidates(spark, shop_dir):
+    grid = [replace(settings, rounds=2) for settings in selection.DEFAULT_GRID]
+    trials = plans.model_tuning(spark, shop_dir, grid).orderBy("auc_rank").collect()
+    assert sorted(trial.candidate for trial in trials) == list(range(len(grid)))
+    assert [trial.auc for trial in trials] == sorted((trial.auc for trial in trials), reverse=True)
 
 
 def test_tuning_saves_the_settings_with_the_best_auc(spark, shop_dir, warehouse):

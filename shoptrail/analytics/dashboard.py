@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.analytics import panels
-from shoptrail.analytics.rollup import DIMENSIONS, as_measures, roll_up
+from shoptrail.analytics.rollup import as_measures, roll_up
 from shoptrail.functions.events import PURCHASE, is_type
 from shoptrail.model.predictions import live_prediction
 from shoptrail.period import Period
@@ -42,17 +42,19 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Replace one table per panel in ``target``, and return the tables by name.
 
-    The seven panels that follow the time range share one scan of it, rolled up by hour. Only
-    purchases need category, brand and tier there, which keeps that rollup small.
+    Eight panels share one scan, rolled up by hour. Only purchases in the time range need brand and
+    tier there, which keeps that rollup small. It also tells from which hour on the latest purchases
+    lie, so that their scan skips all earlier files.
     """
-    events = source.events()
-    details = {name: F.when(is_type(PURCHASE), F.col(name)) for name in DIMENSIONS}
-    hourly = cut_lineage(roll_up(as_measures(source.events(period)).withColumns(details), "hour"))
+    events, is_shown = source.events(), period.holds("event_time")
+    details = {it: F.when(is_shown & is_type(PURCHASE), F.col(it)) for it in ("brand", "tier")}
+    measures = as_measures(events).withColumns({**details, "is_shown": is_shown})
+    hourly = cut_lineage(roll_up(measures, "hour", "is_shown"))
     contents = {
-        **additive_panels(hourly, categories),
-        "price_volatility": panels.price_volatility(hourly),
-        "live_purchases": panels.live_purchases(events),
-        "category_values": panels.category_values(events),
+        **additive_panels(hourly.where("is_shown"), categories),
+        "price_volatility": panels.price_volatility(hourly.where("is_shown")),
+        "live_purchases": panels.live_purchases(events.where(_is_recent(hourly))),
+        "category_values": panels.category_values(hourly),
         "live_prediction": live_prediction(score_log),
     }
     writes = [
@@ -62,6 +64,15 @@ def refresh_dashboard(
     return dict(zip(contents, run_together(target.spark, writes)))
 
 
+def _is_recent(hourly: DataFrame) -> Column:
+    """A condition on the time that the latest purchases, and few others, meet."""
+    hours = hourly.where(is_type(PURCHASE)).select(F.unix_seconds("event_time").alias("hour"))
+    # Each of these rows stands for at least one purchase.
+    latest = hours.dropna().orderBy(F.desc("hour")).take(panels.LIVE_PURCHASES)
+    since = F.timestamp_seconds(F.lit(latest[-1].hour if latest else 0))
+    return F.isnull("event_time") | (F.col("event_time") >= since)
+
+
 def copy_to_database(tables: Mapping[str, DataFrame], database: Database) -> None:
     """Replace the table ``panel_<name>`` for each panel, for a charting tool to read."""
     for name, rows in tables.items():

@@ -14,6 +14,8 @@ from shoptrail.functions.events import PURCHASE, in_categories, is_type, tier_la
 from shoptrail.functions.numbers import or_zero, percentage
 from shoptrail.operators.ranking import ranked_top
 
+LIVE_PURCHASES = 10
+
 TREND_HOURS = 3
 
 
@@ -135,7 +137,7 @@ def price_volatility(measures: DataFrame) -> DataFrame:
     return with_price_trends(hourly_prices(measures)).orderBy("hour_start")
 
 
-def live_purchases(events: DataFrame, purchases: int = 10) -> DataFrame:
+def live_purchases(events: DataFrame, purchases: int = LIVE_PURCHASES) -> DataFrame:
     """The latest purchases. One without a time counts as the very latest."""
     details = ["brand", "price", "category_level2"]
     order = [F.desc_nulls_first("event_time"), *map(F.asc_nulls_last, details)]

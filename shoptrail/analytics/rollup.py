@@ -48,9 +48,10 @@ def as_measures(events: DataFrame) -> DataFrame:
     )
 
 
-def roll_up(measures: DataFrame, unit: str) -> DataFrame:
+def roll_up(measures: DataFrame, unit: str, *extra_keys: str) -> DataFrame:
     """Coarser measures, with ``event_time`` at the start of its hour, day or other ``unit``."""
-    return measures.groupBy(F.date_trunc(unit, "event_time").alias("event_time"), *DIMENSIONS).agg(
+    start = F.date_trunc(unit, "event_time").alias("event_time")
+    return measures.groupBy(start, *DIMENSIONS, *extra_keys).agg(
         F.sum("events").alias("events"),
         F.sum("priced_events").alias("priced_events"),
         F.sum("price_sum").alias("price_sum"),

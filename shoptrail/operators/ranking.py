@@ -9,17 +9,26 @@ from pyspark.sql import functions as F
 
 from shoptrail.session import cut_lineage
 
+# The task that merges a top list gets at most so many rows, even from a million scanning tasks.
 MAX_MERGED_ROWS = 10_000_000
+MAX_TASKS = 1_000_000
+
+# The low bits of ``monotonically_increasing_id``, which count the rows of a partition from 0.
+PLACE_BITS = 2**33 - 1
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows.
 
-    Every task hands its own first rows to one merging task, so the number of tasks is limited to
-    keep that merge within ``MAX_MERGED_ROWS``.
+    Every task hands its own first rows to one merging task. A long list is merged in two levels, so
+    that the scan keeps its parallelism and the last merge stays within ``MAX_MERGED_ROWS``.
     """
-    tasks = max(1, MAX_MERGED_ROWS // max(count, 1))
-    return rows.coalesce(tasks).orderBy(*order).limit(count)
+    if count * MAX_TASKS > MAX_MERGED_ROWS:
+        place = F.monotonically_increasing_id().bitwiseAND(PLACE_BITS)
+        placed = rows.sortWithinPartitions(*order).withColumn("_place", place)
+        firsts = placed.where(F.col("_place") < count).drop("_place")
+        rows = firsts.hint("rebalance").coalesce(max(1, MAX_MERGED_ROWS // count))
+    return rows.orderBy(*order).limit(count)
 
 
 def ranked_top(rows: DataFrame, order: Sequence[Column], count: int, name: str) -> DataFrame:
@@ -27,14 +36,13 @@ def ranked_top(rows: DataFrame, order: Sequence[Column], count: int, name: str)
     return top(rows, order, count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the column ``name``; rows that tie are numbered in any order.
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in order, with the ``_range`` that holds them and an ``_id`` that rises inside it.
 
-    The rows are sorted into ranges, numbered inside each, and shifted by the sizes of the earlier
-    ranges. The sort is checkpointed, since a second run of it would draw other range bounds. A
-    row's source partition is the last sort key, so a heap of equal rows is split like any other.
+    Checkpoint the result, since a second run would draw other range bounds. A row's source
+    partition is the last sort key, so a heap of equal rows is split like any other.
     """
-    ranged = cut_lineage(
+    return (
         rows.withColumn("_source", F.spark_partition_id())
         .repartitionByRange(*order, "_source")
         .sortWithinPartitions(*order)
@@ -44,6 +52,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
             F.monotonically_increasing_id().alias("_id"),
         )
     )
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the column ``name``; rows that tie are numbered in any order.
+
+    The rows are sorted into ranges, numbered inside each, and shifted by the earlier ones' sizes.
+    """
+    ranged = cut_lineage(sorted_ranges(rows, order))
     # One row per shuffle partition, whatever the size of the data.
     ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.min("_id")).collect())
     shifts, next_number = [0] * (ranges[-1][0] + 1 if ranges else 1), 1

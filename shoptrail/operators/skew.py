@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top
 from shoptrail.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
@@ -23,6 +22,9 @@ MIN_SAMPLED_ROWS = 20
 # A key is hot if it has more rows than this share of an average shuffle partition.
 HOT_LOAD = 0.5
 
+# The sample's counts are ranked by at most so many tasks, whose lists one more task merges.
+MERGING_TASKS = 200
+
 SALT = "_salt"
 
 
@@ -73,6 +75,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     bounds what is collected.
     """
     most_keys = math.ceil(shuffle_partitions(rows.sparkSession) / HOT_LOAD)
+    most_rows = 1 + most_keys * len(key_sets)
     # All rows share the hash in place 0, so its count is the size of the sample.
     hashes = F.array(F.lit(0), *[F.xxhash64(*keys) for keys in key_sets])
     counts = (
@@ -82,7 +85,7 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
         .count()
         .where(f"count >= {MIN_SAMPLED_ROWS}")
     )
-    largest = top(counts, [F.desc("count"), "place"], 1 + most_keys * len(key_sets)).collect()
+    largest = counts.coalesce(MERGING_TASKS).orderBy(F.desc("count"), "place").take(most_rows)
 
     found = [defaultdict(list) for _ in key_sets]
     for place, key_hash, count in largest[1:]:

@@ -2,23 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.joins import salted_lookup
-from shoptrail.operators.ranking import number_rows
+from shoptrail.operators.ranking import sorted_ranges
+from shoptrail.session import cut_lineage
+
+# Keys are compared as JSON, which by default would cut times to milliseconds.
+_EXACT_TIMES = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "yyyyMMddHHmmss.SSSSSS")
 
 
 def sort_and_rank(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Sort by ``keys`` with nulls last, and add SQL's ``RANK()``: equal keys share a rank."""
-    numbered = number_rows(rows, [F.asc_nulls_last(key) for key in keys], "_position")
-    ties = (
-        numbered.groupBy(*keys)
-        .agg(F.min("_position").alias("_shared"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    ranked = salted_lookup(numbered, ties, keys).orderBy("_position")
-    return ranked.select(*rows.columns, F.coalesce("_shared", "_position").alias(name))
+    """Sort by ``keys`` with nulls last, and add SQL's ``RANK()``: equal keys share a rank.
+
+    It takes one shuffle. Rows are ranked inside their sorted range and shifted by the sizes of the
+    earlier ranges. Only a range's first key can have begun earlier, and then keeps that rank.
+    """
+    key = F.to_json(F.struct(*keys), _EXACT_TIMES)
+    ranged = sorted_ranges(rows, [F.asc_nulls_last(column) for column in keys])
+    ranked = cut_lineage(ranged.withColumn("_rank", _rank_in_partition(key)))
+    # One row per shuffle partition, whatever the size of the data.
+    borders = [F.to_json(end(F.struct(*keys), "_id"), _EXACT_TIMES) for end in (F.min_by, F.max_by)]
+    ranges = sorted(ranked.groupBy("_range").agg(F.count("*"), F.max("_rank"), *borders).collect())
+
+    shifts, openings = ([0] * (ranges[-1][0] + 1 if ranges else 1) for _ in range(2))
+    passed, open_key, open_rank = 0, None, 0
+    for place, size, last_rank, first_key, last_key in ranges:
+        shifts[place] = passed
+        openings[place] = open_rank if first_key == open_key else passed + 1
+        open_key, open_rank = last_key, openings[place] if last_rank == 1 else passed + last_rank
+        passed += size
+    shift, opening = (f"array({', '.join(map(str, it))})[_range]" for it in (shifts, openings))
+    rank = F.expr(f"IF(_rank = 1, {opening}, _rank + {shift})")
+    return ranked.select(*rows.columns, rank.alias(name))
+
+
+def _rank_in_partition(key: Column) -> Column:
+    """The rank among a partition's rows, which are sorted. A window would shuffle them again."""
+
+    @F.arrow_udf("bigint")
+    def rank(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        passed, last_key, last_rank = 0, "", 0
+        for keys in batches:
+            earlier = pa.concat_arrays([pa.array([last_key], keys.type), keys[:-1]])
+            is_new = pc.not_equal(keys, earlier).to_numpy(zero_copy_only=False)
+            numbers = passed + 1 + np.arange(len(keys))
+            ranks = np.maximum.accumulate(np.where(is_new, numbers, last_rank))
+            passed, last_key, last_rank = numbers[-1], keys[-1].as_py(), ranks[-1]
+            yield pa.array(ranks)
+
+    return rank.asNondeterministic()(key)

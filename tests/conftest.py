@@ -21,6 +21,7 @@ def spark():
             "spark.driver.memory": "8g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "500",
             # The same plans run on several sets of tables; this spares compiling them again.
             "spark.sql.codegen.cache.maxEntries": "5000",
         }
@@ -79,6 +80,25 @@ def side_by_side(request, finished_cases):
     return run
 
 
+@pytest.fixture
+def plans_run(spark):
+    """Run a function, and return the nodes of the final plan of each query that it executed."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def latest() -> int:
+        spark.range(0).collect()
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    def run(action) -> list[list[str]]:
+        first = latest() + 1
+        action()
+        graphs = [store.planGraph(number).allNodes() for number in range(first, latest())]
+        return [[nodes.apply(at).desc() for at in range(nodes.size())] for nodes in graphs]
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """Change session settings for one test."""

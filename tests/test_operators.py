@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators import joins, skew
-from shoptrail.operators.asof import aggregate_before
+from shoptrail.operators.asof import aggregate_before, counts_before
 from shoptrail.operators.joins import lookup, salted_lookup, small_lookup, with_keys, without_keys
 from shoptrail.operators.ranking import number_rows, ranked_top
 from shoptrail.operators.running import STRETCH_BITS, running
@@ -154,6 +154,36 @@ def test_point_in_time_aggregates_spread_a_hot_key(lopsided, shuffles_only, step
     assert counted.where("key is null and before = if(step = id, id / 2, 0)").count() == ROWS / 2
 
 
+@pytest.mark.parametrize("hot_load", [100, 1, 0.2], ids=["no hot key", "hot", "crowded"])
+def test_counts_of_earlier_rows_equal_a_search_of_all_rows(spark, monkeypatch, hot_load):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 1)
+    monkeypatch.setattr(skew, "HOT_LOAD", hot_load)
+    random, edge = Random(6), 1 << STRETCH_BITS
+    keys = [None] * 10 + [""] * 8 + list("abcdefghijklmnopqrstuvwxyzABCD")
+    orders = [None, *(edge * place + shift for place in (-1, 0, 7) for shift in (-1, 0, 1))]
+    rows = [(no, *map(random.choice, (keys, keys, orders, [1] + [0] * 25))) for no in range(400)]
+
+    def before(row, key):
+        timed = [other for other in rows if None not in (row[key], row[3], other[3])]
+        return sum(other[key] == row[key] and other[3] < row[3] for other in timed)
+
+    table = frame(spark, "no int, a string, b string, step bigint, flag int", rows).repartition(5)
+    key_sets = {"by_a": ["a"], "by_b": ["b"]}
+    counted = counts_before(table, F.col("no") % 3 == 0, ["no"], "step", key_sets, ["flag"])
+    flags = {key: max(row[4] for row in rows if row[1] == key) for key in keys}
+    expected = [(row[0], flags[row[1]], before(row, 1), before(row, 2)) for row in rows[::3]]
+    assert_same_rows(counted, expected)
+
+
+@pytest.mark.parametrize("step", ["id", "bigint(if(key is null, 7, id))"], ids=["robot", "copies"])
+def test_counts_of_earlier_rows_spread_a_hot_key(lopsided, shuffles_only, step):
+    rows = lopsided.withColumn("step", F.expr(step)).fillna(-1, "key")
+    counted = counts_before(rows, F.lit(True), rows.columns, "step", {"before": ["key"]})
+    assert largest_share(counted.where("before >= 0")) < 0.3
+    assert counted.where("key = -1 and before = if(step = id, id / 2, 0)").count() == ROWS / 2
+
+
 def test_numbering_is_gapless_and_splits_a_heap_of_equal_rows(lopsided, shuffles_only):
     numbered = number_rows(lopsided.select("key"), [F.asc_nulls_last("key")], "no")
     assert largest_share(numbered) < 0.3
@@ -174,6 +204,14 @@ def test_rank_is_shared_by_ties_and_rows_come_sorted(spark, shuffles_only):
     ]
 
 
+def test_rank_is_carried_across_ranges_that_one_key_fills(lopsided, shuffles_only):
+    rows = lopsided.selectExpr("coalesce(key, 500) AS key")
+    ranked = sort_and_rank(rows, ["key"], "rank")
+    assert largest_share(ranked) < 0.3
+    _, ranks, sizes = zip(*ranked.groupBy("key", "rank").count().orderBy("key").collect())
+    assert len(ranks) == 501 and list(ranks) == list(accumulate(sizes[:-1], initial=1))
+
+
 def test_top_rows_are_numbered_and_may_be_fewer_than_asked(spark):
     order = [F.desc("id")]
     assert_same_rows(ranked_top(spark.range(100), order, 2, "rank"), [(99, 1), (98, 2)])

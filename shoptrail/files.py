@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,6 +24,7 @@ class Files:
     """The Hadoop file system that holds ``location``. It handles names and metadata, never rows."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,6 +49,18 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str | None:
+        """The first line of a text file, which may be compressed, or ``None`` if it is empty."""
+        io, codec = self._jvm.java.io, self._codecs.getCodec(self._path(path))
+        with closing(self._system.open(self._path(path))) as raw:
+            text = io.InputStreamReader(codec.createInputStream(raw) if codec else raw, "UTF-8")
+            return io.BufferedReader(text).readLine()
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        factory = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+        return factory(self._system.getConf())
+
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all; never replace an existing one."""
         target = self._path(path)
@@ -58,6 +74,14 @@ class Files:
             self._system.delete(draft, False)
             raise FileExistsError(path)
 
+    def publish_folder(self, path: str, write: Callable[[str], object]) -> None:
+        """Create a folder that readers see whole or not at all; ``write`` fills a draft of it."""
+        draft = self.reserve(path.rpartition("/")[0], ".draft-")
+        write(draft.path)
+        if self.exists(path) or not self._system.rename(self._path(draft.path), self._path(path)):
+            draft.discard()
+            raise FileExistsError(path)
+
     def reserve(self, parent: str, prefix: str) -> OwnFolder:
         """Name a new folder under ``parent`` that nothing else can have written to."""
         name = f"{prefix}{uuid.uuid4().hex[:16]}"

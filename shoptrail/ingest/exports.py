@@ -19,19 +19,24 @@ from shoptrail.warehouse import Warehouse
 
 EXPORTED_EVENTS = TableSpec("exported_events", {"file_name": "string", **EVENT_COLUMNS})
 QUARANTINED_LINES = TableSpec("quarantined_lines", {"file_name": "string", "line_text": "string"})
+REFUSED_FILES = TableSpec(
+    "refused_files", dict.fromkeys(["file_name", "path", "missing_column"], "string")
+)
 
 TIME_SUFFIX = " UTC"
 CHUNK_LINES = 10_000
 
 
 def load_exports(paths: Sequence[str], target: Warehouse) -> None:
-    """Replace the table of exported events, and the quarantine of lines without nine fields.
+    """Replace the tables of exported events, of malformed lines, and of files that lack a column.
 
     An unreadable time or number costs only that field. A missing export is skipped with a warning.
     """
     exports = Exports(target.spark, paths)
     target.table(EXPORTED_EVENTS).replace(exports.records().withColumns(typed_fields(TIME_SUFFIX)))
     target.table(QUARANTINED_LINES).replace(exports.malformed_lines().hint("rebalance"))
+    refused = target.spark.createDataFrame(exports.refused, REFUSED_FILES.ddl)
+    target.table(REFUSED_FILES).replace(refused.hint("rebalance"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,15 @@ ARRIVAL_ORDER = ("arrived_at", "message_id")
 # Spark writes a double in this range without an exponent.
 _PLAIN_RANGE = (0.001, 9_999_999)
 
+# A value that a double may not give back as written: large, small, long, or with an exponent.
+_FRAGILE_NUMBER = r":\s*+-?(?:\d{8,}+\.|0\.000|[\d.]{17}|[\d.]++[eE])"
+
+# All up to the next number that isn't whole; then that, less trailing zeros or with its exponent.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(?:(-?\d++\.\d+?)0*+(?![\deE])|([-+.\deE]++))"
+)
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,28 +56,33 @@ def encoded_id() -> Column:
 def decode(messages: DataFrame, fields: Sequence[str] = WIRE_FIELDS) -> DataFrame:
     """Add the wire fields as text, and ``is_object``: whether the payload is one JSON object.
 
-    Spark's parser stops after the first value and would overlook anything that follows. Parsing
-    ``[<payload>,null]`` makes it read to the end: only a single value gives two elements.
+    Spark's parser passes fractions through a double. The few payloads that this could change are
+    parsed once more with their fractions in quotes, which keeps the digits as they were sent.
     """
-    wrapped = F.concat(F.lit("["), "payload", F.lit(",null]"))
-    schema = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
-    parsed = messages.withColumn("_values", F.from_json(wrapped, schema, _STANDARD_JSON))
+    quoted = F.regexp_replace("payload", _NEXT_FRACTION, '$1"$2$3"')
+    exact = F.when(F.col("payload").rlike(_FRAGILE_NUMBER), F.get(_values(quoted, fields), 0))
+    parsed = messages.withColumns({"_values": _values(F.col("payload"), fields), "_exact": exact})
     event = F.when(F.array_size("_values") == 2, F.slice("_values", 1, 1))
     # Filters aren't pushed below a generator, so none of them parses the payload a second time.
-    opened = parsed.select(*messages.columns, F.explode_outer(event).alias("_event"))
+    opened = parsed.select(*messages.columns, "_exact", F.explode_outer(event).alias("_event"))
     is_object = F.col("_event").isNotNull().alias("is_object")
-    numbers = {name: _without_exponent(F.col(name)) for name in NUMBER_FIELDS if name in fields}
-    return opened.select(*messages.columns, is_object, "_event.*").withColumns(numbers)
-
-
-def _without_exponent(text: Column) -> Column:
-    """Spell out a JSON number that the parser gave as ``1.5E7``. A JSON string stays as it was."""
-    respelled = (
-        text.contains("E")
-        & text.rlike(r"\A-?\d\.\d+E-?\d+\z")
-        & ~F.col("payload").contains(F.concat(F.lit('"'), text, F.lit('"')))
-    )
-    return F.when(respelled, _plain_digits(text.try_cast("double"))).otherwise(text)
+    return opened.select(*messages.columns, is_object, *map(_as_sent, dict.fromkeys(fields)))
+
+
+def _as_sent(field: str) -> Column:
+    """A field from the second parse if there was one, unless that put quotes inside the field."""
+    is_scalar = f"left(_event.{field}, 1) NOT IN ('{{', '[')"
+    text = f"IF(_exact IS NOT NULL AND {is_scalar}, _exact.{field}, _event.{field})"
+    return F.expr(text).alias(field)
+
+
+def _values(payload: Column, fields: Sequence[str]) -> Column:
+    """``[<payload>,null]`` parsed, which has two elements only if the payload is a single value.
+
+    On the payload alone, Spark's parser would stop after a first value and overlook what follows.
+    """
+    schema = f"array<struct<{ddl(dict.fromkeys(fields, 'string'))}>>"
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), schema, _STANDARD_JSON)
 
 
 def _plain_digits(number: Column) -> Column:

@@ -18,7 +18,7 @@ from shoptrail.functions.draws import name_based_uuid, uniform_draw
 from shoptrail.ingest.exports import parse_lines
 from shoptrail.ingest.messages import encode
 from shoptrail.schemas import TableSpec
-from shoptrail.sources.exports import Exports
+from shoptrail.sources.exports import Exports, steady_splits
 from shoptrail.warehouse import Warehouse
 
 REPLAYED_MESSAGES = TableSpec(
@@ -114,7 +114,8 @@ def replay_exports(
     paths: Sequence[str], replay: Replay, publish: Callable[[DataFrame], object], record: Warehouse
 ) -> DataFrame:
     """Replay CSV exports through ``publish``, and return what was sent, as stored in ``record``."""
-    messages = replay_messages(Exports(record.spark, paths).numbered_lines(), replay)
-    sent = record.publish(REPLAYED_MESSAGES, messages)
+    with steady_splits(record.spark):
+        messages = replay_messages(Exports(record.spark, paths).numbered_lines(), replay)
+        sent = record.publish(REPLAYED_MESSAGES, messages)
     publish(sent)
     return sent

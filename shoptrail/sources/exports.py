@@ -1,13 +1,21 @@
 """The shop's monthly CSV exports.
 
 An export is a CSV file, or a folder of CSV parts that follow each other in name order. Every file
-starts with the header. An export goes by the last name in its path.
+starts with a header, by which the eight event columns are found; any others are ignored. An export
+goes by the last name in its path.
 """
 
 from __future__ import annotations
 
+import csv
 import logging
-from collections.abc import Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +24,12 @@ from shoptrail.files import Files
 from shoptrail.functions.numbers import or_zero
 from shoptrail.operators.joins import small_lookup
 from shoptrail.operators.running import earlier_rows
-from shoptrail.schemas import ddl
+from shoptrail.schemas import EVENT_COLUMNS, ddl
 from shoptrail.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
-# The header of an export, in order.
+# The usual header of an export.
 EXPORT_FIELDS = (
     "event_time",
     "event_type",
@@ -34,22 +42,27 @@ EXPORT_FIELDS = (
     "user_session",
 )
 
-# Fields are read as text, so that only a wrong number of fields makes a line malformed.
-CSV_SCHEMA = ddl(dict.fromkeys([*EXPORT_FIELDS, "malformed_line"], "string"))
 CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed_line"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _MIN_SPLITS = "spark.sql.files.minPartitionNum"
 
+Header = tuple[str, ...]
+
 
 class Exports:
     """Those of ``paths`` that exist; a missing export is skipped with a warning.
 
-    Exports are large, so they are read again where needed and never cached, copied or shuffled.
+    Files are grouped by their headers. One that lacks an event column isn't read, but is listed in
+    ``refused`` as its export's name, its path and the missing columns. Exports are large, so they
+    are read again where needed and never cached, copied or shuffled.
     """
 
     def __init__(self, spark: SparkSession, paths: Sequence[str]):
         self._spark = spark
         self._locations: dict[str, str] = {}
+        self._files_by_header: dict[Header, list[str]] = defaultdict(list)
+        self.refused: list[tuple[str, str, str]] = []
         for path in paths:
             files = Files(spark, path)
             if not files.exists(path):
@@ -57,52 +70,91 @@ class Exports:
                 continue
             location = files.absolute(path)
             name = location.rpartition("/")[2]
+            if name not in self._locations:
+                self._read_headers(files, name, location)
             if self._locations.setdefault(name, location) != location:
                 raise ValueError(f"Two exports are named {name}.")
 
     def records(self) -> DataFrame:
-        """The data lines that have nine fields, as ``file_name`` and those fields."""
-        reader = self._spark.read.format("csv").schema(CSV_SCHEMA).options(**CSV_OPTIONS)
-        # With pruning, Spark would count only the fields that a query asks for.
-        rows = self._load(reader.options(header=True, enforceSchema=False, columnPruning=False))
-        return rows.where("malformed_line IS NULL").select(self._file_name(), *EXPORT_FIELDS)
+        """The data lines with as many fields as their header: ``file_name`` and event columns."""
+
+        def read(header: Header) -> DataFrame:
+            reader = self._spark.read.format("csv").schema(_schema(header)).options(**CSV_OPTIONS)
+            # With pruning, Spark would count only the fields that a query asks for.
+            rows = self._load(reader.options(header=True, columnPruning=False), header)
+            return rows.where("malformed_line IS NULL").select(self._file_name(), *EVENT_COLUMNS)
+
+        return self._for_each_header(read)
 
     def malformed_lines(self) -> DataFrame:
         """The other lines, except blank ones, as ``file_name`` and ``line_text``."""
         text = F.col("line_text")
         # Only a line with quotes or the wrong number of commas needs to be parsed.
         commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-        is_suspect = text.contains('"') | (commas != len(EXPORT_FIELDS) - 1)
-        suspects = self._text().where(is_suspect & text.rlike(r"[^\x00- ]"))
-        malformed = with_fields(suspects).where("malformed_line IS NOT NULL")
-        return malformed.select(self._file_name(), text)
+
+        def read(header: Header) -> DataFrame:
+            is_suspect = text.contains('"') | (commas != len(header) - 1)
+            suspects = self._text(header).where(is_suspect & text.rlike(r"[^\x00- ]"))
+            malformed = with_fields(suspects, header).where("malformed_line IS NOT NULL")
+            return malformed.select(self._file_name(), text)
+
+        return self._for_each_header(read)
 
     def numbered_lines(self) -> DataFrame:
         """All data lines, blank ones too, as ``file_name``, ``line_no`` and ``line_text``.
 
-        ``line_no`` counts from 1 to the export's ``file_lines``. A first pass counts the lines of
-        each file split; the second numbers every split on its own, after the splits before it.
+        The text follows ``EXPORT_FIELDS``, whatever the file's header. ``line_no`` counts from 1 to
+        the export's ``file_lines``, so a refused file is an error. A first pass counts the lines of
+        each file split; the second numbers every split on its own. Run both in ``steady_splits``.
         """
-        # Spark sizes splits by the cores it has at the time, but both passes must cut alike.
-        if self._spark.conf.get(_MIN_SPLITS, None) is None:
-            self._spark.conf.set(_MIN_SPLITS, self._spark.sparkContext.defaultParallelism)
-        lines = self._text().select(
-            "*",
-            F.col("_metadata.file_block_start").alias("start"),
-            F.spark_partition_id().alias("task"),
-            F.xxhash64("_metadata").alias("split"),
-            F.monotonically_increasing_id().alias("id"),
+        for _, path, missing in self.refused:
+            raise ValueError(f"The header of {path} lacks {missing}.")
+
+        def read(header: Header) -> DataFrame:
+            return self._text(header).select(
+                "*",
+                F.col("_metadata.file_block_start").alias("start"),
+                F.xxhash64("_metadata").alias("split"),
+                F.lit(self._headers.index(header)).alias("layout"),
+            )
+
+        lines = self._for_each_header(read).withColumns(
+            {"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
         )
-        wrong_header = F.concat(F.lit("Not the header of an export: first line of "), "path")
-        is_data = (
-            F.when(F.col("id") >= F.col("first_id"), True)
-            .when(F.col("first_id").isNull(), F.raise_error("The file splits changed; run again."))
-            .when(F.col("line_text") == ",".join(EXPORT_FIELDS), False)
-            .otherwise(F.raise_error(wrong_header))
+        is_data = F.coalesce(
+            F.col("id") >= F.col("first_id"), F.raise_error("The file splits changed; run again.")
         )
         line_no = F.col("lines_before") + F.col("id") - F.col("first_id") + 1
         placed = small_lookup(lines, self._splits(lines), ["task", "split"]).where(is_data)
-        return placed.select("file_name", line_no.alias("line_no"), "line_text", "file_lines")
+        rearranged = [
+            F.when(F.col("layout") == layout, _in_usual_order(header))
+            for layout, header in enumerate(self._headers)
+            if _schema(header) != _schema(EXPORT_FIELDS)
+        ]
+        text = F.coalesce(*rearranged, "line_text").alias("line_text")
+        return placed.select("file_name", line_no.alias("line_no"), text, "file_lines")
+
+    def _read_headers(self, files: Files, name: str, location: str) -> None:
+        listed = self._spark.read.text(_literal(location), recursiveFileLookup=True).inputFiles()
+        paths = sorted(map(unquote, listed))
+        with ThreadPoolExecutor() as pool:
+            first_lines = list(pool.map(files.first_line, paths))
+        for path, line in zip(paths, first_lines):
+            if line is None:
+                continue
+            header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+            if missing := ", ".join(column for column in EVENT_COLUMNS if column not in header):
+                log.warning("Refusing %s: its header lacks %s.", path, missing)
+                self.refused.append((name, path, missing))
+            else:
+                self._files_by_header[header].append(path)
+
+    @property
+    def _headers(self) -> list[Header]:
+        return list(self._files_by_header) or [EXPORT_FIELDS]
+
+    def _for_each_header(self, read: Callable[[Header], DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, map(read, self._headers))
 
     def _splits(self, lines: DataFrame) -> DataFrame:
         """Per split, the id of its first data line and where that line stands in its export."""
@@ -116,11 +168,11 @@ class Exports:
         counts = before.alias("lines_before"), in_all.alias("file_lines")
         return cut_lineage(splits.select("task", "split", "first_id", "file_name", *counts))
 
-    def _text(self) -> DataFrame:
-        return self._load(self._spark.read.format("text").schema("line_text string"))
+    def _text(self, header: Header) -> DataFrame:
+        return self._load(self._spark.read.format("text").schema("line_text string"), header)
 
-    def _load(self, reader: DataFrameReader) -> DataFrame:
-        rows = reader.option("recursiveFileLookup", True).load(list(self._locations.values()))
+    def _load(self, reader: DataFrameReader, header: Header) -> DataFrame:
+        rows = reader.load([_literal(path) for path in self._files_by_header.get(header, [])])
         return rows.withColumn("path", F.col("_metadata.file_path"))
 
     def _file_name(self) -> Column:
@@ -134,8 +186,46 @@ class Exports:
         return F.substring_index(export, "/", -1).alias("file_name")
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the fields of ``line_text``, and ``malformed_line``, which is null if there are nine."""
-    record = F.from_csv("line_text", CSV_SCHEMA, CSV_OPTIONS)
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut files alike throughout a block. Else Spark sizes splits by the cores that it has."""
+    is_unset = spark.conf.get(_MIN_SPLITS, None) is None
+    if is_unset:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_MIN_SPLITS)
+
+
+def with_fields(lines: DataFrame, header: Header = EXPORT_FIELDS) -> DataFrame:
+    """Add the fields of ``line_text``, and ``malformed_line``: null if they fit the header."""
+    record = F.from_csv("line_text", _schema(header), CSV_OPTIONS)
     # Neither filters nor pruning get below a generator, so the line is split once and in full.
     return lines.select("*", F.inline_outer(F.array(record)))
+
+
+def _schema(header: Header) -> str:
+    """All fields as text, so that only their number can make a line malformed."""
+    names = [
+        name if name in EVENT_COLUMNS and header.index(name) == place else f"unused_{place}"
+        for place, name in enumerate(header)
+    ]
+    return ddl(dict.fromkeys([*names, "malformed_line"], "string"))
+
+
+def _in_usual_order(header: Header) -> Column:
+    """``line_text`` as it would be written under the usual header; a malformed line is blank."""
+
+    def written(record: Column) -> Column:
+        fields = [record[name] if name in EVENT_COLUMNS else F.lit("-") for name in EXPORT_FIELDS]
+        text = F.to_csv(F.struct(*fields), {**CSV_OPTIONS, **_UNTRIMMED})
+        return F.when(record["malformed_line"].isNull(), text).otherwise("")
+
+    return F.transform(F.array(F.from_csv("line_text", _schema(header), CSV_OPTIONS)), written)[0]
+
+
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would take for a pattern."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)

@@ -72,12 +72,40 @@ def test_jobs_run_to_an_empty_result_if_every_export_is_missing(tmp_path, wareho
     assert exports_to_revenue(paths, Replay(RUN_DATE), PERIOD, warehouse).isEmpty()
 
 
-def test_a_file_with_other_columns_is_refused(spark, tmp_path, warehouse):
-    paths = [export(tmp_path / "other.csv", [line()], ",".join(reversed(EXPORT_FIELDS)))]
-    with pytest.raises(Exception, match="header"):
-        exports.load_exports(paths, warehouse)
-    with pytest.raises(Exception, match="header"):
-        replay_messages(Exports(spark, paths).numbered_lines(), Replay(RUN_DATE)).collect()
+def test_columns_are_taken_by_name_in_loads_and_replays(spark, tmp_path, warehouse):
+    values = dict(zip(EXPORT_FIELDS, line().split(",")), brand='" x, ""y"" \\"', event_type="")
+    values |= {"aisle": "1", '"a, b"': "2"}
+    headers = {
+        "usual.csv": EXPORT_FIELDS,
+        "renamed[1].csv": [name.replace("shelf_no", "aisle") for name in EXPORT_FIELDS],
+        "reversed.csv.gz": ['"a, b"', *reversed(EXPORT_FIELDS)],
+        "slim.csv": [name for name in EXPORT_FIELDS if name != "shelf_no"],
+    }
+    paths = [
+        export(tmp_path / name, ["short", ",".join(map(values.get, header))], ",".join(header))
+        for name, header in headers.items()
+    ]
+    exports.load_exports(paths, warehouse)
+    fields = (None, 1, "a.b", ' x, "y" \\', 2.5, 7, "s")
+    loaded = warehouse.read(exports.EXPORTED_EVENTS)
+    assert_same_rows(loaded, [(name, THEN, *fields) for name in headers])
+    assert_same_rows(warehouse.read(exports.QUARANTINED_LINES), [(it, "short") for it in headers])
+
+    replay = Replay(RUN_DATE, [RowWindow(0, 1, 0)], fraction=1.0, unit_rows=2)
+    sent = replay_exports(paths, replay, lambda messages: None, warehouse).collect()
+    found = [(row.file_name, row.line_no, *[*json.loads(row.payload).values()][2:]) for row in sent]
+    assert_same_rows(found, [(name, 2, *fields) for name in headers])
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_file_that_lacks_a_column_is_reported_by_a_load_and_stops_a_replay(tmp_path, warehouse):
+    lacking = export(tmp_path / "lacking.csv", [line()], HEADER.replace("price", "Price"))
+    paths = [lacking, export(tmp_path / "whole.csv", [line()])]
+    exports.load_exports(paths, warehouse)
+    assert rows_of(warehouse.read(exports.REFUSED_FILES).drop("path")) == [("lacking.csv", "price")]
+    assert rows_of(warehouse.read(exports.EXPORTED_EVENTS).select("file_name")) == [("whole.csv",)]
+    with pytest.raises(ValueError, match="header of .*lacking.csv lacks price"):
+        replay_exports(paths, Replay(RUN_DATE), print, warehouse)
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path, set_conf):

@@ -11,6 +11,7 @@ from shoptrail.functions.events import CART, is_type
 from shoptrail.functions.numbers import or_zero
 from shoptrail.model.features import counter_keys
 from shoptrail.schemas import TableSpec
+from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.tables import Delivery, Table
 
 _KEY_VALUE = {"counter_key": "string", "events": "bigint"}
@@ -36,10 +37,17 @@ def popularity_counters(events: DataFrame) -> DataFrame:
     return _events_per_key(events.select(key.alias("counter_key")), POPULARITY_COUNTERS)
 
 
-def add_events(tables: Iterable[Table], events: DataFrame, delivery: Delivery) -> None:
-    """Add new events to tables of events per key."""
+def add_events(
+    tables: Iterable[Table],
+    events: DataFrame,
+    delivery: Delivery,
+    store: KeyValueStore | None = None,
+) -> None:
+    """Add new events to tables of events per key, and to the serving counters in a ``store``."""
     for table in tables:
         table.merge(_events_per_key(events, table.spec), delivery)
+    if store:
+        store.add_to_counters(serving_counters(events), delivery)
 
 
 def recount(table: Table, events: DataFrame) -> DataFrame:

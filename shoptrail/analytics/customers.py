@@ -7,17 +7,24 @@ can fold new events into stored tallies without reading the history again.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import CART, PURCHASE, VIEW, is_type, purchase_price
 from shoptrail.functions.numbers import or_zero
+from shoptrail.ingest.loads import Loads
+from shoptrail.ingest.messages import parse_events
 from shoptrail.period import instant
 from shoptrail.schemas import TableSpec
-from shoptrail.session import cached
-from shoptrail.sinks.tables import Delivery, Table
+from shoptrail.session import cached, cut_lineage, run_together
+from shoptrail.sinks.tables import Table
+from shoptrail.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 CUSTOMER = {"user_id": "bigint", "user_session": "string"}
 COUNTS = ("total_events", "view_count", "cart_count", "purchase_count")
@@ -40,52 +47,21 @@ LIVE_CUSTOMER_FEATURES = TableSpec("live_customer_features", FEATURES, keys=tupl
 CUSTOMER_FEATURES = TableSpec(
     "customer_features", {**FEATURES, "feature_timestamp": "timestamp"}, keys=tuple(CUSTOMER)
 )
-# The features together with the tallies behind them.
-REFRESHABLE_FEATURES = TableSpec(
-    "refreshable_customer_features",
-    {
-        **CUSTOMER_FEATURES.columns,
-        **SUMMED_TALLIES,
-        "active_dates": "array<date>",
-        "created_at": "timestamp",
-    },
+
+# The exact figures behind each table of features.
+TALLIES = {**CUSTOMER, **SUMMED_TALLIES, "active_dates": "array<date>"}
+LIVE_CUSTOMER_TALLIES = TableSpec("live_customer_tallies", TALLIES, keys=tuple(CUSTOMER))
+CUSTOMER_TALLIES = TableSpec(
+    "customer_tallies",
+    {**TALLIES, "feature_timestamp": "timestamp", "is_new": "boolean"},
     keys=tuple(CUSTOMER),
 )
 
+LARGEST_INT = 2**31 - 1
 
-def customer_features(events: DataFrame) -> DataFrame:
-    """One row of features per user and session; also works on a stream."""
-    return _with_derived(_tally(events)).select(*_declared())
-
-
-def rebuild_features(events: DataFrame, table: Table, as_of: datetime) -> None:
-    """Replace the contents of a table of ``REFRESHABLE_FEATURES``."""
-    table.replace(_with_derived(_stamped_tally(events, as_of)))
-
-
-def refresh_features(
-    events: DataFrame, table: Table, as_of: datetime, delivery: Delivery
-) -> DataFrame:
-    """Fold new events in, writing only the rows they touch; a repeated delivery changes nothing.
 
-    ``as_of`` must be later than that of every earlier run. Returns the features that bear it, with
-    ``is_new`` for those that it created.
-    """
-    now, new = instant(as_of), _stamped_tally(events, as_of)
-    with cached(new):
-        both = table.read_keys(new).select(*new.columns).union(new)
-        merged = both.groupBy(*CUSTOMER).agg(
-            *[F.sum(name).alias(name) for name in SUMMED_TALLIES],
-            F.array_distinct(F.flatten(F.collect_list("active_dates"))).alias("active_dates"),
-            F.min("created_at").alias("created_at"),
-            now.alias("feature_timestamp"),
-        )
-        table.upsert(_with_derived(merged), delivery)
-    touched = table.read().where(F.col("feature_timestamp") == now)
-    return touched.select(*_declared(), (F.col("created_at") == now).alias("is_new"))
-
-
-def _tally(events: DataFrame) -> DataFrame:
+def tally(events: DataFrame) -> DataFrame:
+    """One row of ``TALLIES`` per user and session; also works on a stream."""
     weekday = F.col("event_weekday")
     return events.groupBy(*CUSTOMER).agg(
         F.count("*").alias("total_events"),
@@ -98,23 +74,64 @@ def _tally(events: DataFrame) -> DataFrame:
     )
 
 
-def _stamped_tally(events: DataFrame, as_of: datetime) -> DataFrame:
-    stamps = dict.fromkeys(["created_at", "feature_timestamp"], instant(as_of))
-    return _tally(events).withColumns(stamps)
-
-
-def _with_derived(tallies: DataFrame) -> DataFrame:
+def with_features(tallies: DataFrame) -> DataFrame:
+    """Add the ``FEATURES``. Their counts have 32 bits, and stop at the largest such number."""
     per_weekday = F.array(*WEEKDAY_COUNTS.values())
     busiest = F.nullif(F.array_max(per_weekday), F.lit(0))
     return tallies.withColumns(
         {
+            **{name: F.least(name, F.lit(LARGEST_INT)).cast("int") for name in COUNTS},
             "avg_price": F.try_divide("price_sum", "priced_events"),
             "active_days": F.array_size("active_dates"),
-            "most_active_weekday": F.array_position(per_weekday, busiest),
+            "most_active_weekday": F.array_position(per_weekday, busiest).cast("int"),
         }
     )
 
 
-def _declared() -> list[Column]:
-    """The features in their declared types. A count beyond 32 bits gives null, not a failed job."""
-    return [F.col(name).try_cast(kind).alias(name) for name, kind in FEATURES.items()]
+def report_overflow(tallies: DataFrame, table: Table) -> None:
+    """Warn of the stored or cached ``tallies`` whose counts are too large for the features."""
+    if count := tallies.where(F.col("total_events") > LARGEST_INT).count():
+        log.warning("%d sessions have counts beyond 32 bits; %s has them.", count, table.path)
+
+
+def rebuild_features(events: DataFrame, target: Warehouse, as_of: datetime) -> DataFrame:
+    """Replace the folder's features and tallies by those of the events; return the features."""
+    table = target.table(CUSTOMER_TALLIES)
+    table.replace(_stamped(tally(events), as_of, is_new=False))
+    Loads(table).forget()
+    publish = partial(target.publish, CUSTOMER_FEATURES, with_features(table.read()))
+    return run_together(target.spark, [publish, partial(report_overflow, table.read(), table)])[0]
+
+
+def refresh_features(messages: DataFrame, target: Warehouse, as_of: datetime) -> DataFrame:
+    """Fold in the messages that no refresh since the last rebuild held, by user and session.
+
+    Returns the features of every key in ``messages``, with ``is_new`` if the rebuild lacked it.
+    """
+    table = target.table(CUSTOMER_TALLIES)
+    loads = Loads(table)
+    unseen = loads.unseen(messages)
+    new = _stamped(tally(parse_events(unseen)), as_of, is_new=True)
+    with cached(new):
+        merged = (
+            table.read_keys(new)
+            .unionByName(new)
+            .groupBy(*CUSTOMER)
+            .agg(
+                *[F.sum(name).alias(name) for name in SUMMED_TALLIES],
+                F.array_distinct(F.flatten(F.collect_list("active_dates"))).alias("active_dates"),
+                instant(as_of).alias("feature_timestamp"),
+                F.every("is_new").alias("is_new"),
+            )
+        )
+        table.upsert(merged, loads.begin(unseen))
+    # All the messages' keys are written, which also completes a run that crashed at this point.
+    keys = cut_lineage(parse_events(messages, fields=[*CUSTOMER]).select(*CUSTOMER).distinct())
+    touched = cut_lineage(table.read_keys(keys))
+    report_overflow(touched, table)
+    target.table(CUSTOMER_FEATURES).upsert(with_features(touched))
+    return with_features(touched).select(*FEATURES, "is_new")
+
+
+def _stamped(tallies: DataFrame, as_of: datetime, is_new: bool) -> DataFrame:
+    return tallies.withColumns({"feature_timestamp": instant(as_of), "is_new": F.lit(is_new)})

@@ -2,30 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.customers import CUSTOMER_FEATURES, customer_features
+from shoptrail.analytics.customers import CUSTOMER_FEATURES, rebuild_features
 from shoptrail.analytics.panels import revenue_by_category
 from shoptrail.analytics.rollup import as_measures
 from shoptrail.functions.events import PURCHASE, is_type
 from shoptrail.operators.joins import lookup
-from shoptrail.period import instant
 from shoptrail.schemas import TableSpec
-from shoptrail.session import run_together
+from shoptrail.session import cut_lineage, run_together
+from shoptrail.sinks.database import Database
 from shoptrail.sinks.tables import Table
 from shoptrail.warehouse import Warehouse
 
 SALES_PER_MINUTE = TableSpec(
-    "sales_per_minute", {"minute": "timestamp", "total_sales": "double"}, keys=("minute",)
+    "sales_per_minute",
+    {"minute": "timestamp", "total_sales": "double"},
+    keys=("minute",),
+    has_primary_key=True,
 )
 SALES_BY_CATEGORY = TableSpec(
     "sales_by_category", {"category": "string", "total_sales": "double"}, keys=("category",)
 )
 
+# The three tables as a database has them, in a schema of their own.
+PUBLISHED_MINUTES, PUBLISHED_CATEGORIES, PUBLISHED_CUSTOMERS = (
+    replace(spec, name=f"analytics.{spec.name}")
+    for spec in (SALES_PER_MINUTE, SALES_BY_CATEGORY, CUSTOMER_FEATURES)
+)
+
 
 def minute_sales(events: DataFrame) -> DataFrame:
     """Revenue per minute with a purchase; also works on a stream."""
@@ -46,7 +56,7 @@ def repair_minute_totals(totals: Table, events: DataFrame) -> DataFrame:
 
     Returns the repaired table with each minute's ``outcome``: inserted, updated or kept.
     """
-    recomputed = minute_sales(events)
+    recomputed = cut_lineage(minute_sales(events))
     stored = totals.read().select("minute_start", F.lit("updated").alias("outcome"))
     changes = lookup(recomputed.select("minute_start"), stored, ["minute_start"])
     totals.upsert(recomputed)
@@ -56,13 +66,22 @@ def repair_minute_totals(totals: Table, events: DataFrame) -> DataFrame:
 
 def build_analytics_tables(events: DataFrame, target: Warehouse, as_of: datetime) -> None:
     """Create or rebuild minute sales, category sales and customer features in ``target``."""
-    contents = [
-        (SALES_PER_MINUTE, minute_sales(events).withColumnRenamed("minute_start", "minute")),
-        (SALES_BY_CATEGORY, category_sales(events)),
-        (
-            CUSTOMER_FEATURES,
-            customer_features(events).withColumn("feature_timestamp", instant(as_of)),
-        ),
+    minutes = minute_sales(events).withColumnRenamed("minute_start", "minute")
+    writes = [
+        partial(target.table(SALES_PER_MINUTE).replace, minutes),
+        partial(target.table(SALES_BY_CATEGORY).replace, category_sales(events)),
+        partial(rebuild_features, events, target, as_of),
     ]
-    writes = [partial(target.table(spec).replace, rows) for spec, rows in contents]
     run_together(target.spark, writes)
+
+
+def publish_analytics(events: DataFrame, target: Database | Warehouse, as_of: datetime) -> None:
+    """Bring the schema ``analytics`` up to date: minutes are upserted, the other tables replaced.
+
+    All three are built before the target is touched, and each changes whole or not at all.
+    """
+    built = Warehouse(events.sparkSession)
+    build_analytics_tables(events, built, as_of)
+    target.table(PUBLISHED_MINUTES).upsert(built.read(SALES_PER_MINUTE))
+    target.table(PUBLISHED_CATEGORIES).replace(built.read(SALES_BY_CATEGORY))
+    target.table(PUBLISHED_CUSTOMERS).replace(built.read(CUSTOMER_FEATURES))

@@ -45,6 +45,7 @@ def _parser() -> ArgumentParser:
         return job
 
     job = add(commands.query, _add_period, _add_days, _add_categories, _add_store, _add_output)
+    _add_database(job)
     job.add_argument("name", choices=sorted(catalog()), metavar="NAME", help="see the list command")
     job.add_argument("--out", help="the folder for tables that the query stores")
     job.add_argument("--as-of", type=datetime.fromisoformat, help="the time to stamp features with")
@@ -54,7 +55,9 @@ def _parser() -> ArgumentParser:
     add(commands.sql, _add_output).add_argument("statement", help="a query in Spark SQL")
 
     add(commands.load_exports, _add_files)
-    _add_database(add(commands.load_database), required=True)
+    job = add(commands.load_database)
+    _add_database(job, required=True)
+    job.add_argument("--source-table", default="raw_events", help="the database's fact table")
     add(commands.replay, _add_files, _add_replay, _add_topic).set_defaults(fraction=0.1)
     job = add(commands.exports_to_revenue, _add_files, _add_replay, _add_period)
     job.set_defaults(fraction=1.0)

@@ -22,7 +22,6 @@ from shoptrail.plans import catalog
 from shoptrail.schemas import CATEGORY_COUNTERS, RAW_EVENTS, SCORE_LOG, SESSION_COUNTERS
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import KeyValueStore
-from shoptrail.sinks.tables import Delivery
 from shoptrail.sinks.topic import publish_to_folder, publish_to_kafka
 from shoptrail.sources.streams import json_lines_stream, kafka_stream, parquet_stream
 from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor
@@ -45,6 +44,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
         "as_of": options.as_of,
         "cutoff": options.cutoff,
         "batch_files": options.batch_size,
+        "database": _database(spark, options),
         "store": _store(options),
     }
     given = {name: value for name, value in given.items() if value is not None}
@@ -65,9 +65,9 @@ def load_exports(spark: SparkSession, options: Namespace) -> None:
 
 
 def load_database(spark: SparkSession, options: Namespace) -> None:
-    """Add the history in a database's raw_events to the fact table; a second run adds nothing."""
-    history = _database(spark, options).read(RAW_EVENTS)
-    Warehouse(spark, options.tables).table(RAW_EVENTS).append(history, Delivery("database"))
+    """Bring the fact table up to date with a database's, by adding the rows that it lacks."""
+    source = _database(spark, options).table(replace(RAW_EVENTS, name=options.source_table))
+    facts.sync_facts(source, Warehouse(spark, options.tables).table(RAW_EVENTS))
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
@@ -90,15 +90,12 @@ def process(spark: SparkSession, options: Namespace) -> None:
     target = Warehouse(spark, options.tables)
     scorer = _scorer(target, options)
     counters = [target.table(spec).create() for spec in (SESSION_COUNTERS, CATEGORY_COUNTERS)]
-    job = live_processor(
-        _messages(spark, options),
-        Processor(target, scorer),
-        target.table(TOPIC_PROGRESS).create(),
-        _database(spark, options),
-        _store(options),
-    )
+    processor = Processor(target, scorer, _database(spark, options), _store(options))
+    progress = target.table(TOPIC_PROGRESS).create()
+    job = live_processor(_messages(spark, options), processor, progress)
     if options.counters:
-        job = job.then(partial(add_events, counters))
+        url = options.lookup_url or options.redis_url
+        job = job.then(partial(add_events, counters, store=url and KeyValueStore.at(url)))
     if options.rollup:
         job = job.then(partial(rollup.add_to_rollup, rollup.daily_rollup_in(target, source=target)))
     checkpoint = options.checkpoint or target.checkpoint("processor")
@@ -138,7 +135,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def repack(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a table that a stream appends to into few files, with its rows unchanged."""
+    """Fold the many writes of a stopped stream to a table into few files, with the same rows."""
     tables = {table.spec.name: table for table in Warehouse(spark, options.tables).tables()}
     if options.name not in tables:
         raise SystemExit(f"There is no table {options.name} in {options.tables}.")

@@ -1,29 +1,57 @@
-"""Upkeep of the fact table: loading retained messages, compacting, and checking the outcome."""
+"""Upkeep of the fact table: loading messages or a database, compacting, checking the outcome."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_date, purchase_price
+from shoptrail.ingest.loads import Loads
 from shoptrail.ingest.messages import parse_events
 from shoptrail.period import Days
-from shoptrail.sinks.tables import Delivery, Table
+from shoptrail.session import cut_lineage
+from shoptrail.sinks.database import DatabaseTable
+from shoptrail.sinks.tables import Table
 
 
-def delivery_of(messages: DataFrame) -> Delivery:
-    """Identify a load by the topic positions that it holds, in whatever order or files.
+def backfill(facts: Table, messages: DataFrame) -> None:
+    """Append a row for each message that no earlier load held, under its own event date."""
+    loads = Loads(facts)
+    new = loads.unseen(messages)
+    facts.append(parse_events(new), loads.begin(new))
 
-    This recognises the same load again; it doesn't notice that two different loads overlap.
-    """
-    positions = F.bit_xor(F.xxhash64("topic_partition", "topic_offset"))
-    count, digest = messages.agg(F.count("*"), F.hex(positions)).first()
-    return Delivery(f"load-{count}-{digest}")
 
+def sync_facts(source: Table | DatabaseTable, copy: Table) -> None:
+    """Append to ``copy`` the rows that it has less often than ``source``, which only ever grows.
 
-def backfill(facts: Table, messages: DataFrame) -> None:
-    """Append one row per message, each under its own event date, unless this load is in already."""
-    facts.append(parse_events(messages), delivery_of(messages))
+    The source has no key, and a new row can be late, lack a time or equal an old one. So its days
+    are counted where they are stored, and only those whose count has changed are read and compared.
+    """
+    held = _rows_per_day(copy.create())
+    counts = source.rows_per_day() if isinstance(source, DatabaseTable) else _rows_per_day(source)
+    days = [day for day, count in counts.items() if count != held.get(day)]
+    if days:
+        rows = source.read(days) if isinstance(source, DatabaseTable) else _on(source, days)
+        # The source may grow meanwhile, and a task that is run again must see the same rows.
+        copy.append(cut_lineage(rows).exceptAll(_on(copy, days)))
+
+
+def _rows_per_day(facts: Table) -> dict[date | None, int]:
+    return dict(facts.read().groupBy(event_date()).count().collect())
+
+
+def _on(facts: Table, days: Sequence[date | None]) -> DataFrame:
+    """The rows of those days, null being the day of rows without a time."""
+    runs = []
+    for day in sorted(filter(None, days)):
+        start = runs.pop()[0] if runs and runs[-1][1] == day else day
+        runs.append((start, day + timedelta(1)))
+    # Unlike a list of dates, ranges of times let the scan skip files by their statistics.
+    tests = [f"event_time >= '{start}' AND event_time < '{end}'" for start, end in runs]
+    return facts.read().where(" OR ".join(tests + ["event_time IS NULL"] * (None in days)))
 
 
 def without_repeats(events: DataFrame) -> DataFrame:

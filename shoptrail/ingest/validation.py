@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.ingest.facts import delivery_of
+from shoptrail.ingest.loads import Loads
 from shoptrail.ingest.messages import NUMBER_FIELDS, decode, to_events
 from shoptrail.schemas import RAW_EVENTS, TOPIC_MESSAGES, TableSpec
 from shoptrail.session import cached
@@ -29,11 +29,13 @@ def with_reason(messages: DataFrame) -> DataFrame:
 
 
 def route_messages(messages: DataFrame, accepted: Table, quarantine: Table) -> None:
-    """Append every message to exactly one of the tables; routing them again adds nothing."""
-    delivery = delivery_of(messages)
-    is_faulty = F.col("reason").isNotNull()
+    """Append every message to exactly one of the tables, unless an earlier load has done so."""
+    accepted_loads, quarantine_loads = Loads(accepted), Loads(quarantine)
+    # The quarantine is written last, so what it has seen, both tables have.
+    new, is_faulty = quarantine_loads.unseen(messages), F.col("reason").isNotNull()
     # Payloads are parsed once for both tables, and stay in the cache only for the quarantine.
-    rows = with_reason(messages).withColumn("payload", F.when(is_faulty, F.col("payload")))
+    rows = with_reason(new).withColumn("payload", F.when(is_faulty, F.col("payload")))
     with cached(rows):
-        accepted.append(rows.where(~is_faulty), delivery)
-        quarantine.append(rows.where(is_faulty).hint("rebalance"), delivery)
+        sound = accepted_loads.unseen(rows.where(~is_faulty))
+        accepted.append(sound, accepted_loads.begin(sound))
+        quarantine.append(rows.where(is_faulty).hint("rebalance"), quarantine_loads.begin(rows))

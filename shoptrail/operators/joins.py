@@ -30,8 +30,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return _join(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in ``wanted``, which is read twice, as by ``small_lookup``."""
+    marks = wanted.select(*keys).distinct().withColumn("_wanted", F.lit(True))
+    return small_lookup(rows, marks, keys).where("_wanted").drop("_wanted")
 
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, CATEGORY_LEVELS, PURCHASE, in_categories, is_type
 from shoptrail.functions.parsing import TIME_FORMAT
 from shoptrail.ingest import exports, facts, lateness, messages, validation
+from shoptrail.ingest.loads import Loads
 from shoptrail.ingest.replay import Replay, assign_windows, shifted_time
 from shoptrail.operators.sorting import sort_and_rank
 from shoptrail.period import Period
@@ -84,9 +85,10 @@ def message_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Load the retained messages into the fact table once, and account for the rows by date."""
     source = Warehouse(spark, data_dir)
     before, retained = source.events(), source.read(TOPIC_MESSAGES)
+    missing = Loads(source.table(RAW_EVENTS)).unseen(retained)
     table = Warehouse(spark, out_dir).working_copy(RAW_EVENTS, source)
     facts.backfill(table, retained)
-    added = messages.parse_events(retained, fields=["event_time"])
+    added = messages.parse_events(missing, fields=["event_time"])
     return facts.daily_balance(table.read(), rows_before=before, rows_added=added)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.analytics import rollup
 from shoptrail.analytics.counters import POPULARITY_COUNTERS
-from shoptrail.analytics.customers import LIVE_CUSTOMER_FEATURES
+from shoptrail.analytics.customers import LIVE_CUSTOMER_FEATURES, LIVE_CUSTOMER_TALLIES
 from shoptrail.schemas import (
     CART_COUNTS,
     CART_SCORES,
@@ -110,9 +110,9 @@ def live_topic_to_database_job(
     source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
     if messages is None:
         messages = source.stream(TOPIC_MESSAGES, tolerate_expired=True)
-    processor = Processor(target, scoring.CounterScorer.load(source))
+    processor = Processor(target, scoring.CounterScorer.load(source), database, store)
     progress = target.table(live.TOPIC_PROGRESS).create()
-    job = live.live_processor(messages, processor, progress, database, store)
+    job = live.live_processor(messages, processor, progress)
     query = job.start(target.checkpoint("processor"), interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -228,7 +228,8 @@ def stream_customer_features(
 ) -> DataFrame:
     """Keep the activity and spend of each user and session current."""
     run = _Run(spark, data_dir, out_dir, batch_files)
-    return run.catch_up(aggregates.customer_features, run.new(LIVE_CUSTOMER_FEATURES))
+    tables = run.new(LIVE_CUSTOMER_FEATURES), run.new(LIVE_CUSTOMER_TALLIES)
+    return run.catch_up(aggregates.customer_features, *tables)
 
 
 def stream_latest_prediction(

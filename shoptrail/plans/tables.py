@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.analytics import counters, customers, sales
-from shoptrail.ingest.facts import delivery_of
-from shoptrail.ingest.messages import parse_events
 from shoptrail.model import predictions
-from shoptrail.period import instant
+from shoptrail.operators.joins import without_keys
 from shoptrail.plans.defaults import FEATURES_BUILT_AT, FEATURES_REFRESHED_AT
 from shoptrail.schemas import (
     CART_COUNTS,
@@ -22,6 +21,7 @@ from shoptrail.schemas import (
     SESSION_COUNTERS,
     TOPIC_MESSAGES,
 )
+from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.warehouse import Warehouse
 
@@ -43,6 +43,33 @@ def analytics_tables_build(
     )
 
 
+def analytics_database_publish(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    as_of: datetime = FEATURES_BUILT_AT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the three analytics tables to a database, and return all their rows from there.
+
+    A new table of minute sales starts from the stored minute totals. Without a ``database``, tables
+    in ``out_dir`` take its place.
+    """
+    source, target = Warehouse(spark, data_dir), database or Warehouse(spark, out_dir)
+    minutes = target.table(sales.PUBLISHED_MINUTES)
+    if not minutes.exists():
+        minutes.replace(source.table(MINUTE_TOTALS).read_or_empty().toDF(*minutes.spec.columns))
+    sales.publish_analytics(source.events(), target, as_of)
+
+    timed, categories, features = (
+        target.read(spec).withColumn("table_name", F.lit(spec.name.partition(".")[2]))
+        for spec in (sales.PUBLISHED_MINUTES, sales.PUBLISHED_CATEGORIES, sales.PUBLISHED_CUSTOMERS)
+    )
+    names = ["table_name", "minute AS minute_start", "category", "total_sales"]
+    rows = timed.unionByName(categories, True).unionByName(features, True)
+    return rows.selectExpr(*names, *sales.PUBLISHED_CUSTOMERS.columns)
+
+
 def sales_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the revenue of every minute with a purchase."""
     return sales.minute_sales(Warehouse(spark, data_dir).events())
@@ -70,9 +97,8 @@ def customer_features(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Store the activity and spend of each user and session, stamped with the time of the run."""
-    features = customers.customer_features(Warehouse(spark, data_dir).events())
-    stamped = features.withColumn("feature_timestamp", instant(as_of))
-    return Warehouse(spark, out_dir).publish(customers.CUSTOMER_FEATURES, stamped)
+    events = Warehouse(spark, data_dir).events()
+    return customers.rebuild_features(events, Warehouse(spark, out_dir), as_of)
 
 
 def customer_features_refresh(
@@ -86,12 +112,11 @@ def customer_features_refresh(
 
     If ``out_dir`` has no feature table yet, it is first built from the facts as of ``built_at``.
     """
-    source = Warehouse(spark, data_dir)
-    table = Warehouse(spark, out_dir).table(customers.REFRESHABLE_FEATURES)
-    if not table.exists():
-        customers.rebuild_features(source.events(), table, built_at)
-    messages = source.read(TOPIC_MESSAGES)
-    return customers.refresh_features(parse_events(messages), table, as_of, delivery_of(messages))
+    source, target = Warehouse(spark, data_dir), Warehouse(spark, out_dir)
+    specs = customers.CUSTOMER_TALLIES, customers.CUSTOMER_FEATURES
+    if not all(target.table(spec).exists() for spec in specs):
+        customers.rebuild_features(source.events(), target, built_at)
+    return customers.refresh_features(source.read(TOPIC_MESSAGES), target, as_of)
 
 
 def cart_count_by_user(
@@ -114,11 +139,17 @@ def serving_counters(
     out_dir: str | None = None,
     store: KeyValueStore | None = None,
 ) -> DataFrame:
-    """Publish the event counts per session and category code that online scoring looks up."""
+    """Publish the event counts per session and category code that online scoring looks up.
+
+    A ``store`` gets them too, and loses the keys that only the previous table in ``out_dir`` had.
+    """
     counts = counters.serving_counters(Warehouse(spark, data_dir).events())
-    stored = Warehouse(spark, out_dir).publish(counters.SERVING_COUNTERS, counts)
+    target = Warehouse(spark, out_dir)
+    earlier = target.table(counters.SERVING_COUNTERS).read_or_empty()
+    stored = target.publish(counters.SERVING_COUNTERS, counts)
     if store:
         store.put_counters(stored)
+        store.delete_counters(without_keys(earlier, stored, ["counter_key"]))
     return stored
 
 

@@ -14,7 +14,8 @@ class TableSpec:
 
     ``keys`` are the columns that identify a row, null being a value like any other. A new row
     replaces the stored one of its key, unless ``merged_by`` names for each other column the
-    aggregate that combines the two: ``sum``, ``min`` or ``max``.
+    aggregate that combines the two: ``sum``, ``min`` or ``max``. With ``has_primary_key`` no key is
+    null, and a database declares them so.
 
     ``dated_by`` is the column whose calendar date picks a row's folder. ``sorted_by`` orders the
     rows inside a day's files, so that Parquet statistics can skip most of them.
@@ -26,6 +27,7 @@ class TableSpec:
     merged_by: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    has_primary_key: bool = False
 
     @property
     def ddl(self) -> str:

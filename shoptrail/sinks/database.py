@@ -8,9 +8,10 @@ are stored as UTC clock times without a zone.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from itertools import pairwise
+from datetime import date, timedelta
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.schemas import TableSpec
 from shoptrail.sinks.tables import Delivery
 
-LEDGER = "shoptrail_deliveries"
+LEDGER = TableSpec("shoptrail_deliveries", {"writer": "string", "batch": "bigint"})
 ROWS_PER_REQUEST = 2_000
 LOAD_ATTEMPTS = 3
 
@@ -39,60 +40,80 @@ class Database:
         self._options = dict(options or {})
         self._max_connections = max_connections
 
-    def write(self, spec: TableSpec, rows: DataFrame, delivery: Delivery) -> None:
+    def table(self, spec: TableSpec) -> DatabaseTable:
+        return DatabaseTable(self, spec)
+
+    def exists(self, spec: TableSpec) -> bool:
+        with self._connect() as sql:
+            return sql.describes("getColumns", spec.name, None)
+
+    def write(self, spec: TableSpec, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Upsert the rows if the table has keys, else append them. A missing table is created."""
-        ledger = self._spark.range(0).select(F.lit("").alias("writer"), F.col("id").alias("batch"))
-        self._load(LEDGER, ledger, createTableColumnTypes="writer VARCHAR(400)")
-        writer = f"{spec.name}/{delivery.writer}"
         with self._connect() as sql:
-            applied = f'SELECT COUNT(*) FROM {LEDGER} WHERE "writer" = ? AND "batch" >= ?'
-            if sql.count(applied, writer, delivery.batch):
-                return
+            if delivery:
+                self._create(sql, LEDGER, createTableColumnTypes="writer VARCHAR(400)")
+                entry = f"{spec.name}/{delivery.writer}", delivery.batch
+                applied = f'SELECT COUNT(*) FROM {LEDGER.name} WHERE "writer" = ? AND "batch" >= ?'
+                if sql.count(applied, *entry):
+                    return
             with self._inserting(sql, spec, rows) as staging:
                 if spec.keys:
                     sql.update(f"DELETE FROM {spec.name} WHERE {_has_key_in(staging, spec)}")
-                sql.update(f'DELETE FROM {LEDGER} WHERE "writer" = ?', writer)
-                sql.update(f"INSERT INTO {LEDGER} VALUES (?, ?)", writer, delivery.batch)
+                if delivery:
+                    sql.update(f'DELETE FROM {LEDGER.name} WHERE "writer" = ?', entry[0])
+                    sql.update(f"INSERT INTO {LEDGER.name} VALUES (?, ?)", *entry)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Make ``rows`` the table's contents. Readers see the old rows or the new, never a mix."""
-        self._load(spec.name, _as_stored(spec, rows).limit(0))
         with self._connect() as sql, self._inserting(sql, spec, rows):
             sql.update(f"DELETE FROM {spec.name}")
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table in its declared types. One of dated rows is read day by day, in parallel."""
+    def read(self, spec: TableSpec, days: Iterable[date | None] | None = None) -> DataFrame:
+        """A table in its declared types. One of dated rows is read day by day, in parallel.
+
+        Equal ranges between the first and the last time would be ruined by one row from 1970. Given
+        ``days``, only those are read; null is the day of the rows without a time.
+        """
+        parts = None
+        if spec.dated_by:
+            days = self.rows_per_day(spec) if days is None else days
+            parts = [_is_on(spec.dated_by, day) for day in days] or ["1 = 0"]
         options = {"fetchsize": str(ROWS_PER_REQUEST), "preferTimestampNTZ": "true"}
-        ranges = self._day_ranges(spec) if spec.dated_by else None
         rows = self._spark.read.jdbc(
-            self._url, spec.name, predicates=ranges, properties={**options, **self._options}
+            self._url, spec.name, predicates=parts, properties={**options, **self._options}
         )
         return spec.conform(rows).coalesce(self._max_connections)
 
-    def _day_ranges(self, spec: TableSpec) -> list[str] | None:
-        """Conditions that cut the table at each of its days and together miss no row.
-
-        Equal ranges between the first and the last time would be ruined by one row from 1970.
-        """
-        time = f'"{spec.dated_by}"'
-        query = f"(SELECT DISTINCT CAST({time} AS DATE) AS cut_day FROM {spec.name}) dates"
-        days = self._spark.read.jdbc(self._url, query, properties=self._options).dropna().collect()
-        cuts = [f"CAST('{day} 00:00:00' AS TIMESTAMP)" for (day,) in sorted(days)]
-        if not cuts:
-            return None
-        inner = [f"{time} >= {start} AND {time} < {end}" for start, end in pairwise(cuts)]
-        return [f"{time} IS NULL OR {time} < {cuts[0]}", *inner, f"{time} >= {cuts[-1]}"]
+    def rows_per_day(self, spec: TableSpec) -> dict[date | None, int]:
+        """The size of each day of a dated table, as counted by the database."""
+        day = f'CAST("{spec.dated_by}" AS DATE)'
+        query = f"(SELECT {day} AS on_day, COUNT(*) AS held FROM {spec.name} GROUP BY {day}) days"
+        return dict(self._spark.read.jdbc(self._url, query, properties=self._options).collect())
+
+    def _create(self, sql: _Connection, spec: TableSpec, **options: str) -> None:
+        """Add what is missing of the table's schema, the table itself, and its primary key."""
+        schema = spec.name.rpartition(".")[0]
+        if schema and not sql.has_schema(schema):
+            sql.update(f"CREATE SCHEMA {schema}")
+        sql.commit()
+        # Spark declares a column NOT NULL if its expression can't be null, as a key's must be.
+        required = spec.keys if spec.has_primary_key else ()
+        values = [F.lit(0 if name in required else None).alias(name) for name in spec.columns]
+        self._load(spec.name, _as_stored(spec, self._spark.range(0).select(values)), **options)
+        if required and not sql.describes("getPrimaryKeys", spec.name):
+            sql.update(f"ALTER TABLE {spec.name} ADD PRIMARY KEY ({_listed(spec.keys)})")
+        sql.commit()
 
     @contextmanager
     def _inserting(self, sql: _Connection, spec: TableSpec, rows: DataFrame) -> Iterator[str]:
         """Stage the rows; then insert them, in one transaction with the statements of the block."""
         rows, staging = _as_stored(spec, rows), f"staging_{uuid.uuid4().hex}"
-        for table in (spec.name, staging):
-            self._load(table, rows.limit(0))
+        self._create(sql, spec)
+        self._create(sql, TableSpec(staging, spec.columns))
         try:
             self._load_exactly(sql, staging, rows)
             yield staging
-            columns = ", ".join(f'"{name}"' for name in spec.columns)
+            columns = _listed(spec.columns)
             sql.update(f"INSERT INTO {spec.name} ({columns}) SELECT {columns} FROM {staging}")
             sql.commit()
         finally:
@@ -122,9 +143,13 @@ class Database:
 
     @contextmanager
     def _connect(self) -> Iterator[_Connection]:
-        """A connection of our own. Spark must have used the database first, to load its classes."""
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
+        """A connection of our own."""
+        jvm = self._spark._jvm
+        java, properties = jvm.java, jvm.java.util.Properties()
+        if "driver" in self._options:
+            # A driver from --jars is known only once Spark has registered it.
+            registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self._options["driver"])
         for name, value in self._options.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
@@ -135,6 +160,29 @@ class Database:
                 connection.rollback()
 
 
+class DatabaseTable:
+    """One table of a database, with the methods that jobs also use on a stored ``Table``."""
+
+    def __init__(self, database: Database, spec: TableSpec):
+        self.spec = spec
+        self.exists = partial(database.exists, spec)
+        self.read = partial(database.read, spec)
+        self.rows_per_day = partial(database.rows_per_day, spec)
+        self.append = self.upsert = partial(database.write, spec)
+        self.replace = partial(database.replace, spec)
+
+
+def _listed(columns: Iterable[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _is_on(column: str, day: date | None) -> str:
+    if day is None:
+        return f'"{column}" IS NULL'
+    start, end = (f"CAST('{cut} 00:00:00' AS TIMESTAMP)" for cut in (day, day + timedelta(1)))
+    return f'"{column}" >= {start} AND "{column}" < {end}'
+
+
 def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
     times = [name for name, kind in spec.columns.items() if kind == "timestamp"]
     clock_times = {name: F.col(name).cast("timestamp_ntz") for name in times}
@@ -143,7 +191,9 @@ def _as_stored(spec: TableSpec, rows: DataFrame) -> DataFrame:
 
 def _has_key_in(staging: str, spec: TableSpec) -> str:
     pairs = [(f's."{key}"', f'{spec.name}."{key}"') for key in spec.keys]
-    same = " AND ".join(f"({a} = {b} OR ({a} IS NULL AND {b} IS NULL))" for a, b in pairs)
+    # Only plain equality lets the database use the key's index.
+    test = "{0} = {1}" if spec.has_primary_key else "({0} = {1} OR ({0} IS NULL AND {1} IS NULL))"
+    same = " AND ".join(test.format(*pair) for pair in pairs)
     return f"EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
 
 
@@ -163,6 +213,21 @@ class _Connection:
             result.next()
             return result.getLong(1)
 
+    def has_schema(self, schema: str) -> bool:
+        with closing(self._connection.getMetaData().getSchemas(None, self._folded(schema))) as rows:
+            return rows.next()
+
+    def describes(self, method: str, table: str, *more: object) -> bool:
+        """Whether a method of JDBC's ``DatabaseMetaData`` lists anything for the table."""
+        schema, _, name = self._folded(table).rpartition(".")
+        describe = getattr(self._connection.getMetaData(), method)
+        with closing(describe(None, schema or self._connection.getSchema(), name, *more)) as rows:
+            return rows.next()
+
+    def _folded(self, name: str) -> str:
+        is_upper = self._connection.getMetaData().storesUpperCaseIdentifiers()
+        return name.upper() if is_upper else name
+
     def _prepare(self, sql: str, values: tuple) -> JavaObject:
         statement = self._connection.prepareStatement(sql)
         for place, value in enumerate(values, start=1):

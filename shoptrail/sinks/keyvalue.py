@@ -1,6 +1,7 @@
 """Counters, predictions and the score log in a Redis-compatible key-value store.
 
-Executors talk to the store. They send totals and never increments, so a repeated task does no harm.
+Executors talk to the store, one task per key, and a repeated task does no harm. Either it sends
+totals, or it stores each sum in one command with the name of the batch that it includes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.sinks.tables import Delivery
+
 COMMANDS_PER_REQUEST = 1_000
 
 SCORE_LOG_KEY = "stream:ml_metrics"
@@ -20,6 +23,9 @@ SCORE_LOG_KEY = "stream:ml_metrics"
 # How the store's readers expect a missing id or value to be spelled.
 NULL_TEXT = "None"
 
+# Puts what is to be done for a row on a pipeline of commands.
+Command = Callable[[Any, tuple], object]
+
 
 def _text(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NULL_TEXT))
@@ -63,6 +69,34 @@ class KeyValueStore:
         """Set each ``counter_key`` to its number of ``events``."""
         self._send(counters.select("counter_key", "events"), lambda to, row: to.set(*row))
 
+    def delete_counters(self, counters: DataFrame) -> None:
+        """Remove each ``counter_key``."""
+        self._send(counters.select("counter_key"), lambda to, row: to.delete(*row))
+
+    def add_to_counters(self, counters: DataFrame, delivery: Delivery) -> None:
+        """Add each ``counter_key``'s ``events`` once; ``batch:<key>`` names the last batch."""
+        batch = f"{delivery.writer}/{delivery.batch}"
+
+        def add(commands: Any, row: tuple) -> None:
+            key, events, (count, last_batch) = row
+            if last_batch != batch:
+                commands.mset({key: int(count or 0) + events, f"batch:{key}": batch})
+
+        rows = counters.select("counter_key", "events")
+        self._send(rows, add, ask=lambda to, row: to.mget([row[0], f"batch:{row[0]}"]))
+
+    def add_to_cart_counts(self, counts: DataFrame, delivery: Delivery) -> None:
+        """Add once to ``cart_count`` in the hash ``user:<id>``, whose ``batch`` names the last."""
+        batch = f"{delivery.writer}/{delivery.batch}"
+
+        def add(commands: Any, row: tuple) -> None:
+            key, carts, (count, last_batch) = row
+            if last_batch != batch:
+                commands.hset(key, mapping={"cart_count": int(count or 0) + carts, "batch": batch})
+
+        rows = counts.select(F.concat(F.lit("user:"), _text(F.col("user_id"))), "cart_count")
+        self._send(rows, add, ask=lambda to, row: to.hmget(row[0], ["cart_count", "batch"]))
+
     def put_cart_counts(self, counts: DataFrame) -> None:
         """Set the field ``cart_count`` of the hash ``user:<id>``."""
         self._put_hashes(counts, "user:", "user_id", _fields(cart_count=F.col("cart_count")))
@@ -95,15 +129,22 @@ class KeyValueStore:
         hashes = rows.select(F.concat(F.lit(prefix), _text(F.col(key))), fields)
         self._send(hashes, lambda to, row: to.hset(row[0], mapping=row[1]))
 
-    def _send(self, rows: DataFrame, command: Callable[[Any, tuple], object]) -> None:
+    def _send(self, rows: DataFrame, command: Command, ask: Command | None = None) -> None:
+        """Give a command for each row, which first gets the store's answer to ``ask`` appended."""
         connect, size = self._connect, COMMANDS_PER_REQUEST
 
-        def send_partition(partition):
+        def run(client: Any, command: Command, request: list[tuple]) -> list:
+            commands = client.pipeline(transaction=False)
+            for row in request:
+                command(commands, row)
+            return commands.execute()
+
+        def send_partition(partition: Iterator[tuple]) -> None:
             with connect() as client:
                 while request := list(islice(partition, size)):
-                    commands = client.pipeline(transaction=False)
-                    for row in request:
-                        command(commands, row)
-                    commands.execute()
+                    if ask:
+                        answers = run(client, ask, request)
+                        request = [(*row, answer) for row, answer in zip(request, answers)]
+                    run(client, command, request)
 
         rows.foreachPartition(send_partition)

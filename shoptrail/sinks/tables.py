@@ -28,7 +28,6 @@ from shoptrail.operators.joins import with_keys, without_keys
 from shoptrail.period import Days
 from shoptrail.schemas import TableSpec, ddl
 
-MAX_PENDING_CHANGES = 32
 READER_GRACE_SECONDS = 6 * 3600
 
 # Nearly all rows of an append are of one day, so up to this many tasks share each day.
@@ -47,7 +46,7 @@ class TableNotFound(FileNotFoundError):
 
 
 class WriteConflict(RuntimeError):
-    """Another job changed the table in a way that this write would have undone."""
+    """Another job wrote the table meanwhile. This guards against mistakes; it is not a lock."""
 
 
 @dataclass(frozen=True)
@@ -74,9 +73,19 @@ class _Version:
         folders = [name for name in self.folders if first <= name.partition("/")[2] <= last]
         return replace(self, folders=folders)
 
+    def after(self, added: list[str], delivery: Delivery | None, replaced: _Version) -> _Version:
+        """The next version, with the ``added`` folders in place of the ``replaced`` part."""
+        dropped = set(replaced.folders)
+        return _Version(
+            self.number + 1,
+            None if replaced.origin else self.origin,
+            [folder for folder in self.folders if folder not in dropped] + added,
+            {**self.deliveries, **dict([delivery] if delivery else [])},
+        )
+
 
 class Table:
-    """A table under ``root``. One job writes it at a time, though a rewrite may run beside it."""
+    """A table under ``root``. Any number of jobs may read it while one job writes it."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec):
         self.spark = spark
@@ -103,6 +112,10 @@ class Table:
     def exists(self) -> bool:
         return self._current() != _Version()
 
+    def writers(self) -> list[str]:
+        """The writers that the table has a delivery from."""
+        return list(self._current().deliveries)
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows as they are now; later writes don't change the returned DataFrame."""
         version = self._existing()
@@ -113,7 +126,7 @@ class Table:
         return self.read() if self.exists() else self._rows(_Version())
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``; for few keys, a scan without a shuffle."""
+        """The rows whose key occurs in ``wanted``, from a scan that shuffles only those."""
         version = self._existing()
         return self._merged(with_keys(self._rows(version), wanted, self.spec.keys), version)
 
@@ -171,7 +184,7 @@ class Table:
         self._replace(self._current(), rows, delivery, days)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], days: Days | None = None) -> None:
-        """Replace the stored rows by ``change`` of them. Rows written meanwhile are kept."""
+        """Replace the stored rows by ``change`` of them, which folds earlier writes into one."""
         version = self._existing()
         stored = self._merged(self._rows(version, days), version)
         self._replace(version, change(stored), None, days)
@@ -179,13 +192,11 @@ class Table:
     def _write_changes(self, rows: DataFrame, delivery: Delivery | None) -> None:
         """Store only these rows, without reading the table, and leave it to readers to apply them.
 
-        The table is rewritten once in ``MAX_PENDING_CHANGES`` writes, which bounds a key's rows.
+        So a write costs the same however large the table is. ``rewrite`` makes reads cheap again.
         """
         if not self.spec.keys:
             raise ValueError(f"{self.spec.name} has no keys: append its rows.")
         self._write(rows, delivery)
-        if len(self._current().folders) > MAX_PENDING_CHANGES:
-            self.rewrite(lambda stored: stored)
 
     def _replace(
         self, version: _Version, rows: DataFrame, delivery: Delivery | None, days: Days | None
@@ -270,7 +281,7 @@ class Table:
         part = self._files.reserve(self.path, f"part={version.number + 1:010d}-")
         lanes = APPEND_LANES if replaced is None else 1
         try:
-            version = self._next_version(self._save(rows, part, lanes), delivery, replaced)
+            version = version.after(self._save(rows, part, lanes), delivery, replaced or _Version())
         except Exception:
             part.discard()
             raise
@@ -301,24 +312,6 @@ class Table:
         names = self._files.names(part.path)
         return [f"{part.name}/{name}" for name in names if name.startswith("event_date=")]
 
-    def _next_version(
-        self, added: list[str], delivery: Delivery | None, replaced: _Version | None
-    ) -> _Version:
-        """What the table becomes, given whatever others have published during the write."""
-        now = self._current()
-        gone = replaced or _Version()
-        dropped = set(gone.folders)
-        intact = dropped <= set(now.folders) and gone.origin in (None, now.origin)
-        if now.has(delivery) or not intact:
-            raise WriteConflict(f"Another job wrote the same rows of {self.path}.")
-        kept = [folder for folder in now.folders if folder not in dropped]
-        return _Version(
-            now.number + 1,
-            None if gone.origin else now.origin,
-            added + kept if replaced else kept + added,
-            {**now.deliveries, **dict([delivery] if delivery else [])},
-        )
-
     def _publish(self, version: _Version) -> None:
         path = self._version_path(version.number)
         version = replace(version, spec=asdict(self.spec))

@@ -11,6 +11,7 @@ from shoptrail.files import Files
 from shoptrail.sources.streams import DEFAULT_TOPIC
 
 COMPRESSION = "lz4"
+MESSAGES_PER_FILE = 100_000
 
 # Producer settings for bulk sends: compress, wait 50 ms for 512 KiB batches, buffer 128 MiB.
 KAFKA_PRODUCER_OPTIONS = {
@@ -29,7 +30,8 @@ def publish_to_folder(messages: DataFrame, folder: str, name: str | None = None)
     """
     path = f"{folder}/{name or uuid.uuid4().hex}"
     if not Files(messages.sparkSession, path).exists(f"{path}/_SUCCESS"):
-        messages.select("payload").write.mode("append").text(path, compression=COMPRESSION)
+        writer = messages.select("payload").write.option("maxRecordsPerFile", MESSAGES_PER_FILE)
+        writer.mode("append").text(path, compression=COMPRESSION)
     return path
 
 

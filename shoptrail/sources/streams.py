@@ -48,17 +48,21 @@ def json_lines_stream(
 ) -> DataFrame:
     """A topic folder, subfolders included, with one payload per line.
 
-    A line arrives when its file does. It has no partition or offset, and its id is a hash that only
-    orders the lines of a file.
+    A line arrives when its file does. Each file is a partition, named by a hash of its path, and a
+    line's number is its offset. Ids are their sum, so they are distinct and rise within a file. A
+    stream can number lines only by reading a file whole, so files must be of bounded size, as those
+    of ``publish_to_folder`` are.
     """
-    lines = _file_reader(spark, batch_files).text(folder, recursiveFileLookup=True)
-    return lines.select(
-        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-        F.lit(None).cast("bigint").alias("topic_partition"),
-        F.lit(None).cast("bigint").alias("topic_offset"),
+    files = _file_reader(spark, batch_files).text(folder, wholetext=True, recursiveFileLookup=True)
+    ended = F.when(F.col("value").endswith("\n"), F.expr("left(value, length(value) - 1)"))
+    payloads = F.split(F.coalesce(ended, F.nullif("value", F.lit(""))), "\n")
+    lines = files.select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("topic_partition"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("value").alias("payload"),
+        F.posexplode(payloads).alias("topic_offset", "payload"),
     )
+    message_id = F.col("topic_partition") + F.col("topic_offset")
+    return TOPIC_MESSAGES.conform(lines.withColumn("message_id", message_id))
 
 
 def kafka_options(

@@ -120,10 +120,16 @@ def category_totals(messages: DataFrame, table: Table) -> StreamJob:
     return _keep_current(totals.withColumnRenamed("revenue", "total_sales"), table)
 
 
-def customer_features(messages: DataFrame, table: Table) -> StreamJob:
-    """Activity and spend per user and session. No session expires."""
+def customer_features(messages: DataFrame, features: Table, tallies: Table) -> StreamJob:
+    """Activity and spend per user and session, and the exact figures behind them. None expires."""
+
+    def handle(changed: DataFrame, delivery: Delivery) -> None:
+        tallies.upsert(changed, delivery)
+        features.upsert(customers.with_features(changed), delivery)
+        customers.report_overflow(changed, tallies)
+
     events = parse_events(messages, fields=[*_SALES_FIELDS, *customers.CUSTOMER])
-    return _keep_current(customers.customer_features(events), table)
+    return StreamJob(customers.tally(events), handle, aggregates=True)
 
 
 def latest_predictions(scores: DataFrame, table: Table) -> StreamJob:

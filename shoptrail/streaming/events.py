@@ -41,22 +41,25 @@ def fact_append(messages: DataFrame, facts: Table) -> StreamJob:
 def event_dedup(messages: DataFrame, unique: Table) -> StreamJob:
     """Append the first message of each event id, and every message without one.
 
-    ``dropDuplicates`` would keep any one of the copies within a batch. An aggregate keeps the first
-    to arrive and reduces a flood of copies before the shuffle. It also notes the clock times of the
-    first and the last batch with the id: the id is new while they are the same. Ids never expire.
+    The state is each id and how often it has come; ids never expire. An id is new if all of those
+    times are in this batch. ``dropDuplicates`` would keep any one of a batch's copies instead of
+    the first, and would send a flood of them to one task.
     """
-    own_group = F.when(F.col("event_id").isNull(), F.col("message_id")).alias("own_group")
-    firsts = (
-        parse_events(messages)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id", own_group)
-        .agg(
-            F.min(F.struct(*ARRIVAL_ORDER, *EVENT_COLUMNS)).alias("first"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+
+    def handle(batch: DataFrame, delivery: Delivery, totals: DataFrame) -> None:
+        firsts = (
+            batch.where("event_id IS NOT NULL")
+            .groupBy("event_id")
+            .agg(
+                F.min(F.struct(*ARRIVAL_ORDER, *EVENT_COLUMNS)).alias("first"),
+                F.count("*").alias("count"),
+            )
         )
-    )
-    new_events = firsts.where("is_new").select("event_id", "first.*")
-    return StreamJob(new_events, unique.append, aggregates=True)
+        new = firsts.join(totals, ["event_id", "count"]).select("event_id", "first.*")
+        unique.append(new.union(batch.where("event_id IS NULL").select(*new.columns)), delivery)
+
+    ids = parse_events(messages, fields=["event_id"]).where("event_id IS NOT NULL")
+    return StreamJob(parse_events(messages), handle, totals=ids.groupBy("event_id").count())
 
 
 def late_events(

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.files import Files
 from shoptrail.functions.events import CART, event_date, is_type
 from shoptrail.functions.numbers import or_zero
 from shoptrail.ingest.messages import ARRIVAL_ORDER, parse_events
@@ -16,8 +18,8 @@ from shoptrail.operators.asof import aggregate_before
 from shoptrail.operators.joins import salted_lookup
 from shoptrail.operators.ranking import number_rows
 from shoptrail.schemas import TableSpec
-from shoptrail.session import cached, run_together
-from shoptrail.sinks.tables import Delivery, Table
+from shoptrail.session import cached
+from shoptrail.sinks.tables import Delivery
 from shoptrail.streaming.job import BatchHandler, StreamJob
 from shoptrail.warehouse import Warehouse
 
@@ -26,39 +28,52 @@ ONLINE_FEATURES = TableSpec(
     {"message_id": "bigint", "user_activity_count": "bigint", "category_popularity": "bigint"},
 )
 
-# The running count behind each feature.
-_COUNTS = {
-    "user_activity_count": TableSpec(
-        "known_session_events",
-        {"user_session": "string", "events": "bigint"},
-        keys=("user_session",),
-        merged_by={"events": "sum"},
-    ),
-    "category_popularity": TableSpec(
-        "known_category_events",
-        {"category_code": "string", "event_date": "date", "events": "bigint"},
-        keys=("category_code", "event_date"),
-        merged_by={"events": "sum"},
-    ),
+# What the events that a feature counts have in common.
+_FEATURE_KEYS = {
+    "user_activity_count": ("user_session",),
+    "category_popularity": ("category_code", "event_date"),
 }
+_KEYS = {"user_session": "string", "category_code": "string", "event_date": "date"}
 
+# The history's counts, which the stream's state starts from. Keys of the other feature are null.
+_HISTORY_COUNTS = TableSpec("history_counts", {**_KEYS, "events": "bigint"})
 
-def _tally(events: DataFrame, table: Table) -> DataFrame:
-    keys = list(table.spec.keys)
-    return events.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("events"))
 
+def _has(keys: Sequence[str]) -> Column:
+    return reduce(and_, map(F.isnotnull, keys))
 
-def _with_known_events(carts: DataFrame, batch: DataFrame, tables: dict[str, Table]) -> DataFrame:
-    """Per feature, add the stored count of a cart's key plus its earlier arrivals in the batch."""
+
+def _counted_keys(events: DataFrame, *kept: Column) -> DataFrame:
+    """A row per event and feature that counts it, with that feature's keys."""
+
+    def only(keys: Sequence[str]) -> Column:
+        fields = [F.when(F.lit(name in keys), F.col(name)).alias(name) for name in _KEYS]
+        return F.when(_has(keys), F.struct(*fields))
+
+    stacked = F.inline(F.array(*map(only, _FEATURE_KEYS.values())))
+    return events.select(stacked, *kept).dropna("all", subset=list(_KEYS))
+
+
+def _history_stream(history: DataFrame, state: Warehouse) -> DataFrame:
+    """The history's counts as a stream that has them all in its first batch."""
+    path = state.table(_HISTORY_COUNTS).plain_path
+    files = Files(state.spark, path)
+    if not files.exists(path):
+        counted = _counted_keys(history.select("*", event_date())).groupBy(*_KEYS)
+        files.publish_folder(path, counted.agg(F.count("*").alias("events")).write.parquet)
+    return state.stream(_HISTORY_COUNTS)
+
+
+def _with_known_events(carts: DataFrame, batch: DataFrame, totals: DataFrame) -> DataFrame:
+    """Per feature, the total of a cart's key less the cart itself and what came after it."""
     counted = carts
-    for name, table in tables.items():
-        keys = table.spec.keys
-        has_key = reduce(and_, [F.col(key).isNotNull() for key in keys])
-        steps = batch.withColumn(name, F.when(has_key, 1))
-        stored = salted_lookup(counted, table.read_keys(carts), keys, like=carts)
+    for name, keys in _FEATURE_KEYS.items():
+        steps = batch.withColumn(name, F.when(_has(keys), 1))
+        own_totals = totals.where(_has(keys)).select(*keys, "events")
+        with_total = salted_lookup(counted, own_totals, keys, like=carts)
         counted = (
-            aggregate_before(stored, steps, keys, "arrival_no", name, F.sum)
-            .withColumn(name, or_zero("events") + or_zero(name))
+            aggregate_before(with_total, steps, keys, "countdown", name, F.sum)
+            .withColumn(name, or_zero(F.col("events") - 1 - or_zero(name)))
             .drop("events")
         )
     return counted
@@ -69,24 +84,23 @@ def online_features(
 ) -> StreamJob:
     """Hand each batch's carts to ``emit`` with their session activity and category popularity.
 
-    Both count the events of ``history`` and every message that arrived before the cart. The history
-    is read once, when ``state`` has no counts yet.
+    Both count the events of ``history`` and every message that arrived before the cart. The running
+    counts are in Spark's state store. The history is read once, when ``state`` has no counts yet.
     """
-    tables = {name: state.table(spec) for name, spec in _COUNTS.items()}
-    dated_history = history.select("*", event_date())
-    missing = [table for table in tables.values() if not table.exists()]
-    run_together(
-        state.spark, [partial(table.replace, _tally(dated_history, table)) for table in missing]
-    )
 
-    def handle(batch: DataFrame, delivery: Delivery) -> None:
-        numbered = number_rows(batch, ARRIVAL_ORDER, "arrival_no")
+    def handle(batch: DataFrame, delivery: Delivery, totals: DataFrame) -> None:
+        numbered = number_rows(batch, [F.desc(name) for name in ARRIVAL_ORDER], "countdown")
         carts = numbered.where(is_type(CART))
         with cached(carts) as count:
             if count:
-                emit(_with_known_events(carts, numbered, tables), delivery)
-        merges = [partial(table.merge, _tally(batch, table), delivery) for table in tables.values()]
-        run_together(state.spark, merges)
+                emit(_with_known_events(carts, numbered, totals), delivery)
 
     events = parse_events(messages.select(*ARRIVAL_ORDER, "payload"), fields=SCORED_FIELDS)
-    return StreamJob(events.select("*", event_date()), handle)
+    events = events.select("*", event_date())
+    totals = (
+        _counted_keys(events, F.lit(1).alias("events"), is_type(CART).alias("has_cart"))
+        .unionByName(_history_stream(history, state), allowMissingColumns=True)
+        .groupBy(*_KEYS)
+        .agg(F.sum("events").alias("events"), F.max("has_cart").alias("has_cart"))
+    )
+    return StreamJob(events, handle, totals=totals.where("has_cart"))

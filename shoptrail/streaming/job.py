@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import cached
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 100_000
 
+_TOTAL = "_total"
+
 BatchHandler = Callable[[DataFrame, Delivery], None]
 
 
@@ -32,18 +35,23 @@ class StreamJob:
 
     If ``aggregates`` is set, the stream is an aggregation whose state Spark keeps, and a batch is
     the rows that changed. A batch is cached unless the handler ``reads_once``.
+
+    A handler that needs both the rows and running totals gets these as a third argument: the rows
+    of the aggregation ``totals`` that the batch changed. Spark's state store looks up just those
+    keys, so the cost follows the batch and not the history.
     """
 
     stream: DataFrame
-    handle: BatchHandler
+    handle: Callable[..., None]
     aggregates: bool = False
     reads_once: bool = False
+    totals: DataFrame | None = None
 
     def then(self, follow: BatchHandler) -> StreamJob:
         """This job with one more step, which gets each batch once the others have stored it."""
 
-        def handle(batch: DataFrame, delivery: Delivery) -> None:
-            self.handle(batch, delivery)
+        def handle(batch: DataFrame, delivery: Delivery, *totals: DataFrame) -> None:
+            self.handle(batch, delivery, *totals)
             follow(batch, delivery)
 
         return replace(self, handle=handle, reads_once=False)
@@ -51,8 +59,12 @@ class StreamJob:
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has arrived and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        stream, has_totals = self.stream, self.totals is not None
+        if has_totals:
+            totals = self.totals.select(F.struct("*").alias(_TOTAL))
+            stream = stream.unionByName(totals, allowMissingColumns=True)
         return (
-            self.stream.writeStream.outputMode("update" if self.aggregates else "append")
+            stream.writeStream.outputMode("update" if self.aggregates or has_totals else "append")
             .foreachBatch(self._deliver)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
@@ -66,10 +78,13 @@ class StreamJob:
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lasts as long as the checkpoint, and so exactly as long as batch ids rise.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        started = time.monotonic()
+        delivery, started = Delivery(f"stream-{query_id}", batch_id), time.monotonic()
         with self._prepared(batch) as rows:
-            if rows is not None:
-                self.handle(rows, Delivery(f"stream-{query_id}", batch_id))
+            if rows is not None and self.totals is None:
+                self.handle(rows, delivery)
+            elif rows is not None:
+                totals = rows.where(F.isnotnull(_TOTAL)).select(f"{_TOTAL}.*")
+                self.handle(rows.where(F.isnull(_TOTAL)).drop(_TOTAL), delivery, totals)
         log.info("Stream %s: batch %d took %.1f s", query_id, batch_id, time.monotonic() - started)
 
     @contextmanager
@@ -82,7 +97,7 @@ class StreamJob:
             # Spark commits a batch's state only if all of it is read, even if tables skip it.
             with cached(changed) as count:
                 yield changed.coalesce(math.ceil(count / ROWS_PER_FILE)) if count else None
-        elif self.reads_once:
+        elif self.reads_once and self.totals is None:
             yield None if batch.isEmpty() else batch
         else:
             with cached(batch) as count:

@@ -1,4 +1,4 @@
-"""The processor as a service: it also feeds a database and a key-value store, and counts losses."""
+"""The processor as a service: it goes past expired messages, and counts how many it lost."""
 
 from __future__ import annotations
 
@@ -7,12 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.analytics.sales import SALES_PER_MINUTE, minute_sales
-from shoptrail.functions.events import CART, is_type
-from shoptrail.model.predictions import LOG_LENGTH
-from shoptrail.schemas import RAW_EVENTS, TableSpec
-from shoptrail.sinks.database import Database
-from shoptrail.sinks.keyvalue import KeyValueStore
+from shoptrail.schemas import TableSpec
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.processor import Processor
@@ -25,24 +20,9 @@ TOPIC_PROGRESS = TableSpec(
 )
 
 
-def live_processor(
-    messages: DataFrame,
-    processor: Processor,
-    progress: Table,
-    database: Database | None = None,
-    store: KeyValueStore | None = None,
-) -> StreamJob:
-    """Apply each batch to the processor's tables, then copy the rows it changed to the services.
-
-    The tables stay the record, so a service that was down is brought up to date when the batch is
-    delivered again. ``progress`` notes which offsets were seen.
-    """
-    job = processor.job(messages).then(partial(_note_offsets, progress))
-    if database:
-        job = job.then(partial(_copy_to_database, processor, database))
-    if store:
-        job = job.then(partial(_copy_to_store, processor, store))
-    return job
+def live_processor(messages: DataFrame, processor: Processor, progress: Table) -> StreamJob:
+    """Apply each batch to the processor's targets, and note its offsets in ``progress``."""
+    return processor.job(messages).then(partial(_note_offsets, progress))
 
 
 def _note_offsets(progress: Table, events: DataFrame, delivery: Delivery) -> None:
@@ -54,23 +34,6 @@ def _note_offsets(progress: Table, events: DataFrame, delivery: Delivery) -> Non
     progress.merge(seen, delivery)
 
 
-def _copy_to_database(
-    processor: Processor, database: Database, events: DataFrame, delivery: Delivery
-) -> None:
-    minutes = processor.minute_totals.read_keys(minute_sales(events))
-    database.write(RAW_EVENTS, events, delivery)
-    database.write(SALES_PER_MINUTE, minutes.toDF(*SALES_PER_MINUTE.columns), delivery)
-
-
-def _copy_to_store(
-    processor: Processor, store: KeyValueStore, events: DataFrame, _delivery: Delivery
-) -> None:
-    carts, scores = events.where(is_type(CART)), processor.score_tables
-    store.put_cart_counts(processor.cart_counts.read_keys(carts))
-    store.put_predictions(scores.predictions.read_keys(carts))
-    store.put_score_log(scores.log.read(), LOG_LENGTH)
-
-
 def offset_report(progress: Table) -> DataFrame:
     """Per partition, the offsets read and how many between them expired before they could be."""
     spanned = F.col("last_offset") - F.col("first_offset") + 1

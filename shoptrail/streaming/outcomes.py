@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import CART, PURCHASE, is_type
 from shoptrail.ingest.messages import parse_events
 from shoptrail.operators.asof import aggregate_before
-from shoptrail.operators.joins import salted_lookup, with_keys
+from shoptrail.operators.joins import salted_lookup, small_lookup
 from shoptrail.schemas import TableSpec
 from shoptrail.session import cached
 from shoptrail.sinks.tables import Delivery, Table
@@ -26,9 +26,7 @@ CART_OUTCOMES = TableSpec(
     keys=("message_id",),
 )
 SESSION_PURCHASES = TableSpec(
-    "session_purchases",
-    {"user_session": "string", "event_time": "timestamp"},
-    keys=("user_session", "event_time"),
+    "session_purchases", {"user_session": "string", "event_time": "timestamp"}
 )
 
 _SESSION = ["user_session"]
@@ -64,10 +62,18 @@ def _affected(stored: DataFrame, bought: DataFrame) -> DataFrame:
     spans = bought.groupBy(*_SESSION).agg(F.min(time).alias("first"), F.max(time).alias("last"))
     wait = F.col("seconds_to_purchase")
     is_sooner = (time <= F.col("last")) & (wait.isNull() | (F.col("first") < time + wait))
-    carts = salted_lookup(with_keys(stored, bought, _SESSION), spans, _SESSION)
+    carts = small_lookup(stored, spans.withColumn("buys", F.lit(True)), _SESSION).where("buys")
     return carts.where((F.col("label") == 0) | is_sooner).select(*_CART)
 
 
+def _relevant(purchases: DataFrame, carts: DataFrame) -> DataFrame:
+    """The purchases of the carts' sessions. Those before all carts are one, without a time."""
+    starts = carts.groupBy(*_SESSION).agg(F.min("event_time").alias("since"))
+    asked = small_lookup(purchases, starts.withColumn("asks", F.lit(True)), _SESSION).where("asks")
+    time = F.when(F.col("event_time") >= F.col("since"), F.col("event_time")).alias("event_time")
+    return asked.select(*_SESSION, time).distinct()
+
+
 def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> StreamJob:
     """Store every cart with its outcome so far, and revise it when its session buys later.
 
@@ -77,10 +83,9 @@ def cart_outcomes(messages: DataFrame, outcomes: Table, purchases: Table) -> Str
     def handle(batch: DataFrame, delivery: Delivery) -> None:
         bought = batch.where(is_type(PURCHASE)).select(*SESSION_PURCHASES.columns).distinct()
         carts = batch.where(is_type(CART)).select(*_CART).union(_affected(outcomes.read(), bought))
-        known = with_keys(purchases.read(), batch, _SESSION).union(bought)
-        with cached(carts), cached(known):
+        with cached(carts), cached(known := _relevant(purchases.read().union(bought), carts)):
             outcomes.upsert(with_outcomes(carts, known), delivery)
-        purchases.upsert(bought, delivery)
+        purchases.append(bought, delivery)
 
     events = parse_events(messages, CART, PURCHASE, fields=[*_SESSION, "event_time"])
     return StreamJob(events.select("event_type", *_CART), handle)

@@ -1,18 +1,19 @@
-"""The main stream job, which reads and parses the topic once for all its targets."""
+"""The main stream job, which feeds all its targets from each batch."""
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shoptrail.analytics.counters import cart_counts
-from shoptrail.analytics.sales import minute_sales
-from shoptrail.functions.events import CART, is_type
+from shoptrail.analytics.sales import PUBLISHED_MINUTES, minute_sales
+from shoptrail.functions.events import CART, PURCHASE, is_type
 from shoptrail.ingest.messages import parse_events
 from shoptrail.schemas import CART_COUNTS, MINUTE_TOTALS, PREDICTIONS, RAW_EVENTS, SCORE_LOG
 from shoptrail.session import run_together
+from shoptrail.sinks.database import Database
+from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.tables import Delivery
 from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.scoring import CounterScorer, ScoreTables
@@ -20,42 +21,51 @@ from shoptrail.warehouse import Warehouse
 
 TARGETS = (RAW_EVENTS, MINUTE_TOTALS, CART_COUNTS, PREDICTIONS, SCORE_LOG)
 
-# The stream's own sums, which replace what an earlier system left in the minute totals.
-STREAMED_MINUTES = replace(MINUTE_TOTALS, name="streamed_minutes", merged_by={"total_sales": "sum"})
-
 
 class Processor:
     """Keeps facts, minute totals, cart counts, predictions and the score log in ``target``.
 
-    Without a ``scorer`` no cart is scored, which lets a new shop gather the facts to train on.
+    Without a ``scorer`` no cart is scored, which lets a new shop gather the facts to train on. A
+    ``database`` also gets the facts and minute totals, and a ``store`` the counts and scores. A
+    service that was down is brought up to date when the batch is delivered again.
     """
 
-    def __init__(self, target: Warehouse, scorer: CounterScorer | None = None):
+    def __init__(
+        self,
+        target: Warehouse,
+        scorer: CounterScorer | None = None,
+        database: Database | None = None,
+        store: KeyValueStore | None = None,
+    ):
         self._spark = target.spark
-        self._scorer = scorer
-        self._streamed_minutes = target.table(STREAMED_MINUTES).create()
+        self._scorer, self._database, self._store = scorer, database, store
         self.facts = target.table(RAW_EVENTS).create()
         self.minute_totals = target.table(MINUTE_TOTALS).create()
         self.cart_counts = target.table(CART_COUNTS).create()
-        self.score_tables = ScoreTables(target)
+        self.score_tables = ScoreTables(target, store)
 
     def job(self, messages: DataFrame) -> StreamJob:
-        return StreamJob(parse_events(messages), self.handle)
+        purchases = parse_events(messages, PURCHASE, fields=["event_time", "price"])
+        return StreamJob(parse_events(messages), self.handle, totals=minute_sales(purchases))
 
-    def handle(self, events: DataFrame, delivery: Delivery) -> None:
-        """Apply one batch of parsed events to all targets side by side."""
-        steps = [self.facts.append, self._update_minutes, self._count_carts]
+    def handle(self, events: DataFrame, delivery: Delivery, minutes: DataFrame) -> None:
+        """Apply a batch of events, and the stream's totals of their minutes, to all targets."""
+        steps = [
+            partial(self.facts.append, events, delivery),
+            partial(self.minute_totals.upsert, minutes.hint("rebalance"), delivery),
+            partial(self.cart_counts.merge, cart_counts(events), delivery),
+        ]
         if self._scorer:
-            steps.append(self._score_carts)
-        run_together(self._spark, [partial(step, events, delivery) for step in steps])
-
-    def _update_minutes(self, events: DataFrame, delivery: Delivery) -> None:
-        sales = minute_sales(events)
-        self._streamed_minutes.merge(sales, delivery)
-        self.minute_totals.upsert(self._streamed_minutes.read_keys(sales), delivery)
-
-    def _count_carts(self, events: DataFrame, delivery: Delivery) -> None:
-        self.cart_counts.merge(cart_counts(events), delivery)
+            steps.append(partial(self._score_carts, events, delivery))
+        if self._database:
+            steps.append(partial(self._copy_to_database, events, delivery, minutes))
+        if self._store:
+            steps.append(partial(self._store.add_to_cart_counts, cart_counts(events), delivery))
+        run_together(self._spark, steps)
 
     def _score_carts(self, events: DataFrame, delivery: Delivery) -> None:
         self.score_tables.record(self._scorer.score(events.where(is_type(CART))), delivery)
+
+    def _copy_to_database(self, events: DataFrame, delivery: Delivery, minutes: DataFrame) -> None:
+        self._database.write(RAW_EVENTS, events, delivery)
+        self._database.write(PUBLISHED_MINUTES, minutes.toDF(*PUBLISHED_MINUTES.columns), delivery)

@@ -25,8 +25,8 @@ def run_until_crash(job: StreamJob, checkpoint: str, batch: int) -> None:
     """Run a job, and end it after it has written ``batch`` but before Spark acknowledges that."""
     crashed = []
 
-    def handle(rows: DataFrame, delivery: Delivery) -> None:
-        job.handle(rows, delivery)
+    def handle(rows: DataFrame, delivery: Delivery, *totals: DataFrame) -> None:
+        job.handle(rows, delivery, *totals)
         if delivery.batch >= batch:
             crashed.append(delivery)
             raise PlannedCrash(f"Stopping after batch {delivery.batch}, as the drill asks.")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -20,7 +21,12 @@ from shoptrail.model.features import (
     with_stored_counts,
     with_time_features,
 )
-from shoptrail.model.predictions import append_to_log, latest_predictions, predicts_purchase
+from shoptrail.model.predictions import (
+    LOG_LENGTH,
+    append_to_log,
+    latest_predictions,
+    predicts_purchase,
+)
 from shoptrail.model.scoring import Scorer
 from shoptrail.schemas import (
     CART_SCORES,
@@ -29,7 +35,7 @@ from shoptrail.schemas import (
     SCORE_LOG,
     SESSION_COUNTERS,
 )
-from shoptrail.session import cached, run_together
+from shoptrail.session import cached, run_together, shuffle_partitions
 from shoptrail.sinks.keyvalue import KeyValueStore
 from shoptrail.sinks.tables import Delivery, Table
 from shoptrail.streaming.features import online_features
@@ -52,10 +58,40 @@ def message_scores(scores: Table) -> DataFrame:
     return rows.withColumn("prediction", predicts_purchase(F.col("probability")))
 
 
+class _TableCounts:
+    """Looks counts up in a folder's counter tables as they are at each batch.
+
+    Session counters that a second batch finds unchanged are cached, sorted and partitioned by
+    session, until they change. Cached or scanned, the batch's keys go to them and not the reverse.
+    """
+
+    def __init__(self, folder: Warehouse):
+        self._sessions = folder.table(SESSION_COUNTERS)
+        self._categories = folder.table(CATEGORY_COUNTERS)
+        self._files: set[str] | None = None
+        self._cached: DataFrame | None = None
+        self._release: Callable[[], object] = lambda: None
+
+    def __call__(self, carts: DataFrame) -> DataFrame:
+        return with_stored_counts(carts, self._sessions_of(carts), self._categories.read())
+
+    def _sessions_of(self, carts: DataFrame) -> DataFrame:
+        stored, keys = self._sessions.read(), list(SESSION_COUNTERS.keys)
+        if (files := set(stored.inputFiles())) != self._files:
+            self._release()
+            self._files, self._cached = files, None
+            return self._sessions.read_keys(carts)
+        if self._cached is None:
+            dealt = stored.repartition(shuffle_partitions(stored.sparkSession), *keys)
+            self._cached = dealt.sortWithinPartitions(*keys).persist()
+            self._release = weakref.finalize(self, self._cached.unpersist)
+            self._release.atexit = False
+        return self._cached.join(carts.select(*keys).distinct(), keys, "left_semi")
+
+
 def counts_from_tables(folder: Warehouse) -> CountLookup:
-    """Join the folder's counter tables as they are at each batch, which costs a scan of them."""
-    sessions, categories = folder.table(SESSION_COUNTERS), folder.table(CATEGORY_COUNTERS)
-    return lambda carts: with_stored_counts(carts, sessions.read_keys(carts), categories.read())
+    """Join the folder's counter tables, which costs each batch a pass over them but no shuffle."""
+    return _TableCounts(folder)
 
 
 def counts_from_store(store: KeyValueStore) -> CountLookup:
@@ -81,9 +117,13 @@ class CounterScorer:
 
 
 class ScoreTables:
-    """Where scores go: all of them, each session's latest, and the capped monitoring log."""
+    """Where scores go: all of them, each session's latest, and the capped monitoring log.
+
+    A ``store`` also gets the last two.
+    """
 
-    def __init__(self, target: Warehouse):
+    def __init__(self, target: Warehouse, store: KeyValueStore | None = None):
+        self._store = store
         self.scores = target.table(CART_SCORES).create()
         self.predictions = target.table(PREDICTIONS).create()
         self.log = target.table(SCORE_LOG).create()
@@ -101,6 +141,9 @@ class ScoreTables:
                     partial(append_to_log, self.log, scores, delivery),
                 ],
             )
+            if self._store:
+                self._store.put_predictions(latest_predictions(scores))
+                self._store.put_score_log(self.log.read(), LOG_LENGTH)
 
 
 def cart_scoring(messages: DataFrame, scorer: CounterScorer, tables: ScoreTables) -> StreamJob:

@@ -14,9 +14,19 @@ from shoptrail.period import Days, Period
 from shoptrail.plans import dashboard, ingestion, shoppers, tables
 from shoptrail.plans.defaults import FEATURES_BUILT_AT
 from shoptrail.plans.sql import complete, load_sql
-from shoptrail.schemas import CART_SCORES, RAW_EVENTS, SCORE_LOG
+from shoptrail.schemas import CART_SCORES, RAW_EVENTS, SCORE_LOG, TOPIC_MESSAGES
 from shoptrail.warehouse import Warehouse
-from tests.support import assert_same_rows, at, data_dir, event, frame, rows_of, sql_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_dir,
+    event,
+    frame,
+    messages,
+    payload,
+    rows_of,
+    sql_rows,
+)
 
 
 def in_period(folder: str, statement: str) -> list[tuple]:
@@ -78,9 +88,39 @@ def test_running_a_job_again_changes_nothing(spark, awkward_dir, side_by_side, q
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [ingestion.message_backfill, ingestion.message_validation, tables.customer_features_refresh],
+)
+def test_loading_a_topic_as_it_grows_equals_one_load(spark, awkward_dir, side_by_side, query):
+    def check(query):
+        whole, earlier, out_dir = Warehouse(spark, awkward_dir), Warehouse(spark), Warehouse(spark)
+        earlier.working_copy(RAW_EVENTS, whole)
+        part = whole.read(TOPIC_MESSAGES).where("topic_offset < 99000 OR message_id % 4 = 0")
+        earlier.publish(TOPIC_MESSAGES, part)
+        for source in (earlier, whole, whole):
+            result = query(spark, source.root, out_dir=out_dir.root)
+        assert_same_rows(result, sql_rows(awkward_dir, load_sql(query.__name__)))
+
+    side_by_side(check)
+
+
+def test_counts_beyond_32_bits_are_kept_and_reported(spark, warehouse, caplog):
+    customers.rebuild_features(frame(spark, RAW_EVENTS, [event("view")]), warehouse, at(0))
+    tallies = warehouse.table(customers.CUSTOMER_TALLIES)
+    tallies.rewrite(lambda rows: rows.withColumn("total_events", F.lit(2**31 - 1)))
+    topic = frame(spark, TOPIC_MESSAGES, messages([payload("view")] * 3))
+    features = customers.refresh_features(topic, warehouse, at(1))
+    assert rows_of(features.select("total_events", "view_count")) == [(2**31 - 1, 4)]
+    assert tallies.read().first().total_events == 2**31 + 2
+    assert "1 sessions have counts beyond 32 bits" in caplog.text
+
+
 def test_a_feature_refresh_equals_a_rebuild_and_spares_other_rows(spark, awkward_dir, warehouse):
-    touched = tables.customer_features_refresh(spark, awkward_dir, out_dir=warehouse.root)
-    table = warehouse.read(customers.REFRESHABLE_FEATURES)
+    for _rebuild in range(2):
+        tables.analytics_tables_build(spark, awkward_dir, out_dir=warehouse.root)
+        touched = tables.customer_features_refresh(spark, awkward_dir, out_dir=warehouse.root)
+    table = warehouse.read(customers.CUSTOMER_FEATURES)
     rebuilt = complete("-- uses: all_events | customer_summary\nFROM customer_summary")
     assert_same_rows(table.select(*customers.FEATURES), sql_rows(awkward_dir, rebuilt))
     spared = rows_of(table.select("feature_timestamp")).count((FEATURES_BUILT_AT,))

@@ -72,8 +72,8 @@ def test_from_exports_to_a_scored_stream_and_a_dashboard(run, tmp_path, warehous
 def test_from_a_database_and_back(spark, run, tmp_path, warehouse, database_url, capsys):
     database, address = Database(spark, database_url), ["--jdbc-url", database_url]
     history = [event("view"), event("purchase", brand="ä", price=5.0), event(None, None)]
-    database.replace(RAW_EVENTS, frame(spark, RAW_EVENTS, history))
-    for _ in range(2):
+    for added in (history[:1], history[1:], []):
+        database.write(RAW_EVENTS, frame(spark, RAW_EVENTS, added))
         run("load-database", *address)
     run("sql", "SELECT concat(count(*), ' events') FROM raw_events")
     assert "3 events" in capsys.readouterr().out

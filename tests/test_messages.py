@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.ingest import validation
@@ -14,7 +15,9 @@ from shoptrail.ingest.messages import WIRE_FIELDS, decode, encode, parse_events
 from shoptrail.period import Days
 from shoptrail.plans import ingestion
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS, TOPIC_MESSAGES
-from shoptrail.sources.streams import from_kafka_records, kafka_options
+from shoptrail.sinks.topic import publish_to_folder
+from shoptrail.sources.streams import from_kafka_records, json_lines_stream, kafka_options
+from shoptrail.streaming.events import UNIQUE_EVENTS, event_dedup
 from shoptrail.warehouse import Warehouse
 from tests.support import NOON, UUID, assert_same_rows, at, event, frame, messages, payload, rows_of
 
@@ -33,7 +36,12 @@ def test_a_field_is_decoded_to_its_text(spark):
         "400000000.00": "400000000.0",
         "-0.00025": "-0.00025",
         "123456789012345678901234567890": "123456789012345678901234567890",
+        "1234567890123456.780": "1234567890123456.78",
+        "0.10000000000000000001": "0.10000000000000000001",
+        "1.50e+7": "1.50e+7",
         '"1.5E7"': "1.5E7",
+        '"\\": 12345678.50"': '": 12345678.50',
+        "[0.5]": "[0.5]",
         '" a\\u00e4\\n"': " aä\n",
         '""': "",
         "true": "true",
@@ -44,6 +52,23 @@ def test_a_field_is_decoded_to_its_text(spark):
     assert each(spark, decode, "price", payloads) == list(cases.values())
 
 
+def test_numbers_keep_their_digits_in_every_field(spark):
+    numbers = ["12345678.5", "0.0005", "1234567890123456.78", "15000000.0"]
+    payloads = [
+        "{" + "".join(f'"{name}": {number}0, ' for name in WIRE_FIELDS) + '"x": "1.5E7"}'
+        for number in numbers
+    ]
+    payloads += ['{"brand": [0.5, "a"], "price": 0.0005, "user_id": 7}', '{"price": 00.0005}']
+    decoded = decode(frame(spark, TOPIC_MESSAGES, messages(payloads))).orderBy("message_id")
+    assert rows_of(decoded.select(*WIRE_FIELDS)) == [
+        *[(number,) * 9 for number in numbers],
+        (*[None] * 5, '[0.5,"a"]', "0.0005", "7", None),
+        (None,) * 9,
+    ]
+    sound = payload("view", price=15000000.0, brand="1.5E7")
+    assert each(spark, validation.with_reason, "reason", [sound]) == [None]
+
+
 def test_only_exactly_one_json_object_is_read(spark):
     sound = '{"brand": "a"}'
     broken = [None, "", "null", "17", f"[{sound}]", sound[:-1], sound[:-1] + ', "price": 1']
@@ -127,6 +152,27 @@ def test_a_backfill_is_applied_once_and_files_late_events_under_their_own_date(s
     assert facts.read().count() == 8
 
 
+def test_routing_that_failed_between_its_tables_goes_on_with_more(spark, warehouse, monkeypatch):
+    topic = frame(spark, TOPIC_MESSAGES, messages([payload("view"), "{"] * 70, partitions=2))
+    specs = validation.ACCEPTED_MESSAGES, validation.QUARANTINED_MESSAGES
+    accepted, quarantine = map(warehouse.table, specs)
+    monkeypatch.setattr(quarantine, "append", None)
+    with pytest.raises(TypeError):
+        validation.route_messages(topic.where("message_id % 3 = 0"), accepted, quarantine)
+    validation.route_messages(topic, *map(warehouse.table, specs))
+    stored = [row for spec in specs for row in rows_of(warehouse.read(spec).select("message_id"))]
+    assert_same_rows(stored, topic.select("message_id"))
+
+
+def test_equal_lines_of_a_topic_folder_are_distinct_messages_in_order(spark, tmp_path, warehouse):
+    lines = [payload("view")] * 3 + [payload("view", event_id="a", price=no) for no in range(9)]
+    publish_to_folder(frame(spark, "payload string", zip(lines)).coalesce(1), f"{tmp_path}/topic")
+    unique, topic = warehouse.table(UNIQUE_EVENTS), json_lines_stream(spark, f"{tmp_path}/topic")
+    event_dedup(topic, unique).catch_up(warehouse.checkpoint("job"))
+    assert unique.read().select("message_id").distinct().count() == 4
+    assert rows_of(unique.read().orderBy("message_id").select("price")) == [(None,)] * 3 + [(0.0,)]
+
+
 def test_compaction_can_take_single_days_and_is_stable(spark, warehouse):
     facts = warehouse.table(RAW_EVENTS)
     batch = frame(spark, RAW_EVENTS, [event("view"), event("view", at(86_400)), event(None, None)])

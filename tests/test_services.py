@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.analytics.counters import add_events
-from shoptrail.analytics.sales import SALES_PER_MINUTE
+from shoptrail.analytics.sales import PUBLISHED_MINUTES
+from shoptrail.ingest.facts import sync_facts
+from shoptrail.plans.sql import load_sql
 from shoptrail.plans.streams import live_topic_to_database_job
-from shoptrail.plans.tables import cart_count_by_user, serving_counters
+from shoptrail.plans.tables import analytics_database_publish, cart_count_by_user, serving_counters
 from shoptrail.sinks.database import Database
 from shoptrail.sinks.keyvalue import SCORE_LOG_KEY, KeyValueStore
 from shoptrail.sinks.tables import Delivery
@@ -23,7 +25,7 @@ from shoptrail.sources.streams import parquet_stream
 from shoptrail.streaming.live import TOPIC_PROGRESS, live_processor, offset_report
 from shoptrail.streaming.processor import Processor
 from shoptrail.streaming.scoring import counts_from_store, counts_from_tables
-from tests.support import Topic, assert_same_rows, at, event, frame, payload
+from tests.support import Topic, assert_matches_sql, assert_same_rows, at, event, frame, payload
 
 
 @pytest.fixture
@@ -31,6 +33,17 @@ def client_type(tmp_path):
     journal = tmp_path / "commands.jsonl"
     journal.touch()
 
+    class Pipeline:
+        def __init__(self, client):
+            self.client, self.answers = client, []
+
+        def __getattr__(self, name):
+            command = getattr(self.client, name)
+            return lambda *values, **options: self.answers.append(command(*values, **options))
+
+        def execute(self):
+            return self.answers
+
     class Client:
         def __enter__(self):
             return self
@@ -39,22 +52,32 @@ def client_type(tmp_path):
             return None
 
         def pipeline(self, transaction):
-            return self
-
-        def execute(self):
-            return None
+            return Pipeline(self)
 
         def set(self, key, value):
             with journal.open("a") as file:
                 file.write(json.dumps([key, value]) + "\n")
 
+        def get(self, key):
+            return [None, *self.history(key)][-1]
+
+        def delete(self, key):
+            self.set(key, None)
+
+        def mset(self, values):
+            for key, value in values.items():
+                self.set(key, value)
+
         def mget(self, keys):
             assert len(set(keys)) == len(keys) > 0
-            return [str(values[-1]) if values else None for values in map(self.history, keys)]
+            return [value and str(value) for value in map(self.get, keys)]
 
         def hset(self, key, mapping):
             self.set(key, mapping)
 
+        def hmget(self, key, fields):
+            return list(map((self.get(key) or {}).get, fields))
+
         def xadd(self, key, fields, id, maxlen, approximate):
             self.set(key, [id, fields])
 
@@ -108,6 +131,54 @@ def test_a_replaced_table_is_read_back_whole_with_a_task_per_day(spark, database
     assert database.read(spec).rdd.getNumPartitions() == 4
 
 
+def test_the_analytics_tables_reach_their_own_schema_with_a_key(spark, awkward_dir, database_url):
+    database, statement = Database(spark, database_url), load_sql("analytics_database_publish")
+    for _ in range(2):
+        published = analytics_database_publish(spark, awkward_dir, database)
+    twice = frame(spark, PUBLISHED_MINUTES, [(at(0), 1.0), (at(0), 2.0)])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.write(PUBLISHED_MINUTES, twice)
+
+    assert_matches_sql(published, awkward_dir, statement)
+    tables = spark.read.jdbc(database_url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    placed = tables.join(spark.read.jdbc(database_url, "SYS.SYSSCHEMAS"), "SCHEMAID")
+    assert_same_rows(placed.select("SCHEMANAME"), [("ANALYTICS",)] * 3)
+
+
+def test_a_sync_reads_only_changed_days_and_keeps_repeats(
+    spark, warehouse, database_url, monkeypatch
+):
+    spec, asked = schemas.RAW_EVENTS, []
+    source, copy = Database(spark, database_url).table(spec), warehouse.table(spec)
+    read = source.read
+    monkeypatch.setattr(source, "read", lambda days: asked.append(set(days)) or read(days))
+    old, late, blank = event("view"), event("cart", at(-10**6), brand="ä"), event(None, None)
+    for added in ([old, blank, event("view", at(86_400))], [old, old, late, blank], []):
+        source.append(frame(spark, spec, added))
+        sync_facts(source, copy)
+        assert_same_rows(copy.read(), read())
+    assert asked[1:] == [{None, at(0).date(), at(-10**6).date()}]
+
+
+def test_streamed_counts_reach_the_store_once_per_batch(spark, client_type):
+    store, cart = KeyValueStore(client_type), event("cart", code="a", user_session="s")
+    client_type().set("user_activity:s", 10)
+    for batch in (0, 0, 1):
+        add_events([], frame(spark, schemas.RAW_EVENTS, [cart] * 2), Delivery("job", batch), store)
+        counts = frame(spark, schemas.CART_COUNTS, [(None, 3)])
+        store.add_to_cart_counts(counts, Delivery("job", batch))
+    assert client_type().mget(["user_activity:s", "category_stats:a"]) == ["14", "4"]
+    assert client_type().hmget("user:None", ["cart_count"]) == [6]
+
+
+def test_republished_counters_take_retired_keys_out_of_the_store(spark, warehouse, client_type):
+    for session in ("old", "new"):
+        events = frame(spark, schemas.RAW_EVENTS, [event("view", user_session=session)])
+        warehouse.publish(schemas.RAW_EVENTS, events)
+        serving_counters(spark, warehouse.root, warehouse.root, KeyValueStore(client_type))
+    assert client_type().mget(["user_activity:old", "user_activity:new"]) == [None, "1"]
+
+
 def test_rebuilt_counters_are_published_under_their_keys(spark, warehouse, client_type):
     cart = event("cart", code="", user_id=7, user_session="s")
     warehouse.publish(schemas.RAW_EVENTS, frame(spark, schemas.RAW_EVENTS, [cart] * 3))
@@ -153,9 +224,9 @@ def test_the_live_job_keeps_database_and_store_in_step(
 
     assert_same_rows(report, [(0, 1, 6, 6, 0)])
     assert_same_rows(database.read(schemas.RAW_EVENTS), warehouse.events())
-    assert_same_rows(database.read(SALES_PER_MINUTE), [(at(0), 3.0)])
+    assert_same_rows(database.read(PUBLISHED_MINUTES), [(at(0), 3.0)])
     store, prediction = client_type(), warehouse.read(schemas.PREDICTIONS).first()
-    assert store.history("user:7") == [{"cart_count": "1"}, {"cart_count": "2"}]
+    assert [fields["cart_count"] for fields in store.history("user:7")] == [1, 2]
     assert store.history("prediction:s")[-1] == {
         "probability": str(prediction.probability),
         "prediction": str(prediction.prediction),
@@ -169,8 +240,8 @@ def test_messages_that_expire_unread_are_skipped_and_counted(spark, tmp_path, wa
     files = [topic.send(*[payload("view")] * count) for count in (1, 2, 3)]
 
     class SlowerThanRetention(Processor):
-        def handle(self, events, delivery):
-            super().handle(events, delivery)
+        def handle(self, *batch):
+            super().handle(*batch)
             files[1].unlink(missing_ok=True)
 
     stream = parquet_stream(spark, str(topic.path), batch_files=1, tolerate_expired=True)

@@ -9,16 +9,33 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import catalog, streams
 from shoptrail.plans.sql import complete, has_sql, load_sql
-from shoptrail.schemas import CART_COUNTS, RAW_EVENTS, TOPIC_MESSAGES
+from shoptrail.schemas import (
+    CART_COUNTS,
+    CATEGORY_COUNTERS,
+    RAW_EVENTS,
+    SESSION_COUNTERS,
+    TOPIC_MESSAGES,
+)
 from shoptrail.sinks.tables import Table, TableNotFound
 from shoptrail.sources.streams import parquet_stream
 from shoptrail.streaming import aggregates, outcomes
+from shoptrail.streaming.job import StreamJob
 from shoptrail.streaming.processor import Processor
 from shoptrail.streaming.recovery import recovery_drill, run_until_crash
-from shoptrail.streaming.scoring import CounterScorer
+from shoptrail.streaming.scoring import CounterScorer, counts_from_tables
 from shoptrail.streaming.shedding import CART_ADMISSIONS, capped_scoring
 from shoptrail.warehouse import Warehouse
-from tests.support import Topic, assert_matches_sql, assert_same_rows, at, payload, sql_rows
+from tests.support import (
+    Topic,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    data_dir,
+    frame,
+    payload,
+    plan_of,
+    sql_rows,
+)
 
 STREAMS = {
     name: query
@@ -66,6 +83,49 @@ def test_a_stream_survives_a_crash_after_every_write_of_a_batch(
     side_by_side(check)
 
 
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stream_processor_job", {"session_counters", "category_counters", "stored_score_log"}),
+        ("stream_online_features", set()),
+        ("stream_customer_features", set()),
+    ],
+)
+def test_a_batch_reads_no_table_but_its_lookups_and_the_capped_log(
+    spark, batched_dir, monkeypatch, name, tables
+):
+    deliver, read, seen = StreamJob._deliver, Table._rows, set()
+
+    def watched(job, batch, batch_id):
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_rows", lambda it, *of: seen.add(it.spec.name) or read(it, *of))
+            deliver(job, batch, batch_id)
+
+    monkeypatch.setattr(StreamJob, "_deliver", watched)
+    STREAMS[name](spark, batched_dir, batch_files=2)
+    assert seen == tables
+
+
+def test_unchanged_counters_are_cached_and_changed_ones_are_seen(spark, warehouse, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sessions = warehouse.table(SESSION_COUNTERS)
+    warehouse.table(CATEGORY_COUNTERS).create()
+    with_counts = counts_from_tables(warehouse)
+    carts = frame(spark, "user_session string, category_code string", [("s", None), (None, None)])
+    for total in (5, 10):
+        sessions.merge(frame(spark, SESSION_COUNTERS, [("s", 5), ("other", 1)]))
+        for is_cached in (False, True):
+            counted = with_counts(carts)
+            assert_same_rows(counted, [("s", None, total, 0), (None, None, 0, 0)])
+            assert ("InMemoryTableScan" in plan_of(counted)) == is_cached
+
+
+def test_the_state_of_the_dedup_is_only_ids_and_their_counts(spark, awkward_dir, warehouse):
+    streams.stream_event_dedup(spark, awkward_dir, warehouse.root)
+    state = spark.read.format("statestore").load(warehouse.checkpoint("unique_events"))
+    assert state.select("key.*", "value.*").columns == ["event_id", "count"]
+
+
 def test_the_recovery_drill_counts_every_message_once(topic, file_by_file, warehouse):
     for price in (1, 2, 4):
         topic.send(payload("cart", user_id=7), payload("purchase", user_id=7, price=price), None)
@@ -94,9 +154,9 @@ def test_a_purchase_rewrites_only_the_carts_whose_outcome_it_changes(
 def test_a_restart_gets_only_the_unacknowledged_batch_again(topic, file_by_file, warehouse):
     job, seen = Processor(warehouse).job(file_by_file), []
 
-    def handle(rows, delivery):
+    def handle(rows, delivery, minutes):
         seen.append(delivery.batch)
-        job.handle(rows, delivery)
+        job.handle(rows, delivery, minutes)
 
     for _ in range(3):
         topic.send(payload("cart", user_id=1))
@@ -188,3 +248,15 @@ FROM served_scores JOIN (
     assert not carts.where(~F.col("admitted")).isEmpty()
     admitted = carts.where("admitted").groupBy("user_id").count()
     assert_same_rows(warehouse.read(CART_COUNTS), admitted)
+
+
+def test_by_default_a_hundred_carts_of_five_thousand_messages_are_scored(spark):
+    expected = complete("""
+-- uses: message_events
+SELECT message_id, 1, row_number() OVER (ORDER BY arrived_at, message_id) <= 100
+FROM message_events WHERE event_type = 'cart'
+""")
+    carts = streams.stream_capped_scoring(spark, data_dir("sf0.01"))
+    scored = carts.select("message_id", "batch_no", F.isnotnull("probability"))
+    assert_same_rows(scored, sql_rows(data_dir("sf0.01"), expected))
+    assert carts.where("admitted").count() == 100 < carts.count()

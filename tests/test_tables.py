@@ -63,15 +63,14 @@ def test_merged_rows_are_combined_for_every_kind_of_reader(warehouse, rows):
         (KEYED, "upsert", [("all", 1), ("0", 4), ("1", 5)]),
     ],
 )
-def test_changes_are_folded_in_before_they_pile_up(
-    warehouse, rows, monkeypatch, spec, write, expected
-):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+def test_changes_are_written_alone_and_folded_by_a_rewrite(warehouse, rows, spec, write, expected):
     table = warehouse.table(spec).create()
     for batch in range(6):
         getattr(table, write)(rows(("all", 1), (str(batch % 2), batch)))
-    assert_same_rows(table.read(), expected)
-    assert len({Path(name).parent for name in table.read().inputFiles()}) <= 2
+    for folders in (6, 1):
+        assert_same_rows(table.read(), expected)
+        assert len({Path(name).parent for name in table.read().inputFiles()}) == folders
+        table.rewrite(lambda stored: stored)
 
 
 def test_a_delivery_counts_once_per_writer_even_after_a_rewrite(warehouse, rows):
@@ -121,21 +120,15 @@ def test_a_reader_keeps_the_version_it_opened(warehouse, rows):
     assert_same_rows(opened, [("old", 1)])
 
 
-@pytest.mark.parametrize(
-    "spec, write, expected",
-    [
-        (PLAIN, "append", [("a", 10), ("b", 20), ("a", 3)]),
-        (KEYED, "upsert", [("a", 3), ("b", 20)]),
-    ],
-)
-def test_a_rewrite_keeps_what_another_job_wrote_meanwhile(warehouse, rows, spec, write, expected):
+def test_a_rewrite_fails_instead_of_undoing_what_was_written_meanwhile(warehouse, rows):
     def change(stored):
-        getattr(warehouse.table(spec), write)(rows(("a", 3)))
+        warehouse.table(PLAIN).append(rows(("b", 2)))
         return stored.withColumn("value", F.col("value") * 10)
 
-    warehouse.publish(spec, rows(("a", 1), ("b", 2)))
-    warehouse.table(spec).rewrite(change)
-    assert_same_rows(warehouse.read(spec), expected)
+    warehouse.publish(PLAIN, rows(("a", 1)))
+    with pytest.raises(WriteConflict):
+        warehouse.table(PLAIN).rewrite(change)
+    assert_same_rows(warehouse.read(PLAIN), [("a", 1), ("b", 2)])
 
 
 def test_of_two_overlapping_rewrites_the_later_one_fails(warehouse, rows):

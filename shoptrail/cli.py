@@ -83,7 +83,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("--out", required=True, help="the folder for the panel tables")
 
     add(commands.compact, _add_days)
-    add(commands.repack).add_argument("name", metavar="TABLE")
+    job = add(commands.repack)
+    job.add_argument("names", nargs="*", metavar="TABLE", help="else all undated streamed tables")
     add(commands.unused)
     return parser
 

@@ -135,11 +135,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def repack(spark: SparkSession, options: Namespace) -> None:
-    """Fold the many writes of a stopped stream to a table into few files, with the same rows."""
+    """Fold the many writes of a stopped stream into few files per table, with the same rows."""
     tables = {table.spec.name: table for table in Warehouse(spark, options.tables).tables()}
-    if options.name not in tables:
-        raise SystemExit(f"There is no table {options.name} in {options.tables}.")
-    tables[options.name].rewrite(lambda rows: rows.hint("rebalance"))
+    if unknown := set(options.names) - tables.keys():
+        raise SystemExit(f"There is no table {min(unknown)} in {options.tables}.")
+    streamed = [name for name, it in tables.items() if it.writers() and not it.spec.dated_by]
+    for name in options.names or streamed:
+        tables[name].rewrite(lambda rows: rows.hint("rebalance"))
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:

@@ -278,6 +278,8 @@ class Table:
         version = self._current()
         if version.has(delivery):
             return
+        if replaced and replaced.number != version.number:
+            raise WriteConflict(f"Another job wrote {self.path} since it was read.")
         part = self._files.reserve(self.path, f"part={version.number + 1:010d}-")
         lanes = APPEND_LANES if replaced is None else 1
         try:

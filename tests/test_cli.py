@@ -63,8 +63,9 @@ def test_from_exports_to_a_scored_stream_and_a_dashboard(run, tmp_path, warehous
     assert len(list((tmp_path / "panels").iterdir())) == 10
     panel = Warehouse(warehouse.spark, tmp_path / "panels").sql("FROM live_prediction")
     assert panel.first().log_length == new_carts
-    run("repack", CART_SCORES.name)
+    run("repack")
     assert len(warehouse.read(CART_SCORES).inputFiles()) == 1
+    assert_same_rows(warehouse.read(SESSION_COUNTERS), per_session)
     run("query", "live_prediction")
     assert f"{new_carts}|" in capsys.readouterr().out
 

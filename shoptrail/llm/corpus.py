@@ -36,9 +36,14 @@ def document_order() -> list[Column]:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """The ``keyed`` rows, with the columns of ``findings`` for their ``DOCUMENT_KEY`` or null."""
+    """The ``keyed`` rows, with the columns of ``findings`` for their ``DOCUMENT_KEY`` or null.
+
+    Findings grow with the corpus, so they are never broadcast, and the plan is the same at every
+    size. Each task hashes its own share of them, which spares sorting the texts.
+    """
     (hot,) = find_hot_keys(docs.select("doc_id"), ["doc_id"])
-    return lookup(hot.spread(keyed(docs)), hot.copy(findings), [*DOCUMENT_KEY, SALT]).drop(SALT)
+    hashed = hot.copy(findings).hint("shuffle_hash")
+    return lookup(hot.spread(keyed(docs)), hashed, [*DOCUMENT_KEY, SALT]).drop(SALT)
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-import itertools
 import json
 import os
 import string
 from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-
-from shoptrail.llm.arrays import as_lists, as_strings, flat_bytes
-
-CACHED_CHUNKS = 600_000
-CACHED_LENGTH = 40
+from numpy.lib.stride_tricks import sliding_window_view
+
+from shoptrail.llm.arrays import (
+    as_lists,
+    as_strings,
+    bounds_of,
+    flat_bytes,
+    flat_values,
+    mix,
+    ranges,
+)
+
+# The cache has so many slots, 112 MiB in all, for chunks of at most so many bytes and ids.
+CACHED_CHUNKS = 2**21
+CACHED_BYTES = 24
+CACHED_IDS = 8
 
 # The word pattern of tokenizers that drop white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -25,7 +36,7 @@ WHITE_SPACE_LEADS = string.whitespace.encode() + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\
 ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 PUNCTUATION = b".,!?;:"
 
-# Maps chunks to their ids end to end, and to the bounds of each chunk's ids.
+# Maps chunks to their 32-bit ids end to end, and to the bounds of each chunk's ids.
 Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
@@ -49,7 +60,11 @@ class ChunkCache:
         self._can_cut = _splits_into_words(settings) and not any(
             self._cuts(np.frombuffer(token, np.uint8), [len(token)]).any() for token in added
         )
-        self._encode, self._known = encode, {}
+        self._encode = encode
+
+    def __getstate__(self) -> dict:
+        """Each worker fills slots of its own."""
+        return {name: value for name, value in vars(self).items() if name != "_slots"}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Per text its ids; a null text has none."""
@@ -58,25 +73,38 @@ class ChunkCache:
         cuts[text_bounds] = True
         edges = np.flatnonzero(cuts)
         chunks = as_strings(data, edges).view(pa.large_binary()).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids(chunks.dictionary).take(chunks.indices))
-        return as_lists(ids.view(np.int32), id_bounds[np.searchsorted(edges, text_bounds)] // 4)
-
-    def _ids(self, distinct: pa.Array) -> pa.Array:
-        """Per chunk, the bytes of its 32-bit ids."""
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        ids, bounds = self._encode([chunks[place].decode(errors="replace") for place in missing])
-        packed, bounds = ids.astype(np.int32).tobytes(), (4 * bounds).tolist()
-        for place, start, end in zip(missing, bounds, bounds[1:]):
-            found[place] = packed[start:end]
-            if len(chunks[place]) <= CACHED_LENGTH:
-                self._known[chunks[place]] = found[place]
-        # Frequent chunks are met early, so the latest ones make room.
-        if len(self._known) > CACHED_CHUNKS:
-            while len(self._known) > CACHED_CHUNKS * 3 // 4:
-                self._known.popitem()
-        return pa.array(found, pa.large_binary())
+        ids, id_bounds = flat_values(self._ids(chunks.dictionary).take(chunks.indices))
+        return as_lists(ids, id_bounds[np.searchsorted(edges, text_bounds)])
+
+    def _ids(self, chunks: pa.Array) -> pa.Array:
+        """Per distinct chunk, its ids. Each has one slot, which a newcomer takes over."""
+        slot_keys, slot_ids = self._slots
+        keys, is_short = _keys(chunks)
+        slots = reduce(lambda hashes, part: mix(hashes + part), keys.T, 0) % len(slot_keys)
+        is_known = is_short & (slot_keys[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        padded = slot_ids[slots[known]]
+        remembered = as_lists(padded[padded >= 0], bounds_of((padded >= 0).sum(axis=1)))
+
+        texts = chunks.take(new).view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids, bounds = self._encode(texts)
+        counts = np.diff(bounds)
+        fitting = np.flatnonzero(is_short[new] & (counts <= CACHED_IDS))
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        kept = fitting[first]
+        padded = np.full((len(kept), CACHED_IDS), -1, np.int32)
+        padded[np.arange(CACHED_IDS) < counts[kept, None]] = ids[ranges(bounds[kept], counts[kept])]
+        slot_keys[taken], slot_ids[taken] = keys[new[kept]], padded
+
+        places = np.empty(len(chunks), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(chunks))
+        return pa.concat_arrays([remembered, as_lists(ids, bounds)]).take(places)
+
+    @cached_property
+    def _slots(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and the padded ids."""
+        keys = np.zeros((CACHED_CHUNKS, CACHED_BYTES // 8), np.uint64)
+        return keys, np.zeros((CACHED_CHUNKS, CACHED_IDS), np.int32)
 
     def _cuts(self, data: np.ndarray, text_bounds: Sequence[int]) -> np.ndarray:
         """For each place between, before and after the bytes, whether a chunk may start there."""
@@ -94,9 +122,13 @@ class ChunkCache:
         return cuts
 
 
-def flat_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    bounds = np.fromiter(itertools.accumulate(map(len, lists), initial=0), np.int64)
-    return np.fromiter(itertools.chain.from_iterable(lists), np.int32, bounds[-1]), bounds
+def _keys(chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each chunk's first bytes, and whether those are all. Inverted, no UTF-8 byte is padding."""
+    data, bounds = flat_bytes(chunks)
+    padded, sizes = np.append(~data, np.zeros(CACHED_BYTES, np.uint8)), np.diff(bounds)
+    keys = sliding_window_view(padded, CACHED_BYTES)[bounds[:-1]]
+    keys *= np.arange(CACHED_BYTES) < sizes[:, None]
+    return keys.view(np.uint64), sizes <= CACHED_BYTES
 
 
 def steps(settings: dict, stage: str) -> list[dict]:

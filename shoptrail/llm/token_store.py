@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 from shoptrail.files import Files
 from shoptrail.llm.arrays import as_lists, bounds_of, flat_values, portions
-from shoptrail.llm.chunks import ChunkCache, flat_ids, read_tokenizer
+from shoptrail.llm.chunks import ChunkCache, read_tokenizer
 from shoptrail.llm.tasks import SLICE_BYTES, broadcast, slices
 
 MAGIC = b"TOKZSTD1"
@@ -43,6 +43,7 @@ DICTIONARY_BYTES = 2**16
 SAMPLED_DOCUMENTS = 2_000
 SAMPLED_TEXT_BYTES = 4_096
 COMPRESSION_LEVEL = 3
+CHUNKS_PER_CALL = 64
 
 
 class Serializer:
@@ -62,9 +63,13 @@ class Serializer:
         return [it.tobytes() + self._end for it in np.split(ids.astype(self.id_type), bounds[1:-1])]
 
     def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # One chunk per call keeps the library on the task's own thread.
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return flat_ids([encode(chunk).ids for chunk in chunks])
+        ids, counts = [], []
+        for start in range(0, len(chunks), CHUNKS_PER_CALL):
+            some = chunks[start : start + CHUNKS_PER_CALL]
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids += found.ids
+            counts += np.bincount(np.array(found.word_ids, int), minlength=len(some)).tolist()
+        return np.array(ids, np.int32), bounds_of(counts)
 
 
 def write_token_store(

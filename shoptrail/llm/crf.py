@@ -7,7 +7,7 @@ neighbours that both are. Sequences lie end to end in flat arrays, with ``bounds
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,15 +23,14 @@ MAX_LOG_ODDS = 30
 TOLERANCE = 1e-10
 
 
-def word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all features of the words, and the word that each belongs to."""
+def features_by_kind(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature: the words' hashes, and the word that each belongs to."""
     data, bounds = flat_bytes(words)
     starts, sizes = bounds[:-1], np.diff(bounds)
-    hashes, owners = [~hash_slices(data, starts, sizes)], [np.arange(len(words))]
+    yield ~hash_slices(data, starts, sizes), np.arange(len(words))
     for size in STEM_BYTES:
-        owners.append(np.flatnonzero(sizes >= size))
-        hashes.append(hash_slices(data, starts[owners[-1]], np.full(len(owners[-1]), size)))
-    return np.concatenate(hashes), np.concatenate(owners)
+        owners = np.flatnonzero(sizes >= size)
+        yield hash_slices(data, starts[owners], np.full(len(owners), size)), owners
 
 
 def forward(odds: np.ndarray, bounds: np.ndarray, coupling: float) -> np.ndarray:
@@ -77,7 +76,7 @@ class Tagger:
         cls, words: pa.DictionaryArray, bounds: np.ndarray, tags: np.ndarray, penalty: float = 0.3
     ) -> Tagger:
         """Maximise the likelihood of the words' boolean ``tags``, less a squared ``penalty``."""
-        hashes, owners = word_features(words.dictionary)
+        hashes, owners = map(np.concatenate, zip(*features_by_kind(words.dictionary)))
         features, feature_no = np.unique(hashes, return_inverse=True)
         word_no, distinct = words.indices.to_numpy(), len(words.dictionary)
         follows = np.setdiff1d(np.arange(len(tags)), bounds)
@@ -102,7 +101,7 @@ class Tagger:
 
     def marginals(self, words: pa.DictionaryArray, bounds: np.ndarray) -> np.ndarray:
         """Each word's probability of tag 1, given its whole sequence."""
-        hashes, owners = word_features(words.dictionary)
+        hashes, owners = map(np.concatenate, zip(*features_by_kind(words.dictionary)))
         hashes, feature_no = np.unique(hashes, return_inverse=True)
         found = np.minimum(np.searchsorted(self.features, hashes), len(self.features) - 1)
         weights = np.where(self.features[found] == hashes, self.weights[found], 0)

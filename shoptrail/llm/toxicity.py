@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_struct, bounds_of, mix, owners, portions, ranges
+from shoptrail.llm.arrays import as_struct, bounds_of, mix, owners, ranges
 from shoptrail.llm.corpus import Scratch
-from shoptrail.llm.crf import Tagger, minimise, word_features
-from shoptrail.llm.tasks import broadcast, per_row
+from shoptrail.llm.crf import Tagger, features_by_kind, minimise
+from shoptrail.llm.tasks import broadcast, per_row, slices
 from shoptrail.llm.words import NOT_ALPHANUMERIC, SPANS, Words
 from shoptrail.operators.ranking import top
 
@@ -46,7 +48,7 @@ class ToxicityModel:
         words = Words(texts, NOT_ALPHANUMERIC)
         marginals, scores = np.zeros(len(words)), np.zeros(len(texts))
         if self.tagger:
-            marginals = self.tagger.marginals(tokens(words), words.bounds)
+            marginals = self.tagger.marginals(tokens(words.strings()), words.bounds)
             scores = _sigmoid(evidence(marginals, words.bounds) @ self.calibration)
         spans = words.spans(*words.runs(marginals >= 0.5))
         return as_struct(score=np.where(words.counts > 0, scores, 0), spans=spans)
@@ -68,19 +70,20 @@ def fit_toxicity(
     toxic. If a class is missing or no word tells them apart, the model finds nothing toxic.
     """
     texts, toxic = _without_copies(*_sample(docs, labels, sampled_rows, sampled_bytes))
-    words = Words(texts, NOT_ALPHANUMERIC)
-    spelled, bounds = tokens(words), words.bounds
-    marked = _marked_words(spelled, bounds, toxic)
+    if toxic.all() or not toxic.any():
+        return ToxicityModel()
+    strings, counts = zip(*[(words.strings(), words.counts) for words in _split(texts)])
+    spelled, counts = tokens(pa.concat_arrays(strings)), np.concatenate(counts)
+    marked = _marked_words(spelled, counts, toxic)
     if not marked.any():
         return ToxicityModel()
 
-    places, stretch_bounds = _stretches(marked, bounds)
-    tags = marked & np.repeat(toxic, words.counts)
+    places, stretch_bounds = _stretches(marked, bounds_of(counts))
     taught = spelled.take(places).dictionary_decode().dictionary_encode()
-    tagger = Tagger.fit(taught, stretch_bounds, tags[places])
+    tagger = Tagger.fit(taught, stretch_bounds, (marked & np.repeat(toxic, counts))[places])
     features = [
-        evidence(tagger.marginals(tokens(some), some.bounds), some.bounds)
-        for some in (Words(texts[rows], NOT_ALPHANUMERIC) for rows in portions(words.counts, 2**18))
+        evidence(tagger.marginals(tokens(words.strings()), words.bounds), words.bounds)
+        for words in _split(texts)
     ]
     return ToxicityModel(tagger, _calibrate(np.vstack(features), toxic))
 
@@ -101,9 +104,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_rating(docs.sparkSession, model)["score"] < threshold)
 
 
-def tokens(words: Words) -> pa.DictionaryArray:
+def tokens(words: pa.Array) -> pa.DictionaryArray:
     """The words in lower case of any script, without the quotes and symbols that stick to them."""
-    coded = words.strings().dictionary_encode()
+    coded = words.dictionary_encode()
     bare = pc.replace_substring_regex(coded.dictionary, r"[^\pL\pM\pN]+", "")
     return pa.DictionaryArray.from_arrays(coded.indices, pc.utf8_lower(bare))
 
@@ -151,44 +154,53 @@ def _sample(
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
 
 
+def _split(texts: pa.Array) -> Iterator[Words]:
+    return (Words(some, NOT_ALPHANUMERIC) for some in slices(texts))
+
+
 def _without_copies(texts: pa.Array, toxic: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """One text per MinHash value, thrice over; else each word of a much-copied text is a marker."""
-    words = Words(texts, NOT_ALPHANUMERIC)
-    starts, ends, bounds = words.windows(5)
-    shingles, filled = words.phrases().between(starts, ends), np.flatnonzero(words.counts)
-    kept = filled
-    for _ in range(3):
-        shingles = mix(shingles)
-        minima = np.minimum.reduceat(shingles, bounds[filled]) + toxic[filled]
-        kept = np.intersect1d(kept, filled[np.unique(minima, return_index=True)[1]])
+    minima = [np.empty((3, 0), np.uint64)]
+    for words in _split(texts):
+        starts, ends, bounds = words.windows(5)
+        shingles, filled = words.phrases().between(starts, ends), np.flatnonzero(words.counts)
+        minima.append(np.zeros((3, len(words.counts)), np.uint64))
+        for row in minima[-1]:
+            shingles = mix(shingles)
+            row[filled] = np.minimum.reduceat(shingles, bounds[filled])
+    firsts = [np.unique(row + toxic, return_index=True)[1] for row in np.hstack(minima)]
+    kept = reduce(np.intersect1d, firsts, np.flatnonzero(np.hstack(minima)[0]))
     return texts.take(kept), toxic[kept]
 
 
-def _marked_words(words: pa.DictionaryArray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _marked_words(words: pa.DictionaryArray, counts: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Which words carry a marker: a feature too frequent in toxic texts to be so by chance.
 
     The strongest marker is taken first, and the next is judged by the words that it leaves.
     """
     word_no, distinct = words.indices.to_numpy(), len(words.dictionary)
-    if toxic.all() or not toxic.any():
-        return np.zeros(len(words), bool)
-    text, word = np.divmod(np.unique(owners(bounds) * distinct + word_no), distinct)
-    uses, toxic_uses = np.bincount(word), np.bincount(word, toxic[text])
-    expected = toxic_uses.sum() / uses.sum()
-    hashes, owner = word_features(words.dictionary)
-    features, feature = np.unique(hashes, return_inverse=True)
-    by_chance, marked = math.log(len(features)) + 1, np.zeros(distinct, bool)
-    while len(owner):
-        bad = np.bincount(feature, toxic_uses[owner]) + 1e-9
-        good = np.bincount(feature, (uses - toxic_uses)[owner]) + 1e-9
+    clean_uses, toxic_uses = uses = np.zeros((2, distinct))
+    for own, is_toxic in zip(np.split(word_no, bounds_of(counts)[1:-1]), toxic):
+        uses[int(is_toxic), np.unique(own)] += 1
+    expected, by_chance = toxic_uses.sum() / uses.sum(), math.log(distinct) + 2
+
+    def strengths(features: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """Per entry, the log-likelihood ratio of its feature, or 0 if its lift is too small."""
+        feature = np.unique(features, return_inverse=True)[1]
+        bad, good = (np.bincount(feature, it[owner]) + 1e-9 for it in (toxic_uses, clean_uses))
         share = bad / (bad + good)
-        strength = bad * np.log(share / expected) + good * np.log((1 - share) / (1 - expected))
-        strength[bad * (1 - expected) < MARKER_LIFT * good * expected] = 0
-        if strength.max() > by_chance:
-            marked[owner[feature == strength.argmax()]] = True
-        open_entries = (strength[feature] > by_chance) & ~marked[owner]
-        owner = owner[open_entries]
-        feature = np.unique(feature[open_entries], return_inverse=True)[1]
+        ratio = bad * np.log(share / expected) + good * np.log((1 - share) / (1 - expected))
+        return np.where(bad * (1 - expected) >= MARKER_LIFT * good * expected, ratio, 0)[feature]
+
+    def notable(features: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_strong = strengths(features, owner) > by_chance
+        return features[is_strong], owner[is_strong]
+
+    kinds = [notable(*kind) for kind in features_by_kind(words.dictionary)]
+    (features, owner), marked = map(np.concatenate, zip(*kinds)), np.zeros(distinct, bool)
+    while len(features):
+        marked[owner[features == features[strengths(features, owner).argmax()]]] = True
+        features, owner = notable(features[~marked[owner]], owner[~marked[owner]])
     return marked[word_no]
 
 

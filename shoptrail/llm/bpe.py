@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm.arrays import as_struct, bounds_of, list_bounds
@@ -136,13 +137,14 @@ def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) ->
     No special tokens are added, and nothing is truncated or padded, however long a text or a word.
     With ``decoded``, the same pass adds that column as ``decode_documents`` would give it.
 
-    A null or empty text has no ids. Rows are encoded one by one, be they repeated or without an id.
-    Other columns are ignored.
+    A null or empty text has no ids, and bytes that form no character count as U+FFFD. Rows are
+    encoded one by one, be they repeated or without an id. Other columns are ignored.
     """
     tokenizer_json, spark = read_tokenizer(tokenizer), docs.sparkSession
     cache = broadcast(spark, ChunkCache(tokenizer_json, Encoder(tokenizer_json)))
+    text = F.make_valid_utf8("text")
     if not decoded:
-        ids = per_row(lambda texts: cache.value.encode(texts), "array<int>", "text")
+        ids = per_row(lambda texts: cache.value.encode(texts), "array<int>", text)
         return docs.select("doc_id", ids.alias("token_ids"))
     decoder = broadcast(spark, Decoder(tokenizer_json))
 
@@ -150,7 +152,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, decoded: bool = False) ->
         ids = cache.value.encode(texts)
         return as_struct(token_ids=ids, decoded=decoder.value.decode(ids))
 
-    both = per_row(there_and_back, "struct<token_ids: array<int>, decoded: string>", "text")
+    both = per_row(there_and_back, "struct<token_ids: array<int>, decoded: string>", text)
     return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
 
 

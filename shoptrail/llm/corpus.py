@@ -17,11 +17,16 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table of a folder, in a session that is set up for long texts."""
+def prepare(spark: SparkSession) -> SparkSession:
+    """Set a session up for long texts, unless it limits its Arrow batches itself."""
     if configure(spark).conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
+    return spark
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A Parquet table of a folder, in a prepared session."""
+    return prepare(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
 def keyed(docs: DataFrame, *others: Column) -> DataFrame:

@@ -153,9 +153,22 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns as they are."""
-    dropped = _verdicts(docs, scheme).where("NOT kept").select(*DOCUMENT_KEY, "kept").distinct()
-    return with_findings(docs, dropped).where("kept IS NULL").select("document.*")
+    """One row of each of the ``near_duplicate_groups``, with all its columns as they are.
+
+    Of kept rows that are equal in id and text one stays, unless they have no words.
+    """
+    exceptions = (
+        _verdicts(docs, scheme)
+        .where("n_shingles > 0")
+        .groupBy(*DOCUMENT_KEY, "kept")
+        .count()
+        .where("NOT kept OR count > 1")
+    )
+    rows = with_findings(docs, exceptions)
+    kept = rows.where("kept IS NULL")
+    if not exceptions.where("kept").isEmpty():
+        kept = kept.union(rows.where("kept").dropDuplicates(DOCUMENT_KEY))
+    return kept.select("document.*")
 
 
 def _verdicts(docs: DataFrame, scheme: MinHash) -> DataFrame:

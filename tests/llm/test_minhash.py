@@ -55,7 +55,7 @@ def test_groups_equal_those_of_all_pairs_even_when_cut_into_many_tiles(spark, mo
 def test_dropping_keeps_the_first_of_each_group_with_all_its_columns(spark):
     words = prose("kept", 200)
     rows = [(3, text(words)), (1, text(edited(words, 2, 0))), (3, "other"), (4, None), (5, None)]
-    docs = documents(spark, rows)
+    docs = documents(spark, rows + rows[:3])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text", "kept") == Counter((*row, "extra") for row in rows[1:])

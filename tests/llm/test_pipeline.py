@@ -23,6 +23,7 @@ def test_each_stage_takes_effect_and_odd_rows_reach_the_end(spark, tmp_path):
     gone = [{no for no, toxic in labels if toxic}, {302}, {305}, {303}]
     for (name, _), dropped in zip(corpus_pipeline.STAGES, gone):
         rows = [row for row in rows if row[0] not in dropped]
+        rows = list(set(rows)) if name == "near_dedup" else rows
         kept = spark.read.parquet(f"{folder}/out/{name}.parquet")
         assert kept.dtypes == docs.dtypes
         assert tuples(kept, "doc_id", "text", "n_chars", "document") == Counter(

@@ -5,7 +5,7 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
 given, extra ones included. Null and empty texts pass every stage and end with no tokens, texts are
-read in full, repeated rows share one fate, and an empty table stays empty.
+read in full, repeated rows become one in the third stage, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.bpe import encode_documents
-from shoptrail.llm.corpus import read_table, stored
+from shoptrail.llm.corpus import prepare, read_table, stored
 from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.minhash import drop_near_duplicates
 from shoptrail.llm.queries import TOKENIZER, toxicity_model
@@ -32,6 +32,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete repeated runs of lines and recount ``n_chars``; a document with no others goes."""
+    prepare(spark)
     untouched = F.size("deleted_lines") == 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -43,6 +44,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
+    prepare(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +55,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and a digest of what they decode to."""
+    prepare(spark)
     return encode_documents(docs, TOKENIZER, decoded=True).select(
         "doc_id",
         "token_ids",

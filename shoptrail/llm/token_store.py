@@ -34,6 +34,7 @@ from shoptrail.files import Files
 from shoptrail.llm.arrays import as_lists, bounds_of, flat_values, portions
 from shoptrail.llm.chunks import ChunkCache, read_tokenizer
 from shoptrail.llm.tasks import SLICE_BYTES, broadcast, slices
+from shoptrail.operators.ranking import sorted_ranges
 
 MAGIC = b"TOKZSTD1"
 INDEX = """doc_id bigint, shard bigint, file string, offset bigint, size bigint,
@@ -101,10 +102,10 @@ def write_token_store(
     with system.open_output_stream(f"{path}/dictionary.zstd", compression=None) as stream:
         stream.write(dictionary)
 
-    order = F.asc_nulls_last("doc_id")
     write = partial(_write_shard, folder, dictionary, broadcast(spark, serializer))
-    ordered = docs.repartitionByRange(order).sortWithinPartitions(order, F.xxhash64("text"))
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    ordered = sorted_ranges(docs, [F.asc_nulls_last("doc_id"), F.xxhash64("text")])
+    texts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    texts.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
 
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     shards = index.groupBy("shard", "file").agg(F.sum("n_tokens").alias("n_tokens")).collect()

@@ -33,7 +33,7 @@ HISTORY_SCORES = TableSpec(
     },
 )
 
-# What a driver and each task can hold: 500 full trees of depth 11. Only settings can exceed it.
+# What one process can hold: 500 full trees of depth 11. Settings can exceed it, but no data can.
 MAX_NODES = 2**21
 
 INPUTS_AT_ONCE = 2**22

@@ -147,7 +147,7 @@ class Database:
         jvm = self._spark._jvm
         java, properties = jvm.java, jvm.java.util.Properties()
         if "driver" in self._options:
-            # A driver from --jars is known only once Spark has registered it.
+            # A JDBC class from --jars is known only once Spark has registered it.
             registry = jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
             registry.register(self._options["driver"])
         for name, value in self._options.items():

@@ -81,6 +81,12 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def interleave(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """The rows of ``first`` in the marked places, and those of ``second`` in the others."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
 def row_lists(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

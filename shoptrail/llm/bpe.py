@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.arrays import as_struct, bounds_of, list_bounds
+from shoptrail.llm.arrays import as_lists, as_struct, bounds_of, list_bounds
 from shoptrail.llm.chunks import ChunkCache, has_plain_added_tokens, read_tokenizer, steps
 from shoptrail.llm.tasks import broadcast, per_row
 from shoptrail.llm.transducer import STEP_SYMBOLS, Transducer
@@ -53,9 +53,8 @@ class Encoder:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the bounds of each text's ids."""
-        words, added, text_bounds = self._split(texts)
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        words, added, text_bounds = self._split(texts.to_numpy(zero_copy_only=False))
         characters = np.frombuffer("".join(words).encode("utf-16-le"), "<u2")
         bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)))
         symbols = self._inner[characters]
@@ -66,9 +65,9 @@ class Encoder:
         for tokens, places in self.transducer.stream(symbols, bounds):
             ending_at[places] = tokens
         places = np.flatnonzero(ending_at >= 0)
-        return ending_at[places], np.searchsorted(places, bounds[text_bounds])
+        return as_lists(ending_at[places], np.searchsorted(places, bounds[text_bounds]))
 
-    def _split(self, texts: list[str]) -> tuple[list[str], dict[int, int], list[int]]:
+    def _split(self, texts: Iterable[str]) -> tuple[list[str], dict[int, int], list[int]]:
         """All words, the ids of those that stand in for an added token, and the texts' bounds."""
         words, added, bounds = [], {}, [0]
         normalize = self._normalizer.normalize_str if self._normalizer else str

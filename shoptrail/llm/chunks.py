@@ -19,6 +19,7 @@ from shoptrail.llm.arrays import (
     bounds_of,
     flat_bytes,
     flat_values,
+    interleave,
     mix,
     ranges,
 )
@@ -30,14 +31,15 @@ CACHED_IDS = 8
 
 # The word pattern of tokenizers that drop white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+TO_BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 
 # Every byte that a white-space character can start with in UTF-8.
 WHITE_SPACE_LEADS = string.whitespace.encode() + b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 PUNCTUATION = b".,!?;:"
 
-# Maps chunks to their 32-bit ids end to end, and to the bounds of each chunk's ids.
-Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+# Maps chunks to lists of 32-bit ids.
+Encode = Callable[[pa.Array], pa.Array]
 
 
 def read_tokenizer(path: str) -> str:
@@ -57,7 +59,9 @@ class ChunkCache:
         settings = json.loads(tokenizer_json)
         added = [token["content"].encode() for token in settings["added_tokens"]]
         self._gap_bytes = WHITE_SPACE_LEADS + bytes(token[0] for token in added)
-        self._can_cut = _splits_into_words(settings) and not any(
+        splits_words = drops_white_space(settings) or _keeps_leading_spaces(settings)
+        is_known = splits_words and has_plain_added_tokens(settings)
+        self._can_cut = is_known and not any(
             self._cuts(np.frombuffer(token, np.uint8), [len(token)]).any() for token in added
         )
         self._encode = encode
@@ -86,8 +90,8 @@ class ChunkCache:
         padded = slot_ids[slots[known]]
         remembered = as_lists(padded[padded >= 0], bounds_of((padded >= 0).sum(axis=1)))
 
-        texts = chunks.take(new).view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, bounds = self._encode(texts)
+        encoded = self._encode(chunks.take(new).view(pa.large_string()))
+        ids, bounds = flat_values(encoded)
         counts = np.diff(bounds)
         fitting = np.flatnonzero(is_short[new] & (counts <= CACHED_IDS))
         taken, first = np.unique(slots[new[fitting]], return_index=True)
@@ -95,10 +99,7 @@ class ChunkCache:
         padded = np.full((len(kept), CACHED_IDS), -1, np.int32)
         padded[np.arange(CACHED_IDS) < counts[kept, None]] = ids[ranges(bounds[kept], counts[kept])]
         slot_keys[taken], slot_ids[taken] = keys[new[kept]], padded
-
-        places = np.empty(len(chunks), np.int64)
-        places[np.concatenate([known, new])] = np.arange(len(chunks))
-        return pa.concat_arrays([remembered, as_lists(ids, bounds)]).take(places)
+        return interleave(is_known, remembered, encoded)
 
     @cached_property
     def _slots(self) -> tuple[np.ndarray, np.ndarray]:
@@ -137,19 +138,19 @@ def steps(settings: dict, stage: str) -> list[dict]:
     return step.get("normalizers", step.get("pretokenizers", [step]))
 
 
-def _splits_into_words(settings: dict) -> bool:
+def drops_white_space(settings: dict) -> bool:
+    """Whether the tokenizer sees only the lower-cased matches of ``WORD_PATTERN``."""
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     words = {"pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
-    known = [
-        ([], [{**to_bytes, "use_regex": True}]),
-        (
-            [{"type": "NFC"}, one_space, {"type": "Lowercase"}],
-            [{"type": "Split", **words}, {**to_bytes, "use_regex": False}],
-        ),
-    ]
-    found = steps(settings, "normalizer"), steps(settings, "pre_tokenizer")
-    return found in known and has_plain_added_tokens(settings)
+    return (steps(settings, "normalizer"), steps(settings, "pre_tokenizer")) == (
+        [{"type": "NFC"}, one_space, {"type": "Lowercase"}],
+        [{"type": "Split", **words}, {**TO_BYTES, "use_regex": False}],
+    )
+
+
+def _keeps_leading_spaces(settings: dict) -> bool:
+    splitting = steps(settings, "pre_tokenizer")
+    return not steps(settings, "normalizer") and splitting == [{**TO_BYTES, "use_regex": True}]
 
 
 def has_plain_added_tokens(settings: dict) -> bool:

@@ -23,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
@@ -31,8 +32,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.files import Files
-from shoptrail.llm.arrays import as_lists, bounds_of, flat_values, portions
-from shoptrail.llm.chunks import ChunkCache, read_tokenizer
+from shoptrail.llm.arrays import as_lists, bounds_of, flat_values, interleave, portions
+from shoptrail.llm.chunks import ChunkCache, drops_white_space, read_tokenizer
 from shoptrail.llm.tasks import SLICE_BYTES, broadcast, slices
 from shoptrail.operators.ranking import sorted_ranges
 
@@ -44,33 +45,66 @@ DICTIONARY_BYTES = 2**16
 SAMPLED_DOCUMENTS = 2_000
 SAMPLED_TEXT_BYTES = 4_096
 COMPRESSION_LEVEL = 3
-CHUNKS_PER_CALL = 64
+CHUNKS_PER_CALL = 128
+ONE_WORD = r"^ ?(\pL+|[!-&(-/:-@]+)$"
 
 
 class Serializer:
     """Turns texts into the bytes of their ids, each followed by the end id."""
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = "<u2" if largest < 2**16 else "<u4"
+        library = _Library(tokenizer_json)
+        self.id_type = "<u2" if max(end_id, library.largest_id) < 2**16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
-        self._cache = ChunkCache(tokenizer_json, self._encode)
+        self._cache = ChunkCache(tokenizer_json, library)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         ids, bounds = flat_values(self._cache.encode(texts))
         return [it.tobytes() + self._end for it in np.split(ids.astype(self.id_type), bounds[1:-1])]
 
-    def _encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+
+class _Library:
+    """The ids that the ``tokenizers`` library gives each of many short chunks."""
+
+    def __init__(self, tokenizer_json: str):
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        vocabulary, settings = self._tokenizer.get_vocab(), json.loads(tokenizer_json)
+        self.largest_id = max(vocabulary.values())
+        self._added_ids = list(self._tokenizer.get_added_tokens_decoder())
+        self._ends_word = np.zeros(self.largest_id + 1, bool)
+        if drops_white_space(settings) and (suffix := settings["model"].get("end_of_word_suffix")):
+            self._ends_word[[no for it, no in vocabulary.items() if it.endswith(suffix)]] = True
+
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        is_word = pc.match_substring_regex(chunks, ONE_WORD).to_numpy(zero_copy_only=False)
+        words = self._encode_words(chunks.filter(is_word).to_numpy(zero_copy_only=False))
+        if words is None:
+            return self._encode_each(chunks.to_pylist())
+        return interleave(is_word, words, self._encode_each(chunks.filter(~is_word).to_pylist()))
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array | None:
+        """Running text is quicker to encode, and can be cut again if tokens mark word ends."""
+        if not self._ends_word.any():
+            return None
+        ids = []
+        for start in range(0, len(words), CHUNKS_PER_CALL):
+            text = " ".join(words[start : start + CHUNKS_PER_CALL]).replace("  ", " ")
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, np.int32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        is_one_each = len(ends) == len(words) and not np.isin(ids, self._added_ids).any()
+        return as_lists(ids, np.append(0, ends)) if is_one_each else None
+
+    def _encode_each(self, chunks: list[str]) -> pa.Array:
         ids, counts = [], []
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
             some = chunks[start : start + CHUNKS_PER_CALL]
             found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += found.ids
             counts += np.bincount(np.array(found.word_ids, int), minlength=len(some)).tolist()
-        return np.array(ids, np.int32), bounds_of(counts)
+        return as_lists(np.array(ids, np.int32), bounds_of(np.array(counts, int)))
 
 
 def write_token_store(

@@ -21,9 +21,8 @@ from shoptrail.llm.hyperplanes import near_duplicate_vectors
 from shoptrail.llm.licenses import FAMILY_PHRASES, scan_licenses
 from shoptrail.llm.minhash import MinHash, near_duplicate_groups
 from shoptrail.llm.passages import remove_repeated_passages
-from shoptrail.llm.tasks import per_row
 from shoptrail.llm.threads import thread_messages, transcripts
-from shoptrail.llm.token_store import read_token_store, write_token_store
+from shoptrail.llm.token_store import View, read_token_store, write_token_store
 from shoptrail.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, rate_toxicity
 from shoptrail.llm.winnowing import delete_repeated_runs
 from shoptrail.session import new_folder
@@ -123,12 +122,7 @@ def token_files(
     """Write all documents' ids to a store, and read back each one's place, length and checksum."""
     folder = out_dir or new_folder(spark, "tokens")
     write_token_store(read_table(spark, data_dir, "documents"), folder, tokenizer, END_ID)
-    return read_token_store(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        per_row(_checksums, "bigint", "token_ids").alias("ids_crc32"),
-    )
+    return read_token_store(spark, folder, view=View("n_tokens bigint, ids_crc32 bigint", _digests))
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str, threshold: float = 0.93) -> DataFrame:
@@ -142,7 +136,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
-def _checksums(id_lists: pa.Array) -> pa.Array:
-    """The CRC-32 of each list's ids as little-endian 32-bit integers."""
+def _digests(id_lists: pa.Array) -> dict[str, pa.Array]:
+    """Each list's length, and the CRC-32 of its ids as little-endian 32-bit integers."""
     ids, bounds = flat_values(id_lists)
-    return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1])), pa.int64())
+    checksums = map(zlib.crc32, np.split(ids.astype("<u4"), bounds[1:-1]))
+    return {"n_tokens": pa.array(np.diff(bounds)), "ids_crc32": pa.array(checksums, pa.int64())}

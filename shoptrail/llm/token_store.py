@@ -18,8 +18,9 @@ import hashlib
 import itertools
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,16 @@ CHUNKS_PER_CALL = 128
 ONE_WORD = r"^ ?(\pL+|[!-&(-/:-@]+)$"
 
 
+class View(NamedTuple):
+    """Some ``columns``, in DDL, and how to ``derive`` them from a batch of documents' ids."""
+
+    columns: str
+    derive: Callable[[pa.Array], Mapping[str, pa.Array]]
+
+
+TOKEN_IDS = View("token_ids array<int>", lambda ids: {"token_ids": ids})
+
+
 class Serializer:
     """Turns texts into the bytes of their ids, each followed by the end id."""
 
@@ -152,11 +163,14 @@ def write_token_store(
     files.publish_text(f"{folder}/manifest.json", json.dumps(manifest, indent=1))
 
 
-def read_token_store(spark: SparkSession, folder: str, where: str = "true") -> DataFrame:
+def read_token_store(
+    spark: SparkSession, folder: str, where: str = "true", view: View = TOKEN_IDS
+) -> DataFrame:
     """The ``doc_id``, ``start`` and ``token_ids`` of a store's documents, in no set order.
 
     ``start`` counts the ids of all documents before. Only the frames of the documents that meet
     ``where``, a condition on ``doc_id``, are read. A damaged frame or a wrong dictionary fails.
+    Another ``view`` replaces the ids as they are read, which spares sending them to Spark.
     """
     files = Files(spark, folder)
     folder = files.absolute(folder)
@@ -165,8 +179,8 @@ def read_token_store(spark: SparkSession, folder: str, where: str = "true") -> D
     # An index row is tiny beside its frame, so tasks are sized by shard and not by index bytes.
     dealt = index.repartitionByRange(max(1, len(manifest["shards"])), "shard", "offset")
     return dealt.sortWithinPartitions("shard", "offset").mapInArrow(
-        partial(_read_frames, folder, broadcast(spark, manifest)),
-        "doc_id bigint, start bigint, token_ids array<int>",
+        partial(_read_frames, folder, broadcast(spark, manifest), view),
+        f"doc_id bigint, start bigint, {view.columns}",
     )
 
 
@@ -215,7 +229,7 @@ def _write_shard(
 
 
 def _read_frames(
-    folder: str, manifest: Broadcast, batches: Iterator[pa.RecordBatch]
+    folder: str, manifest: Broadcast, view: View, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     system, path = FileSystem.from_uri(_arrow_uri(folder))
     with system.open_input_file(f"{path}/dictionary.zstd") as stream:
@@ -239,7 +253,7 @@ def _read_frames(
             ]
         ids = as_lists(np.concatenate(arrays).astype(np.int32), bounds_of([*map(len, arrays)]))
         start = starts[name] + rows["start_in_shard"].to_numpy()
-        yield pa.record_batch({"doc_id": rows["doc_id"], "start": start, "token_ids": ids})
+        yield pa.record_batch({"doc_id": rows["doc_id"], "start": start, **view.derive(ids)})
 
 
 def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from shoptrail.schemas import (
     SESSION_COUNTERS,
     TOPIC_MESSAGES,
 )
+from shoptrail.session import run_together
 from shoptrail.warehouse import Warehouse
 
 
@@ -29,11 +31,16 @@ def _logged_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(source.read(CART_SCORES), source.events())
 
 
+def _model_and_carts(source: Warehouse) -> tuple[Scorer, DataFrame]:
+    """The saved model, which is compiled while all carts get their features and labels."""
+    jobs = partial(Scorer, PurchaseModel.load(source)), partial(complete_examples, source.events())
+    return tuple(run_together(source.spark, jobs))
+
+
 def batch_cart_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score and store every cart of the history, with its features as training defines them."""
-    source = Warehouse(spark, data_dir)
-    scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    scores = scorer.score(complete_examples(events))
+    scorer, carts = _model_and_carts(Warehouse(spark, data_dir))
+    scores = scorer.score(carts)
     return Warehouse(spark, out_dir).publish(HISTORY_SCORES, scores)
 
 
@@ -41,16 +48,14 @@ def boosting_round_curve(
     spark: SparkSession, data_dir: str, rounds: Sequence[int] = range(50, 501, 50)
 ) -> DataFrame:
     """Measure loss and accuracy after every fifty trees, to see how many of them help."""
-    source = Warehouse(spark, data_dir)
-    scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    return diagnostics.loss_curve(complete_examples(events), scorer, rounds)
+    scorer, carts = _model_and_carts(Warehouse(spark, data_dir))
+    return diagnostics.loss_curve(carts, scorer, rounds)
 
 
 def model_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the model's features by how far the scores of real carts move without each."""
-    source = Warehouse(spark, data_dir)
-    scorer, events = Scorer(PurchaseModel.load(source)), source.events()
-    return diagnostics.feature_ablation(complete_examples(events), scorer)
+    scorer, carts = _model_and_carts(Warehouse(spark, data_dir))
+    return diagnostics.feature_ablation(carts, scorer)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

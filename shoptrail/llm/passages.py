@@ -10,11 +10,20 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.arrays import as_lists, as_struct, covered, list_bounds, owners, ranges
+from shoptrail.llm.arrays import (
+    as_lists,
+    as_struct,
+    bounds_of,
+    covered,
+    list_bounds,
+    owners,
+    ranges,
+)
 from shoptrail.llm.corpus import DOCUMENT_KEY, Scratch, document_order, keyed, stored, with_findings
 from shoptrail.llm.repeats import later_occurrences, recurring
 from shoptrail.llm.tasks import per_row
 from shoptrail.llm.words import SPANS, WHITE_SPACE, Phrases, Words
+from shoptrail.operators.joins import salted_lookup
 
 UNITS = "array<struct<digest: bigint, first_word: int, length: int>>"
 CLEANED = f"struct<text: string, n_words_removed: bigint, removed: {SPANS}>"
@@ -40,6 +49,11 @@ class Units:
         if not 1 <= self.min_words <= self.sure_words:
             raise ValueError("min_words must lie between 1 and sure_words.")
 
+    @property
+    def slack(self) -> int:
+        """By how many words a repeat can outlast the stretches that were picked in it."""
+        return self.sure_words - self.min_words
+
     def of(self, texts: pa.Array) -> pa.Array:
         """Per text, its ``UNITS``."""
         words = Words(texts, WHITE_SPACE)
@@ -47,19 +61,40 @@ class Units:
         kinds = self._lines(words, phrases), self._stretches(words, phrases)
         digests, starts, ends = map(np.concatenate, zip(*kinds))
         order = np.argsort(starts, kind="stable")
-        digests, starts, ends = digests[order], starts[order], ends[order]
-        units = as_struct(
-            digest=digests.view(np.int64),
-            first_word=starts - words.bounds[words.text_of(starts)],
-            length=ends - starts,
-        )
-        return as_lists(units, np.searchsorted(starts, words.bounds))
+        return _listed(words, digests[order], starts[order], ends[order])
+
+    def at_edges(self, repeated: pa.Array) -> pa.Array:
+        """Per text, the digests of the ``repeated`` stretches that have uncovered words nearby."""
+        units, bounds = repeated.flatten(), list_bounds(repeated)
+        origins = owners(bounds) << 32
+        starts = origins + units.field("first_word").to_numpy()
+        order = np.argsort(starts)
+        starts, lengths = starts[order], units.field("length").to_numpy()[order]
+        reach = np.maximum.accumulate(starts + lengths)
+        opens = starts > np.r_[-1, reach][:-1]
+        run = np.cumsum(opens) - 1
+        run_starts, run_ends = starts[opens][run], reach[np.roll(opens, -1)][run]
+        near_start = (starts - run_starts < self.slack) & (run_starts > origins)
+        near_end = run_ends - starts - lengths < self.slack
+        chosen = (near_start | near_end) & (lengths >= self.min_words)
+        return as_lists(units.field("digest").take(order[chosen]), bounds_of(chosen)[bounds])
+
+    def around(self, texts: pa.Array, anchors: pa.Array) -> pa.Array:
+        """Per text, as ``UNITS``, every stretch within the slack of either end of its anchors."""
+        words = Words(texts, WHITE_SPACE)
+        starts, ends = _located(words, anchors)
+        centres = np.concatenate([starts, ends - self.min_words])
+        text_no = words.text_of(centres)
+        first = np.maximum(centres - self.slack, words.bounds[text_no])
+        last = np.minimum(centres + self.slack, words.bounds[text_no + 1] - self.min_words)
+        starts = np.flatnonzero(covered(first, last + 1, len(words)))
+        ends = starts + self.min_words
+        return _listed(words, words.phrases().between(starts, ends), starts, ends)
 
     def remove(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
         """Cut out the ``repeated`` units where they cover at least ``min_words`` words in a row."""
-        words, units = Words(texts, WHITE_SPACE), repeated.flatten()
-        starts = words.bounds[owners(list_bounds(repeated))] + units.field("first_word").to_numpy()
-        marked = covered(starts, starts + units.field("length").to_numpy(), len(words))
+        words = Words(texts, WHITE_SPACE)
+        marked = covered(*_located(words, repeated), len(words))
         starts, ends = words.runs(marked)
         long = ends - starts >= self.min_words
         starts, ends = starts[long], ends[long]
@@ -104,8 +139,9 @@ def remove_repeated_passages(
 
     Units are compared by 64-bit digests of their words, with A-Z lowered and white space ignored.
     Occurrences go by ``rank``, an expression over ``docs``, then by id, then by position. A later
-    repeat of ``sure_words`` words is always found, and one below ``min_words`` is left alone. Where
-    it starts or ends inside a line, up to their difference in words can remain at that edge.
+    repeat of ``sure_words`` words is always cut, from its first word to its last, and one below
+    ``min_words`` is left alone. The picked units find the repeats; a second grouping, of all
+    stretches around their outermost units, finds where they begin and end.
 
     Null and empty texts come back as they are; long ones are read in full. Null ranks and ids go
     last, and texts under one id go by their hash. Repeated rows are one document, not repeats of
@@ -114,13 +150,56 @@ def remove_repeated_passages(
     rank = F.lit(0) if rank is None else F.struct(rank.isNull(), rank)
     with Scratch(docs.sparkSession) as scratch:
         ranked = keyed(docs, rank.alias("rank"))
-        listed = ranked.select(*DOCUMENT_KEY, "rank", F.inline(per_row(units.of, UNITS, "text")))
-        shared = scratch.keep(recurring(scratch.keep(listed), "digest").drop("occurrences"))
+        shared = _shared(ranked, per_row(units.of, UNITS, "text"), scratch)
+        cores = scratch.keep(_repeated(shared))
+        anchored = with_findings(docs, _anchors(shared, cores, units)).where("anchors IS NOT NULL")
+        nearby = _shared(anchored, per_row(units.around, UNITS, "text", "anchors"), scratch)
+        extents = F.transform("repeated", lambda unit: unit.dropFields("digest"))
         repeated = stored(
-            later_occurrences(shared, "digest", "rank", *document_order(), "first_word")
+            cores.union(_repeated(nearby))
             .groupBy(*DOCUMENT_KEY)
-            .agg(F.collect_set(F.struct("first_word", "length")).alias("repeated"))
+            .agg(F.flatten(F.collect_list(extents)).alias("repeated"))
         )
     cleaned = per_row(units.remove, CLEANED, "text", "repeated")
     rows = with_findings(docs, repeated).withColumn("cleaned", cleaned)
     return rows.select("doc_id", "cleaned.*", "document")
+
+
+def _shared(ranked: DataFrame, units: Column, scratch: Scratch) -> DataFrame:
+    """A row for each occurrence of the ``units`` that occur more than once."""
+    listed = scratch.keep(ranked.select(*DOCUMENT_KEY, "rank", F.inline(units)))
+    return scratch.keep(recurring(listed, "digest").drop("occurrences"))
+
+
+def _repeated(shared: DataFrame) -> DataFrame:
+    """Per document, its ``repeated`` units: those that occurred earlier."""
+    later = later_occurrences(shared, "digest", *document_order(), "first_word", rank="rank")
+    unit = F.struct("digest", "first_word", "length")
+    return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set(unit).alias("repeated"))
+
+
+def _anchors(shared: DataFrame, cores: DataFrame, units: Units) -> DataFrame:
+    """Per document, its ``anchors``: the stretches that lie at the edge of a repeat anywhere."""
+    digests = F.explode(per_row(units.at_edges, "array<bigint>", "repeated")).alias("digest")
+    edges = cores.select(digests).distinct().withColumn("at_edge", F.lit(True))
+    anchors = F.collect_set(F.struct("first_word", "length")).alias("anchors")
+    return (
+        salted_lookup(shared, edges, ["digest"])
+        .where("at_edge")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.min("rank").alias("rank"), anchors)
+    )
+
+
+def _listed(words: Words, digests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Stretches of the batch, sorted by their starts, as each text's ``UNITS``."""
+    first_words = starts - words.bounds[words.text_of(starts)]
+    units = as_struct(digest=digests.view(np.int64), first_word=first_words, length=ends - starts)
+    return as_lists(units, np.searchsorted(starts, words.bounds))
+
+
+def _located(words: Words, listed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's units start and end in the batch."""
+    units = listed.flatten()
+    starts = words.bounds[owners(list_bounds(listed))] + units.field("first_word").to_numpy()
+    return starts, starts + units.field("length").to_numpy()

@@ -14,8 +14,14 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
     return salted_lookup(rows, counts, [key]).where("occurrences IS NOT NULL")
 
 
-def later_occurrences(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
-    """The stored rows that come strictly after the first one of their ``key``."""
+def later_occurrences(
+    rows: DataFrame, key: str, *order: Column | str, rank: str | None = None
+) -> DataFrame:
+    """The stored rows that aren't in the first place of their ``key``, by ``rank`` and ``order``.
+
+    Rows that differ in rank alone are one occurrence.
+    """
     place = F.struct(*order)
-    firsts = rows.groupBy(key).agg(F.min(place).alias("earliest"))
-    return salted_lookup(rows, firsts, [key]).where(place > F.col("earliest")).drop("earliest")
+    earliest = F.min_by(place, F.struct(rank, place)) if rank else F.min(place)
+    firsts = rows.groupBy(key).agg(earliest.alias("earliest"))
+    return salted_lookup(rows, firsts, [key]).where(place != F.col("earliest")).drop("earliest")

@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -8,6 +10,31 @@ from shoptrail.llm.queries import passage_dedup
 from tests.llm.samples import LOWERED, documents, odd_rows, prose, table_rows, text, tuples
 from tests.support import data_dir
 
+WORD = re.compile(r"\S+", re.ASCII)
+
+
+def repeated_words(rows, size):
+    """By brute force: the id and offset of each word in ``size`` words that occurred earlier."""
+    seen, repeated = set(), set()
+    for doc_id, whole in sorted(rows):
+        found = list(WORD.finditer(whole.translate(LOWERED)))
+        words = [word.group() for word in found]
+        for at in range(len(words) - size + 1):
+            if (window := hash(tuple(words[at : at + size]))) in seen:
+                repeated.update((doc_id, word.start()) for word in found[at : at + size])
+            seen.add(window)
+    return repeated
+
+
+def cut_words(rows, cleaned):
+    texts = dict(rows)
+    return {
+        (doc_id, word.start())
+        for doc_id, spans in cleaned.select("doc_id", "removed").collect()
+        for span in spans
+        for word in WORD.finditer(texts[doc_id], *span)
+    }
+
 
 def test_a_repeated_line_stays_once_and_its_offsets_are_reported(spark):
     line, short = text(prose("line", 40)), text(prose("short", 20))
@@ -35,13 +62,36 @@ def test_passages_pasted_into_lines_are_found_and_nothing_else_is_cut(spark):
     for row in found:
         if row.doc_id in range(20, 100):
             ((start, end),) = row.removed
-            assert row.document.text[start:end] in text(passages[row.doc_id % 20])
-            assert row.n_words_removed >= max(35, len(passages[row.doc_id % 20]) - 30)
+            assert row.document.text[start:end] == text(passages[row.doc_id % 20])
+            assert row.n_words_removed == len(passages[row.doc_id % 20])
             assert row.text == row.document.text[:start] + row.document.text[end:]
         else:
             assert (row.text, row.removed) == (row.document.text, [])
 
 
+def test_overlapping_and_periodic_repeats_are_cut_to_their_edges(spark):
+    draw, written = random.Random(0), [prose("first", 200)]
+    for no in range(300):
+        words = prose(no, 1)
+        for piece in range(draw.randint(1, 5)):
+            source = draw.choice([*written[-20:], words, ["ha", "ho", "hi"][: 1 + piece] * 40])
+            at = draw.randrange(len(source))
+            words = words + source[at : at + draw.randint(3, 40)]
+            words += prose((no, piece), draw.choice([0, 0, 1, 9]))
+        written.append([f"start{no}", *words])
+    rows = list(enumerate(map(text, written)))
+    found = remove_repeated_passages(documents(spark, rows), Units(min_words=8, sure_words=14))
+    assert repeated_words(rows, 14) <= cut_words(rows, found) <= repeated_words(rows, 8)
+
+
+def test_one_document_under_two_ranks_is_no_repeat_of_itself(spark):
+    whole = text(prose("ranked", 60))
+    rows = [(2, whole, "a"), (2, whole, "c"), (1, whole, "b")]
+    docs = documents(spark, rows, "doc_id bigint, text string, source string")
+    found = remove_repeated_passages(docs, rank=F.col("source"))
+    assert tuples(found, "doc_id", "text") == Counter([(2, whole), (2, whole), (1, "")])
+
+
 def test_the_best_ranked_paragraph_stays_however_it_is_wrapped(spark):
     rows = [(1, "a b\nc\n\nd"), (2, "e\n \na\nb c"), (3, "a b c\nf")]
     units = Units(paragraphs=True, min_words=3)
@@ -59,13 +109,7 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_the_query_cuts_every_document_that_repeats_fifty_words(spark):
-    seen, repeating = set(), set()
-    for doc_id, whole in sorted(table_rows("documents", "doc_id", "text")):
-        words = whole.translate(LOWERED).split()
-        for at in range(len(words) - 49):
-            if (window := hash(tuple(words[at : at + 50]))) in seen:
-                repeating.add(doc_id)
-            seen.add(window)
-    found = passage_dedup(spark, data_dir("sf0.01")).where("n_words_removed > 0").collect()
-    assert repeating and repeating <= {row.doc_id for row in found}
+def test_the_query_cuts_every_word_of_every_repeat_of_fifty(spark):
+    rows = table_rows("documents", "doc_id", "text")
+    repeated = repeated_words(rows, 50)
+    assert repeated and repeated <= cut_words(rows, passage_dedup(spark, data_dir("sf0.01")))

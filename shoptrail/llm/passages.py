@@ -23,9 +23,10 @@ from shoptrail.llm.corpus import DOCUMENT_KEY, Scratch, document_order, keyed, s
 from shoptrail.llm.repeats import later_occurrences, recurring
 from shoptrail.llm.tasks import per_row
 from shoptrail.llm.words import SPANS, WHITE_SPACE, Phrases, Words
-from shoptrail.operators.joins import salted_lookup
+from shoptrail.operators.joins import lookup, salted_lookup
 
 UNITS = "array<struct<digest: bigint, first_word: int, length: int>>"
+NEARBY = "array<struct<digest: bigint, first_word: int, uncovered: boolean>>"
 CLEANED = f"struct<text: string, n_words_removed: bigint, removed: {SPANS}>"
 
 Stretches = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -61,7 +62,7 @@ class Units:
         kinds = self._lines(words, phrases), self._stretches(words, phrases)
         digests, starts, ends = map(np.concatenate, zip(*kinds))
         order = np.argsort(starts, kind="stable")
-        return _listed(words, digests[order], starts[order], ends[order])
+        return _listed(words, digests[order], starts[order], length=(ends - starts)[order])
 
     def at_edges(self, repeated: pa.Array) -> pa.Array:
         """Per text, the digests of the ``repeated`` stretches that have uncovered words nearby."""
@@ -79,8 +80,11 @@ class Units:
         chosen = (near_start | near_end) & (lengths >= self.min_words)
         return as_lists(units.field("digest").take(order[chosen]), bounds_of(chosen)[bounds])
 
-    def around(self, texts: pa.Array, anchors: pa.Array) -> pa.Array:
-        """Per text, as ``UNITS``, every stretch within the slack of either end of its anchors."""
+    def around(self, texts: pa.Array, anchors: pa.Array, repeated: pa.Array) -> pa.Array:
+        """Per text, the ``NEARBY`` stretches: all within the slack of either end of an anchor.
+
+        One is ``uncovered`` if it has a word outside the ``repeated`` units.
+        """
         words = Words(texts, WHITE_SPACE)
         starts, ends = _located(words, anchors)
         centres = np.concatenate([starts, ends - self.min_words])
@@ -89,7 +93,9 @@ class Units:
         last = np.minimum(centres + self.slack, words.bounds[text_no + 1] - self.min_words)
         starts = np.flatnonzero(covered(first, last + 1, len(words)))
         ends = starts + self.min_words
-        return _listed(words, words.phrases().between(starts, ends), starts, ends)
+        spared = bounds_of(~covered(*_located(words, repeated), len(words)))
+        digests = words.phrases().between(starts, ends)
+        return _listed(words, digests, starts, uncovered=spared[ends] > spared[starts])
 
     def remove(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
         """Cut out the ``repeated`` units where they cover at least ``min_words`` words in a row."""
@@ -150,34 +156,44 @@ def remove_repeated_passages(
     rank = F.lit(0) if rank is None else F.struct(rank.isNull(), rank)
     with Scratch(docs.sparkSession) as scratch:
         ranked = keyed(docs, rank.alias("rank"))
-        shared = _shared(ranked, per_row(units.of, UNITS, "text"), scratch)
-        cores = scratch.keep(_repeated(shared))
-        anchored = with_findings(docs, _anchors(shared, cores, units)).where("anchors IS NOT NULL")
-        nearby = _shared(anchored, per_row(units.around, UNITS, "text", "anchors"), scratch)
+        shared = _shared(ranked, units, scratch)
+        found = scratch.keep(_repeated(shared, F.struct("digest", "first_word", "length")))
         extents = F.transform("repeated", lambda unit: unit.dropFields("digest"))
+        cores = found.withColumn("repeated", extents)
+        anchors = lookup(_anchors(shared, found, units), cores, DOCUMENT_KEY)
         repeated = stored(
-            cores.union(_repeated(nearby))
+            cores.union(_fringes(docs, anchors, units, scratch))
             .groupBy(*DOCUMENT_KEY)
-            .agg(F.flatten(F.collect_list(extents)).alias("repeated"))
+            .agg(F.flatten(F.collect_list("repeated")).alias("repeated"))
         )
     cleaned = per_row(units.remove, CLEANED, "text", "repeated")
     rows = with_findings(docs, repeated).withColumn("cleaned", cleaned)
     return rows.select("doc_id", "cleaned.*", "document")
 
 
-def _shared(ranked: DataFrame, units: Column, scratch: Scratch) -> DataFrame:
-    """A row for each occurrence of the ``units`` that occur more than once."""
-    listed = scratch.keep(ranked.select(*DOCUMENT_KEY, "rank", F.inline(units)))
-    return scratch.keep(recurring(listed, "digest").drop("occurrences"))
+def _shared(ranked: DataFrame, units: Units, scratch: Scratch) -> DataFrame:
+    """A row for each occurrence of the units that occur more than once."""
+    listed = ranked.select(*DOCUMENT_KEY, "rank", F.inline(per_row(units.of, UNITS, "text")))
+    with Scratch(ranked.sparkSession) as briefly:
+        return scratch.keep(recurring(briefly.keep(listed), "digest").drop("occurrences"))
 
 
-def _repeated(shared: DataFrame) -> DataFrame:
+def _repeated(listed: DataFrame, unit: Column, among: str | None = None) -> DataFrame:
     """Per document, its ``repeated`` units: those that occurred earlier."""
-    later = later_occurrences(shared, "digest", *document_order(), "first_word", rank="rank")
-    unit = F.struct("digest", "first_word", "length")
+    place = *document_order(), "first_word"
+    later = later_occurrences(listed, "digest", *place, rank="rank", among=among)
     return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set(unit).alias("repeated"))
 
 
+def _fringes(docs: DataFrame, anchors: DataFrame, units: Units, scratch: Scratch) -> DataFrame:
+    """Per document, the ``repeated`` stretches that reach beyond its repeated units."""
+    anchored = with_findings(docs, anchors).where("anchors IS NOT NULL")
+    nearby = F.inline(per_row(units.around, NEARBY, "text", "anchors", "repeated"))
+    listed = scratch.keep(anchored.select(*DOCUMENT_KEY, "rank", nearby))
+    unit = F.struct("first_word", F.lit(units.min_words).alias("length"))
+    return _repeated(listed, unit, among="uncovered")
+
+
 def _anchors(shared: DataFrame, cores: DataFrame, units: Units) -> DataFrame:
     """Per document, its ``anchors``: the stretches that lie at the edge of a repeat anywhere."""
     digests = F.explode(per_row(units.at_edges, "array<bigint>", "repeated")).alias("digest")
@@ -191,10 +207,10 @@ def _anchors(shared: DataFrame, cores: DataFrame, units: Units) -> DataFrame:
     )
 
 
-def _listed(words: Words, digests: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Stretches of the batch, sorted by their starts, as each text's ``UNITS``."""
+def _listed(words: Words, digests: np.ndarray, starts: np.ndarray, **more: np.ndarray) -> pa.Array:
+    """Stretches of the batch, sorted by their starts, as a list for each text."""
     first_words = starts - words.bounds[words.text_of(starts)]
-    units = as_struct(digest=digests.view(np.int64), first_word=first_words, length=ends - starts)
+    units = as_struct(digest=digests.view(np.int64), first_word=first_words, **more)
     return as_lists(units, np.searchsorted(starts, words.bounds))
 
 

@@ -15,13 +15,23 @@ def recurring(rows: DataFrame, key: str) -> DataFrame:
 
 
 def later_occurrences(
-    rows: DataFrame, key: str, *order: Column | str, rank: str | None = None
+    rows: DataFrame,
+    key: str,
+    *order: Column | str,
+    rank: str | None = None,
+    among: str | None = None,
 ) -> DataFrame:
     """The stored rows that aren't in the first place of their ``key``, by ``rank`` and ``order``.
 
-    Rows that differ in rank alone are one occurrence.
+    Rows that differ in rank alone are one occurrence. If ``among`` names a flag, every row can be
+    the first, but only flagged ones are joined and returned.
     """
     place = F.struct(*order)
-    earliest = F.min_by(place, F.struct(rank, place)) if rank else F.min(place)
-    firsts = rows.groupBy(key).agg(earliest.alias("earliest"))
+    earliest = (F.min_by(place, F.struct(rank, place)) if rank else F.min(place)).alias("earliest")
+    if among:
+        needed = F.expr(f"any({among}) AND count(*) > 1").alias("needed")
+        firsts = rows.groupBy(key).agg(earliest, needed).where("needed").drop("needed")
+        rows = rows.where(among)
+    else:
+        firsts = rows.groupBy(key).agg(earliest)
     return salted_lookup(rows, firsts, [key]).where(place != F.col("earliest")).drop("earliest")

@@ -21,7 +21,7 @@ from shoptrail.llm.decontamination import drop_contaminated
 from shoptrail.llm.minhash import drop_near_duplicates
 from shoptrail.llm.queries import TOKENIZER, toxicity_model
 from shoptrail.llm.toxicity import drop_toxic
-from shoptrail.llm.winnowing import delete_repeated_runs
+from shoptrail.llm.winnowing import delete_repeated_lines
 from shoptrail.session import new_folder, start_session
 
 
@@ -31,14 +31,14 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and recount ``n_chars``; a document with no others goes."""
+    """Delete repeated lines and recount ``n_chars``; a document with no others goes."""
     prepare(spark)
     untouched = F.size("deleted_lines") == 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length("text"))
         document = document.withField("n_chars", n_chars)
-    remaining = delete_repeated_runs(docs).where(untouched | F.col("text").rlike(r"\S"))
+    remaining = delete_repeated_lines(docs).where(untouched | F.col("text").rlike(r"\S"))
     return remaining.select(document.alias("document")).select("document.*")
 
 

@@ -24,7 +24,7 @@ from shoptrail.llm.passages import remove_repeated_passages
 from shoptrail.llm.threads import thread_messages, transcripts
 from shoptrail.llm.token_store import View, read_token_store, write_token_store
 from shoptrail.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, rate_toxicity
-from shoptrail.llm.winnowing import delete_repeated_runs
+from shoptrail.llm.winnowing import delete_repeated_lines
 from shoptrail.session import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -106,8 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred earlier."""
-    cleaned = delete_repeated_runs(read_table(spark, data_dir, "documents")).drop("document")
+    """Each document without the runs, and the long, frequent or sole lines, seen earlier."""
+    cleaned = delete_repeated_lines(read_table(spark, data_dir, "documents")).drop("document")
     return cleaned.withColumn("n_lines_deleted", F.size("deleted_lines").cast("bigint"))
 
 

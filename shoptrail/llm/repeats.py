@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import salted_lookup
 
+# A line that stands in this many places of a corpus is boilerplate, however short it is.
+FREQUENT_PLACES = 50
+
 
 def recurring(rows: DataFrame, key: str) -> DataFrame:
     """The stored rows whose ``key`` occurs more than once, with its number of ``occurrences``."""
@@ -20,18 +23,23 @@ def later_occurrences(
     *order: Column | str,
     rank: str | None = None,
     among: str | None = None,
+    counted: bool = False,
 ) -> DataFrame:
     """The stored rows that aren't in the first place of their ``key``, by ``rank`` and ``order``.
 
     Rows that differ in rank alone are one occurrence. If ``among`` names a flag, every row can be
-    the first, but only flagged ones are joined and returned.
+    the first, but only flagged ones are joined and returned. If ``counted``, each row gets the
+    number of different ``places`` that its key has.
     """
     place = F.struct(*order)
     earliest = (F.min_by(place, F.struct(rank, place)) if rank else F.min(place)).alias("earliest")
+    counts = [F.count_distinct(place).alias("places")] if counted else []
     if among:
         needed = F.expr(f"any({among}) AND count(*) > 1").alias("needed")
-        firsts = rows.groupBy(key).agg(earliest, needed).where("needed").drop("needed")
+        firsts = rows.groupBy(key).agg(earliest, needed, *counts).where("needed").drop("needed")
         rows = rows.where(among)
     else:
-        firsts = rows.groupBy(key).agg(earliest)
+        firsts = rows.groupBy(key).agg(earliest, *counts)
+    if counted:
+        firsts = firsts.where("places > 1")
     return salted_lookup(rows, firsts, [key]).where(place != F.col("earliest")).drop("earliest")

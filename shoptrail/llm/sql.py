@@ -70,14 +70,23 @@ WITH
 lines AS (
     SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INTEGER AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)),
+filled AS (
+    SELECT doc_id, number, bare
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare != ''),
 runs AS (
-    SELECT doc_id, number AS first_line, lead(number, 2) OVER onwards AS last_line,
-        [bare, lead(bare) OVER onwards, lead(bare, 2) OVER onwards] AS run
-    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS bare FROM lines) WHERE bare != ''
+    SELECT doc_id, number AS first_line, lead(number) OVER onwards AS last_line,
+        [bare, lead(bare) OVER onwards] AS run
+    FROM filled
     WINDOW onwards AS (PARTITION BY doc_id ORDER BY number)),
 later AS (
-    SELECT * FROM runs WHERE last_line IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1),
+    SELECT doc_id, first_line, last_line FROM runs WHERE last_line IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, first_line) > 1
+    UNION ALL
+    SELECT doc_id, number, number FROM filled
+    QUALIFY row_number() OVER (PARTITION BY bare ORDER BY doc_id, number) > 1
+        AND (length(bare) >= 100
+            OR count(*) OVER (PARTITION BY bare) >= 50
+            OR count(*) OVER (PARTITION BY doc_id) = 1)),
 deleted AS (
     SELECT DISTINCT doc_id, number, true AS gone
     FROM (SELECT doc_id, unnest(generate_series(first_line, last_line)) AS number FROM later))

@@ -5,18 +5,21 @@ Everything here is built-in Spark SQL.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import DOCUMENT_KEY, Scratch, document_order, keyed, stored, with_findings
-from shoptrail.llm.repeats import later_occurrences, recurring
+from shoptrail.llm.repeats import FREQUENT_PLACES, later_occurrences, recurring
 from shoptrail.operators.joins import lookup
 
 HASHED_LINES = r"""
     filter(
         transform(
-            split(text, '\n'),
-            (line, number) -> struct(xxhash64(btrim(line, ' \t\r')) AS hash, number AS number)),
+            transform(split(text, '\n'), line -> btrim(line, ' \t\r')),
+            (line, number) -> struct(
+                xxhash64(line) AS hash, number AS number, length(line) AS chars)),
         line -> line.hash != xxhash64(''))"""
 
 # The outer transform gives the split text a name, so that it is split once and not once per line.
@@ -28,7 +31,25 @@ REMAINING_TEXT = r"""
             '\n'))[0])"""
 
 
-def delete_repeated_runs(docs: DataFrame, gram_lines: int = 2, window: int = 2) -> DataFrame:
+@dataclass(frozen=True)
+class SingleLines:
+    """Which lines are a run by themselves: long ones, frequent ones, and a text's only line.
+
+    Other lines are short and rare. Unrelated texts share those by chance, as with a heading.
+    """
+
+    long_chars: int = 100
+    frequent_places: int = FREQUENT_PLACES
+
+
+def delete_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``delete_repeated_runs`` for all runs of two lines or more, and for ``SingleLines``."""
+    return delete_repeated_runs(docs, singles=SingleLines())
+
+
+def delete_repeated_runs(
+    docs: DataFrame, gram_lines: int = 1, window: int = 2, singles: SingleLines | None = None
+) -> DataFrame:
     """Delete every run of lines that occurred earlier in ``docs`` (``doc_id``, ``text``).
 
     Returns per row its ``doc_id``, the remaining ``text``, the ``deleted_lines`` numbered from 0,
@@ -36,8 +57,9 @@ def delete_repeated_runs(docs: DataFrame, gram_lines: int = 2, window: int = 2)
 
     A fingerprint is the smallest of ``window`` consecutive hashes of ``gram_lines`` lines each. So
     all repeats of ``gram_lines + window - 1`` lines or more share one, and exactly those are
-    deleted. Earlier means a smaller id, or an earlier start in the same text. Lines compare without
-    the white space around them. Blank lines don't count, and go with a run that encloses them.
+    deleted, along with the repeats of any ``singles``, which are sought in texts of every length.
+    Earlier means a smaller id, or an earlier start in the same text. Lines compare without the
+    white space around them. Blank lines don't count, and go with a run that encloses them.
 
     Null and empty texts come back as they are; long ones are read in full. Null ids go last, and
     texts under one id go by their hash. Repeated rows are one document, not repeats of each other.
@@ -48,17 +70,17 @@ def delete_repeated_runs(docs: DataFrame, gram_lines: int = 2, window: int = 2)
     run_lines = gram_lines + window - 1
     with Scratch(docs.sparkSession) as scratch:
         hashed = keyed(docs, F.expr(HASHED_LINES).alias("lines"))
-        lines = scratch.keep(
-            hashed.selectExpr(*DOCUMENT_KEY, "lines.hash AS hashes", "lines.number AS numbers")
-        ).where(F.size("hashes") >= run_lines)
+        fields = "lines.hash AS hashes", "lines.number AS numbers", "lines.chars AS chars"
+        all_lines = scratch.keep(hashed.selectExpr(*DOCUMENT_KEY, *fields))
+        lines = all_lines.where(F.size("hashes") >= run_lines)
         matches = recurring(scratch.keep(fingerprints(lines, gram_lines, window)), "fingerprint")
         runs = scratch.keep(_extended(matches, lines, run_lines, window))
+        later = later_occurrences(runs, "run", *document_order(), "first_line").drop("run")
+        if singles:
+            later = later.unionByName(_later_singles(all_lines, singles))
         numbers = F.flatten(F.collect_set(F.sequence("first_line", "last_line")))
-        deleted = stored(
-            later_occurrences(runs, "run", *document_order(), "first_line")
-            .groupBy(*DOCUMENT_KEY)
-            .agg(F.sort_array(F.array_distinct(numbers)).alias("deleted_lines"))
-        )
+        in_order = F.sort_array(F.array_distinct(numbers)).alias("deleted_lines")
+        deleted = stored(later.groupBy(*DOCUMENT_KEY).agg(in_order))
     return with_findings(docs, deleted).selectExpr(
         "doc_id",
         f"{REMAINING_TEXT} AS text",
@@ -80,6 +102,22 @@ def fingerprints(lines: DataFrame, gram_lines: int, window: int) -> DataFrame:
     )
 
 
+def _later_singles(lines: DataFrame, singles: SingleLines) -> DataFrame:
+    """The later occurrences of ``singles``, each as a run from ``first_line`` to ``last_line``."""
+    listed = lines.selectExpr(
+        *DOCUMENT_KEY,
+        f"""inline(transform(hashes, (hash, position) -> struct(
+            hash AS hash,
+            numbers[position] AS number,
+            (chars[position] >= {singles.long_chars} OR size(hashes) = 1) AS outright)))""",
+    )
+    return (
+        later_occurrences(listed, "hash", *document_order(), "number", counted=True)
+        .where(F.col("outright") | (F.col("places") >= singles.frequent_places))
+        .selectExpr(*DOCUMENT_KEY, "number AS first_line", "number AS last_line")
+    )
+
+
 def _extended(matches: DataFrame, lines: DataFrame, run_lines: int, window: int) -> DataFrame:
     """Each match, extended backwards and forwards in every way that makes it a full ``run``.
 

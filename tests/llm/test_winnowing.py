@@ -4,6 +4,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from shoptrail.llm.queries import line_dedup
 from shoptrail.llm.winnowing import delete_repeated_runs, fingerprints
 from tests.llm.samples import assert_native, documents, odd_rows, tuples
 from tests.support import frame
@@ -34,6 +36,24 @@ def test_exactly_the_later_runs_are_deleted(spark, gram_lines, window):
     assert tuples(found, "doc_id", "text", "deleted_lines") == expected
 
 
+def test_pairs_and_long_frequent_or_sole_lines_go_and_rare_short_ones_stay(spark, tmp_path):
+    long, short = "é" * 100, "é" * 99
+    rows = [(0, f"a\nb\n{long}\n{short}\nsole\nmenu\nrare"), (1, "a\n\nb"), (2, f"two\n {long}")]
+    rows += [(3, "sole\n"), (4, f"four\n{short}")]
+    rows += [(no, f"menu\nown {no}") for no in range(100, 149)]
+    # A repeated row is one place, so this line has 49 places in 97 rows.
+    rows += [(no, f"rare\nown {no}") for no in range(200, 248)] * 2
+    rests = {1: "", 2: "two", 3: ""} | {no: f"own {no}" for no in range(100, 149)}
+    expected = [(no, rests.get(no, whole)) for no, whole in rows]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = line_dedup(spark, str(tmp_path))
+    assert_native(found)
+    assert tuples(found, "doc_id", "text") == Counter(expected)
+    staged = corpus_pipeline.line_dedup(spark, docs, str(tmp_path))
+    assert tuples(staged, "doc_id", "text") == Counter(row for row in expected if row[1])
+
+
 def test_odd_rows_stay_and_a_long_copy_without_an_id_goes(spark):
     rows = odd_rows()
     found = delete_repeated_runs(documents(spark, [*rows, (None, rows[3][1] + "\nown line")]))

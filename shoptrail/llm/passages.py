@@ -16,16 +16,17 @@ from shoptrail.llm.arrays import (
     bounds_of,
     covered,
     list_bounds,
+    mix,
     owners,
     ranges,
 )
 from shoptrail.llm.corpus import DOCUMENT_KEY, Scratch, document_order, keyed, stored, with_findings
-from shoptrail.llm.repeats import later_occurrences, recurring
+from shoptrail.llm.repeats import FREQUENT_PLACES, later_occurrences, recurring
 from shoptrail.llm.tasks import per_row
 from shoptrail.llm.words import SPANS, WHITE_SPACE, Phrases, Words
 from shoptrail.operators.joins import lookup, salted_lookup
 
-UNITS = "array<struct<digest: bigint, first_word: int, length: int>>"
+UNITS = "array<struct<digest: bigint, first_word: int, length: int, whole: boolean>>"
 NEARBY = "array<struct<digest: bigint, first_word: int, uncovered: boolean>>"
 CLEANED = f"struct<text: string, n_words_removed: bigint, removed: {SPANS}>"
 
@@ -39,12 +40,14 @@ class Units:
     Every line is a unit, or every paragraph if ``paragraphs`` is set. Those can't show a passage
     that was pasted into the middle of a line, so some stretches of ``min_words`` words are units
     too. They are picked by their own hashes, such that any ``sure_words`` consecutive words hold
-    one that is picked wherever those words occur.
+    one that is picked wherever those words occur. A text too short for that is also a unit as a
+    ``whole``, which matches only its copies.
     """
 
     paragraphs: bool = False
     min_words: int = 35
     sure_words: int = 50
+    frequent_places: int = FREQUENT_PLACES
 
     def __post_init__(self) -> None:
         if not 1 <= self.min_words <= self.sure_words:
@@ -59,10 +62,12 @@ class Units:
         """Per text, its ``UNITS``."""
         words = Words(texts, WHITE_SPACE)
         phrases = words.phrases()
-        kinds = self._lines(words, phrases), self._stretches(words, phrases)
+        wholes = self._wholes(words, phrases)
+        kinds = wholes, self._lines(words, phrases), self._stretches(words, phrases)
         digests, starts, ends = map(np.concatenate, zip(*kinds))
         order = np.argsort(starts, kind="stable")
-        return _listed(words, digests[order], starts[order], length=(ends - starts)[order])
+        lengths, whole = (ends - starts)[order], order < len(wholes[0])
+        return _listed(words, digests[order], starts[order], length=lengths, whole=whole)
 
     def at_edges(self, repeated: pa.Array) -> pa.Array:
         """Per text, the digests of the ``repeated`` stretches that have uncovered words nearby."""
@@ -98,12 +103,14 @@ class Units:
         return _listed(words, digests, starts, uncovered=spared[ends] > spared[starts])
 
     def remove(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        """Cut out the ``repeated`` units where they cover at least ``min_words`` words in a row."""
+        """Cut out the ``repeated`` units that go ``outright`` or cover ``min_words`` in a row."""
         words = Words(texts, WHITE_SPACE)
-        marked = covered(*_located(words, repeated), len(words))
-        starts, ends = words.runs(marked)
+        starts, ends = _located(words, repeated)
+        outright = repeated.flatten().field("outright").to_numpy(zero_copy_only=False)
+        cut = covered(starts[outright], ends[outright], len(words))
+        starts, ends = words.runs(covered(starts, ends, len(words)))
         long = ends - starts >= self.min_words
-        starts, ends = starts[long], ends[long]
+        starts, ends = words.runs(cut | covered(starts[long], ends[long], len(words)))
         counts = np.bincount(words.text_of(starts), ends - starts, len(texts))
         return as_struct(
             text=words.texts_without(starts, ends),
@@ -111,6 +118,11 @@ class Units:
             removed=words.spans(starts, ends),
         )
 
+    def _wholes(self, words: Words, phrases: Phrases) -> Stretches:
+        short = (words.counts > 0) & (words.counts < self.sure_words)
+        starts, ends = words.bounds[:-1][short], words.bounds[1:][short]
+        return mix(phrases.between(starts, ends)), starts, ends
+
     def _lines(self, words: Words, phrases: Phrases) -> Stretches:
         following = np.searchsorted(words.starts, np.flatnonzero(words.raw == ord("\n")))
         if self.paragraphs:
@@ -145,9 +157,10 @@ def remove_repeated_passages(
 
     Units are compared by 64-bit digests of their words, with A-Z lowered and white space ignored.
     Occurrences go by ``rank``, an expression over ``docs``, then by id, then by position. A later
-    repeat of ``sure_words`` words is always cut, from its first word to its last, and one below
-    ``min_words`` is left alone. The picked units find the repeats; a second grouping, of all
-    stretches around their outermost units, finds where they begin and end.
+    repeat of ``sure_words`` words is always cut, from its first word to its last. So are, however
+    short, a copy of a whole text and a line that stands in ``frequent_places`` places. Any other
+    repeat below ``min_words`` is left alone. The picked units find the repeats; a second grouping,
+    of all stretches around their outermost units, finds where they begin and end.
 
     Null and empty texts come back as they are; long ones are read in full. Null ranks and ids go
     last, and texts under one id go by their hash. Repeated rows are one document, not repeats of
@@ -157,7 +170,9 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         ranked = keyed(docs, rank.alias("rank"))
         shared = _shared(ranked, units, scratch)
-        found = scratch.keep(_repeated(shared, F.struct("digest", "first_word", "length")))
+        outright = F.col("whole") | (F.col("places") >= units.frequent_places)
+        fields = F.struct("digest", "first_word", "length", outright.alias("outright"))
+        found = scratch.keep(_repeated(shared, fields, counted=True))
         extents = F.transform("repeated", lambda unit: unit.dropFields("digest"))
         cores = found.withColumn("repeated", extents)
         anchors = lookup(_anchors(shared, found, units), cores, DOCUMENT_KEY)
@@ -178,10 +193,12 @@ def _shared(ranked: DataFrame, units: Units, scratch: Scratch) -> DataFrame:
         return scratch.keep(recurring(briefly.keep(listed), "digest").drop("occurrences"))
 
 
-def _repeated(listed: DataFrame, unit: Column, among: str | None = None) -> DataFrame:
+def _repeated(
+    listed: DataFrame, unit: Column, among: str | None = None, counted: bool = False
+) -> DataFrame:
     """Per document, its ``repeated`` units: those that occurred earlier."""
     place = *document_order(), "first_word"
-    later = later_occurrences(listed, "digest", *place, rank="rank", among=among)
+    later = later_occurrences(listed, "digest", *place, rank="rank", among=among, counted=counted)
     return later.groupBy(*DOCUMENT_KEY).agg(F.collect_set(unit).alias("repeated"))
 
 
@@ -190,7 +207,8 @@ def _fringes(docs: DataFrame, anchors: DataFrame, units: Units, scratch: Scratch
     anchored = with_findings(docs, anchors).where("anchors IS NOT NULL")
     nearby = F.inline(per_row(units.around, NEARBY, "text", "anchors", "repeated"))
     listed = scratch.keep(anchored.select(*DOCUMENT_KEY, "rank", nearby))
-    unit = F.struct("first_word", F.lit(units.min_words).alias("length"))
+    length, outright = F.lit(units.min_words).alias("length"), F.lit(False).alias("outright")
+    unit = F.struct("first_word", length, outright)
     return _repeated(listed, unit, among="uncovered")
 
 

@@ -51,6 +51,20 @@ def test_a_repeated_line_stays_once_and_its_offsets_are_reported(spark):
     )
 
 
+def test_frequent_lines_and_copies_of_short_texts_are_cut(spark):
+    rows = [(0, "top menu\nown\nrare"), (1, "a short\ntext"), (2, "a short\ntext"), (3, "word")]
+    rows += [(4, "A short text"), (None, "word")]
+    rows += [(no, f"own {no}\ntop menu") for no in range(100, 149)]
+    # A repeated row is one place, so this line has 49 places in 97 rows.
+    rows += [(no, f"rare\nown {no}") for no in range(200, 248)] * 2
+    cut = {2: ("", 3, ((0, 12),)), 4: ("", 3, ((0, 12),)), None: ("", 1, ((0, 4),))}
+    cut |= {no: (f"own {no}\n", 2, ((8, 16),)) for no in range(100, 149)}
+    found = remove_repeated_passages(documents(spark, rows))
+    assert tuples(found, "doc_id", "text", "n_words_removed", "removed") == Counter(
+        (no, *cut.get(no, (whole, 0, ()))) for no, whole in rows
+    )
+
+
 def test_passages_pasted_into_lines_are_found_and_nothing_else_is_cut(spark):
     passages = [prose(("passage", no), 50 + no) for no in range(20)]
     pasted = [

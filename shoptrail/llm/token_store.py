@@ -128,6 +128,7 @@ def write_token_store(
     """Encode ``docs`` (``doc_id``, ``text``) into a new store, in ascending order of their ids.
 
     The dictionary is trained on at most ``sampled_documents`` short texts, the kind that it helps.
+    They are drawn from the whole table, whatever its order and partitions.
     There is one shard per shuffle partition. A folder that already holds a store is refused.
 
     A null or empty text is just the ``end_id``; long ones are kept in full. Every row is written,
@@ -184,10 +185,20 @@ def read_token_store(
     )
 
 
+def _training_texts(docs: DataFrame, count: int) -> list[str]:
+    """The ``count`` short texts with the smallest hashes of id and text; ids alone can repeat."""
+    short = docs.where(F.octet_length("text") <= SAMPLED_TEXT_BYTES)
+    drawn = short.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    # The hashes are ranked alone first, or every task would send its own ``count`` texts.
+    smallest = drawn.select("draw").orderBy("draw").take(count)
+    if not smallest:
+        return []
+    chosen = drawn.where(F.col("draw") <= smallest[-1].draw)
+    return [row.text for row in chosen.orderBy("draw").take(count)]
+
+
 def _train_dictionary(docs: DataFrame, serializer: Serializer, count: int) -> bytes:
-    share = min(1.0, 2 * count / max(docs.count(), 1))
-    short = docs.sample(share, seed=0).where(F.octet_length("text") <= SAMPLED_TEXT_BYTES)
-    texts = pa.array([row.text for row in short.take(count)], pa.string())
+    texts = pa.array(_training_texts(docs, count), pa.string())
     samples = [sample for some in slices(texts) for sample in serializer(some)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=200, d=6).as_bytes()

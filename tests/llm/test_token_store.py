@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from shoptrail.llm.queries import TOKENIZER, token_files
 from shoptrail.llm.token_store import MAGIC, read_token_store, write_token_store
-from tests.llm.samples import documents, odd_rows, table_rows, tuples
+from tests.llm.samples import documents, odd_rows, prose, table_rows, text, tuples
 from tests.llm.test_bpe import library_ids
 from tests.support import data_dir
 
@@ -41,6 +42,19 @@ def test_the_query_reads_back_the_librarys_ids_from_many_shards(spark, tmp_path,
     assert sum(it["size"] for it in short) < 0.9 * sum(len(zstandard.compress(it)) for it in alone)
 
 
+def test_the_dictionary_serves_the_end_of_an_ordered_table_as_well_as_its_start(spark, tmp_path):
+    rows = [(no, text(prose(("source", no // 250), 60), prose(no, 2))) for no in range(1_000)]
+    dictionaries = set()
+    for name, order in {"rising": F.asc("doc_id"), "falling": F.desc("doc_id")}.items():
+        docs, folder = documents(spark, rows).repartitionByRange(4, order), tmp_path / name
+        write_token_store(docs, str(folder), TOKENIZER, 2, sampled_documents=100)
+        dictionaries.add((folder / "dictionary.zstd").read_bytes())
+        sizes = pq.read_table(folder / "index").sort_by("doc_id")["size"].to_numpy()
+        by_source = sizes.reshape(4, -1).sum(axis=1)
+        assert by_source.max() < 1.5 * by_source.min()
+    assert len(dictionaries) == 1
+
+
 def test_odd_rows_are_all_written_in_order_and_can_be_read_singly(spark, tmp_path):
     folder = str(tmp_path / "a store")
     write_token_store(documents(spark, odd_rows()), folder, TOKENIZER, end_id=70_000)

@@ -155,7 +155,7 @@ def tune(
 ) -> DataFrame:
     """Rank settings by ROC AUC on held-out sessions; save the best ones and their model.
 
-    All candidates are fitted side by side on one encoded copy of the carts.
+    All candidates are fitted on one encoded copy of the carts, side by side while memory allows.
     """
     training, held_out = _split_by_session(events)
     trainer = Trainer(training)
@@ -163,7 +163,8 @@ def tune(
     def fit(settings: Boosting) -> Scorer:
         return Scorer(trainer.fit(settings))
 
-    scorers = run_together(folder.spark, [partial(fit, settings) for settings in grid])
+    fits = [partial(fit, settings) for settings in grid]
+    scorers = run_together(folder.spark, fits, trainer.fits_at_once())
     scores = F.array(*[scorer.probability() for scorer in scorers])
     cases = (
         scorers[0]

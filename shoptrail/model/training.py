@@ -23,7 +23,7 @@ from shoptrail.model.features import category_means, labelled_examples, with_rel
 from shoptrail.model.scoring import MAX_NODES, Scorer
 from shoptrail.model.splits import SEED, balanced_weight, label_counts, with_holdout
 from shoptrail.schemas import TableSpec
-from shoptrail.session import cut_lineage, new_folder, run_together
+from shoptrail.session import cache_bytes, cut_lineage, new_folder, run_together
 from shoptrail.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,12 @@ MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_TASKS = 2
 
+# Each fit caches its own copy of the carts: a bin number per input, and the running predictions.
+CACHED_BYTES_PER_INPUT = 4
+CACHED_BYTES_PER_CART = 200
+CACHE_SHARE = 0.75
+MAX_FITS_AT_ONCE = 12
+
 TRAINING_SCORES = TableSpec(
     "training_scores",
     {
@@ -120,6 +126,13 @@ class Trainer:
         trees = tree_table(settings.estimator().fit(self._vectors), self._features)
         return PurchaseModel(self._features, cut_lineage(trees), self._means)
 
+    def fits_at_once(self) -> int:
+        """How many fits have room side by side; more would read their carts from disk each pass."""
+        cart_bytes = CACHED_BYTES_PER_CART + CACHED_BYTES_PER_INPUT * self._features.count()
+        fit_bytes = cart_bytes * sum(self.label_counts.values())
+        room = CACHE_SHARE * cache_bytes(self._vectors.sparkSession)
+        return min(max(1, int(room / fit_bytes)), MAX_FITS_AT_ONCE)
+
 
 def tree_table(fitted: GBTClassificationModel, features: DataFrame) -> DataFrame:
     """Spark's saved trees as ``model_trees`` rows, so that one scorer serves every model."""

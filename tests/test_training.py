@@ -46,6 +46,15 @@ def shop_dir():
     return data_dir("sf0.01")
 
 
+def cheap_carts_buy(spark, carts: int):
+    """A shop made up for the tests, in which the chance of a purchase falls with the price."""
+    events = []
+    for no, (price, budget) in enumerate(np.random.default_rng(0).random((carts, 2)).tolist()):
+        kinds = ["cart", "purchase"] if price < budget else ["cart"]
+        events += [event(kind, at(no), "a.b", user_session=str(no), price=price) for kind in kinds]
+    return frame(spark, RAW_EVENTS, events)
+
+
 def test_the_split_is_exact_per_label_and_weighs_both_alike(spark, awkward_dir):
     split = stratified_split(spark, awkward_dir)
     assert_has_all_carts(split, awkward_dir)
@@ -255,6 +264,27 @@ def test_tuning_saves_the_settings_with_the_best_auc(spark, shop_dir, warehouse)
     assert PurchaseModel.load(warehouse).trees.count() == 10
 
 
+def test_tuning_takes_turns_when_memory_is_short_and_ranks_alike(spark, warehouse, monkeypatch):
+    fit, running, together = Trainer.fit, [], []
+
+    def watched_fit(trainer, settings):
+        running.append(settings)
+        together.append(len(running))
+        model = fit(trainer, settings)
+        running.remove(settings)
+        return model
+
+    monkeypatch.setattr(Trainer, "fit", watched_fit)
+    events, grid = cheap_carts_buy(spark, 500), [TINY, replace(TINY, max_depth=1)]
+    with_room = selection.tune(events, warehouse, grid)
+    assert together == [1, 2]
+
+    together.clear()
+    monkeypatch.setattr(training, "cache_bytes", lambda spark: 100_000)
+    assert_same_rows(selection.tune(events, warehouse, grid), with_room)
+    assert together == [1, 1]
+
+
 def test_recalibration_finds_the_minimum_that_newtons_method_finds(spark, shop_dir):
     cases = sql_rows(shop_dir, f"SELECT probability, label FROM ({load_sql('logged_cases')})")
     stated, labels = np.array(cases).T

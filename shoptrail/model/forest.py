@@ -73,12 +73,15 @@ class Forest:
 
         By default there is one stage, of all trees. NaN is a missing input.
         """
-        trees = np.arange(self.tree_count)
-        counted = (trees < np.array(stages or [self.tree_count])[:, None]).astype(float)
-        sums = np.empty((len(inputs), len(counted)))
+        counts = np.clip(stages or [self.tree_count], 0, self.tree_count)
+        sums = np.empty((len(inputs), len(counts)))
         for start in range(0, len(inputs), ROWS_AT_ONCE):
             block = slice(start, start + ROWS_AT_ONCE)
-            sums[block] = np.einsum("rt,st->rs", self._trees.reached(inputs[block]), counted)
+            leaves = self._trees.reached(inputs[block])
+            if stages:
+                sums[block] = np.where(counts > 0, leaves.cumsum(axis=1)[:, counts - 1], 0)
+            else:
+                sums[block] = leaves.sum(axis=1, keepdims=True)
         return sums
 
 

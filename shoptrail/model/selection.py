@@ -40,6 +40,9 @@ UNSAMPLED = Boosting(max_depth=3, learning_rate=0.1, row_sampling=1.0, feature_s
 PATIENCE = 15
 MIN_LOSS_DROP = 1e-4
 
+# Up to so many carts, the search for the stop begins with its shortest attempt.
+FEW_CARTS = 1_000
+
 # The production settings and three rivals, all with the full number of rounds. Any two of depth,
 # rate and sampling meet in each of their combinations once.
 DEFAULT_GRID = (
@@ -123,26 +126,41 @@ def stopping_round(losses: Sequence[float], patience: int) -> int | None:
     return None
 
 
+def attempt_rounds(carts: int, patience: int, most: int) -> list[int]:
+    """The rounds to fit in turn until the stop is seen. They decide its cost, never its place.
+
+    More carts take longer to overfit, so each tenfold of them doubles the first attempt. Each
+    further one is twice the last, up to ``most``. If the first two would cost as much as ``most``
+    rounds, those are fitted at once.
+    """
+    tenfolds = math.log10(max(1, carts / FEW_CARTS))
+    first = max(1, math.ceil(3 * patience * 2**tenfolds))
+    attempts = [first if 3 * first < most else most]
+    while attempts[-1] < most:
+        attempts.append(2 * attempts[-1])
+    return [*attempts[:-1], most]
+
+
 def stop_early(
     events: DataFrame, folder: Warehouse, settings: Boosting = UNSAMPLED, patience: int = PATIENCE
 ) -> DataFrame:
     """Boost until the loss on held-out sessions stops falling, and save the best round's model.
 
     Returns the class-weighted held-out loss and accuracy after each round up to the stop. Spark
-    can't add trees to a model, so each attempt starts over with twice the rounds of the last.
+    can't add trees to a model, so an attempt that ends too soon is followed by a longer one.
     """
     training, held_out = _split_by_session(events)
     if held_out.isEmpty():
         raise ValueError("There are no held-out sessions to measure the loss on.")
-    trainer, rounds, stop = Trainer(training), 0, None
+    trainer = Trainer(training)
     weight = balanced_weight(trainer.label_counts)
-    while stop is None and rounds < settings.rounds:
-        rounds = min(max(2 * rounds, 3 * patience), settings.rounds)
+    for rounds in attempt_rounds(sum(trainer.label_counts.values()), patience, settings.rounds):
         scorer = Scorer(trainer.fit(replace(settings, rounds=rounds)))
         carts = scorer.with_saved_means(held_out)
         curve = cut_lineage(loss_curve(carts, scorer, range(1, rounds + 1), weight))
         losses = [row.log_loss for row in curve.collect()]
-        stop = stopping_round(losses, patience)
+        if stop := stopping_round(losses, patience):
+            break
 
     best = 1 + losses.index(min(losses[:stop]))
     replace(scorer.model, trees=scorer.model.trees.where(F.col("tree_id") <= best)).save(folder)

@@ -1,6 +1,7 @@
 """Tree evaluation, checked against walking each tree from its root."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 from random import Random
 
@@ -44,6 +45,18 @@ def test_trees_of_any_size_reach_the_leaves_that_a_walk_reaches(monkeypatch, lea
     assert Forest(trees, NAMES).log_odds(np.array(rows), stages) == pytest.approx(np.array(sums))
 
 
+def test_a_stage_per_tree_needs_no_table_of_trees_by_stages():
+    random, row = Random(0), [0.25, 5.0, math.nan, 0.5]
+    trees = [random_tree(random, NAMES[:3], 2) for _ in range(2_000)]
+    model = Forest(trees, NAMES)
+    tracemalloc.start()
+    (sums,) = model.log_odds(np.array([row]), range(len(trees) + 1))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sums == pytest.approx(np.cumsum([0, *(walk(tree, row) for tree in trees)]))
+    assert peak_bytes < len(trees) ** 2
+
+
 def test_trees_that_cannot_be_evaluated_are_refused():
     with pytest.raises(ValueError, match="lacks.*stranger"):
         Forest([random_tree(Random(0), ["stranger"], 2)], NAMES)

@@ -249,6 +249,31 @@ def test_early_stopping_saves_the_best_round_of_a_longer_curve(spark, shop_dir,
     assert saved.rounds == losses.argmin() + 1 and saved.log_loss < np.log(2)
 
 
+def test_more_carts_take_fewer_attempts_to_the_same_curve(spark, warehouse, monkeypatch):
+    fit, attempts = Trainer.fit, []
+
+    def counting_fit(trainer, settings):
+        attempts.append(settings.rounds)
+        return fit(trainer, settings)
+
+    monkeypatch.setattr(Trainer, "fit", counting_fit)
+    events = cheap_carts_buy(spark, 3_000)
+    settings = replace(selection.UNSAMPLED, rounds=10, learning_rate=0.02, max_depth=1)
+    curve = selection.stop_early(events, warehouse, settings, patience=1)
+    assert attempts == [10]
+
+    attempts.clear()
+    monkeypatch.setattr(selection, "FEW_CARTS", 3_000)
+    assert_same_rows(selection.stop_early(events, warehouse, settings, patience=1), curve)
+    assert attempts == [3, 6, 10]
+
+
+def test_attempts_always_reach_all_rounds_and_many_carts_are_fitted_once():
+    assert selection.attempt_rounds(100, patience=15, most=500) == [45, 90, 180, 360, 500]
+    assert selection.attempt_rounds(10_000, patience=15, most=500) == [90, 180, 360, 500]
+    assert selection.attempt_rounds(100_000, patience=15, most=500) == [500]
+
+
 def test_the_default_grid_ranks_all_its_candidates(spark, shop_dir):
     grid = [replace(settings, rounds=2) for settings in selection.DEFAULT_GRID]
     trials = plans.model_tuning(spark, shop_dir, grid).orderBy("auc_rank").collect()

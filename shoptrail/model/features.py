@@ -88,6 +88,27 @@ def labelled_examples(events: DataFrame) -> DataFrame:
     return with_time_features(cart_history(events, labelled=True))
 
 
+def examples_from(events: DataFrame, start: Column) -> DataFrame:
+    """The ``labelled_examples`` of the carts at or after ``start``.
+
+    Events of earlier days, or of no day, reach those carts only through their session's count and
+    label. So they are summed up per session instead of being sorted with the others.
+    """
+    is_recent = F.col("event_time") >= F.date_trunc("day", start)
+    recent, others = events.where(is_recent), events.where(~is_recent | F.isnull("event_time"))
+    carried = others.groupBy("user_session").agg(
+        F.count_if(F.isnotnull("user_session") & F.isnotnull("event_time")).alias("_earlier"),
+        F.max(is_type(PURCHASE).cast("int")).alias("_bought"),
+    )
+    carts = labelled_examples(recent).where(F.col("event_time") >= start)
+    return (
+        salted_lookup(carts, carried, ["user_session"], like=carts_of(recent))
+        .withColumn("user_activity_count", F.col("user_activity_count") + F.zeroifnull("_earlier"))
+        .withColumn("label", F.greatest("label", "_bought"))
+        .select(*carts.columns)
+    )
+
+
 def complete_examples(events: DataFrame) -> DataFrame:
     """``labelled_examples`` with their prices relative to their own category means."""
     examples = cut_lineage(labelled_examples(events))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.model.diagnostics import loss_curve
 from shoptrail.model.evaluation import AUC_COLUMNS, ranking_quality, roc_auc
-from shoptrail.model.features import labelled_examples
+from shoptrail.model.features import examples_from, labelled_examples
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import balanced_weight, session_fold
 from shoptrail.model.training import COMPACT, Boosting, Trainer
@@ -106,7 +106,7 @@ def _fit_before(events: DataFrame, cutoff: datetime, settings: Boosting) -> Scor
 
 
 def _carts_from(events: DataFrame, cutoff: datetime) -> DataFrame:
-    return labelled_examples(events).where(F.col("event_time") >= instant(cutoff))
+    return examples_from(events, instant(cutoff))
 
 
 def _split_by_session(events: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -18,6 +18,8 @@ from shoptrail.model.recalibration import Correction, recalibrate
 from shoptrail.model.scoring import Scorer
 from shoptrail.model.splits import session_fold, with_holdout
 from shoptrail.model.training import COMPACT, MISSING_INPUT, Boosting, Trainer
+from shoptrail.operators.asof import counts_before
+from shoptrail.period import instant
 from shoptrail.plans import training as plans
 from shoptrail.plans.defaults import BACKTEST_CUTOFF
 from shoptrail.plans.features import stratified_split
@@ -39,6 +41,7 @@ from tests.support import (
 )
 
 TINY = Boosting(rounds=4, max_depth=4, min_leaf_rows=2)
+DAY = 86_400
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +176,37 @@ SELECT probability, label FROM later_carts JOIN probabilities USING (cart_id)
         assert (row.positives, row.negatives) == (buyers, len(cases) - buyers)
 
 
+@pytest.mark.parametrize("start", [-DAY / 2, 0, 0.5, 9 * DAY])
+def test_later_carts_get_their_whole_history_without_sorting_earlier_days(
+    spark, monkeypatch, start
+):
+    sorted_rows = []
+
+    def counting(rows, *others):
+        sorted_rows.append(rows.count())
+        return counts_before(rows, *others)
+
+    times = [at(second) for second in (-2 * DAY, -DAY / 2 - 0.5, -DAY / 2, -1, 0, 0.5, 1, DAY)]
+    rows = [
+        event(kind, time, code, user_session=session)
+        for time in [*times, None]
+        for kind, code in [("cart", "a.b"), ("cart", "a.b"), ("cart", None), (None, "a.b")]
+        for session in ["early", "late", "undated", "never", None]
+    ]
+    purchases = {"early": times[0], "late": times[-1], "undated": None, None: times[0]}
+    rows += [event("purchase", time, user_session=session) for session, time in purchases.items()]
+    rows += [event("cart", times[-1], "a.b", user_session="new")]
+    events, cutoff = frame(spark, RAW_EVENTS, rows), at(start)
+    expected = labelled_examples(events).where(F.col("event_time") >= instant(cutoff))
+
+    monkeypatch.setattr("shoptrail.model.features.counts_before", counting)
+    later = selection._carts_from(events, cutoff)
+    assert later.dtypes == expected.dtypes
+    assert_same_rows(later, expected)
+    days = [row["event_time"].date() for row in rows if row["event_time"]]
+    assert sorted_rows == [sum(day >= cutoff.date() for day in days)]
+
+
 def test_a_trained_model_serves_the_stream_and_a_restart_adds_nothing(spark, shop_dir, warehouse):
     scores = plans.train_then_serve_job(spark, shop_dir, out_dir=warehouse.root)
     labels = complete("""

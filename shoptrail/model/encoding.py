@@ -172,6 +172,20 @@ def feature_table(scaled: Mapping[str, Feature], vocabulary: DataFrame) -> DataF
     )
 
 
+def flags_per_index(vocabulary: DataFrame) -> dict[str, int]:
+    """How many flags each level's index column stands for, in vector order."""
+    counts = dict(vocabulary.where("index > 0").groupBy("level").count().collect())
+    return {name: counts.get(level, 0) for level, name in sorted(LEVEL_INDEXES.items())}
+
+
+def with_plain_inputs(
+    carts: DataFrame, scaled: Mapping[str, Feature], vocabulary: DataFrame, missing: float
+) -> DataFrame:
+    """Add the level indexes, and make the numeric features inputs, with ``missing`` for null."""
+    inputs = {name: scaled.get(name, Feature(name)).input() for name in NUMERIC_FEATURES}
+    return with_level_indexes(carts, vocabulary).withColumns(inputs).fillna(missing, list(inputs))
+
+
 def with_sparse_vector(
     carts: DataFrame, scaled: Mapping[str, Feature], vocabulary: DataFrame, missing: float
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Fitting the purchase model with Spark ML's gradient-boosted trees."""
+"""Fitting the purchase model's gradient-boosted trees."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.model.boosting import boost
 from shoptrail.model.bundle import PurchaseModel
 from shoptrail.model.encoding import (
+    NUMERIC_FEATURES,
     feature_table,
     fit_vocabulary,
+    flags_per_index,
     scaled_features,
+    with_plain_inputs,
     with_sparse_vector,
 )
 from shoptrail.model.evaluation import AUC_COLUMNS, MEASURES, classification_report, roc_auc
@@ -37,6 +41,10 @@ MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 MIN_TASKS = 2
 
+# From so many carts on, a pass over binned blocks makes up for starting its Python tasks. Fewer
+# carts are fitted by Spark ML, which takes several times as long per cart.
+MANY_CARTS = 100_000
+
 # Each fit caches its own copy of the carts: a bin number per input, and the running predictions.
 CACHED_BYTES_PER_INPUT = 4
 CACHED_BYTES_PER_CART = 200
@@ -118,17 +126,30 @@ class Trainer:
         busy_cores = min(spark.sparkContext.defaultParallelism, count / MIN_ROWS_PER_TASK)
         tasks = math.ceil(max(MIN_TASKS, busy_cores, count / MAX_ROWS_PER_TASK))
         priced = with_relative_price(examples, self._means)
-        encoded = with_sparse_vector(priced, scaled, vocabulary, MISSING_INPUT)
-        weight = balanced_weight(self.label_counts).alias("weight")
-        self._vectors = cut_lineage(encoded.select("features", weight, "label").repartition(tasks))
+        self._in_blocks = count >= MANY_CARTS
+        if self._in_blocks:
+            self._flags = flags_per_index(vocabulary)
+            encoded = with_plain_inputs(priced, scaled, vocabulary, MISSING_INPUT)
+            inputs = [*NUMERIC_FEATURES, *self._flags]
+        else:
+            encoded = with_sparse_vector(priced, scaled, vocabulary, MISSING_INPUT)
+            inputs = ["features", balanced_weight(self.label_counts).alias("weight")]
+        self._vectors = cut_lineage(encoded.select(*inputs, "label").repartition(tasks))
 
     def fit(self, settings: Boosting) -> PurchaseModel:
-        trees = tree_table(settings.estimator().fit(self._vectors), self._features)
+        if self._in_blocks:
+            count = sum(self.label_counts.values())
+            weights = {label: count / (2 * own) for label, own in self.label_counts.items()}
+            nodes = boost(self._vectors, NUMERIC_FEATURES, self._flags, weights, settings)
+            trees = _trees_of(nodes, self._features)
+        else:
+            trees = tree_table(settings.estimator().fit(self._vectors), self._features)
         return PurchaseModel(self._features, cut_lineage(trees), self._means)
 
     def fits_at_once(self) -> int:
         """How many fits have room side by side; more would read their carts from disk each pass."""
-        cart_bytes = CACHED_BYTES_PER_CART + CACHED_BYTES_PER_INPUT * self._features.count()
+        inputs = len(self._vectors.columns) if self._in_blocks else self._features.count()
+        cart_bytes = CACHED_BYTES_PER_CART + CACHED_BYTES_PER_INPUT * inputs
         fit_bytes = cart_bytes * sum(self.label_counts.values())
         room = CACHE_SHARE * cache_bytes(self._vectors.sparkSession)
         return min(max(1, int(room / fit_bytes)), MAX_FITS_AT_ONCE)
@@ -141,24 +162,36 @@ def tree_table(fitted: GBTClassificationModel, features: DataFrame) -> DataFrame
     fitted.save(folder)
     # Spark's probability is the sigmoid of twice the weighted sum of the leaves.
     weight = 2 * F.when(F.col("treeID") == 0, 1.0).otherwise(fitted.getStepSize())
-    is_leaf = F.col("leftChild") < 0
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    nodes = saved.select(
+        (F.col("treeID") + 1).cast("bigint").alias("tree_id"),
+        F.col("id").alias("node_no"),
+        F.col("split.featureIndex").alias("feature_no"),
+        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("leftChild").alias("left_node"),
+        F.col("rightChild").alias("right_node"),
+        F.when(F.col("leftChild") < 0, weight * F.col("prediction")).alias("leaf_value"),
+    )
+    return _trees_of(nodes, features)
+
+
+def _trees_of(nodes: DataFrame, features: DataFrame) -> DataFrame:
+    """From one row per node to one ``model_trees`` row per tree."""
+    is_leaf = F.isnotnull("leaf_value")
     split = {
         "feature_name": F.col("feature_name"),
-        "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+        "threshold": F.col("threshold"),
         "missing_left": F.lit(True),
-        "left_node": F.col("leftChild"),
-        "right_node": F.col("rightChild"),
+        "left_node": F.col("left_node"),
+        "right_node": F.col("right_node"),
     }
     node = F.struct(
-        *[F.when(~is_leaf, value).alias(name) for name, value in split.items()],
-        F.when(is_leaf, weight * F.col("prediction")).alias("leaf_value"),
+        *[F.when(~is_leaf, value).alias(name) for name, value in split.items()], "leaf_value"
     )
-    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
+    in_order = F.sort_array(F.collect_list(F.struct("node_no", node.alias("node"))))
     return (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .join(features, F.col("split.featureIndex") == F.col("feature_no"), "left")
-        .groupBy((F.col("treeID") + 1).cast("bigint").alias("tree_id"))
+        nodes.join(features, "feature_no", "left")
+        .groupBy("tree_id")
         .agg(in_order["node"].alias("nodes"))
     )
 
